@@ -1,3 +1,10 @@
 """Child-literacy analytics on Spark: lake, base table, risk model, segments, projections and budget."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few functions that run inside tasks travel with the task, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,0 +1,150 @@
+"""Repeated passes over cached rows, for algorithms that learn from sums.
+
+Tuning, cross-validation and restarts need dozens of fits on the same rows. Fitted one by one, each would
+scan them dozens of times. Here one pass advances all fits: every task computes the sums of its own rows
+for each fit, and Spark adds them up. Only the sums leave the tasks.
+"""
+
+import math
+import pickle
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial, reduce
+from itertools import groupby, pairwise
+from operator import itemgetter
+from typing import Any
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SHARD_ROWS_SETTING = "spark.letterlake.shardRows"
+DEFAULT_SHARD_ROWS = 2**17
+
+# A shard may be this many times smaller than its limit if that keeps more cores busy.
+SMALLEST_SHARD_DIVISOR = 8
+
+# How many partial sums are added in one place.
+FAN_IN = 32
+
+Shard = dict[str, np.ndarray]
+Sums = Sequence[np.ndarray]
+Batches = Iterable[pa.RecordBatch]
+
+_PARTIALS = "item int, source int, payload binary"
+
+
+def to_numpy(column: pa.Array) -> np.ndarray:
+    """A column of numbers as a vector, or one of equally long arrays as a matrix. Null becomes NaN."""
+    if pa.types.is_list(column.type):
+        return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+    return column.to_numpy(zero_copy_only=False)
+
+
+def across_cores(frame: DataFrame, key: str, row_count: int) -> DataFrame:
+    """Spread a table that is too small to fill the cores by itself, ahead of costly work per row."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(cores, key) if row_count < cores * DEFAULT_SHARD_ROWS else frame
+
+
+def _pack(batches: Batches) -> Batches:
+    if batches := list(batches):
+        rows = pa.concat_batches(batches)
+        yield pa.record_batch({"payload": [pickle.dumps({name: to_numpy(rows[name]) for name in rows.schema.names})]})
+
+
+def _unpack(batches: Batches) -> Iterator[tuple[int, int, Any]]:
+    for batch in batches:
+        for number, source, payload in zip(*batch.columns, strict=True):
+            yield number.as_py(), source.as_py(), pickle.loads(payload.as_buffer())
+
+
+def _total(partials: Iterable[tuple[int, int, Sums]]) -> Sums:
+    """Counts may travel in narrow integer types, so they are widened before adding."""
+
+    def add(left: Sums, right: Sums) -> Sums:
+        return [np.add(a, b, dtype=np.result_type(a, b, np.int64)) for a, b in zip(left, right, strict=True)]
+
+    return reduce(add, map(itemgetter(2), partials))
+
+
+class Shards:
+    """Rows spread evenly by their `key` hash, each shard cached as arrays until `release`.
+
+    A shard is a function of the rows alone, so one lost with its executor is rebuilt exactly. Where there
+    are fewer shards than cores, each is copied to several lanes that divide the fits among them.
+    """
+
+    def __init__(self, frame: DataFrame, row_count: int):
+        spark = frame.sparkSession
+        cores = spark.sparkContext.defaultParallelism
+        needed = row_count / int(spark.conf.get(SHARD_ROWS_SETTING, str(DEFAULT_SHARD_ROWS)))
+        self.count = max(1, math.ceil(needed), min(cores, math.ceil(needed * SMALLEST_SHARD_DIVISOR)))
+        self.lanes = max(1, cores // self.count)
+        packed = (
+            frame.repartition(self.count, "key")
+            .sortWithinPartitions("key")
+            .mapInArrow(_pack, "payload binary")
+            .withColumn("source", F.spark_partition_id())
+            .select(F.explode(F.sequence(F.lit(0), F.lit(self.lanes - 1))).alias("lane"), "source", "payload")
+        )
+        if self.lanes > 1:
+            packed = packed.repartitionById(self.count * self.lanes, F.col("source") * self.lanes + F.col("lane"))
+        self._packed = packed.persist()
+        self._packed.count()
+
+    def release(self) -> None:
+        self._packed.unpersist()
+
+    def _items_by_lane(self, item_count: int) -> list[range]:
+        return [range(*cuts) for cuts in pairwise(item_count * lane // self.lanes for lane in range(self.lanes + 1))]
+
+    def rows(self, items: Sequence, kernel: Callable[[Shard, Sequence], Iterable[dict]], schema: str) -> DataFrame:
+        """The rows that `kernel(shard, items)` yields, as columns of arrays, over all shards and items."""
+        lanes = self._items_by_lane(len(items))
+
+        def scan(batches: Batches) -> Batches:
+            for lane, _, shard in _unpack(batches):
+                yield from map(pa.record_batch, kernel(shard, [items[i] for i in lanes[lane]]))
+
+        return self._packed.mapInArrow(scan, schema)
+
+    def sum(
+        self,
+        items: Sequence,
+        kernel: Callable[[Shard, Sequence], Iterable[Sums]],
+        finish: Callable[[Any, Sums], Sums] | None = None,
+    ) -> list[Sums]:
+        """One pass. `kernel(shard, items)` yields each item's sums; the result holds their totals by item.
+
+        Partial sums are merged in a tree. With `finish(item, totals)`, the totals stay on the executors and
+        only its result, again a sequence of arrays, comes back.
+        """
+        lanes, sources = self._items_by_lane(len(items)), self.count
+
+        def send(item: int, source: int, sums: Sums, complete: bool) -> pa.RecordBatch:
+            payload = pickle.dumps(finish(items[item], sums) if finish and complete else sums)
+            return pa.record_batch({"item": np.int32([item]), "source": np.int32([source]), "payload": [payload]})
+
+        def scan(batches: Batches, complete: bool) -> Batches:
+            for lane, source, shard in _unpack(batches):
+                for item, sums in zip(lanes[lane], kernel(shard, [items[i] for i in lanes[lane]]), strict=True):
+                    yield send(item, source, sums, complete)
+
+        def merge(batches: Batches, complete: bool) -> Batches:
+            for (item, source), group in groupby(_unpack(batches), itemgetter(0, 1)):
+                yield send(item, source, _total(group), complete)
+
+        partials = self._packed.mapInArrow(partial(scan, complete=sources == 1), _PARTIALS)
+        while sources > (1 if finish else FAN_IN):
+            sources = math.ceil(sources / FAN_IN)
+            target = (F.col("source") / FAN_IN).cast("int")
+            tasks = min(sources * len(items), self.count * self.lanes)
+            partials = (
+                partials.repartitionById(tasks, target * len(items) + F.col("item"))
+                .sortWithinPartitions("item", "source")
+                .withColumn("source", target)
+                .mapInArrow(partial(merge, complete=sources == 1), _PARTIALS)
+            )
+        received = sorted(_unpack(partials.toArrow().to_batches()), key=itemgetter(0, 1))
+        return [_total(group) for _, group in groupby(received, itemgetter(0))]

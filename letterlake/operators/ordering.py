@@ -16,11 +16,11 @@ SLICE = "_slice"
 
 
 def ordered_slices(frame: DataFrame, order: Sequence[ColumnLike]) -> DataFrame:
-    """Add `_slice`, which never falls along the order.
+    """Sort across the cluster and add `_slice`, which never falls along the order.
 
     The result is stored, because Spark samples the slice bounds anew for each execution.
     """
-    return materialize(frame.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
+    return materialize(frame.orderBy(*order).withColumn(SLICE, F.spark_partition_id()))
 
 
 def running_totals(
@@ -65,6 +65,13 @@ def with_position(frame: DataFrame, by: Sequence[str], order: Sequence[ColumnLik
     return running_totals(frame, by, order, {name: F.lit(1)}).drop(f"{name}_total")
 
 
+def top_rows(frame: DataFrame, ascending: Sequence[ColumnLike], count: int, name: str) -> DataFrame:
+    """The first `count` rows of an ascending order, numbered from 1. Each task passes on only its own first."""
+    entry = F.struct(F.struct(*ascending).alias("order"), F.struct(*frame.columns).alias("row"))
+    top = frame.orderBy(*ascending).limit(count).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    return top.select(F.posexplode("entries.row")).select("col.*", (F.col("pos") + 1).alias(name))
+
+
 def average_ranks(frame: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """One row per group and distinct non-null value, with its ascending `average_rank` among `ranked_rows`."""
     counts = frame.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count("*").alias("_ties"))

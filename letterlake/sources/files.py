@@ -1,4 +1,4 @@
-"""Folder listings and small JSON documents, on whatever file system Spark is set up for."""
+"""Folder listings and small files, on whatever file system Spark is set up for."""
 
 import hashlib
 import json
@@ -33,9 +33,8 @@ def fingerprint(spark: SparkSession, pattern: str) -> str:
     return digest.hexdigest()[:16]
 
 
-def write_json(spark: SparkSession, path: str, document: dict) -> None:
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     file_system, location = _locate(spark, path)
-    content = json.dumps(document, indent=2, ensure_ascii=False).encode()
     stream = file_system.create(location, True)
     try:
         stream.write(content)
@@ -43,15 +42,24 @@ def write_json(spark: SparkSession, path: str, document: dict) -> None:
         stream.close()
 
 
-def read_json(spark: SparkSession, path: str) -> dict:
-    """The document; one that is absent or was cut off by a stop raises `MissingDataError`."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         raise MissingDataError(f"{path} does not exist")
     stream = file_system.open(location)
     try:
-        return json.loads(stream.readAllBytes())
-    except ValueError as error:
-        raise MissingDataError(f"{path} was not written completely") from error
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
+
+
+def write_json(spark: SparkSession, path: str, document: dict) -> None:
+    write_bytes(spark, path, json.dumps(document, indent=2, ensure_ascii=False).encode())
+
+
+def read_json(spark: SparkSession, path: str) -> dict:
+    """The document, or an empty one if it is absent or was cut off by a stop."""
+    try:
+        return json.loads(read_bytes(spark, path))
+    except (MissingDataError, ValueError):
+        return {}

@@ -10,7 +10,6 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from letterlake.errors import MissingDataError
 from letterlake.sources import files, formats
 from letterlake.sources.schemas import SOURCE_COLUMNS, as_ddl
 from letterlake.sources.scratch import materialize, shared_folder
@@ -61,8 +60,11 @@ class Workspace:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def source_path(self, name: str) -> str:
+        return f"{self.source_dir}/{name}.parquet"
+
     def source(self, name: str) -> DataFrame:
-        return self.spark.read.schema(as_ddl(SOURCE_COLUMNS[name])).parquet(f"{self.source_dir}/{name}.parquet")
+        return self.spark.read.schema(as_ddl(SOURCE_COLUMNS[name])).parquet(self.source_path(name))
 
     def ensure(
         self, name: str, write: Callable[[str], StructType], inputs: Sequence[StoredTable] = (), force: bool = False
@@ -76,10 +78,7 @@ class Workspace:
         manifest_path = self.path(f"manifests/{name}.json")
         versions = [table.version for table in inputs]
         with _table_locks.setdefault(path, threading.Lock()):
-            try:
-                manifest = files.read_json(self.spark, manifest_path)
-            except MissingDataError:
-                manifest = {}
+            manifest = files.read_json(self.spark, manifest_path)
             rebuild = force or manifest.get("inputs") != versions
             if rebuild:
                 if manifest:
