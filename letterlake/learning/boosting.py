@@ -64,15 +64,25 @@ class _Booster:
         log_odds = self.model.score_bins(sample.bins)
         losses = (np.logaddexp(0.0, log_odds) - sample.label * log_odds)[held_back]
 
-        rows = np.flatnonzero(~held_back)
-        probability = sigmoid(log_odds[rows])
-        residual, curvature = sample.label[rows] - probability, probability * (1 - probability)
-        statistics = [np.ones(len(rows)), np.rint(residual * FIXED_POINT), np.rint(curvature * FIXED_POINT)]
-        sums = [np.rint(losses * FIXED_POINT).astype(np.int64).sum()]
-        for tree, _ in self.under_way:
-            leaves = np.searchsorted(tree.leaves(), tree.descend(sample.bins, np.zeros_like(rows), rows))
-            sums.append(self._search(tree).histogram(sample.bins, rows, leaves, statistics))
-        return sums
+        probability = sigmoid(log_odds)
+        residual, curvature = sample.label - probability, probability * (1 - probability)
+        per_row = np.rint([np.ones_like(residual), residual * FIXED_POINT, curvature * FIXED_POINT]) * ~held_back
+        per_entry = per_row.take(sample.upper_entries[0], axis=1)
+        histograms = [self._histogram(tree, sample, per_row, per_entry) for tree, _ in self.under_way]
+        return [np.rint(losses * FIXED_POINT).astype(np.int64).sum(), *histograms]
+
+    def _histogram(self, tree: Trees, sample: Sample, per_row: np.ndarray, per_entry: np.ndarray) -> np.ndarray:
+        """Only values above the lowest bin are counted; that bin gets what is left of the leaf's totals."""
+        search, every_row = self._search(tree), np.arange(len(sample.key))
+        leaf_count, feature_count = search.candidates.shape
+        leaves = np.searchsorted(tree.leaves(), tree.descend(sample.bins, np.zeros_like(every_row), every_row))
+        rows, features, bins = sample.upper_entries
+        cells = search.starts.take((leaves * feature_count).take(rows) + features) + bins
+        histogram = np.array([np.bincount(cells, values, search.size) for values in per_entry], np.int64)
+        totals = np.array([np.bincount(leaves, values, leaf_count) for values in per_row], np.int64)
+        counted = np.add.reduceat(histogram, search.starts, axis=1)
+        histogram[:, search.starts] = totals.repeat(feature_count, axis=1) - counted
+        return histogram
 
     def _newton_step(self, totals: np.ndarray) -> np.ndarray:
         return totals[1] / FIXED_POINT / np.maximum(totals[2] / FIXED_POINT + self.rule.l2, MIN_CURVATURE)

@@ -6,19 +6,20 @@ from dataclasses import dataclass, field
 from typing import Self
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from letterlake.errors import MissingDataError
-from letterlake.functions.scalars import clip, constant
 from letterlake.learning.families import Rule, fit_all, uses_trees
 from letterlake.learning.logistic import LinearScorer
 from letterlake.learning.preparation import Preparation
-from letterlake.learning.training_data import Problem, Scorer, TrainingData
+from letterlake.learning.shards import to_numpy
+from letterlake.learning.training_data import Problem, Scorer, TrainingData, sigmoid
 from letterlake.learning.trees import TreeScorer
 from letterlake.operators.bounded import collect_bounded
 from letterlake.operators.evaluation import DEFAULT_THRESHOLD
-from letterlake.operators.isotonic import fit_isotonic, with_interval
+from letterlake.operators.isotonic import fit_isotonic
 from letterlake.sources import files
 
 MAX_CALIBRATION_STEPS = 1_000_000
@@ -34,15 +35,11 @@ class Member:
     scorer: Scorer
     knots: Sequence[Sequence[float]] = ()
 
-    def to_probability(self, frame: DataFrame, score: str) -> DataFrame:
-        """Replace the score column by the probability it stands for."""
-        if not self.knots:
-            return frame.withColumn(score, 1 / (1 + F.exp(-F.col(score)))) if self.scorer.log_odds else frame
-        x, y = np.array(self.knots).T
-        pieces = [np.append(x[0], x), np.append(y[0], y), np.pad(np.diff(y) / np.diff(x), 1)]
-        start, level, slope = (constant(values.tolist(), "array<double>")[F.col("_piece")] for values in pieces)
-        located = with_interval(frame, score, x.tolist(), "_piece")
-        return located.withColumn(score, level + slope * (F.col(score) - start)).drop("_piece")
+    def probability(self, matrix: np.ndarray) -> np.ndarray:
+        score = self.scorer.score(matrix)
+        if self.knots:
+            return np.interp(score, *np.array(self.knots).T)
+        return sigmoid(score) if self.scorer.log_odds else score
 
 
 @dataclass(frozen=True)
@@ -56,12 +53,25 @@ class Classifier:
 
     def transform(self, frame: DataFrame, name: str = "probabilidade") -> DataFrame:
         """Add the probability, which is never null, whatever predictors are missing."""
-        layouts = self.preparation.layouts
-        scores = {f"_score{i}": each.scorer.score_column(layouts[each.subset]) for i, each in enumerate(self.members)}
-        scored = self.preparation.with_slots(frame).withColumns(scores)
-        for member, score in zip(self.members, scores, strict=True):
-            scored = member.to_probability(scored, score)
-        return scored.select(*frame.columns, clip(F.expr(" + ".join(scores)) / len(scores), 0.0, 1.0).alias(name))
+        return self.preparation.with_slots(frame).select(*frame.columns, self._probability().alias(name))
+
+    def _probability(self) -> Column:
+        """A plain linear model is column arithmetic; trees and ensembles are scored in Arrow batches.
+
+        Several linear models in one expression would generate a method too long for the JVM to compile.
+        """
+        members, layouts = self.members, self.preparation.layouts
+        first, *others = members
+        if isinstance(first.scorer, LinearScorer) and not first.knots and not others:
+            return 1 / (1 + F.exp(-first.scorer.score_column(layouts[first.subset])))
+
+        @F.arrow_udf("double")
+        def mean_probability(rows: pa.Array) -> pa.Array:
+            raw = {column.name: to_numpy(rows.field(column.name)) for column in rows.type}
+            total = sum(member.probability(layouts[member.subset].matrix(raw, slice(None))) for member in members)
+            return pa.array(np.clip(total / len(members), 0.0, 1.0))
+
+        return mean_probability(F.struct(*self.preparation.raw_columns()))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """The description is written last, so a save that was stopped midway cannot be loaded."""

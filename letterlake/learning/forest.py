@@ -13,7 +13,7 @@ import numpy as np
 
 from letterlake.learning.shards import Sums
 from letterlake.learning.training_data import Sample, TrainingData
-from letterlake.learning.trees import Splits, SplitSearch, Trees, TreeScorer
+from letterlake.learning.trees import Splits, SplitSearch, Trees, TreeScorer, chunks
 from letterlake.settings import SEED
 
 # Trees whose histograms are built, shuffled and judged as one unit.
@@ -21,7 +21,7 @@ TREES_PER_GROVE = 10
 
 # A bootstrap sample holds each row a Poisson(1) number of times. This table maps 12 random bits to that number.
 _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(8)])
-_BOOTSTRAP_COPIES = np.searchsorted(_POISSON_CDF, np.arange(0.5, 2**12) / 2**12).astype(float)
+_BOOTSTRAP_COPIES = np.searchsorted(_POISSON_CDF, np.arange(0.5, 2**12) / 2**12)
 
 
 @dataclass(frozen=True)
@@ -74,18 +74,32 @@ class _Grove:
         orders = self._generator("features", self.trees.depth).permuted(orders, axis=1)
         return SplitSearch(orders[:, : per_shuffle * drawn].reshape(-1, drawn)[:leaves], self.edges)
 
-    def sums(self, sample: Sample) -> Sums:
-        copies = np.ones((len(self.trees.roots), len(sample.key)))
+    def _placements(self, keys: np.ndarray, bins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Wherever a tree's sample holds a row in an open leaf: the row, that leaf, and the number of copies."""
+        count = len(self.trees.roots)
+        copies = np.ones(len(keys) * count)
         if self.rule.bootstrap:
-            multipliers = self._generator("bootstrap").integers(2**64, size=(len(copies), 1), dtype=np.uint64) | 1
-            copies = _BOOTSTRAP_COPIES[sample.key * multipliers >> 52]
-        trees, rows = np.nonzero(copies)
-        leaves = self.trees.descend(sample.bins, trees, rows) - self.open_leaves.start
-        still_open = leaves >= 0
-        trees, rows, leaves = trees[still_open], rows[still_open], leaves[still_open]
-        weight = copies[trees, rows]
-        histogram = self._search().histogram(sample.bins, rows, leaves, [weight, weight * sample.label[rows]])
-        return [histogram.astype(np.min_scalar_type(histogram.max()))]
+            multipliers = self._generator("bootstrap").integers(2**64, size=count, dtype=np.uint64) | 1
+            copies = _BOOTSTRAP_COPIES.take((keys[:, None] * multipliers >> 52).view(np.int64).ravel())
+        pairs = np.flatnonzero(copies > 0)
+        rows = pairs // count
+        leaves = self.trees.descend(bins, pairs - rows * count, rows) - self.open_leaves.start
+        reached = np.flatnonzero(leaves >= 0)
+        return rows[reached], leaves[reached], copies[pairs[reached]].astype(float)
+
+    def sums(self, sample: Sample) -> Sums:
+        search = self._search()
+        # With the label as the last bit of a cell's number, one count yields both classes.
+        features, starts = search.candidates.T.copy(), 2 * search.starts.reshape(search.candidates.shape).T.copy()
+        by_class = np.zeros(2 * search.size)
+        for part in chunks(len(sample.key), len(self.trees.roots)):
+            rows, leaves, copies = self._placements(sample.key[part], sample.bins[part])
+            row_starts = rows * len(self.edges)
+            for feature, start in zip(features, starts, strict=True):
+                cells = start.take(leaves) + sample.labelled_bins[part].take(row_starts + feature.take(leaves))
+                np.add.at(by_class, cells, copies)
+        histogram = np.array([by_class[::2] + by_class[1::2], by_class[1::2]])
+        return [histogram.astype(np.min_scalar_type(int(histogram.max())))]
 
     def _purity(self, totals: np.ndarray) -> np.ndarray:
         """Minus the weighted impurity of nodes with the given rows and positives, up to a constant."""

@@ -12,6 +12,7 @@ from letterlake.learning.training_data import Problem
 from letterlake.operators.bounded import small_frame
 from letterlake.operators.evaluation import measure
 from letterlake.operators.ordering import with_position
+from letterlake.session import shuffle_partitions
 from letterlake.settings import SEED
 
 REPEATS = 15
@@ -35,8 +36,11 @@ def shuffled_copies(rows: DataFrame, problem: Problem, repeats: int, seed: int)
     donors = numbered.where(repeat != UNSHUFFLED).select("repeat", "place", F.struct(*predictors).alias("donor"))
     numbers = F.sequence(F.when(repeat == 0, UNSHUFFLED).otherwise(0), F.lit(len(predictors) - 1))
     values = [f"if(predictor = {i}, donor.`{name}`, `{name}`) AS `{name}`" for i, name in enumerate(predictors)]
+    # The rows are about to multiply, so they keep all shuffle partitions instead of being coalesced by size.
+    partitions = shuffle_partitions(rows.sparkSession)
     return (
-        receivers.join(donors, "place")
+        receivers.repartition(partitions, "place")
+        .join(donors.repartition(partitions, "place"), "place")
         .withColumn("predictor", F.explode(numbers))
         .selectExpr(problem.key, problem.label, "repeat", "predictor", *values)
     )

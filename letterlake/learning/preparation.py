@@ -34,12 +34,15 @@ class Layout:
 
     def vector(self) -> Column:
         """The vector as an array, over a frame that went through `Preparation.with_slots`."""
-        features = [scale.sql() for scale in self.scales]
+        parts = [f"array({', '.join(scale.sql() for scale in self.scales)})"]
         for column, names in self.indicators.items():
-            features += [f"if({self.slot_sql(column)} = {place}, 1D, 0D)" for place in range(len(names))]
-        return F.expr(f"array({', '.join(features)})").cast("array<double>")
+            # A column's indicators are a window onto one constant array that has a single 1 in its middle.
+            width = len(names)
+            strip = f"concat(array_repeat(0D, {width}), array(1D), array_repeat(0D, {width}))"
+            parts.append(f"slice({strip}, {width + 1} - {self.slot_sql(column)}, {width})")
+        return F.expr(f"concat({', '.join(parts)})").cast("array<double>")
 
-    def matrix(self, shard: Shard, rows: np.ndarray) -> np.ndarray:
+    def matrix(self, shard: Shard, rows: np.ndarray | slice) -> np.ndarray:
         """The vectors of some rows of a shard. Shards hold raw values, so that all subsets can share them."""
         numeric = [scale.apply(shard[f"_values_{scale.column}"][rows]) for scale in self.scales]
         one_hot = [
@@ -89,6 +92,13 @@ class Preparation:
     def with_slots(self, frame: DataFrame) -> DataFrame:
         return self.vocabulary.with_slots(frame)
 
+    def raw_columns(self) -> list[Column]:
+        """What `Layout.matrix` reads, over a frame that went through `with_slots`."""
+        numeric = dict.fromkeys(scale.column for layout in self.layouts for scale in layout.scales)
+        values = [f"CAST(`{name}` AS double) AS `_values_{name}`" for name in numeric]
+        slots = [f"CAST(`_slots_{name}` AS array<smallint>) AS `_slots_{name}`" for name in self.vocabulary.columns]
+        return [F.expr(column) for column in values + slots]
+
     def transform(self, frame: DataFrame, subset: int = 0) -> DataFrame:
         """Add the array `features`."""
         return self.with_slots(frame).select(*frame.columns, self.layouts[subset].vector().alias("features"))

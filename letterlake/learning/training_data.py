@@ -43,8 +43,6 @@ class Scorer(Protocol):
 
     def score(self, matrix: np.ndarray) -> np.ndarray: ...
 
-    def score_column(self, layout: Layout) -> Column: ...
-
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0.0, -log_odds))
@@ -72,6 +70,18 @@ class Sample:
     def bins(self) -> np.ndarray:
         return digitize(self.matrix, self.layout.edges())
 
+    @cached_property
+    def labelled_bins(self) -> np.ndarray:
+        """Twice the bin, plus the row's label."""
+        return 2 * self.bins + self.label.astype(np.uint8)[:, None]
+
+    @cached_property
+    def upper_entries(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Row, feature and bin of every value above its feature's lowest bin. Few indicators are."""
+        places = np.flatnonzero(self.bins > 0)
+        rows = places // self.bins.shape[1]
+        return rows, places - rows * self.bins.shape[1], self.bins.take(places)
+
 
 class TrainingData:
     """Prepared and cached rows for many fits at once. Use it in a `with` block.
@@ -105,8 +115,7 @@ class TrainingData:
             label.alias("label"),
             F.array(*map(holds, fitted)).alias("fitted"),
             F.array(*map(holds, held_out or [F.lit(False)] * len(fitted))).alias("held_out"),
-            *[F.col(name).cast("double").alias(f"_values_{name}") for name in problem.numeric],
-            *[F.col(f"_slots_{name}").cast("array<smallint>") for name in problem.categorical],
+            *self.preparation.raw_columns(),
         ]
         self._shards = Shards(self.preparation.with_slots(rows).select(*columns), sum(row[1] for row in counts))
 

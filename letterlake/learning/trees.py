@@ -10,12 +10,7 @@ from dataclasses import dataclass
 from typing import NamedTuple, Self
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from letterlake.learning.preparation import Layout
-from letterlake.learning.shards import to_numpy
 from letterlake.learning.training_data import digitize
 
 # The cut of a leaf. No bin exceeds it and a leaf is its own left child, so rows that reach one stay there.
@@ -97,7 +92,11 @@ class Trees:
 
 
 class SplitSearch:
-    """Histograms for open leaves that each have their own candidate features, and the splits they give."""
+    """The splits of open leaves that each have their own candidate features.
+
+    A histogram has one row per statistic, the row count first, and `size` cells: the bins of each leaf's
+    candidates, which begin at `starts`.
+    """
 
     def __init__(self, candidates: np.ndarray, edges: np.ndarray):
         self.candidates = candidates
@@ -105,17 +104,6 @@ class SplitSearch:
         self.starts = np.cumsum(widths) - widths
         self.size = int(widths.sum())
 
-    def histogram(
-        self, bins: np.ndarray, rows: np.ndarray, leaves: np.ndarray, statistics: Sequence[np.ndarray]
-    ) -> np.ndarray:
-        """Sum whole-number statistics per leaf, candidate and bin. `leaves` index the rows of `candidates`."""
-        places = self.candidates.take(leaves, axis=0)
-        places += (rows * bins.shape[1])[:, None]
-        cells = self.starts.reshape(self.candidates.shape).take(leaves, axis=0)
-        cells += bins.take(places)
-        sums = [np.bincount(cells.ravel(), values.repeat(cells.shape[1]), self.size) for values in statistics]
-        return np.array(sums, np.int64)
-
     def best_splits(
         self,
         histogram: np.ndarray,
@@ -173,10 +161,3 @@ class TreeScorer(Trees):
 
     def score(self, matrix: np.ndarray) -> np.ndarray:
         return self.score_bins(digitize(matrix, self.edges))
-
-    def score_column(self, layout: Layout) -> Column:
-        @F.arrow_udf("double")
-        def tree_score(vectors: pa.Array) -> pa.Array:
-            return pa.array(self.score(to_numpy(vectors)))
-
-        return tree_score(layout.vector())

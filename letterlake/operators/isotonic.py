@@ -49,7 +49,7 @@ def fit_isotonic(scores: DataFrame, by: Sequence[str], score: str, label: str) -
     return materialize(steps.selectExpr(*by, "low", "high", "positives / (positives + negatives) AS value"))
 
 
-def with_interval(frame: DataFrame, value: str, bounds: Sequence[float], name: str) -> DataFrame:
+def _with_interval(frame: DataFrame, value: str, bounds: Sequence[float], name: str) -> DataFrame:
     """Add the number of bounds at or below the value, found by binary search in the JVM."""
     if not bounds:
         return frame.withColumn(name, F.lit(0))
@@ -73,7 +73,7 @@ def apply_isotonic(scores: DataFrame, steps: DataFrame, by: Sequence[str], score
     ).select(*by, "_from", "_until", "_next", F.col("high").alias("_high"), F.col("value").alias("_value"))
 
     bounds = sorted(set(steps.approxQuantile("low", [i / LOOKUP_CELLS for i in range(LOOKUP_CELLS)], 1 / LOOKUP_CELLS)))
-    spans = with_interval(with_interval(pieces, "_from", bounds, "_first"), "_until", bounds, "_last")
+    spans = _with_interval(_with_interval(pieces, "_from", bounds, "_first"), "_until", bounds, "_last")
     cells = (
         spans.withColumn("_cell", F.explode(F.sequence("_first", "_last")))
         .groupBy(*by, "_cell")
@@ -81,7 +81,7 @@ def apply_isotonic(scores: DataFrame, steps: DataFrame, by: Sequence[str], score
     )
 
     x, piece = F.col(score), F.col("_piece")
-    located = balanced_join(with_interval(scores, score, bounds, "_cell"), cells, [*by, "_cell"]).withColumn(
+    located = balanced_join(_with_interval(scores, score, bounds, "_cell"), cells, [*by, "_cell"]).withColumn(
         "_piece", F.get(F.filter("_pieces", lambda each: (each["_from"] <= x) & (x < each["_until"])), 0)
     )
     progress = F.greatest(x - piece["_high"], F.lit(0.0)) / (piece["_until"] - piece["_high"])

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
+from letterlake.session import shuffle_partitions
 from letterlake.sources.scratch import materialize
 
 BROADCAST_SETTING = "spark.letterlake.broadcastBytes"
@@ -48,8 +49,7 @@ def salted_join(facts: DataFrame, other: DataFrame, on: Sequence[str], how: str
     """
     key_hash = F.xxhash64(*on)
     hot_hashes = facts.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(key_hash.isin(hot_hashes), partitions).otherwise(1).cast("bigint")
+    salts = F.when(key_hash.isin(hot_hashes), shuffle_partitions(facts.sparkSession)).otherwise(1).cast("bigint")
     spread = facts.withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), salts))
     repeated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(repeated, [*on, "_salt"], how).drop("_salt")

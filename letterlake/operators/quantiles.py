@@ -1,5 +1,6 @@
 """Exact and approximate quantiles, and clipping to them."""
 
+import math
 from collections.abc import Sequence
 from fractions import Fraction
 
@@ -11,17 +12,29 @@ from letterlake.operators.ordering import running_totals
 from letterlake.operators.reshaping import melt_numbers
 
 QUARTILES = (0.25, 0.5, 0.75)
+MAX_DENOMINATOR = 100_000
 
 
-def _interpolated(value: str, level: float) -> str:
-    """Aggregate SQL for one quantile, over values that occupy the sorted positions [_start, _end) of _n."""
-    # The position is kept as a fraction: in doubles, 0.7 * 10 would miss the seventh value.
-    fraction = Fraction(level).limit_denominator(10**6)
-    whole = f"(_n - 1) * {fraction.numerator} DIV {fraction.denominator}"
-    part = f"(max(_n) - 1) * {fraction.numerator} % {fraction.denominator} / {fraction.denominator}"
-    below = f"max(if(_start <= {whole}, `{value}`, NULL))"
-    above = f"min(if(_end > {whole} + 1, `{value}`, NULL))"
-    return f"{below} + coalesce(({above} - {below}) * ({part}), 0)"
+def _interpolate(spans: DataFrame, by: Sequence[str], levels: Sequence[float]) -> DataFrame:
+    """The quantiles of groups whose distinct `_value`s occupy the sorted positions [_start, _end) of `_n`."""
+    # Positions are counted in whole parts of a row: in doubles, 0.7 * 10 would miss the seventh value.
+    fractions = [Fraction(level).limit_denominator(MAX_DENOMINATOR) for level in levels]
+    parts = math.lcm(*[fraction.denominator for fraction in fractions])
+    if parts > MAX_DENOMINATOR or list(map(float, fractions)) != list(levels):
+        raise ValueError(f"quantile levels need a common denominator of at most {MAX_DENOMINATOR}")
+    positions = ", ".join(f"(_n - 1) * {int(fraction * parts)}" for fraction in fractions)
+
+    # Only values at or just after a multiple of (n - 1) / parts matter: at most 2 * (parts + 1) per group.
+    last_position = f"(_end * {parts} - 1) DIV greatest(_n - 1, 1) * (_n - 1)"
+    below = f"array_max(filter(_near, span -> span._start <= place DIV {parts}))._value"
+    above = f"array_max(filter(_near, span -> span._start <= place DIV {parts} + 1))._value"
+    quantile = f"{below} + ({above} - {below}) * (place % {parts} / {parts})"
+    return (
+        spans.where(f"_start < _end AND {last_position} >= (_start - 1) * {parts}")
+        .groupBy(*by, "_n")
+        .agg(F.collect_list(F.struct("_start", "_value")).alias("_near"))
+        .select(*by, F.expr(f"transform(array({positions}), place -> {quantile})").alias("quantiles"))
+    )
 
 
 def subset_quantiles(
@@ -31,20 +44,14 @@ def subset_quantiles(
     numbers = range(len(subsets))
     counts = (
         frame.where(F.col(value).isNotNull())
-        .groupBy(*by, value)
+        .groupBy(*by, F.col(value).alias("_value"))
         .agg(*[F.count_if(member).alias(f"_ties{i}") for i, member in enumerate(subsets)])
     )
-    ranked = running_totals(counts, by, [value], {f"_end{i}": F.col(f"_ties{i}") for i in numbers})
+    ranked = running_totals(counts, by, ["_value"], {f"_end{i}": F.col(f"_ties{i}") for i in numbers})
     spans = ", ".join(
         f"struct({i} AS subset, _end{i} - _ties{i} AS _start, _end{i} AS _end, _end{i}_total AS _n)" for i in numbers
     )
-    quantiles = ", ".join(_interpolated(value, level) for level in levels)
-    return (
-        ranked.select(*by, value, F.expr(f"inline(array({spans}))"))
-        .where("_start < _end")
-        .groupBy(*by, "subset")
-        .agg(F.expr(f"array({quantiles})").alias("quantiles"))
-    )
+    return _interpolate(ranked.select(*by, "_value", F.expr(f"inline(array({spans}))")), [*by, "subset"], levels)
 
 
 def exact_quantiles(frame: DataFrame, by: Sequence[str], value: str, levels: Sequence[float]) -> DataFrame:
