@@ -2,7 +2,7 @@
 
 import io
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Self
 
 import numpy as np
@@ -20,6 +20,7 @@ from letterlake.learning.trees import TreeScorer
 from letterlake.operators.bounded import collect_bounded
 from letterlake.operators.evaluation import DEFAULT_THRESHOLD
 from letterlake.operators.isotonic import fit_isotonic
+from letterlake.operators.reshaping import union_all
 from letterlake.sources import files
 
 MAX_CALIBRATION_STEPS = 1_000_000
@@ -55,6 +56,13 @@ class Classifier:
         """Add the probability, which is never null, whatever predictors are missing."""
         return self.preparation.with_slots(frame).select(*frame.columns, self._probability().alias(name))
 
+    def transform_out_of_fold(self, training_rows: DataFrame) -> DataFrame:
+        """Score each training row of a cross-fitted model by the one member that was not fitted on it."""
+        return union_all(
+            replace(self, members=[member]).transform(training_rows.where(F.col("fold") == member.subset))
+            for member in self.members
+        )
+
     def _probability(self) -> Column:
         """A plain linear model is column arithmetic; trees and ensembles are scored in Arrow batches.
 

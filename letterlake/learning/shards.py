@@ -131,20 +131,17 @@ class Shards:
                 for item, sums in zip(lanes[lane], kernel(shard, [items[i] for i in lanes[lane]]), strict=True):
                     yield send(item, source, sums, complete)
 
-        def merge(batches: Batches, complete: bool) -> Batches:
-            for (item, source), group in groupby(_unpack(batches), itemgetter(0, 1)):
-                yield send(item, source, _total(group), complete)
+        def merged(partials: DataFrame, complete: bool) -> DataFrame:
+            def add_up(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
+                total = _total(_unpack(group.drop_columns("bundle").sort_by("source").to_batches()))
+                return pa.table(send(key[0].as_py(), key[1].as_py(), total, complete))
+
+            bundles = partials.withColumn("bundle", (F.col("source") / FAN_IN).cast("int"))
+            return bundles.groupBy("item", "bundle").applyInArrow(add_up, _PARTIALS)
 
         partials = self._packed.mapInArrow(partial(scan, complete=sources == 1), _PARTIALS)
         while sources > (1 if finish else FAN_IN):
             sources = math.ceil(sources / FAN_IN)
-            target = (F.col("source") / FAN_IN).cast("int")
-            tasks = min(sources * len(items), self.count * self.lanes)
-            partials = (
-                partials.repartitionById(tasks, target * len(items) + F.col("item"))
-                .sortWithinPartitions("item", "source")
-                .withColumn("source", target)
-                .mapInArrow(partial(merge, complete=sources == 1), _PARTIALS)
-            )
+            partials = merged(partials, complete=sources == 1)
         received = sorted(_unpack(partials.toArrow().to_batches()), key=itemgetter(0, 1))
         return [_total(group) for _, group in groupby(received, itemgetter(0))]

@@ -3,9 +3,11 @@
 The log is reduced to one row per profile and intervention; every rule then works on that small table.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import Self
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,13 +58,20 @@ class Catalogue:
         return F.array_position(self.id_array(), arm).cast("int") - 1
 
 
+def _distinct_per_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+
 def usable_decisions(log: DataFrame, catalogue: Catalogue, *keep: str) -> DataFrame:
     """Each decision once, if it has a profile, a finite reward and a listed intervention. Also for streams."""
     usable = log.where(
         F.col("perfil").isNotNull() & (F.abs("recompensa") < float("inf")) & F.col(ARM).isin(catalogue.ids)
     ).select("id_decisao", "perfil", ARM, "recompensa", *keep)
-    # Redelivered rows are equal throughout. A stream keeps only the ids as state; a batch hashes whole rows.
-    return usable.dropDuplicates(["id_decisao"]) if log.isStreaming else usable.distinct()
+    if not log.isStreaming:
+        return usable.distinct()
+    # A stream's deduplication has no step before the shuffle, so a flood of copies is thinned where it is read.
+    return usable.mapInArrow(_distinct_per_batch, usable.schema).dropDuplicates(["id_decisao"])
 
 
 def current_profiles(log: DataFrame) -> DataFrame:
@@ -83,15 +92,23 @@ def reward_statistics(decisions: DataFrame, *by: str) -> DataFrame:
     )
 
 
+def pooled(statistics: DataFrame) -> DataFrame:
+    """Count and mean reward per profile and intervention, from statistics kept in finer groups."""
+    return statistics.groupBy("perfil", ARM).agg(
+        F.sum("n").alias("n"), (order_free_sum("soma") / F.sum("n")).alias("media")
+    )
+
+
 def with_untried(statistics: DataFrame, catalogue: Catalogue) -> DataFrame:
     """One row per profile and listed intervention; untried ones hold zeros."""
     measures = ["n", "media", "soma_quadrados", "desvio"]
     tried = F.map_from_entries(F.collect_list(F.struct(ARM, F.struct(*measures))))
+    own = F.col("tried")[F.col(ARM)]
     return (
         statistics.groupBy("perfil")
         .agg(tried.alias("tried"))
         .withColumn(ARM, F.explode(catalogue.id_array()))
-        .select("perfil", ARM, *[F.coalesce(F.col("tried")[F.col(ARM)][name], F.lit(0)).alias(name) for name in measures])
+        .select("perfil", ARM, *[F.coalesce(own[name], F.lit(0)).alias(name) for name in measures])
     )
 
 
@@ -196,9 +213,8 @@ def _regrets(statistics: DataFrame) -> DataFrame:
 def compare_agents(decisions: DataFrame) -> DataFrame:
     """Regret, gain and hit rate of each agent; the one with the least regret per decision is chosen."""
     per_agent = materialize(reward_statistics(decisions, "agente"))
-    pooled = per_agent.groupBy("perfil", ARM).agg((order_free_sum("soma") / F.sum("n")).alias("media"))
     per_profile = (
-        per_agent.join(_regrets(pooled), ["perfil", ARM])
+        per_agent.join(_regrets(pooled(per_agent)), ["perfil", ARM])
         .groupBy("agente", "perfil")
         .agg(
             F.sum("n").alias("decisions"),

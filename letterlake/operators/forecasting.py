@@ -1,17 +1,21 @@
 """Trends and projections of yearly rates. A series is a short array in its own row, so each is handled alone."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import product
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from letterlake.functions.scalars import as_flag, clip, constant
+from letterlake.functions.scalars import as_flag, clip
 from letterlake.operators.joins import balanced_join
 
 DAMPING = 0.85
 MIN_HOLT_POINTS = 4
-HOLT_GRID = [{"alpha": alpha / 10, "beta": beta / 10} for alpha, beta in product(range(1, 10), repeat=2)]
+
+# The (alpha, beta) pairs to try. Errors within HOLT_TIE of the least tie, and the earliest pair wins.
+HOLT_GRID = [(alpha / 10, beta / 10) for alpha, beta in product(range(1, 10), repeat=2)]
 HOLT_TIE = 1e-6
 
 
@@ -19,21 +23,29 @@ def as_rate(value: Column) -> Column:
     return clip(value, 0.0, 100.0)
 
 
-def fit_trends(points: DataFrame, by: Sequence[str], year: str, rate: str) -> DataFrame:
-    """One row per series of two or more years: its `rates` in order, `last_year` and least-squares line.
+def fit_trends(frame: DataFrame, by: Sequence[str], year: str, rate: str, order: str, years: range) -> DataFrame:
+    """One row per series with two or more of the `years`: its `rates`, `last_year` and least-squares line.
 
-    `points` must hold one row per series and year.
+    Of several rates in a year, the first along `order` counts. Each year is a column of one aggregation,
+    so there is a single shuffle of one short row per series.
     """
+    firsts = [F.min_by(rate, F.when(F.col(year) == each, F.col(order))).alias(f"_{each}") for each in years]
+    rates = [F.col(f"_{each}") for each in years]
+    observed = [F.when(value.isNotNull(), each) for each, value in zip(years, rates, strict=True)]
+    offsets = [each - F.col("mean_year") for each in observed]
+
+    def total(terms: Iterable[Column]) -> Column:
+        return sum(map(F.zeroifnull, terms))
+
+    covariation = total(offset * (value - F.col("mean_rate")) for offset, value in zip(offsets, rates, strict=True))
     return (
-        points.groupBy(*by)
-        .agg(
-            F.sort_array(F.collect_list(F.struct(year, rate)))[rate].alias("rates"),
-            F.max(year).alias("last_year"),
-            F.avg(year).alias("mean_year"),
-            F.avg(rate).alias("mean_rate"),
-            F.regr_slope(rate, year).alias("slope"),
-        )
+        frame.groupBy(*by)
+        .agg(*firsts)
+        .withColumn("rates", F.array_compact(F.array(*rates)))
         .where(F.size("rates") >= 2)
+        .withColumns({"mean_year": total(observed) / F.size("rates"), "mean_rate": total(rates) / F.size("rates")})
+        .withColumns({"last_year": F.greatest(*observed), "slope": covariation / total(x * x for x in offsets)})
+        .select(*by, "rates", "last_year", "mean_year", "mean_rate", "slope")
     )
 
 
@@ -67,41 +79,34 @@ def project_trends(trends: DataFrame, years: range, floor: float | None = 0.0) -
     )
 
 
-def _smooth(weights: Column) -> Column:
-    """Run Holt's recurrence over `rates`; gives the final level and trend, and the squared one-step errors."""
-    alpha, beta, rates = weights["alpha"], weights["beta"], F.col("rates")
-
-    def state(level: Column, trend: Column, error: Column) -> Column:
-        return F.struct(level.alias("level"), trend.alias("trend"), error.alias("error"))
-
-    def update(before: Column, rate: Column) -> Column:
-        predicted = before["level"] + before["trend"]
-        miss = rate - predicted
-        return state(predicted + alpha * miss, before["trend"] + alpha * beta * miss, before["error"] + miss * miss)
+def _tune_holt(series: pa.Array) -> pa.Array:
+    """Run Holt's recurrence with every pair of weights, a row per series and a column per pair; keep the best."""
+    lengths, values = series.value_lengths().to_numpy()[:, None], series.flatten().to_numpy()
+    starts = lengths.cumsum(axis=0) - lengths
+    alpha, beta = np.array(HOLT_GRID).T
 
     # The first two values fix the start, and the second is predicted without error whatever the weights.
-    start = state(rates[1], rates[1] - rates[0], F.lit(0.0))
-    return F.aggregate(F.slice(rates, 3, F.size(rates)), start, update)
+    error = np.zeros((len(series), len(HOLT_GRID)))
+    level = values[starts + 1] + error
+    trend = level - values[starts]
+    for place in range(2, lengths.max()):
+        continues = place < lengths
+        predicted = level + trend * continues
+        miss = (values.take(starts + place, mode="clip") - predicted) * continues
+        level, trend, error = predicted + alpha * miss, trend + alpha * beta * miss, error + miss * miss
+
+    rows, best = np.arange(len(series)), (error <= error.min(axis=1, keepdims=True) + HOLT_TIE).argmax(axis=1)
+    fitted = {"alpha": alpha[best], "beta": beta[best], "level": level[rows, best], "trend": trend[rows, best]}
+    return pa.record_batch(fitted).to_struct_array()
 
 
 def with_holt(trends: DataFrame) -> DataFrame:
-    """Add each series' best `alpha` and `beta`, and its final state `holt`; all null for short series.
+    """Add the struct `holt`: each series' best alpha and beta, and its final level and trend.
 
-    Below four points every pair of weights has the same error, so there is nothing to tune.
+    It is null below four points, where every pair of weights has the same error and there is nothing to tune.
     """
-    grid = constant(HOLT_GRID, "array<struct<alpha double, beta double>>")
-    good_enough = F.transform("_fits.error", lambda error: error <= F.col("_least") + HOLT_TIE)
-    return (
-        trends.withColumn("_fits", F.when(F.size("rates") >= MIN_HOLT_POINTS, F.transform(grid, _smooth)))
-        .withColumn("_least", F.array_min("_fits.error"))
-        .withColumn("_best", F.array_position(good_enough, True).cast("int") - 1)
-        .select(
-            *trends.columns,
-            F.get(grid, "_best")["alpha"].alias("alpha"),
-            F.get(grid, "_best")["beta"].alias("beta"),
-            F.get("_fits", "_best").alias("holt"),
-        )
-    )
+    tune = F.arrow_udf(_tune_holt, "alpha double, beta double, level double, trend double")
+    return trends.withColumn("holt", F.when(F.size("rates") >= MIN_HOLT_POINTS, tune("rates")))
 
 
 def holt_at(year: Column) -> Column:

@@ -2,9 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, MapType, StringType
 
 from letterlake.session import shuffle_partitions
 from letterlake.sources.scratch import materialize
@@ -12,23 +12,29 @@ from letterlake.sources.scratch import materialize
 BROADCAST_SETTING = "spark.letterlake.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
 
-# Every key with more than this share of the rows is salted; the search returns at most 1 / share keys.
-HOT_KEY_SHARE = 0.001
+# The most frequent keys are salted. Any other key has under a thousandth of the rows, and joins as it is.
+MAX_HOT_KEYS = 1_000
+
+# Salts are hashed to partitions, so it takes several for each partition to even out the load.
+SALTS_PER_PARTITION = 8
+
+# Salting a key pays only if it gives every salt at least this many rows.
+MIN_ROWS_PER_SALT = 8
 
 
 def measured_bytes(frame: DataFrame) -> int:
-    """The size of a frame's rows: a word per value, plus the content of texts and arrays."""
+    """The size of a frame's rows: a word per value, plus the content of texts, arrays and maps."""
     size = F.lit(8 * (len(frame.columns) + 1)).cast("bigint")
     for column in frame.schema:
         if isinstance(column.dataType, StringType):
             size += F.coalesce(F.octet_length(column.name), F.lit(0))
-        elif isinstance(column.dataType, ArrayType):
+        elif isinstance(column.dataType, ArrayType | MapType):
             size += F.coalesce(8 * F.size(column.name) + F.octet_length(F.to_json(column.name)), F.lit(0))
     return frame.agg(F.sum(size)).first()[0] or 0
 
 
 def balanced_join(facts: DataFrame, other: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join `other` to facts that may have hot keys; `how` is 'left' or 'inner'.
+    """Join `other` to facts, either of which may have hot keys; `how` is 'left' or 'inner'.
 
     `other` is computed once and measured. If it is small it is broadcast, and the facts do not move.
     Otherwise the join is salted.
@@ -41,15 +47,43 @@ def balanced_join(facts: DataFrame, other: DataFrame, on: Sequence[str], how: st
 
 
 def salted_join(facts: DataFrame, other: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """A shuffle join in which the facts of each hot key are spread over all partitions.
+    """A shuffle join in which the rows of each hot key are spread over all partitions.
 
-    Hot keys are found in one pass with bounded state, and only their rows in `other` are repeated. The
-    salt hashes the whole fact row, so a repeated task sends each row the same way; facts should therefore
+    The salt hashes the whole row, so a repeated task sends each row the same way. Rows should therefore
     carry an identifier, or be aggregated so that no two are equal.
     """
-    key_hash = F.xxhash64(*on)
-    hot_hashes = facts.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    salts = F.when(key_hash.isin(hot_hashes), shuffle_partitions(facts.sparkSession)).otherwise(1).cast("bigint")
-    spread = facts.withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), salts))
-    repeated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    crowded = hot_keys(other, on)
+    if crowded.isEmpty():
+        return _spread_left(facts, other, on, how)
+
+    def part(frame: DataFrame, which: str) -> DataFrame:
+        return frame.join(F.broadcast(crowded), list(on), which)
+
+    # A key that is hot in `other` has a match, so its rows can be joined with the sides swapped.
+    swapped = _spread_left(part(other, "semi"), part(facts, "semi"), on, "inner")
+    return _spread_left(part(facts, "anti"), part(other, "anti"), on, how).unionByName(swapped)
+
+
+def _salt_count(frame: DataFrame) -> int:
+    return SALTS_PER_PARTITION * shuffle_partitions(frame.sparkSession)
+
+
+def hot_keys(frame: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The keys worth salting, at most `MAX_HOT_KEYS` of them."""
+    counts = frame.groupBy(*on).count().where(F.col("count") >= MIN_ROWS_PER_SALT * _salt_count(frame))
+    return materialize(counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).select(*on))
+
+
+def _spread_left(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """Salt the left rows of hot keys, and repeat those keys' right rows once per salt."""
+    # As a struct, a null key equals itself and is spread like any other.
+    key = F.struct(*on).alias("_salted_key")
+    hot = F.broadcast(hot_keys(left, on).select(key, F.lit(_salt_count(left)).alias("_salts")))
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def with_salt(frame: DataFrame, salt: Column) -> DataFrame:
+        return frame.select("*", key).join(hot, "_salted_key", "left").select(*frame.columns, salt.alias("_salt"))
+
+    spread = with_salt(left, F.pmod(F.hash(*left.columns), salts))
+    repeated = with_salt(right, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(repeated, [*on, "_salt"], how).drop("_salt")

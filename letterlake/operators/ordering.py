@@ -23,21 +23,14 @@ def ordered_slices(frame: DataFrame, order: Sequence[ColumnLike]) -> DataFrame:
     return materialize(frame.orderBy(*order).withColumn(SLICE, F.spark_partition_id()))
 
 
-def running_totals(
-    frame: DataFrame, by: Sequence[str], order: Sequence[ColumnLike], amounts: Mapping[str, Column]
-) -> DataFrame:
-    """For each named amount add `name`, its sum up to this row, and `name_total`, its sum over the group.
+def _carried_totals(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """For each slice of a group that spans several: the group's sums in earlier slices, and in all.
 
-    The order must be unique within a group, and amounts must not be null.
+    Only the first and last group of a slice can reach beyond it, so there are at most two rows per slice.
     """
-    names = list(amounts)
-    rows = ordered_slices(frame.withColumns(dict(amounts)), [*by, *order])
-    rows = rows.withColumn("_group", F.struct(*by) if by else F.col(SLICE) >= 0)
-
-    # Only the first and last group of a slice can reach beyond it, so at most two rows per slice remain.
     across = "PARTITION BY _group"
     earlier = f"{across} ORDER BY {SLICE} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    carried = (
+    return (
         rows.groupBy(SLICE, "_group")
         .agg(*[F.expr(f"sum({name}) AS {name}") for name in names])
         .selectExpr(
@@ -50,6 +43,22 @@ def running_totals(
         .where("_slices > 1")
     )
 
+
+def running_totals(
+    frame: DataFrame, by: Sequence[str], order: Sequence[ColumnLike], amounts: Mapping[str, Column]
+) -> DataFrame:
+    """For each named amount add `name`, its sum up to this row, and `name_total`, its sum over the group.
+
+    The order must be unique within a group, and amounts must not be null.
+    """
+    names = list(amounts)
+    slices = ordered_slices(frame.withColumns(dict(amounts)), [*by, *order])
+    rows = slices.withColumn("_group", F.struct(*by) if by else F.col(SLICE) >= 0)
+    carried = _carried_totals(rows, names)
+    if (slice_count := slices.rdd.getNumPartitions()) > 1:
+        # Each slice gets a task of its own. Left to the window's hash, several would pile up in some tasks.
+        rows = rows.repartitionById(slice_count, SLICE)
+
     inside = Window.partitionBy(SLICE, "_group").orderBy(*order)
     so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -1,6 +1,6 @@
 """Every stage from the raw sources to the budget allocation, ending in the executive summary."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,27 +9,32 @@ from pyspark.sql import functions as F
 from letterlake.functions.aggregates import sum_or_zero
 from letterlake.learning.attribution import Attribution
 from letterlake.operators.bounded import small_frame
-from letterlake.operators.risk import AT_RISK
+from letterlake.operators.profiling import class_shares
+from letterlake.operators.risk import AT_RISK, RISK_BANDS
 from letterlake.operators.splitting import holdout_rows
+from letterlake.plans import charts
 from letterlake.plans.base_table.jobs import stored_base_table
 from letterlake.plans.base_table.predictors import DESCRIPTIONS, KEY, LABEL
 from letterlake.plans.context.jobs import stored_context
 from letterlake.plans.exploration import jobs as exploration
 from letterlake.plans.interventions import budget, policy
 from letterlake.plans.lake.jobs import inventory
-from letterlake.plans.lake.layers import Lake
+from letterlake.plans.lake.layers import STATE_EVOLUTION, Lake
 from letterlake.plans.modelling.calibration import publish_risk_ranking
 from letterlake.plans.modelling.explanation import publish_importance
 from letterlake.plans.modelling.selection import SEARCH_DRAWS
 from letterlake.plans.modelling.training import train
 from letterlake.plans.preparation.jobs import load_split_table
 from letterlake.plans.projection import pace, series
-from letterlake.plans.segmentation.clustering import segment
+from letterlake.plans.segmentation import findings
+from letterlake.plans.segmentation.clustering import load_segments
 from letterlake.session import run_together
 from letterlake.settings import BUDGET, LITERACY_CUT
 from letterlake.sources.schemas import as_ddl
 from letterlake.sources.workspace import Workspace
 
+Job = Callable[[SparkSession, str], DataFrame]
+
 STAGES = ("data", "model", "segmentation", "projection", "allocation")
 QUICK_SEARCH_DRAWS = 8
 
@@ -42,6 +47,13 @@ EXPLORATORY_REPORTS = (
     exploration.rate_scatter_density,
     exploration.year_over_year_persistence,
 )
+CLUSTER_REPORTS = (
+    findings.cluster_outcomes,
+    findings.cluster_region_crosstab,
+    findings.atypical_municipalities,
+    findings.component_map,
+    findings.cluster_intervention_policy,
+)
 PROJECTION_REPORTS = (series.national_series, series.national_projection, pace.pace_distribution, pace.priority_list)
 
 # The headline figures, picked by name from the sections of the summary.
@@ -63,11 +75,18 @@ HEADLINES = {
 }
 
 
-def _publish_jobs(workspace: Workspace, jobs: Sequence[Callable[[SparkSession, str], DataFrame]]) -> None:
-    def publish(job: Callable) -> None:
-        workspace.publish(job.__name__, job(workspace.spark, workspace.source_dir))
+def _publish_jobs(workspace: Workspace, jobs: Sequence[Job]) -> dict[Job, DataFrame]:
+    """Run the jobs side by side, and write each result as the report of its name."""
+
+    def publish(job: Job) -> DataFrame:
+        return workspace.publish(job.__name__, job(workspace.spark, workspace.source_dir))
+
+    return dict(zip(jobs, run_together(workspace.spark, [partial(publish, job) for job in jobs]), strict=True))
 
-    run_together(workspace.spark, [partial(publish, job) for job in jobs])
+
+def _publish_charts(workspace: Workspace, tables: Mapping[str, DataFrame]) -> None:
+    writes = [partial(workspace.publish, f"charts/{name}", table) for name, table in tables.items()]
+    run_together(workspace.spark, writes)
 
 
 def _data_stage(workspace: Workspace) -> dict:
@@ -85,12 +104,19 @@ def _model_stage(workspace: Workspace, draws: int) -> tuple[dict, DataFrame]:
     """Returns the summary's section and the risk ranking."""
     run = train(workspace, draws)
 
-    def attribute() -> None:
+    def attribute() -> DataFrame:
         explained = Attribution.of(run.plain, holdout_rows(load_split_table(workspace)), KEY)
-        workspace.publish("attribution_ranking", explained.ranking(DESCRIPTIONS))
+        return workspace.publish("attribution_ranking", explained.ranking(DESCRIPTIONS))
 
     reports = [partial(publish, workspace, run.calibrated) for publish in (publish_importance, publish_risk_ranking)]
-    importance, ranking, _ = run_together(workspace.spark, [*reports, attribute])
+    importance, ranking, attributions = run_together(workspace.spark, [*reports, attribute])
+    tables = {
+        "permutation_importance": charts.importance_bars(importance, "queda_roc_auc"),
+        "attributions": charts.importance_bars(attributions, "contribuicao_media_absoluta"),
+        "highest_risks": charts.highest_risks(ranking),
+        "risk_bands": class_shares(ranking, [], "faixa_de_risco", list(RISK_BANDS.values()), count="municipios"),
+    }
+    _publish_charts(workspace, tables)
     metrics = run.calibrated.notes
     section = {
         "algoritmo": metrics["modelo_escolhido"],
@@ -104,14 +130,21 @@ def _model_stage(workspace: Workspace, draws: int) -> tuple[dict, DataFrame]:
 
 
 def _segmentation_stage(workspace: Workspace) -> dict:
-    profiles = segment(workspace).profiles.select("cluster", "rotulo", "municipios", "taxa_alfabetizacao_2024")
-    described = [row.asDict() for row in sorted(profiles.collect())]
+    load_segments(workspace, force=True)
+    outcomes = _publish_jobs(workspace, CLUSTER_REPORTS)[findings.cluster_outcomes]
+    described = [row.asDict() for row in sorted(outcomes.collect())]
     return {"segmentos": len(described), "perfis": described}
 
 
 def _projection_stage(workspace: Workspace) -> dict:
-    _publish_jobs(workspace, PROJECTION_REPORTS)
-    pace.projection_state_summary(workspace.spark, workspace.source_dir)
+    reports = _publish_jobs(workspace, PROJECTION_REPORTS)
+    observed, projected = reports[series.national_series], reports[series.national_projection]
+    tables = {
+        "national_outlook": charts.national_outlook(observed, projected),
+        "lagging_states": charts.lagging_states(pace.projection_state_summary(workspace.spark, workspace.source_dir)),
+        "state_evolution": charts.state_evolution(Lake(workspace).read_gold(STATE_EVOLUTION, allow_empty=True)),
+    }
+    _publish_charts(workspace, tables)
     totals = pace.municipal_projection(workspace.spark, workspace.source_dir).agg(
         sum_or_zero("atinge_meta_2030").alias("atingem_meta_2030"),
         F.avg("atinge_meta_2030").alias("proporcao"),

@@ -20,17 +20,17 @@ EXPLAINED_FEATURES = 8
 
 
 def publish_importance(workspace: Workspace, model: Classifier) -> DataFrame:
-    """Rank the predictors on the test rows; the report also describes each in words."""
+    """Rank the predictors on the test rows, and describe each in words."""
     ranking = rank_by_permutation(model, holdout_rows(load_split_table(workspace)), RISK_PROBLEM)
     described = ranking.withColumn("descricao", lookup("variavel", DESCRIPTIONS))
-    return workspace.publish("permutation_importance", described).drop("descricao")
+    return workspace.publish("permutation_importance", described)
 
 
 def permutation_importance(spark: SparkSession, source_dir: str) -> DataFrame:
     """The predictors by how much the calibrated model's test ROC AUC falls when each is shuffled."""
     workspace = Workspace.open(spark, source_dir)
     _, calibrated = calibrate_logistic(workspace)
-    return publish_importance(workspace, calibrated)
+    return publish_importance(workspace, calibrated).drop("descricao")
 
 
 def _logistic_attribution(table: DataFrame) -> Attribution:

@@ -62,7 +62,7 @@ def train(workspace: Workspace, draws: int = selection.SEARCH_DRAWS, threshold_o
     """Compare the families, tune and calibrate the chosen one, judge it on the test rows and save it.
 
     Test rows enter no fit. By default they do choose the threshold, which flatters the measures at that
-    threshold; with `threshold_on_test=False` the training rows choose it.
+    threshold; with `threshold_on_test=False` the training rows choose it, each scored out of fold.
     """
     spark, table = workspace.spark, load_split_table(workspace)
     closest = guard_against_leakage(table, RISK_PROBLEM.predictors, OUTCOME, OUTCOME_COLUMNS)
@@ -74,7 +74,8 @@ def train(workspace: Workspace, draws: int = selection.SEARCH_DRAWS, threshold_o
 
     test_scores = calibrated.transform(plain.transform(holdout_rows(table), PLAIN_SCORE))
     test_scores = materialize(test_scores.select(KEY, LABEL, OUTCOME, PLAIN_SCORE, SCORE))
-    threshold = choose_threshold(test_scores if threshold_on_test else calibrated.transform(training_rows(table)))
+    judged = test_scores if threshold_on_test else calibrated.transform_out_of_fold(training_rows(table))
+    threshold = choose_threshold(judged)
     steps = [
         partial(_panels, test_scores, family, threshold),
         lambda: linear_and_rank_correlation(test_scores, [], SCORE, OUTCOME).first(),

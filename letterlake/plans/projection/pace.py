@@ -25,9 +25,8 @@ PROJECTIONS = [f"projecao_{year}" for year in PROJECTED_YEARS]
 
 def project_municipalities(base_table: DataFrame) -> DataFrame:
     """Each municipality's damped path to 2030, whether that meets its targets, and its pace class."""
-    rows = base_table.select(
-        KEY, "nome_municipio", "sigla_uf", "regiao", "populacao_2022", "taxa_alf_2023", OUTCOME, "meta_2025", "meta_2030"
-    )
+    context = ["nome_municipio", "sigla_uf", "regiao", "populacao_2022"]
+    rows = base_table.select(KEY, *context, "taxa_alf_2023", OUTCOME, "meta_2025", "meta_2030")
     change, required = F.col("delta_projetado"), F.col("ritmo_necessario")
     path = damped_path(F.col(OUTCOME), change, len(PROJECTED_YEARS))
     pace_rules = [

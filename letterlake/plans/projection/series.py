@@ -13,19 +13,22 @@ from letterlake.settings import NATIONAL_TARGETS, PROJECTED_YEARS, VALID_YEARS
 from letterlake.sources.workspace import Workspace
 
 
-def _national_points(workspace: Workspace) -> DataFrame:
-    observed = workspace.source("meta_nacional").where(F.col("ano").between(*VALID_YEARS) & finite(RATE).isNotNull())
-    return first_per_key(observed, ["ano"], "linha", [RATE])
+def _national_rates(workspace: Workspace) -> DataFrame:
+    return workspace.source("meta_nacional").where(F.col("ano").between(*VALID_YEARS) & finite(RATE).isNotNull())
+
+
+def _trends(rates: DataFrame, *by: str) -> DataFrame:
+    first_year, last_year = VALID_YEARS
+    return fit_trends(rates, by, "ano", RATE, order="linha", years=range(first_year, last_year + 1))
 
 
 def _municipal_trends(workspace: Workspace) -> DataFrame:
-    results = municipal_network(Lake(workspace).read_silver(MUNICIPAL_RESULTS, allow_empty=True))
-    return fit_trends(first_per_key(results, ["id_municipio", "ano"], "linha", [RATE]), ["id_municipio"], "ano", RATE)
+    return _trends(municipal_network(Lake(workspace).read_silver(MUNICIPAL_RESULTS, allow_empty=True)), "id_municipio")
 
 
 def national_series(spark: SparkSession, source_dir: str) -> DataFrame:
     """The observed national rate per year, with its target and its change since the previous observation."""
-    points = _national_points(Workspace.open(spark, source_dir))
+    points = first_per_key(_national_rates(Workspace.open(spark, source_dir)), ["ano"], "linha", [RATE])
     series = points.agg(F.sort_array(F.collect_list(F.struct("ano", RATE))).alias("series"))
     rate, target = F.col("point")[RATE], lookup("point.ano", NATIONAL_TARGETS)
     return series.select("series", F.posexplode("series").alias("place", "point")).select(
@@ -39,7 +42,7 @@ def national_series(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def national_projection(spark: SparkSession, source_dir: str) -> DataFrame:
     """The national rate up to 2030 under damped, smoothed and linear growth, with gaps to the targets."""
-    trend = with_holt(fit_trends(_national_points(Workspace.open(spark, source_dir)), [], "ano", RATE))
+    trend = with_holt(_trends(_national_rates(Workspace.open(spark, source_dir))))
     target = lookup("ano", NATIONAL_TARGETS)
     return project_trends(trend, PROJECTED_YEARS, floor=None).select(
         "ano",
@@ -69,8 +72,8 @@ def holt_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every municipality's 2030 rate by smoothing tuned to its own series, or by its line if that is short."""
     return with_holt(_municipal_trends(Workspace.open(spark, source_dir))).select(
         "id_municipio",
-        F.when(F.col("alpha").isNull(), "linear").otherwise("holt").alias("metodo"),
-        "alpha",
-        "beta",
+        F.when(F.col("holt").isNull(), "linear").otherwise("holt").alias("metodo"),
+        "holt.alpha",
+        "holt.beta",
         holt_at(F.lit(PROJECTED_YEARS[-1])).alias("projecao_2030"),
     )

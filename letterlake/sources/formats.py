@@ -1,6 +1,6 @@
 """Partitioned Parquet tables and CSV files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,6 +17,8 @@ NUMBER_PATTERNS = {
     "double": r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *",
 }
 
+LANDED_NAME = "delivered_as"
+
 
 def replace_partitions(frame: DataFrame, path: str, by: str) -> None:
     """Replace the partitions that occur in the frame and leave the others untouched.
@@ -57,23 +59,39 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return spark.read.options(**CSV_DIALECT, multiLine=True).csv(path, schema)
 
 
+def _typed_field(name: str, data_type: str) -> Column:
+    """Fields are read as text and converted here, because the CSV reader would take 'NaN' or '5f' for numbers."""
+    if data_type == "string":
+        return F.col(name)
+    return parse_number(name, NUMBER_PATTERNS[data_type], data_type).alias(name)
+
+
 def land_files(deliveries: DataFrame, folder: str, name: str, content: str) -> None:
     """Write each row's text as a file of its own, in a subfolder that carries the delivered name."""
-    landed = deliveries.select(F.col(name).alias("_source_file"), content)
+    # Written as a URL path, any name is safe on any file system and is never taken for a number or a date.
+    landed = deliveries.select(F.concat(F.lit("/"), F.url_encode(name)).alias(LANDED_NAME), content)
     writer = landed.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("_source_file").text(folder)
+    writer.partitionBy(LANDED_NAME).text(folder)
 
 
 def read_delivered_csv(spark: SparkSession, folder: str, columns: dict[str, str]) -> DataFrame:
-    """Read a folder of CSV files by position, with the file's name in `_source_file`.
+    """Read a folder of plain or landed CSV files by position, with the file's name in `_source_file`.
 
-    An empty, absent or unreadable field becomes null and its row stays. Fields arrive as text and are
-    converted here, because the CSV reader would also take 'NaN' or '5f' for numbers.
+    An empty, absent or unreadable field becomes null and its row stays.
     """
     text = spark.read.options(**CSV_DIALECT).csv(folder, as_ddl(dict.fromkeys(columns, "string")))
-    fields = [
-        parse_number(name, NUMBER_PATTERNS[data_type], data_type).alias(name) if data_type != "string" else name
-        for name, data_type in columns.items()
-    ]
-    file_name = "_source_file" if "_source_file" in text.columns else "_metadata.file_name"
-    return text.select(*fields, F.col(file_name).cast("string").alias("_source_file"))
+    file_name = F.col("_metadata.file_name")
+    if LANDED_NAME in text.columns:
+        file_name = F.url_decode(F.substr(LANDED_NAME, F.lit(2)))
+    return text.select(*[_typed_field(*column) for column in columns.items()], file_name.alias("_source_file"))
+
+
+def read_published_csv(spark: SparkSession, path: str, columns: dict[str, str]) -> DataFrame:
+    """Read one CSV file, of any size, by its header. It is a single publication, numbered in file order."""
+    text = spark.read.options(**CSV_DIALECT).csv(path)
+    # A block of the file has fewer lines than bytes, so its first byte's offset keeps the blocks apart.
+    line_in_task = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+    arrival = {"linha": F.col("_metadata.file_block_start") + line_in_task, "lote": F.lit(1)}
+    return text.select(
+        *[arrival[name].alias(name) if name in arrival else _typed_field(name, kind) for name, kind in columns.items()]
+    )

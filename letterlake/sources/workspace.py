@@ -49,7 +49,7 @@ class Workspace:
         source_dir = str(source_dir).rstrip("/")
         root = spark.conf.get(WORKSPACE_SETTING, None)
         if not root:
-            sources = f"{source_dir}/{{{','.join(SOURCE_COLUMNS)}}}.parquet"
+            sources = source_dir + "/{" + ",".join(SOURCE_COLUMNS) + "}.{parquet,csv}"
             root = f"{shared_folder(spark)}/workspace-{files.fingerprint(spark, sources)}"
         return cls(spark, source_dir, root)
 
@@ -64,7 +64,11 @@ class Workspace:
         return f"{self.source_dir}/{name}.parquet"
 
     def source(self, name: str) -> DataFrame:
-        return self.spark.read.schema(as_ddl(SOURCE_COLUMNS[name])).parquet(self.source_path(name))
+        """A source table with its declared schema. Results and targets may also be the publisher's CSV file."""
+        columns, published = SOURCE_COLUMNS[name], f"{self.source_dir}/{name}.csv"
+        if "linha" in columns and files.exists(self.spark, published):
+            return formats.read_published_csv(self.spark, published, columns)
+        return self.spark.read.schema(as_ddl(columns)).parquet(self.source_path(name))
 
     def ensure(
         self, name: str, write: Callable[[str], StructType], inputs: Sequence[StoredTable] = (), force: bool = False

@@ -1,5 +1,8 @@
 """Reading a Parquet table as a stream, and running a query until it has caught up."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -10,6 +13,9 @@ from letterlake.sources.workspace import Workspace
 # Bounds the work that a stop can lose; the stream still reads every file, in as many batches as it takes.
 FILES_PER_BATCH = 10_000
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def stream_table(spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int) -> DataFrame:
     """The table's present and future files. It may be a folder or a single file."""
@@ -22,6 +28,19 @@ def stream_source(workspace: Workspace, name: str, files_per_batch: int) -> Data
     return stream_table(workspace.spark, workspace.source_path(name), as_ddl(SOURCE_COLUMNS[name]), files_per_batch)
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started in this block keep their state in RocksDB, unless the session names a store itself."""
+    if spark.conf.get(STATE_STORE_SETTING, None):
+        yield
+        return
+    spark.conf.set(STATE_STORE_SETTING, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(STATE_STORE_SETTING)
+
+
 def catch_up(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process all that has arrived since the checkpoint, then stop."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

@@ -59,7 +59,9 @@ def by_code(table: pd.DataFrame) -> pd.DataFrame:
 
 
 def report(workspace: Workspace, name: str) -> pd.DataFrame:
-    return pd.concat(map(pd.read_csv, sorted(Path(_local(workspace.path(f"reports/{name}"))).glob("*.csv"))))
+    parts = sorted(Path(_local(workspace.path(f"reports/{name}"))).glob("*.csv"))
+    tables = [pd.read_csv(part, dtype={"id_municipio": str}) for part in parts]
+    return pd.concat([table for table in tables if len(table)], ignore_index=True)
 
 
 def json_report(workspace: Workspace, name: str) -> dict:

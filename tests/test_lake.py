@@ -8,7 +8,7 @@ from letterlake.plans.lake import jobs
 from letterlake.plans.lake.entities import MUNICIPAL_RESULTS, STATE_RESULTS
 from letterlake.plans.lake.layers import MUNICIPAL_RANKING, Lake
 from letterlake.sources import formats
-from letterlake.sources.schemas import DELIVERY_COLUMNS
+from letterlake.sources.schemas import DELIVERY_COLUMNS, TARGET_COLUMNS
 from tests.helpers import data_files, json_report, result, rows_of
 
 
@@ -34,9 +34,20 @@ def test_delivered_files_are_read_by_position_and_bad_fields_become_null(sources
         ]
 
 
-def test_file_names_that_look_like_numbers_stay_text(sources):
-    sources.write("remessas", [{"nome_arquivo": "007", "conteudo": "header\n2025"}])
-    assert rows_of(sources.run(jobs.bronze_csv_ingest), "_source_file") == [("007",)]
+@pytest.mark.parametrize("name", ["007", "", "São João+1.csv"])
+def test_file_names_come_back_unchanged(sources, name):
+    sources.write("remessas", [{"nome_arquivo": name, "conteudo": "header\n2025"}])
+    assert rows_of(sources.run(jobs.bronze_csv_ingest), "_source_file") == [(name,)]
+
+
+def test_a_published_csv_file_is_read_by_its_header_and_keeps_its_order(sources, configure):
+    configure("spark.sql.files.maxPartitionBytes", 500)
+    header = ["sigla_uf", "ano", *TARGET_COLUMNS]
+    lines = [",".join(header), *[f"{number:03d},2024,Pública,{number / 4}" for number in range(200)]]
+    (sources.folder / "meta_uf.csv").write_text("\n".join(lines), encoding="utf-8")
+    rows = rows_of(sources.run(jobs.gold_national_comparison), "linha", "sigla_uf", "taxa_uf")
+    assert [row[1:] for row in rows] == [(f"{number:03d}", number / 4) for number in range(200)]
+    assert len({row[0] for row in rows}) == 200
 
 
 def test_no_deliveries_give_no_rows(sources):

@@ -83,6 +83,15 @@ def test_salting_spreads_the_hot_key(spark, skewed, configure, many_slices):
     assert sizes.max() < 0.3 * sizes.sum()
 
 
+def test_a_key_that_is_hot_on_the_other_side_is_spread_too(spark, skewed, configure, many_slices):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    facts = small_frame(spark, [("hot", 1), ("hot", 2), ("5", 3), ("absent", 4), (None, 5)], "g string, y int")
+    joined = joins.salted_join(facts, skewed, ["g"])
+    assert rows_of(joined) == rows_of(facts.join(skewed, "g", "left"))
+    sizes = pd.Series([row[0] for row in joined.select(F.spark_partition_id(), "y").collect()]).value_counts()
+    assert sizes.max() < 0.3 * sizes.sum()
+
+
 def test_too_many_rows_for_a_small_table_is_an_error(spark):
     assert len(collect_bounded(spark.range(5), 5, "rows")) == 5
     with pytest.raises(TooLargeError):
