@@ -14,9 +14,10 @@ from letterlake.learning.classifier import Classifier
 from letterlake.learning.logistic import LinearScorer
 from letterlake.learning.preparation import Layout
 from letterlake.learning.shapley import TreeExplainer
-from letterlake.learning.shards import across_cores, to_numpy
+from letterlake.learning.shards import to_lists, to_numpy
 from letterlake.learning.training_data import Scorer
 from letterlake.operators.bounded import small_frame
+from letterlake.operators.reshaping import across_cores
 
 RANKING = (
     "variavel string, coeficiente double, contribuicao_media_absoluta double, direcao string, "
@@ -28,17 +29,15 @@ def _linear_contributions(scorer: LinearScorer, vectors: DataFrame) -> tuple[Col
     """A linear model's Shapley values are its coefficients times the distance from the mean row."""
     per_place = vectors.select(F.posexplode_outer("features")).groupBy("pos").avg("col").collect()
     means = [mean for _, mean in sorted(per_place)]
-    terms = [{"weight": weight, "mean": mean} for weight, mean in zip(scorer.coefficients.tolist(), means, strict=True)]
-    terms = constant(terms, "array<struct<weight double, mean double>>")
-    contributions = F.zip_with("features", terms, lambda value, term: term["weight"] * (value - term["mean"]))
-    return contributions, float(scorer.score(np.array(means)))
+    weights = scorer.coefficients.tolist()
+    terms = ", ".join(f"{weight!r}D * (features[{i}] - {means[i]!r}D)" for i, weight in enumerate(weights))
+    return F.expr(f"array({terms})"), float(scorer.score(np.array(means)))
 
 
 def _tree_contributions(explainer: TreeExplainer) -> tuple[Column, float]:
     @F.arrow_udf("array<double>")
     def shapley_values(vectors: pa.Array) -> pa.Array:
-        values = explainer.contributions(to_numpy(vectors))
-        return pa.ListArray.from_arrays(np.arange(0, values.size + 1, values.shape[1]), values.ravel())
+        return to_lists(explainer.contributions(to_numpy(vectors)))
 
     return shapley_values("features"), explainer.expected_score
 
@@ -57,8 +56,7 @@ class Attribution:
     def of(cls, model: Classifier, frame: DataFrame, key: str) -> Self:
         """Explain an uncalibrated model on all rows of the frame."""
         (member,) = model.members
-        frame = across_cores(frame, key, frame.count())
-        vectors = model.preparation.transform(frame, member.subset).select(key, "features")
+        vectors = model.preparation.transform(across_cores(frame, key), member.subset).select(key, "features")
         if isinstance(member.scorer, LinearScorer):
             contributions, baseline = _linear_contributions(member.scorer, vectors)
         else:
@@ -66,21 +64,21 @@ class Attribution:
         layout = model.preparation.layouts[member.subset]
         return cls(vectors.withColumn("contributions", contributions), key, layout, member.scorer, baseline)
 
-    def _entries(self) -> DataFrame:
-        """Per key, the array `entries` of each feature's name, value and contribution."""
-        entries = F.arrays_zip(constant(self.layout.names, "array<string>"), "features", "contributions")
-        named = entries.cast("array<struct<variavel string, valor_padronizado double, contribuicao double>>")
-        return self.rows.select(self.key, named.alias("entries"))
+    def _entries(self, *leading: Column) -> Column:
+        """An array of each feature's name, value and contribution, after its element of any `leading` arrays."""
+        names = constant(self.layout.names, "array<string>").alias("variavel")
+        values = F.col("features").alias("valor_padronizado"), F.col("contributions").alias("contribuicao")
+        return F.arrays_zip(*leading, names, *values)
 
     def per_feature(self) -> DataFrame:
         """One row per key and feature."""
-        return self._entries().select(self.key, F.inline_outer("entries"), F.lit(self.baseline).alias("valor_base"))
+        return self.rows.select(self.key, F.inline(self._entries()), F.lit(self.baseline).alias("valor_base"))
 
     def strongest(self, count: int) -> DataFrame:
         """Each row's `count` largest contributions by size, picked inside the row without a shuffle."""
-        by_size = F.transform("entries", lambda entry: F.struct(-F.abs(entry["contribuicao"]), entry.alias("entry")))
-        top = F.posexplode(F.slice(F.sort_array(by_size), 1, count)["entry"])
-        return self._entries().select(self.key, top).select(self.key, (F.col("pos") + 1).alias("posicao"), "col.*")
+        descending = F.transform("contributions", lambda contribution: -F.abs(contribution)).alias("_descending")
+        top = self.rows.select(self.key, F.posexplode(F.slice(F.sort_array(self._entries(descending)), 1, count)))
+        return top.select(self.key, (F.col("pos") + 1).alias("posicao"), "col.*").drop("_descending")
 
     def ranking(self, descriptions: Mapping[str, str]) -> DataFrame:
         """Features by mean absolute contribution. For trees, `coeficiente` is the contribution's mean slope."""

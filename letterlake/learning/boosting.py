@@ -13,7 +13,7 @@ import numpy as np
 
 from letterlake.learning.shards import Sums
 from letterlake.learning.training_data import Sample, TrainingData, sigmoid
-from letterlake.learning.trees import SplitSearch, Trees, TreeScorer
+from letterlake.learning.trees import Splits, SplitSearch, Trees, TreeScorer, gather
 from letterlake.settings import SEED
 
 # Residuals, curvatures and losses are summed as whole multiples of 1 / FIXED_POINT.
@@ -67,7 +67,7 @@ class _Booster:
         probability = sigmoid(log_odds)
         residual, curvature = sample.label - probability, probability * (1 - probability)
         per_row = np.rint([np.ones_like(residual), residual * FIXED_POINT, curvature * FIXED_POINT]) * ~held_back
-        per_entry = per_row.take(sample.upper_entries[0], axis=1)
+        per_entry = gather(per_row, sample.upper_entries[0], axis=1)
         histograms = [self._histogram(tree, sample, per_row, per_entry) for tree, _ in self.under_way]
         return [np.rint(losses * FIXED_POINT).astype(np.int64).sum(), *histograms]
 
@@ -77,7 +77,7 @@ class _Booster:
         leaf_count, feature_count = search.candidates.shape
         leaves = np.searchsorted(tree.leaves(), tree.descend(sample.bins, np.zeros_like(every_row), every_row))
         rows, features, bins = sample.upper_entries
-        cells = search.starts.take((leaves * feature_count).take(rows) + features) + bins
+        cells = gather(search.starts, gather(leaves * feature_count, rows) + features) + bins
         histogram = np.array([np.bincount(cells, values, search.size) for values in per_entry], np.int64)
         totals = np.array([np.bincount(leaves, values, leaf_count) for values in per_row], np.int64)
         counted = np.add.reduceat(histogram, search.starts, axis=1)
@@ -90,7 +90,15 @@ class _Booster:
     def _purity(self, totals: np.ndarray) -> np.ndarray:
         return self._newton_step(totals) * totals[1] / FIXED_POINT
 
-    def advance(self, held_back_loss: int, *histograms: np.ndarray) -> None:
+    def best_splits(self, totals: Sums) -> tuple[int, list[tuple]]:
+        """The held-back loss, and the splits that each histogram suggests for its tree."""
+        held_back_loss, *histograms = totals
+        return held_back_loss, [
+            tuple(self._search(tree).best_splits(histogram, self._purity, self.rule.min_leaf))
+            for (tree, _), histogram in zip(self.under_way, histograms, strict=True)
+        ]
+
+    def advance(self, held_back_loss: int, found: Sequence[tuple]) -> None:
         completed = len(self.model.roots)
         if completed and held_back_loss < self.best_loss:
             self.best, self.best_loss = self.model, held_back_loss
@@ -99,8 +107,7 @@ class _Booster:
             return
 
         deeper = []
-        for (tree, totals), histogram in zip(self.under_way, histograms, strict=True):
-            splits = self._search(tree).best_splits(histogram, self._purity, self.rule.min_leaf)
+        for (tree, totals), splits in zip(self.under_way, map(Splits._make, found), strict=True):
             totals[tree.leaves()] = splits.totals
             deeper.append((tree.split(tree.leaves(), splits), np.concatenate([totals, splits.child_totals()])))
         if deeper[0][0].depth == self.rule.max_depth:
@@ -121,6 +128,6 @@ def fit_boosting(data: TrainingData, requests: Sequence[tuple[int, Boosting]]) -
         negatives, positives = data.class_counts[subset]
         boosters.append(_Booster(subset, rule, data.layouts[subset].edges(), math.log(positives / negatives)))
     while running := [booster for booster in boosters if booster.under_way]:
-        for booster, totals in zip(running, data.sum(running), strict=True):
-            booster.advance(*totals)
+        for booster, found in zip(running, data.sum(running, _Booster.best_splits), strict=True):
+            booster.advance(*found)
     return [booster.best for booster in boosters]

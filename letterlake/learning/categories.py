@@ -15,6 +15,9 @@ from letterlake.operators.ordering import running_totals
 from letterlake.sources.scratch import materialize
 
 MIN_FREQUENCY = 10
+
+# A value's slots: for each subset, the place of its indicator, or NO_SLOT if that subset never saw it.
+SLOTS = "array<smallint>"
 NO_SLOT = -1
 
 # A vocabulary with at most this many values per subset is written into the plan; a larger one is joined.
@@ -93,7 +96,7 @@ class Vocabulary:
 
     def with_slots(self, frame: DataFrame) -> DataFrame:
         """Add per column the array `_slots_<column>`: for each subset, the place of the row's indicator."""
-        unseen, slots = constant([NO_SLOT] * self.subset_count, "array<int>"), {}
+        unseen, slots = constant([NO_SLOT] * self.subset_count, SLOTS), {}
         for column in self.columns:
             name = f"_slots_{column}"
             if self._inline_rows is None:
@@ -101,7 +104,7 @@ class Vocabulary:
                 frame = balanced_join(keyed, self._slot_table(column).toDF("_key", name), ["_key"]).drop("_key")
                 found = F.col(name)
             else:
-                found = constant(self._slot_map(column), "map<string, array<int>>")[_as_key(column)]
+                found = constant(self._slot_map(column), f"map<string, {SLOTS}>")[_as_key(column)]
             slots[name] = F.coalesce(found, unseen)
         return frame.withColumns(slots)
 
@@ -121,4 +124,4 @@ class Vocabulary:
     def _slot_table(self, column: str) -> DataFrame:
         places = [F.max(F.when(F.col("subset") == subset, F.col("posicao"))) for subset in range(self.subset_count)]
         slots = F.array(*[F.coalesce(place, F.lit(NO_SLOT)) for place in places])
-        return self.table.where(F.col("coluna") == column).groupBy("key").agg(slots)
+        return self.table.where(F.col("coluna") == column).groupBy("key").agg(slots.cast(SLOTS))

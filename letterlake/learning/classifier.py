@@ -1,7 +1,7 @@
 """A fitted classifier with its preparation: it scores raw rows, in batches or streams, and can be saved."""
 
 import io
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Self
 
@@ -14,7 +14,7 @@ from letterlake.errors import MissingDataError
 from letterlake.learning.families import Rule, fit_all, uses_trees
 from letterlake.learning.logistic import LinearScorer
 from letterlake.learning.preparation import Preparation
-from letterlake.learning.shards import to_numpy
+from letterlake.learning.shards import Shard, to_shard
 from letterlake.learning.training_data import Problem, Scorer, TrainingData, sigmoid
 from letterlake.learning.trees import TreeScorer
 from letterlake.operators.bounded import collect_bounded
@@ -63,21 +63,29 @@ class Classifier:
             for member in self.members
         )
 
+    def shard_scorer(self) -> Callable[[Shard], np.ndarray]:
+        """The probabilities of a batch of `Preparation.raw_columns`, as a function that can be sent to tasks."""
+        members, layouts = self.members, self.preparation.layouts
+
+        def probabilities(shard: Shard) -> np.ndarray:
+            total = sum(member.probability(layouts[member.subset].matrix(shard, slice(None))) for member in members)
+            return np.clip(total / len(members), 0.0, 1.0)
+
+        return probabilities
+
     def _probability(self) -> Column:
         """A plain linear model is column arithmetic; trees and ensembles are scored in Arrow batches.
 
         Several linear models in one expression would generate a method too long for the JVM to compile.
         """
-        members, layouts = self.members, self.preparation.layouts
-        first, *others = members
+        first, *others = self.members
         if isinstance(first.scorer, LinearScorer) and not first.knots and not others:
-            return 1 / (1 + F.exp(-first.scorer.score_column(layouts[first.subset])))
+            return 1 / (1 + F.exp(-first.scorer.score_column(self.preparation.layouts[first.subset])))
+        score = self.shard_scorer()
 
         @F.arrow_udf("double")
         def mean_probability(rows: pa.Array) -> pa.Array:
-            raw = {column.name: to_numpy(rows.field(column.name)) for column in rows.type}
-            total = sum(member.probability(layouts[member.subset].matrix(raw, slice(None))) for member in members)
-            return pa.array(np.clip(total / len(members), 0.0, 1.0))
+            return pa.array(score(to_shard(rows)))
 
         return mean_probability(F.struct(*self.preparation.raw_columns()))
 

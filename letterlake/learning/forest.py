@@ -13,7 +13,7 @@ import numpy as np
 
 from letterlake.learning.shards import Sums
 from letterlake.learning.training_data import Sample, TrainingData
-from letterlake.learning.trees import Splits, SplitSearch, Trees, TreeScorer, chunks
+from letterlake.learning.trees import Splits, SplitSearch, Trees, TreeScorer, chunks, gather
 from letterlake.settings import SEED
 
 # Trees whose histograms are built, shuffled and judged as one unit.
@@ -21,7 +21,7 @@ TREES_PER_GROVE = 10
 
 # A bootstrap sample holds each row a Poisson(1) number of times. This table maps 12 random bits to that number.
 _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(8)])
-_BOOTSTRAP_COPIES = np.searchsorted(_POISSON_CDF, np.arange(0.5, 2**12) / 2**12)
+_BOOTSTRAP_COPIES = np.searchsorted(_POISSON_CDF, np.arange(0.5, 2**12) / 2**12).astype(float)
 
 
 @dataclass(frozen=True)
@@ -80,12 +80,12 @@ class _Grove:
         copies = np.ones(len(keys) * count)
         if self.rule.bootstrap:
             multipliers = self._generator("bootstrap").integers(2**64, size=count, dtype=np.uint64) | 1
-            copies = _BOOTSTRAP_COPIES.take((keys[:, None] * multipliers >> 52).view(np.int64).ravel())
+            copies = gather(_BOOTSTRAP_COPIES, (keys[:, None] * multipliers >> 52).view(np.int64).ravel())
         pairs = np.flatnonzero(copies > 0)
         rows = pairs // count
         leaves = self.trees.descend(bins, pairs - rows * count, rows) - self.open_leaves.start
         reached = np.flatnonzero(leaves >= 0)
-        return rows[reached], leaves[reached], copies[pairs[reached]].astype(float)
+        return gather(rows, reached), gather(leaves, reached), gather(copies, gather(pairs, reached))
 
     def sums(self, sample: Sample) -> Sums:
         search = self._search()
@@ -96,7 +96,7 @@ class _Grove:
             rows, leaves, copies = self._placements(sample.key[part], sample.bins[part])
             row_starts = rows * len(self.edges)
             for feature, start in zip(features, starts, strict=True):
-                cells = start.take(leaves) + sample.labelled_bins[part].take(row_starts + feature.take(leaves))
+                cells = gather(start, leaves) + gather(sample.labelled_bins[part], row_starts + gather(feature, leaves))
                 np.add.at(by_class, cells, copies)
         histogram = np.array([by_class[::2] + by_class[1::2], by_class[1::2]])
         return [histogram.astype(np.min_scalar_type(int(histogram.max())))]

@@ -1,13 +1,18 @@
 """Permutation importance: how much ROC AUC a model loses when one predictor is shuffled across all rows."""
 
+from collections.abc import Sequence
 from statistics import fmean, pstdev
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from letterlake.errors import SingleClassError
 from letterlake.functions.hashing import random_bits
 from letterlake.learning.classifier import Classifier
+from letterlake.learning.preparation import raw_name
+from letterlake.learning.shards import to_lists, to_shard
 from letterlake.learning.training_data import Problem
 from letterlake.operators.bounded import small_frame
 from letterlake.operators.evaluation import measure
@@ -16,50 +21,53 @@ from letterlake.session import shuffle_partitions
 from letterlake.settings import SEED
 
 REPEATS = 15
-UNSHUFFLED = -1
 
 
-def shuffled_copies(rows: DataFrame, problem: Problem, repeats: int, seed: int) -> DataFrame:
-    """Each row once per `repeat` and `predictor` number, with that predictor taken from another row.
+def with_donors(rows: DataFrame, key: str, column: str, repeats: int, seed: int) -> DataFrame:
+    """Each row once per `repeat` from 1 on, with another row's value of the column in `donor`.
 
-    Rows are numbered in one random order per repeat, and each takes values from the row that has its
-    number there. That is a true permutation of the whole table, made by a join on a unique key. One more
-    copy, with predictor -1, is left as it is.
+    Rows are numbered in one random order per repeat, and each receives from the row that has the number
+    it had in order 0. That is a true permutation of the whole table, made by a join on a unique key.
     """
-    predictors, repeat = problem.predictors, F.col("repeat")
-    orders = rows.select(problem.key, problem.label, *predictors).withColumn(
-        "repeat", F.explode(F.sequence(F.lit(UNSHUFFLED), F.lit(repeats - 1)))
-    )
-    shuffle = [random_bits(seed, "permutation", "repeat", problem.key), problem.key]
-    numbered = with_position(orders, ["repeat"], shuffle, "place")
-    receivers = numbered.where(repeat == UNSHUFFLED).drop("repeat")
-    donors = numbered.where(repeat != UNSHUFFLED).select("repeat", "place", F.struct(*predictors).alias("donor"))
-    numbers = F.sequence(F.when(repeat == 0, UNSHUFFLED).otherwise(0), F.lit(len(predictors) - 1))
-    values = [f"if(predictor = {i}, donor.`{name}`, `{name}`) AS `{name}`" for i, name in enumerate(predictors)]
-    # The rows are about to multiply, so they keep all shuffle partitions instead of being coalesced by size.
-    partitions = shuffle_partitions(rows.sparkSession)
-    return (
-        receivers.repartition(partitions, "place")
-        .join(donors.repartition(partitions, "place"), "place")
-        .withColumn("predictor", F.explode(numbers))
-        .selectExpr(problem.key, problem.label, "repeat", "predictor", *values)
-    )
+    repeat = F.col("repeat")
+    orders = rows.withColumn("repeat", F.explode(F.sequence(F.lit(0), F.lit(repeats))))
+    numbered = with_position(orders, ["repeat"], [random_bits(seed, "permutation", repeat, key), key], "_place")
+    receivers = numbered.where(repeat == 0).drop("repeat")
+    donors = numbered.where(repeat > 0).select("repeat", "_place", F.col(column).alias("donor"))
+    # Scoring the pairs is costly, so they keep all shuffle partitions instead of being coalesced by size.
+    partitioning = shuffle_partitions(rows.sparkSession), "_place"
+    return receivers.repartition(*partitioning).join(donors.repartition(*partitioning), "_place").drop("_place")
+
+
+def _swapped_probabilities(model: Classifier, predictors: Sequence[str]) -> Column:
+    """An array: the probability of `own`, then that with each predictor in turn taken from `donor`."""
+    score, swaps = model.shard_scorer(), [None, *map(raw_name, predictors)]
+
+    @F.arrow_udf("array<double>")
+    def probabilities(own: pa.Array, donor: pa.Array) -> pa.Array:
+        own, donor = to_shard(own), to_shard(donor)
+        variants = [{name: donor[name] if name == swap else own[name] for name in own} for swap in swaps]
+        return to_lists(np.column_stack([score(variant) for variant in variants]))
+
+    return probabilities("own", "donor")
 
 
 def rank_by_permutation(
     model: Classifier, rows: DataFrame, problem: Problem, repeats: int = REPEATS, seed: int = SEED
 ) -> DataFrame:
     """Each predictor's mean loss of ROC AUC and its spread, largest first. All shuffles are scored in one job."""
-    scored = model.transform(shuffled_copies(rows, problem, repeats, seed), "_probability")
-    panels = measure(scored, ["predictor", "repeat"], "_probability", problem.label)
-    areas = panels.select("predictor", "roc_auc").collect()
-    unshuffled = next((row.roc_auc for row in areas if row.predictor == UNSHUFFLED), None)
+    raw = F.struct(*model.preparation.raw_columns()).alias("own")
+    rows = model.preparation.with_slots(rows).select(problem.key, problem.label, raw)
+    variants = F.posexplode(_swapped_probabilities(model, problem.predictors)).alias("swap", "probability")
+    scored = with_donors(rows, problem.key, "own", repeats, seed).select("repeat", problem.label, variants)
+    areas = measure(scored, ["swap", "repeat"], "probability", problem.label).select("swap", "roc_auc").collect()
+    unshuffled = next((row.roc_auc for row in areas if row.swap == 0), None)
     if unshuffled is None:
         raise SingleClassError("both classes are needed to measure a loss of ROC AUC")
 
     losses = {
-        name: [unshuffled - row.roc_auc for row in areas if row.predictor == number]
-        for number, name in enumerate(problem.predictors)
+        name: [unshuffled - row.roc_auc for row in areas if row.swap == swap]
+        for swap, name in enumerate(problem.predictors, start=1)
     }
     ranked = sorted(losses, key=lambda name: (-fmean(losses[name]), name))
     table = [(name, fmean(losses[name]), pstdev(losses[name]), place) for place, name in enumerate(ranked, start=1)]

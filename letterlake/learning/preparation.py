@@ -17,6 +17,11 @@ from letterlake.session import run_together
 from letterlake.sources import files, formats
 
 
+def raw_name(predictor: str) -> str:
+    """The predictor's name in a shard, where it must not clash with the key, the label or the like."""
+    return f"_raw_{predictor}"
+
+
 @dataclass(frozen=True)
 class Layout:
     """The vector as learned from one subset of rows: numeric features, then each column's indicators."""
@@ -44,9 +49,9 @@ class Layout:
 
     def matrix(self, shard: Shard, rows: np.ndarray | slice) -> np.ndarray:
         """The vectors of some rows of a shard. Shards hold raw values, so that all subsets can share them."""
-        numeric = [scale.apply(shard[f"_values_{scale.column}"][rows]) for scale in self.scales]
+        numeric = [scale.apply(shard[raw_name(scale.column)][rows]) for scale in self.scales]
         one_hot = [
-            shard[f"_slots_{column}"][rows, self.subset] == np.arange(len(names))[:, None]
+            shard[raw_name(column)][rows, self.subset] == np.arange(len(names))[:, None]
             for column, names in self.indicators.items()
         ]
         return np.vstack([*numeric, *one_hot], dtype=float).T
@@ -93,11 +98,11 @@ class Preparation:
         return self.vocabulary.with_slots(frame)
 
     def raw_columns(self) -> list[Column]:
-        """What `Layout.matrix` reads, over a frame that went through `with_slots`."""
+        """What `Layout.matrix` reads, one column per predictor, over a frame that went through `with_slots`."""
         numeric = dict.fromkeys(scale.column for layout in self.layouts for scale in layout.scales)
-        values = [f"CAST(`{name}` AS double) AS `_values_{name}`" for name in numeric]
-        slots = [f"CAST(`_slots_{name}` AS array<smallint>) AS `_slots_{name}`" for name in self.vocabulary.columns]
-        return [F.expr(column) for column in values + slots]
+        values = {name: F.col(name).cast("double") for name in numeric}
+        slots = {name: F.col(f"_slots_{name}") for name in self.vocabulary.columns}
+        return [column.alias(raw_name(name)) for name, column in (values | slots).items()]
 
     def transform(self, frame: DataFrame, subset: int = 0) -> DataFrame:
         """Add the array `features`."""

@@ -49,6 +49,7 @@ class TreeExplainer:
     def _explain(self, bins: np.ndarray) -> np.ndarray:
         scorer, (rows, features) = self.scorer, bins.shape
         tested = scorer.feature[self.parent]
+        # Per branch and row: whether the row passes all tests of the branch's feature so far.
         follows = np.ones((len(self.parent), rows), bool)
         for nodes in self.levels:
             parents = self.parent[nodes]
@@ -57,10 +58,13 @@ class TreeExplainer:
 
         surprise, per_branch = follows - self.fit_share[:, None], np.zeros(follows.shape)
         for t, weight in self.quadrature:
+            # Downwards, the expected share of the row that reaches each node. A feature's last test replaces
+            # its earlier ones.
             factor = self.fit_share[:, None] + surprise * t
             flow = np.ones(follows.shape)
             for nodes in self.levels:
                 flow[nodes] = flow[self.parent[nodes]] * factor[nodes] / factor[self.earlier[nodes]]
+            # Upwards, the expected score that comes from the leaves below each node.
             below = flow * scorer.value[:, None]
             for left, right in (np.split(nodes, 2) for nodes in reversed(self.levels)):
                 below[self.parent[left]] = below[left] + below[right]

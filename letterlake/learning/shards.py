@@ -27,6 +27,9 @@ SMALLEST_SHARD_DIVISOR = 8
 # How many partial sums are added in one place.
 FAN_IN = 32
 
+# Up to this many small partial sums are collected as they are, which saves a shuffle in each pass.
+MAX_COLLECTED_SUMS = 200
+
 Shard = dict[str, np.ndarray]
 Sums = Sequence[np.ndarray]
 Batches = Iterable[pa.RecordBatch]
@@ -41,16 +44,19 @@ def to_numpy(column: pa.Array) -> np.ndarray:
     return column.to_numpy(zero_copy_only=False)
 
 
-def across_cores(frame: DataFrame, key: str, row_count: int) -> DataFrame:
-    """Spread a table that is too small to fill the cores by itself, ahead of costly work per row."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores, key) if row_count < cores * DEFAULT_SHARD_ROWS else frame
+def to_lists(matrix: np.ndarray) -> pa.Array:
+    """A matrix as a column of arrays, one per row."""
+    return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, matrix.shape[1]), matrix.ravel())
+
+
+def to_shard(rows: pa.StructArray) -> Shard:
+    return {column.name: to_numpy(rows.field(column.name)) for column in rows.type}
 
 
 def _pack(batches: Batches) -> Batches:
     if batches := list(batches):
-        rows = pa.concat_batches(batches)
-        yield pa.record_batch({"payload": [pickle.dumps({name: to_numpy(rows[name]) for name in rows.schema.names})]})
+        shard = to_shard(pa.concat_batches(batches).to_struct_array())
+        yield pa.record_batch({"payload": [pickle.dumps(shard)]})
 
 
 def _unpack(batches: Batches) -> Iterator[tuple[int, int, Any]]:
@@ -113,12 +119,12 @@ class Shards:
         self,
         items: Sequence,
         kernel: Callable[[Shard, Sequence], Iterable[Sums]],
-        finish: Callable[[Any, Sums], Sums] | None = None,
-    ) -> list[Sums]:
+        finish: Callable[[Any, Sums], Any] | None = None,
+    ) -> list:
         """One pass. `kernel(shard, items)` yields each item's sums; the result holds their totals by item.
 
-        Partial sums are merged in a tree. With `finish(item, totals)`, the totals stay on the executors and
-        only its result, again a sequence of arrays, comes back.
+        Partial sums are merged in a tree. For bulky sums, `finish(item, totals)` reduces the totals to what
+        the result should hold instead; it runs on the executors unless there are only a few sums in all.
         """
         lanes, sources = self._items_by_lane(len(items)), self.count
 
@@ -140,8 +146,9 @@ class Shards:
             return bundles.groupBy("item", "bundle").applyInArrow(add_up, _PARTIALS)
 
         partials = self._packed.mapInArrow(partial(scan, complete=sources == 1), _PARTIALS)
-        while sources > (1 if finish else FAN_IN):
+        while sources > 1 and sources * len(items) > (FAN_IN if finish else MAX_COLLECTED_SUMS):
             sources = math.ceil(sources / FAN_IN)
             partials = merged(partials, complete=sources == 1)
         received = sorted(_unpack(partials.toArrow().to_batches()), key=itemgetter(0, 1))
-        return [_total(group) for _, group in groupby(received, itemgetter(0))]
+        totals = [_total(group) for _, group in groupby(received, itemgetter(0))]
+        return list(map(finish, items, totals)) if finish and sources > 1 else totals

@@ -50,10 +50,8 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 def digitize(matrix: np.ndarray, edges: np.ndarray) -> np.ndarray:
     """Each value's bin: the number of its feature's edges that lie below it."""
-    bins = np.zeros(matrix.shape[::-1], np.uint8)
-    for feature, place in np.argwhere(np.isfinite(edges)):
-        bins[feature] += matrix[:, feature] > edges[feature, place]
-    return np.ascontiguousarray(bins.T)
+    above = (values > own[np.isfinite(own), None] for values, own in zip(matrix.T, edges, strict=True))
+    return np.column_stack([each.view(np.uint8).sum(axis=0, dtype=np.uint8) for each in above])
 
 
 class Sample:
@@ -137,7 +135,7 @@ class TrainingData:
         counts = self.class_counts[subset]
         return counts.sum() / (2 * counts) if balanced else np.ones(2)
 
-    def sum(self, items: Sequence, finish: Callable[[Any, Sums], Sums] | None = None) -> list[Sums]:
+    def sum(self, items: Sequence, finish: Callable[[Any, Sums], Any] | None = None) -> list:
         """One pass: for each item, the total of `item.sums(sample)` over the fit rows of `item.subset`."""
         layouts = self.layouts
 

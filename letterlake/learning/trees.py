@@ -28,6 +28,11 @@ def chunks(count: int, cells_each: int) -> list[slice]:
     return [slice(start, start + size) for start in range(0, max(count, 1), size)]
 
 
+def gather(values: np.ndarray, places: np.ndarray, axis: int | None = None) -> np.ndarray:
+    """The values at places that are known to exist. Not checking the bounds halves the time."""
+    return values.take(places, axis, mode="wrap")
+
+
 class Splits(NamedTuple):
     """The best split of each open leaf; `feature` is negative where there is none.
 
@@ -86,8 +91,8 @@ class Trees:
         """The leaf that each row reaches from the node paired with it."""
         row_starts, nodes = rows * bins.shape[1], nodes.astype(np.intp)
         for _ in range(self.depth):
-            goes_right = bins.take(row_starts + self.feature.take(nodes)) > self.cut.take(nodes)
-            np.add(self.left.take(nodes), goes_right, out=nodes)
+            goes_right = gather(bins, row_starts + gather(self.feature, nodes)) > gather(self.cut, nodes)
+            np.add(gather(self.left, nodes), goes_right, out=nodes)
         return nodes
 
 
@@ -104,6 +109,23 @@ class SplitSearch:
         self.starts = np.cumsum(widths) - widths
         self.size = int(widths.sum())
 
+    def _cuts(self, histogram: np.ndarray, random_cuts: np.random.Generator | None) -> tuple[np.ndarray, ...]:
+        """The cuts to try: for each, its candidate, its bin and the totals left of it; then each leaf's totals.
+
+        Only occupied bins can be cuts. They are summed in one run, in which `bounds` marks off the candidates.
+        """
+        occupied = np.flatnonzero(histogram[0])
+        running = np.pad(gather(histogram, occupied, axis=1).cumsum(axis=1, dtype=np.int64), ((0, 0), (1, 0)))
+        bounds = np.searchsorted(occupied, np.append(self.starts, self.size))
+        if random_cuts:
+            candidate = np.flatnonzero(np.diff(bounds) > 1)
+            after = random_cuts.integers(bounds[candidate] + 1, bounds[candidate + 1])
+        else:
+            candidate, after = np.arange(len(self.starts)).repeat(np.diff(bounds)), np.arange(1, len(occupied) + 1)
+        left = gather(running, after, axis=1) - gather(running, bounds[candidate], axis=1)
+        totals = np.diff(gather(running, bounds, axis=1))[:, :: self.candidates.shape[1]]
+        return candidate, occupied[after - 1] - self.starts[candidate], left, totals
+
     def best_splits(
         self,
         histogram: np.ndarray,
@@ -113,29 +135,22 @@ class SplitSearch:
     ) -> Splits:
         """For each leaf, the split that gains the most purity, of all cuts or of one random cut per candidate."""
         leaf_count, per_leaf = self.candidates.shape
-        occupied = np.flatnonzero(histogram[0])
-        running = np.pad(histogram[:, occupied].cumsum(axis=1, dtype=np.int64), ((0, 0), (1, 0)))
-        bounds = np.searchsorted(occupied, np.append(self.starts, self.size))
-        if random_cuts:
-            tried = np.flatnonzero(np.diff(bounds) > 1)
-            after = random_cuts.integers(bounds[tried] + 1, bounds[tried + 1])
-        else:
-            tried, after = np.arange(len(self.starts)).repeat(np.diff(bounds)), np.arange(1, len(occupied) + 1)
-
-        totals = np.diff(running[:, bounds])[:, ::per_leaf]
-        left = running[:, after] - running[:, bounds[tried]]
-        allowed = (left[0] >= min_leaf) & (totals[0, tried // per_leaf] - left[0] >= min_leaf)
-        tried, after, left = tried[allowed], after[allowed], left[:, allowed]
-        leaf = tried // per_leaf
-        gain = purity(left) + purity(totals[:, leaf] - left) - purity(totals[:, leaf])
-
+        candidate, cut, left, totals = self._cuts(histogram, random_cuts)
+        allowed = (left[0] >= min_leaf) & (totals[0, candidate // per_leaf] - left[0] >= min_leaf)
+        candidate, cut, left = candidate[allowed], cut[allowed], left.compress(allowed, axis=1)
+        leaf = candidate // per_leaf
+        whole = gather(totals, leaf, axis=1)
+        gain = purity(left) + purity(whole - left) - purity(whole)
+
+        # Of the cuts that reach their leaf's best gain, the first wins.
         best_gain = np.full(leaf_count, MIN_GAIN)
         np.maximum.at(best_gain, leaf, gain)
         tied = np.flatnonzero(gain == best_gain[leaf])
         best = tied[np.diff(leaf[tied], prepend=-1) > 0]
+
         splits = Splits(np.full(leaf_count, -1, np.int16), np.zeros(leaf_count, np.uint8), totals.T, totals.T.copy())
-        splits.feature[leaf[best]] = self.candidates.take(tried[best])
-        splits.cut[leaf[best]] = occupied[after[best] - 1] - self.starts[tried[best]]
+        splits.feature[leaf[best]] = self.candidates.take(candidate[best])
+        splits.cut[leaf[best]] = cut[best]
         splits.left_totals[leaf[best]] = left[:, best].T
         return splits
 
@@ -155,7 +170,7 @@ class TreeScorer(Trees):
         for trees in chunks(len(self.roots), len(bins)):
             nodes, rows = np.meshgrid(self.roots[trees], np.arange(len(bins)), indexing="ij")
             # Tree by tree, so that a row's score does not depend on which rows are scored with it.
-            for values in self.value[self.descend(bins, nodes, rows)]:
+            for values in gather(self.value, self.descend(bins, nodes, rows)):
                 total += values
         return total if self.log_odds else total.clip(0.0, 1.0)
 

@@ -113,12 +113,13 @@ def prune_redundant(frame: DataFrame, by_preference: Sequence[str], limit: float
 
     Spark computes the correlations; the walk itself needs only one number per pair of columns.
     """
-    pairs = pair_correlations(frame, combinations_with_replacement(by_preference, 2)).dropna().collect()
+    constants = constant_columns(frame, by_preference)
+    pairs = pair_correlations(frame, combinations(by_preference, 2)).dropna().collect()
     strength = {(row.variavel_a, row.variavel_b): abs(row.correlacao) for row in pairs}
     kept, log = [], []
     for column in by_preference:
         twin = next((earlier for earlier in kept if strength.get((earlier, column), -1.0) >= limit), None)
-        if (column, column) not in strength:
+        if column in constants:
             log.append((column, "constante", None, None))
         elif twin:
             log.append((column, "redundante", twin, strength[twin, column]))

@@ -58,6 +58,9 @@ def running_totals(
     if (slice_count := slices.rdd.getNumPartitions()) > 1:
         # Each slice gets a task of its own. Left to the window's hash, several would pile up in some tasks.
         rows = rows.repartitionById(slice_count, SLICE)
+    else:
+        # Rows few enough for one slice carry nothing over; saying so lets the optimiser drop the join.
+        carried = carried.limit(0)
 
     inside = Window.partitionBy(SLICE, "_group").orderBy(*order)
     so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -14,6 +14,11 @@ from letterlake.operators.reshaping import melt_numbers
 QUARTILES = (0.25, 0.5, 0.75)
 MAX_DENOMINATOR = 100_000
 
+# A sketch brackets an exact quantile between the ranks this share of the rows below and above it. The
+# sketch's own error takes a quarter of that margin, and from MIN_BRACKETED_ROWS on the rest is many rows.
+BRACKET_MARGIN = 0.002
+MIN_BRACKETED_ROWS = 10_000
+
 
 def _interpolate(spans: DataFrame, by: Sequence[str], levels: Sequence[float]) -> DataFrame:
     """The quantiles of groups whose distinct `_value`s occupy the sorted positions [_start, _end) of `_n`."""
@@ -63,10 +68,31 @@ def exact_quantiles(frame: DataFrame, by: Sequence[str], value: str, levels: Seq
     return subset_quantiles(frame, by, value, levels, [F.lit(True)]).drop("subset")
 
 
+def _merge_outside(value: Column, brackets: Sequence[tuple[float, float]]) -> Column:
+    """Move each value outside the ascending brackets to an edge of one. Values inside keep their ranks."""
+    moved = [F.when(value <= high, F.greatest(value, F.lit(low))) for low, high in brackets]
+    return F.coalesce(*moved, F.when(value.isNotNull(), brackets[-1][1]))
+
+
+def column_quantiles(frame: DataFrame, columns: Sequence[str], levels: Sequence[float]) -> dict[str, list[float]]:
+    """Exact quantiles of the finite values of each column that has any, in two scans.
+
+    The first scan brackets each quantile with a sketch. The second merges the values outside the brackets
+    before it shuffles, so that only those near a quantile are sorted.
+    """
+    edges = [min(max(level + side * BRACKET_MARGIN, 0.0), 1.0) for level in sorted(levels) for side in (-1, 1)]
+    values = {name: finite(name) for name in columns}
+    sketches = [F.struct(F.count(x), F.percentile_approx(x, edges, round(4 / BRACKET_MARGIN))) for x in values.values()]
+    for name, (count, bounds) in zip(columns, frame.agg(*sketches).first(), strict=True):
+        if count >= MIN_BRACKETED_ROWS:
+            values[name] = _merge_outside(values[name], list(zip(bounds[::2], bounds[1::2], strict=True)))
+    narrowed = melt_numbers(frame.withColumns(values), columns)
+    return dict(exact_quantiles(narrowed, ["coluna"], "valor", levels).collect())
+
+
 def winsorize(frame: DataFrame, columns: Sequence[str], lower: float = 0.01, upper: float = 0.99) -> DataFrame:
     """Clip each column to two of its exact quantiles. Values that are not finite become null."""
-    per_column = exact_quantiles(melt_numbers(frame, columns), ["coluna"], "valor", [lower, upper])
-    clipped = {row.coluna: clip(row.coluna, *row.quantiles) for row in per_column.collect()}
+    clipped = {name: clip(name, *bounds) for name, bounds in column_quantiles(frame, columns, [lower, upper]).items()}
     return frame.withColumns({name: finite(name) for name in columns}).withColumns(clipped)
 
 

@@ -1,4 +1,4 @@
-"""Stacking frames, and turning columns into rows."""
+"""Stacking and spreading frames, and turning columns into rows."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -15,6 +15,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda stacked, frame: stacked.unionByName(frame, allowMissingColumns=True), frames)
 
 
+def across_cores(frame: DataFrame, key: str) -> DataFrame:
+    """Ahead of costly work per row, spread a stored table that is too small to fill the cores evenly by itself."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(cores, key) if frame.rdd.getNumPartitions() < 2 * cores else frame
+
+
 def numeric_columns(frame: DataFrame) -> list[str]:
     return [column.name for column in frame.schema if isinstance(column.dataType, NumericType)]
 

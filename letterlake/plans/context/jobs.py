@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from letterlake.functions.scalars import band_from, round_half_even
 from letterlake.operators.ordering import first_per_key
+from letterlake.operators.reshaping import across_cores
 from letterlake.sources import formats
 from letterlake.sources.payloads import flatten_register, series_entries
 from letterlake.sources.workspace import StoredTable, Workspace
@@ -58,10 +59,14 @@ def build_context(register: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
+def _responses(workspace: Workspace) -> DataFrame:
+    return across_cores(workspace.source("agregados"), "id_resposta")
+
+
 def stored_context(workspace: Workspace, force: bool = False) -> StoredTable:
     return workspace.snapshot(
         "context/municipal",
-        lambda: build_context(workspace.source("localidades"), workspace.source("agregados")),
+        lambda: build_context(workspace.source("localidades"), _responses(workspace)),
         force=force,
     )
 
@@ -77,7 +82,7 @@ def locality_hierarchy_flatten(spark: SparkSession, source_dir: str, force: bool
 
 def census_series_flatten(spark: SparkSession, source_dir: str) -> DataFrame:
     """The first value that the statistics service gave for each variable and municipality."""
-    entries = series_entries(Workspace.open(spark, source_dir).source("agregados"))
+    entries = series_entries(_responses(Workspace.open(spark, source_dir)))
     return first_per_key(entries, ["variavel", "id_municipio"], "place", ["periodo", "valor"])
 
 
@@ -86,7 +91,7 @@ def demography_outer_merge(spark: SparkSession, source_dir: str, force: bool = F
     workspace = Workspace.open(spark, source_dir)
 
     def write(path: str) -> StructType:
-        demography = census_columns(workspace.source("agregados"), DEMOGRAPHY)
+        demography = census_columns(_responses(workspace), DEMOGRAPHY)
         formats.write_csv(demography, path)
         return demography.schema
 

@@ -18,6 +18,7 @@ from letterlake.plans.base_table.predictors import DESCRIPTIONS, KEY, LABEL
 from letterlake.plans.context.jobs import stored_context
 from letterlake.plans.exploration import jobs as exploration
 from letterlake.plans.interventions import budget, policy
+from letterlake.plans.lake.entities import ENTITIES
 from letterlake.plans.lake.jobs import inventory
 from letterlake.plans.lake.layers import STATE_EVOLUTION, Lake
 from letterlake.plans.modelling.calibration import publish_risk_ranking
@@ -91,11 +92,14 @@ def _publish_charts(workspace: Workspace, tables: Mapping[str, DataFrame]) -> No
 
 def _data_stage(workspace: Workspace) -> dict:
     lake = Lake(workspace)
-    run_together(workspace.spark, [partial(lake.build, force=True), partial(stored_context, workspace, force=True)])
-    table, _ = run_together(
-        workspace.spark,
-        [partial(stored_base_table, workspace, force=True), lambda: workspace.publish("lake_build", inventory(lake))],
-    )
+    loads = [partial(lake.for_each, lake.bronze, ENTITIES, force=True), partial(stored_context, workspace, force=True)]
+    run_together(workspace.spark, loads)
+
+    def finish_lake() -> None:
+        lake.build()
+        workspace.publish("lake_build", inventory(lake))
+
+    table, _ = run_together(workspace.spark, [partial(stored_base_table, workspace, force=True), finish_lake])
     size, literate = workspace.read(table).agg(F.count("*"), F.avg(LABEL)).first()
     return {"municipios_analisados": size, "corte_do_alvo": LITERACY_CUT, "proporcao_alfabetizados": literate}
 

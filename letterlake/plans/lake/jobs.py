@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from letterlake.functions.scalars import nan_to_null
 from letterlake.operators.bounded import collect_bounded
 from letterlake.operators.quality import PASSED
-from letterlake.operators.reshaping import union_all
+from letterlake.operators.reshaping import across_cores, union_all
 from letterlake.plans.lake import layers
 from letterlake.plans.lake.entities import ENTITIES, KEY_RULE, MUNICIPAL_RESULTS, RATE_RULE, YEAR_RULE, Entity
 from letterlake.plans.lake.layers import GOLD_VIEWS, GoldView, Lake
@@ -21,7 +21,8 @@ def bronze_csv_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land the delivered CSV files and load them into bronze, replacing the delivered years."""
     workspace = Workspace.open(spark, source_dir)
     landing, table = workspace.path("landing/remessas"), workspace.path("lake/bronze/remessas")
-    formats.land_files(workspace.source("remessas"), landing, name="nome_arquivo", content="conteudo")
+    deliveries = across_cores(workspace.source("remessas"), "nome_arquivo")
+    formats.land_files(deliveries, landing, name="nome_arquivo", content="conteudo")
     lines = formats.read_delivered_csv(spark, landing, DELIVERY_COLUMNS)
     rows = MUNICIPAL_RESULTS.to_bronze(lines, workspace.run_time, source=F.col("_source_file"))
     formats.replace_partitions(rows, table, "ano")

@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 
 from letterlake.functions.scalars import lookup
 from letterlake.learning.attribution import Attribution
-from letterlake.learning.classifier import Classifier, fit_classifier
+from letterlake.learning.classifier import Classifier
 from letterlake.learning.importance import rank_by_permutation
 from letterlake.operators.splitting import holdout_rows
 from letterlake.plans.base_table.jobs import load_base_table
 from letterlake.plans.base_table.predictors import DESCRIPTIONS, KEY, RISK_PROBLEM
-from letterlake.plans.modelling.calibration import calibrate_logistic
-from letterlake.plans.modelling.candidates import fit_family
-from letterlake.plans.modelling.selection import DEFAULT_RULE
+from letterlake.plans.modelling.calibration import calibrated_model
+from letterlake.plans.modelling.candidates import family_model, whole_table_model
 from letterlake.plans.preparation.jobs import load_split_table
 from letterlake.sources.workspace import Workspace
 
@@ -29,29 +28,27 @@ def publish_importance(workspace: Workspace, model: Classifier) -> DataFrame:
 def permutation_importance(spark: SparkSession, source_dir: str) -> DataFrame:
     """The predictors by how much the calibrated model's test ROC AUC falls when each is shuffled."""
     workspace = Workspace.open(spark, source_dir)
-    _, calibrated = calibrate_logistic(workspace)
-    return publish_importance(workspace, calibrated).drop("descricao")
+    return publish_importance(workspace, calibrated_model(workspace)).drop("descricao")
 
 
-def _logistic_attribution(table: DataFrame) -> Attribution:
-    return Attribution.of(fit_classifier(table, RISK_PROBLEM, DEFAULT_RULE), table, KEY)
+def _logistic_attribution(workspace: Workspace) -> Attribution:
+    return Attribution.of(whole_table_model(workspace), load_base_table(workspace), KEY)
 
 
 def linear_attribution_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
     """The prepared features by their mean absolute contribution to the logistic model's log-odds."""
     workspace = Workspace.open(spark, source_dir)
-    ranking = _logistic_attribution(load_base_table(workspace)).ranking(DESCRIPTIONS)
-    return workspace.publish("linear_attribution_ranking", ranking)
+    return workspace.publish("linear_attribution_ranking", _logistic_attribution(workspace).ranking(DESCRIPTIONS))
 
 
 def explain_municipalities(spark: SparkSession, source_dir: str, municipality: str | None = None) -> DataFrame:
     """The eight features that move the logistic prediction most, for every municipality or for one code."""
-    table = load_base_table(Workspace.open(spark, source_dir))
+    workspace = Workspace.open(spark, source_dir)
     wanted = F.lit(True) if municipality is None else F.col(KEY) == municipality
-    if municipality is not None and table.where(wanted).isEmpty():
+    if municipality is not None and load_base_table(workspace).where(wanted).isEmpty():
         raise LookupError(f"the base table has no municipality {municipality!r}")
     effect = F.when(F.col("contribuicao") >= 0, "puxa para alfabetizado").otherwise("puxa para nao alfabetizado")
-    return _logistic_attribution(table).strongest(EXPLAINED_FEATURES).where(wanted).withColumn("efeito", effect)
+    return _logistic_attribution(workspace).strongest(EXPLAINED_FEATURES).where(wanted).withColumn("efeito", effect)
 
 
 def tree_attributions(spark: SparkSession, source_dir: str, family: str = "gradient_boosting") -> DataFrame:
@@ -60,5 +57,5 @@ def tree_attributions(spark: SparkSession, source_dir: str, family: str = "gradi
     A municipality's contributions and `valor_base` add up to its score: log-odds for boosting, and the
     probability for the other tree families.
     """
-    table = load_split_table(Workspace.open(spark, source_dir))
-    return Attribution.of(fit_family(table, family), table, KEY).per_feature()
+    workspace = Workspace.open(spark, source_dir)
+    return Attribution.of(family_model(workspace, family), load_base_table(workspace), KEY).per_feature()

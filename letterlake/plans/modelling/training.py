@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from letterlake.learning import validation
 from letterlake.learning.classifier import Classifier, fit_calibrated
 from letterlake.learning.families import FAMILIES, Rule
+from letterlake.learning.training_data import TrainingData
 from letterlake.operators import evaluation
 from letterlake.operators.correlation import guard_against_leakage, linear_and_rank_correlation
 from letterlake.operators.reshaping import rows_by_name
 from letterlake.operators.splitting import holdout_rows, training_rows
 from letterlake.operators.thresholds import price_thresholds, sweep_report
+from letterlake.plans.base_table.jobs import load_base_table
 from letterlake.plans.base_table.predictors import KEY, LABEL, OUTCOME, OUTCOME_COLUMNS, RISK_PROBLEM
 from letterlake.plans.modelling import selection
 from letterlake.plans.modelling.calibration import choose_threshold
@@ -28,7 +30,7 @@ SCORE, PLAIN_SCORE = "probabilidade", "probabilidade_bruta"
 
 @dataclass(frozen=True)
 class TrainingRun:
-    """`calibrated` is the saved model as loaded again, with the run's metrics in its `notes`."""
+    """The tuned model before and after calibration; `calibrated` carries the run's metrics in its `notes`."""
 
     plain: Classifier
     calibrated: Classifier
@@ -46,16 +48,35 @@ def _panels(test_scores: DataFrame, family: str, threshold: float) -> DataFrame:
     return materialize(evaluation.measure(stacked, ["painel", "modelo", "limiar"], "score", LABEL, F.col("limiar")))
 
 
-def _publish_diagnostics(workspace: Workspace, rule: Rule, test_scores: DataFrame) -> None:
-    spark, scored = workspace.spark, (test_scores, [], SCORE, LABEL)
-    reports = [
-        partial(selection.leave_region_out_validation, spark, workspace.source_dir, rule),
-        partial(selection.learning_curve, spark, workspace.source_dir, rule),
-        lambda: workspace.publish("model_calibration", evaluation.reliability_bins(*scored)),
-        lambda: workspace.publish("model_curves", evaluation.curve_points(*scored)),
-        lambda: workspace.publish("model_thresholds", sweep_report(price_thresholds(*scored), [])),
+def _publish_score_reports(workspace: Workspace, test_scores: DataFrame) -> None:
+    scored = test_scores, [], SCORE, LABEL
+    workspace.publish("model_calibration", evaluation.reliability_bins(*scored))
+    workspace.publish("model_curves", evaluation.curve_points(*scored))
+    workspace.publish("model_thresholds", sweep_report(price_thresholds(*scored), []))
+
+
+def _calibrate_and_test(
+    workspace: Workspace, folds: TrainingData, family: str, rule: Rule, threshold_on_test: bool
+) -> TrainingRun:
+    """Fit and calibrate the rule, choose its threshold, and note its measures on the test rows."""
+    table = load_split_table(workspace)
+    plain, calibrated = fit_calibrated(folds, rule)
+    test_scores = calibrated.transform(plain.transform(holdout_rows(table), PLAIN_SCORE))
+    test_scores = materialize(test_scores.select(KEY, LABEL, OUTCOME, PLAIN_SCORE, SCORE))
+    judged = test_scores if threshold_on_test else calibrated.transform_out_of_fold(training_rows(table))
+    threshold = choose_threshold(judged)
+    steps = [
+        partial(_panels, test_scores, family, threshold),
+        lambda: linear_and_rank_correlation(test_scores, [], SCORE, OUTCOME).first(),
+        partial(_publish_score_reports, workspace, test_scores),
     ]
-    run_together(spark, reports)
+    panels, tracking, _ = run_together(workspace.spark, steps)
+    notes = {
+        "limiar_otimo": threshold,
+        **{row.painel: row.asDict() for row in sorted(panels.collect())},
+        "correlacao_com_taxa": tracking.asDict(),
+    }
+    return TrainingRun(plain, replace(calibrated, threshold=threshold, notes=notes), panels)
 
 
 def train(workspace: Workspace, draws: int = selection.SEARCH_DRAWS, threshold_on_test: bool = True) -> TrainingRun:
@@ -64,25 +85,19 @@ def train(workspace: Workspace, draws: int = selection.SEARCH_DRAWS, threshold_o
     Test rows enter no fit. By default they do choose the threshold, which flatters the measures at that
     threshold; with `threshold_on_test=False` the training rows choose it, each scored out of fold.
     """
-    spark, table = workspace.spark, load_split_table(workspace)
-    closest = guard_against_leakage(table, RISK_PROBLEM.predictors, OUTCOME, OUTCOME_COLUMNS)
+    spark = workspace.spark
+    closest = guard_against_leakage(load_base_table(workspace), RISK_PROBLEM.predictors, OUTCOME, OUTCOME_COLUMNS)
     with selection.training_folds(workspace, for_trees=True) as folds:
         trials = selection.compare_families(folds)
         family, reason = validation.choose_steadiest(trials)
-        _, best = validation.search(folds, FAMILIES[family], draws)
-        plain, calibrated = fit_calibrated(folds, best.rule)
-
-    test_scores = calibrated.transform(plain.transform(holdout_rows(table), PLAIN_SCORE))
-    test_scores = materialize(test_scores.select(KEY, LABEL, OUTCOME, PLAIN_SCORE, SCORE))
-    judged = test_scores if threshold_on_test else calibrated.transform_out_of_fold(training_rows(table))
-    threshold = choose_threshold(judged)
-    steps = [
-        partial(_panels, test_scores, family, threshold),
-        lambda: linear_and_rank_correlation(test_scores, [], SCORE, OUTCOME).first(),
-        partial(selection.publish_comparison, workspace, trials),
-        partial(_publish_diagnostics, workspace, best.rule, test_scores),
-    ]
-    panels, tracking, *_ = run_together(spark, steps)
+        _, best = validation.search(folds, FAMILIES[family], draws, fitted_rows=False)
+        steps = [
+            partial(_calibrate_and_test, workspace, folds, family, best.rule, threshold_on_test),
+            partial(selection.leave_region_out_validation, spark, workspace.source_dir, best.rule),
+            partial(selection.learning_curve, spark, workspace.source_dir, best.rule),
+            partial(selection.publish_comparison, workspace, trials),
+        ]
+        run, *_ = run_together(spark, steps)
 
     metrics = {
         "modelo_escolhido": family,
@@ -90,14 +105,12 @@ def train(workspace: Workspace, draws: int = selection.SEARCH_DRAWS, threshold_o
         "melhores_parametros": asdict(best.rule),
         "preditores": list(RISK_PROBLEM.predictors),
         "roc_auc_cv_treino": best.mean(),
-        "limiar_otimo": threshold,
-        **{row.painel: row.asDict() for row in sorted(panels.collect())},
-        "correlacao_com_taxa": tracking.asDict(),
+        **run.calibrated.notes,
         "diagnostico_vazamento": closest.asDict() if closest else None,
     }
     workspace.publish_json("model_metrics", metrics)
-    replace(calibrated, threshold=threshold, notes=metrics).save(spark, workspace.path(MODEL_FOLDER))
-    return TrainingRun(plain, Classifier.load(spark, workspace.path(MODEL_FOLDER)), panels)
+    replace(run.calibrated, notes=metrics).save(spark, workspace.path(MODEL_FOLDER))
+    return replace(run, calibrated=Classifier.load(spark, workspace.path(MODEL_FOLDER)))
 
 
 def train_risk_model(

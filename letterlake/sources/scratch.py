@@ -2,7 +2,6 @@
 
 import tempfile
 import threading
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,10 +25,6 @@ def shared_folder(spark: SparkSession) -> str:
         return context.getCheckpointDir()
 
 
-def new_scratch_path(spark: SparkSession, purpose: str) -> str:
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
-
-
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute the frame once and keep its rows, in their partitions, on shared storage."""
     shared_folder(frame.sparkSession)

@@ -2,12 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from letterlake.errors import MissingDataError
-from letterlake.learning.classifier import Classifier, fit_classifier
-from letterlake.learning.logistic import Logistic
+from letterlake.learning.classifier import Classifier
 from letterlake.operators.risk import risk_band
 from letterlake.plans.base_table.jobs import stored_base_table
 from letterlake.plans.base_table.predictors import KEY, RISK_PROBLEM
+from letterlake.plans.modelling.candidates import whole_table_model
 from letterlake.sources.workspace import Workspace
 from letterlake.streaming.runner import FILES_PER_BATCH, append_table, stream_table
 
@@ -26,10 +25,5 @@ def stream_risk_scoring(spark: SparkSession, source_dir: str, files_per_batch: i
     """
     workspace = Workspace.open(spark, source_dir)
     base = stored_base_table(workspace)
-    folder = workspace.path(f"streams/risk_scores/{base.version}")
-    try:
-        model = Classifier.load(spark, f"{folder}/model")
-    except MissingDataError:
-        fit_classifier(workspace.read(base), RISK_PROBLEM, Logistic()).save(spark, f"{folder}/model")
-        model = Classifier.load(spark, f"{folder}/model")
-    return score_stream(model, stream_table(spark, base.path, base.schema, files_per_batch), folder)
+    rows = stream_table(spark, base.path, base.schema, files_per_batch)
+    return score_stream(whole_table_model(workspace), rows, workspace.path(f"streams/risk_scores/{base.version}"))

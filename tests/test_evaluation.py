@@ -45,7 +45,7 @@ def test_quick_areas_keep_their_bounds_however_the_scores_crowd(spark, scores):
 
 
 def test_quick_areas_of_the_issued_scores(result_of):
-    quick, exact = (result_of(job).set_index("modelo").sort_index() for job in (jobs.approximate_auc, jobs.metric_panel))
+    quick, exact = (result_of(job).sort_values("modelo") for job in (jobs.approximate_auc, jobs.metric_panel))
     np.testing.assert_allclose(quick.roc_auc, exact.roc_auc, atol=0.001)
     np.testing.assert_allclose(quick.pr_auc, exact.pr_auc, atol=0.005)
 

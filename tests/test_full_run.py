@@ -1,12 +1,16 @@
+import json
+
 import pytest
 
+from letterlake.__main__ import main
+from letterlake.errors import LeakageError
 from letterlake.learning.classifier import Classifier
 from letterlake.operators.splitting import holdout_rows
 from letterlake.plans import full_run
-from letterlake.plans.modelling.training import MODEL_FOLDER
+from letterlake.plans.modelling.training import MODEL_FOLDER, train_risk_model
 from letterlake.plans.preparation.jobs import load_split_table
 from letterlake.sources.workspace import WORKSPACE_SETTING, Workspace
-from tests.helpers import json_report, pairwise_auc, report, to_pandas
+from tests.helpers import json_report, pairwise_auc, report, result, to_pandas
 
 
 @pytest.fixture(scope="module")
@@ -80,6 +84,19 @@ def test_allocation_alone_takes_its_risk_from_the_observed_rate(spark, small_tab
     assert list(json_report(sources.workspace(), "executive_summary")) == ["gerado_em", "data", "allocation"]
 
 
+def test_the_command_line_prints_the_summary_of_its_stage(small_tables, sources, capsys):
+    main([small_tables, str(sources.root), "--stage", "projection"])
+    assert list(json.loads(capsys.readouterr().out)) == ["data", "projection"]
+
+
+def test_a_leak_stops_the_training_before_any_fit(sources):
+    rows = [result(f"01000{rate}", year, float(rate)) for rate in range(40, 80) for year in (2023, 2024)]
+    sources.write("indicador_municipio", rows)
+    with pytest.raises(LeakageError, match="taxa_alf_2023"):
+        sources.run(train_risk_model)
+    assert not (sources.root / "models").exists()
+
+
 def test_an_unknown_stage_is_refused(sources):
     with pytest.raises(ValueError, match="unknown stage"):
         sources.run(full_run.full_run_summary, stage="everything")

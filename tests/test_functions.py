@@ -3,7 +3,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from letterlake.functions import aggregates, hashing, scalars
 from letterlake.operators.bounded import small_frame

@@ -17,7 +17,7 @@ from letterlake.learning.boosting import Boosting
 from letterlake.learning.classifier import Classifier, fit_classifier, refit
 from letterlake.learning.families import FAMILIES, Family
 from letterlake.learning.forest import Forest
-from letterlake.learning.importance import rank_by_permutation, shuffled_copies
+from letterlake.learning.importance import rank_by_permutation, with_donors
 from letterlake.learning.logistic import Logistic
 from letterlake.learning.shapley import TreeExplainer
 from letterlake.learning.training_data import Problem, TrainingData, digitize
@@ -154,6 +154,7 @@ def test_boosting_stops_early_on_noise(frame):
 def test_a_fit_ignores_how_rows_are_sharded_and_survives_losing_the_cache(spark, data, frame, configure, monkeypatch):
     configure(shards.SHARD_ROWS_SETTING, 200)
     monkeypatch.setattr(shards, "FAN_IN", 3)
+    monkeypatch.setattr(shards, "MAX_COLLECTED_SUMS", 3)
     forest = Forest(trees=12, max_depth=3)
     with TrainingData(frame.repartition(5), PROBLEM, [F.expr(FITTED)], for_trees=True) as scattered:
         linear = scorer_of(scattered, Logistic())
@@ -218,17 +219,28 @@ def test_the_steadiest_of_the_models_tied_with_the_best_is_chosen():
     assert validation.choose_steadiest(trials)[0] == "steady"
 
 
-def test_every_shuffle_permutes_one_predictor_across_all_rows(spark, many_slices):
-    rows = spark.range(60).selectExpr("id", "0 AS label", "if(id < 6, NULL, id) AS x", "-id AS y")
-    copies = to_pandas(shuffled_copies(rows, Problem("id", "label", ("x", "y"), ()), repeats=3, seed=1))
+def test_every_shuffle_is_a_permutation_of_all_rows(spark, many_slices):
+    rows = spark.range(60).selectExpr("id", "if(id < 6, NULL, id) AS x")
     orders = set()
-    for _, copy in copies.query("predictor == 0").fillna(-1).sort_values("id").groupby("repeat"):
-        assert sorted(copy.x) == [-1] * 6 + list(range(6, 60))
-        assert (copy.y == -copy.id).all()
-        orders.add(tuple(copy.x))
+    for _, copy in to_pandas(with_donors(rows, "id", "x", 3, seed=1)).fillna(-1).sort_values("id").groupby("repeat"):
+        assert sorted(copy.donor) == copy.x.tolist() == [-1] * 6 + list(range(6, 60))
+        orders.add(tuple(copy.donor))
     assert len(orders) == 3
 
 
+def test_importance_is_the_loss_from_shuffling_one_predictor_at_a_time(data, frame, rows):
+    model = refit(data, Logistic())
+    donors = to_pandas(with_donors(frame.select("id"), "id", "id", 2, seed=1)).sort_values("id").groupby("repeat").donor
+
+    def area(table: pd.DataFrame) -> float:
+        features = prepared_in_pandas(rows.query(FITTED), table, PROBLEM.numeric, PROBLEM.categorical)
+        return pairwise_auc(rows.label, model.members[0].probability(features.to_numpy()))
+
+    for name, mean, deviation, _ in rank_by_permutation(model, frame, PROBLEM, repeats=2, seed=1).collect():
+        losses = [area(rows) - area(rows.assign(**{name: rows[name].to_numpy()[order]})) for _, order in donors]
+        assert (mean, deviation) == pytest.approx((np.mean(losses), np.std(losses)), abs=1e-12)
+
+
 def test_shuffling_a_constant_costs_nothing(data, frame):
     ranking = rank_by_permutation(refit(data, Logistic()), frame.where(f"NOT {FITTED}"), PROBLEM, repeats=3)
     ranking = to_pandas(ranking).set_index("variavel")

@@ -162,7 +162,9 @@ def test_each_municipality_gets_its_eight_strongest_features(contributions, resu
     np.testing.assert_allclose(explained.contribuicao, named, atol=1e-5)
 
 
-def test_one_municipality_can_be_explained_if_it_exists(spark, tables, table):
+def test_one_municipality_is_explained_with_the_saved_model_if_it_exists(spark, tables, table, result_of, monkeypatch):
+    result_of(candidates.logistic_risk_scores)
+    monkeypatch.delattr(candidates, "fit_classifier")
     one = to_pandas(explanation.explain_municipalities(spark, tables, municipality=table.index[0]))
     assert one.id_municipio.tolist() == [table.index[0]] * 8
     with pytest.raises(LookupError, match="nowhere"):

@@ -60,6 +60,19 @@ def test_quantiles_of_overlapping_subsets_match_numpy(skewed, many_slices):
     assert {(row.g or "none", row.subset): row.quantiles for row in found.collect()} == expected
 
 
+def test_bracketing_by_a_sketch_leaves_quantiles_exact(spark):
+    columns = {
+        "distinct": "tan(id)",
+        "hot": "if(id % 3 = 0, 5, ln(id))",
+        "gappy": "CASE id % 4 WHEN 0 THEN double('nan') WHEN 1 THEN double('inf') WHEN 2 THEN id % 100 END",
+        "few": "if(id < 7, id, NULL)",
+    }
+    frame = spark.range(60_000).withColumns({name: F.expr(text) for name, text in columns.items()})
+    levels, table = [0.99, 0.0, 0.01, 0.011, 0.5, 1.0], to_pandas(frame)
+    expected = {name: pytest.approx(np.quantile(table[name].loc[np.isfinite], levels), abs=1e-9) for name in columns}
+    assert quantiles.column_quantiles(frame, list(columns), levels) == expected
+
+
 def test_quantile_levels_must_be_simple_fractions(skewed):
     with pytest.raises(ValueError, match="denominator"):
         quantiles.exact_quantiles(skewed, [], "x", [np.pi / 4])

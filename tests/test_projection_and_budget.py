@@ -53,7 +53,8 @@ def test_an_exact_half_of_a_shrunken_change_goes_to_the_even_hundredth(spark):
 
 
 def test_the_budget_may_be_met_exactly_and_nobody_jumps_the_queue(spark, many_slices):
-    rows = [("b", 1.0, 0.1, 0.0), ("a", 2.0, 0.2, 0.0), ("c", 9.0, 5.0, 0.0), ("e", 1.0, 0.01, None), ("d",) + (None,) * 3]
+    without_priority = [("e", 1.0, 0.01, None), ("d", None, None, None)]
+    rows = [("b", 1.0, 0.1, 0.0), ("a", 2.0, 0.2, 0.0), ("c", 9.0, 5.0, 0.0), *without_priority]
     candidates = spark.createDataFrame(rows, "id string, ganho_esperado_pp double, custo_relativo double, p double")
     for budget in (0.3, 0.31):
         allocation = allocate(candidates, "id", "p", budget)
