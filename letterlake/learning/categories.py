@@ -14,7 +14,9 @@ from letterlake.operators.joins import balanced_join
 from letterlake.operators.ordering import running_totals
 from letterlake.sources.scratch import materialize
 
+# Values in fewer than MIN_FREQUENCY fit rows share one indicator, named as if their value were RARE.
 MIN_FREQUENCY = 10
+RARE = "infrequent"
 
 # A value's slots: for each subset, the place of its indicator, or NO_SLOT if that subset never saw it.
 SLOTS = "array<smallint>"
@@ -72,7 +74,7 @@ class Vocabulary:
         table = running_totals(values, group, ["valor"], {"place": as_flag(frequent)}).select(
             *group,
             F.explode(F.when(is_mode, F.array(value, F.lit(None))).otherwise(F.array(value))).alias("key"),
-            F.concat_ws("_", "coluna", F.when(frequent, value).otherwise("infrequent")).alias("variavel"),
+            F.concat_ws("_", "coluna", F.when(frequent, value).otherwise(RARE)).alias("variavel"),
             F.when(frequent, F.col("place") - 1).otherwise(F.col("place_total")).cast("int").alias("posicao"),
         )
         return cls(materialize(table.withColumn("key", _as_key("key"))), columns, len(subsets))
@@ -100,9 +102,7 @@ class Vocabulary:
         for column in self.columns:
             name = f"_slots_{column}"
             if self._inline_rows is None:
-                keyed = frame.withColumn("_key", _as_key(column))
-                frame = balanced_join(keyed, self._slot_table(column).toDF("_key", name), ["_key"]).drop("_key")
-                found = F.col(name)
+                frame, found = self._join_slots(frame, column, name), F.col(name)
             else:
                 found = constant(self._slot_map(column), f"map<string, {SLOTS}>")[_as_key(column)]
             slots[name] = F.coalesce(found, unseen)
@@ -121,7 +121,11 @@ class Vocabulary:
                 slots.setdefault(row.key, [NO_SLOT] * self.subset_count)[row.subset] = row.posicao
         return slots
 
-    def _slot_table(self, column: str) -> DataFrame:
+    def _join_slots(self, frame: DataFrame, column: str, name: str) -> DataFrame:
+        known = self.table.where(F.col("coluna") == column).withColumnRenamed("key", "_key")
         places = [F.max(F.when(F.col("subset") == subset, F.col("posicao"))) for subset in range(self.subset_count)]
-        slots = F.array(*[F.coalesce(place, F.lit(NO_SLOT)) for place in places])
-        return self.table.where(F.col("coluna") == column).groupBy("key").agg(slots.cast(SLOTS))
+        slots = F.array(*[F.coalesce(place, F.lit(NO_SLOT)) for place in places]).cast(SLOTS).alias(name)
+        # A stream is expected to be hot in the values that have their own indicator, of which there are few.
+        frequent = known.where(F.col("variavel") != f"{column}_{RARE}").select("_key").distinct()
+        keyed, hot = frame.withColumn("_key", _as_key(column)), frequent if frame.isStreaming else None
+        return balanced_join(keyed, known.groupBy("_key").agg(slots), ["_key"], hot=hot).drop("_key")

@@ -33,24 +33,27 @@ def measured_bytes(frame: DataFrame) -> int:
     return frame.agg(F.sum(size)).first()[0] or 0
 
 
-def balanced_join(facts: DataFrame, other: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+def balanced_join(
+    facts: DataFrame, other: DataFrame, on: Sequence[str], how: str = "left", hot: DataFrame | None = None
+) -> DataFrame:
     """Join `other` to facts, either of which may have hot keys; `how` is 'left' or 'inner'.
 
     `other` is computed once and measured. If it is small it is broadcast, and the facts do not move.
-    Otherwise the join is salted.
+    Otherwise the join is salted. Streamed facts cannot be counted beforehand, so for them `hot` must name
+    the few keys to salt.
     """
     other = materialize(other)
     limit = int(facts.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     if measured_bytes(other) <= limit:
         return facts.join(F.broadcast(other), list(on), how)
-    return salted_join(facts, other, on, how)
+    return salted_join(facts, other, on, how) if hot is None else _spread_left(facts, other, on, how, hot)
 
 
 def salted_join(facts: DataFrame, other: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """A shuffle join in which the rows of each hot key are spread over all partitions.
 
-    The salt hashes the whole row, so a repeated task sends each row the same way. Rows should therefore
-    carry an identifier, or be aggregated so that no two are equal.
+    The salt is a hash of the row, so a repeated task sends each row the same way. Rows of a key that may be
+    hot should therefore carry an identifier.
     """
     crowded = hot_keys(other, on)
     if crowded.isEmpty():
@@ -74,16 +77,21 @@ def hot_keys(frame: DataFrame, on: Sequence[str]) -> DataFrame:
     return materialize(counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).select(*on))
 
 
-def _spread_left(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+def _spread_left(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str, hot: DataFrame | None = None
+) -> DataFrame:
     """Salt the left rows of hot keys, and repeat those keys' right rows once per salt."""
+    hot = hot_keys(left, on) if hot is None else hot
     # As a struct, a null key equals itself and is spread like any other.
     key = F.struct(*on).alias("_salted_key")
-    hot = F.broadcast(hot_keys(left, on).select(key, F.lit(_salt_count(left)).alias("_salts")))
+    salted = F.broadcast(hot.select(key, F.lit(_salt_count(left)).alias("_salts")))
     salts = F.coalesce("_salts", F.lit(1))
 
     def with_salt(frame: DataFrame, salt: Column) -> DataFrame:
-        return frame.select("*", key).join(hot, "_salted_key", "left").select(*frame.columns, salt.alias("_salt"))
+        return frame.select("*", key).join(salted, "_salted_key", "left").select(*frame.columns, salt.alias("_salt"))
 
-    spread = with_salt(left, F.pmod(F.hash(*left.columns), salts))
+    # A recomputed sum of floats may differ in its last digit, so floats have no say in where a row goes.
+    stable = [name for name, data_type in left.dtypes if "double" not in data_type and "float" not in data_type]
+    spread = with_salt(left, F.pmod(F.hash(*on, *stable), salts))
     repeated = with_salt(right, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(repeated, [*on, "_salt"], how).drop("_salt")

@@ -25,6 +25,7 @@ def indicator_vs_target(results: DataFrame, targets: DataFrame) -> DataFrame:
         "linha", "id_municipio", "ano", "serie", F.col("rede_desc").alias("rede"), RATE, "media_portugues"
     )
     agreed = targets.select(
+        F.col("linha").alias("linha_meta"),
         "id_municipio",
         "ano",
         *[F.col(f"meta_alfabetizacao_{year}").alias(f"meta_{year}") for year in (2024, 2025, 2030)],
@@ -34,7 +35,7 @@ def indicator_vs_target(results: DataFrame, targets: DataFrame) -> DataFrame:
     keys = ["id_municipio", "ano"]
     return balanced_join(measured, agreed, keys).select(
         *measured.columns,
-        *agreed.drop(*keys).columns,
+        *agreed.drop("linha_meta", *keys).columns,
         gap(RATE, "meta_2025").alias("gap_meta_2025"),
         _status(RATE, "meta_2025").alias("status_meta_2025"),
     )

@@ -1,11 +1,12 @@
 import os
-from functools import cache
+from functools import cache, partial
 from pathlib import Path
 
 import pytest
 
 from letterlake.session import build_session
 from letterlake.sources.workspace import WORKSPACE_SETTING
+from tests.awkward_tables import fill
 from tests.helpers import Sources, to_pandas
 
 
@@ -23,7 +24,7 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def tables() -> str:
+def shared_tables() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -33,9 +34,28 @@ def small_tables() -> str:
 
 
 @pytest.fixture(scope="session")
-def result_of(spark, tables):
-    """A job's result on the shared tables, computed once per test session."""
-    return cache(lambda job: to_pandas(job(spark, tables)))
+def awkward_tables(spark, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("awkward")
+    sources = Sources(spark, folder / "sources", folder / "workspace")
+    fill(sources)
+    return str(sources.folder)
+
+
+@pytest.fixture(scope="module", params=["shared", "awkward"])
+def tables(request) -> str:
+    """The shared tables, and then the small ones that the tests build from odd rows."""
+    return request.getfixturevalue(f"{request.param}_tables")
+
+
+@pytest.fixture(scope="session")
+def results(spark):
+    """A job's result on a folder of tables, computed once per test session."""
+    return cache(lambda job, tables: to_pandas(job(spark, tables)))
+
+
+@pytest.fixture(scope="module")
+def result_of(results, tables):
+    return partial(results, tables=tables)
 
 
 @pytest.fixture

@@ -1,6 +1,8 @@
 """Building small inputs, comparing results, and slow but obvious versions of what Spark computes."""
 
+import io
 import json
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -54,6 +56,12 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
 
 
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def by_code(table: pd.DataFrame) -> pd.DataFrame:
     return table.set_index("id_municipio").sort_index()
 
@@ -95,7 +103,7 @@ def assert_matches_sql(frame: DataFrame, name: str, source_dir: str | Path) -> N
 def pairwise_auc(labels, scores) -> float:
     labels, scores = np.asarray(labels), np.asarray(scores)
     lead = scores[labels == 1][:, None] - scores[labels == 0]
-    return float((np.sign(lead).mean() + 1) / 2)
+    return float((np.sign(lead).mean() + 1) / 2) if lead.size else np.nan
 
 
 def isotonic_by_formula(scores, labels) -> tuple[np.ndarray, np.ndarray]:

@@ -14,15 +14,15 @@ from tests.helpers import json_report, pairwise_auc, report, result, to_pandas
 
 
 @pytest.fixture(scope="module")
-def workspace(spark, tables, tmp_path_factory):
+def workspace(spark, shared_tables, tmp_path_factory):
     spark.conf.set(WORKSPACE_SETTING, str(tmp_path_factory.mktemp("full-run")))
-    yield Workspace.open(spark, tables)
+    yield Workspace.open(spark, shared_tables)
     spark.conf.unset(WORKSPACE_SETTING)
 
 
 @pytest.fixture(scope="module")
-def summary(spark, tables, workspace):
-    (row,) = full_run.full_run_summary(spark, tables, quick=True).collect()
+def summary(spark, shared_tables, workspace):
+    (row,) = full_run.full_run_summary(spark, shared_tables, quick=True).collect()
     return row
 
 

@@ -1,4 +1,4 @@
-"""The modelling jobs on the shared tables. Last year's rate alone is the bar that a model has to clear."""
+"""The modelling jobs against plain NumPy. Last year's rate alone is the bar that a model has to clear."""
 
 import numpy as np
 import pandas as pd
@@ -19,6 +19,9 @@ from tests.helpers import (
 
 FOLDS = range(5)
 
+# The awkward tables hold random rates, so there is nothing for a model to learn from them.
+needs_signal = pytest.mark.parametrize("tables", ["shared"], indirect=True)
+
 
 @pytest.fixture(scope="module")
 def table(result_of) -> pd.DataFrame:
@@ -64,15 +67,21 @@ def test_logistic_scores_are_those_of_the_optimum(table, result_of):
     np.testing.assert_allclose(scores, 1 / (1 + np.exp(-log_odds(table, table))), atol=1e-6)
 
 
-def test_a_tree_score_is_the_share_of_its_leaf(table, training, holdout, result_of):
+def test_a_tree_score_is_the_share_of_its_leaf(training, result_of):
     scores = by_code(result_of(candidates.decision_tree_scores)).probabilidade
     leaves = training.alfabetizado.groupby(scores).agg(["mean", "size"])
     assert scores.nunique() <= 64
     assert leaves["size"].min() >= 30
     np.testing.assert_allclose(leaves.index, leaves["mean"], atol=1e-12)
+
+
+@needs_signal
+def test_one_tree_comes_close_to_last_years_rate(table, holdout, result_of):
+    scores = by_code(result_of(candidates.decision_tree_scores)).probabilidade
     assert auc(holdout, scores) >= auc(holdout, table.taxa_alf_2023) - 0.06
 
 
+@needs_signal
 @pytest.mark.parametrize(
     "job", [candidates.random_forest_scores, candidates.extra_trees_scores, candidates.gradient_boosting_scores]
 )
@@ -104,6 +113,7 @@ def test_the_risk_ranking_follows_the_calibrated_scores(holdout, result_of):
     assert in_order.posicao.tolist() == list(range(1, len(ranking) + 1))
 
 
+@needs_signal
 def test_a_threshold_chosen_on_the_test_rows_never_looks_worse_there(holdout, result_of):
     scores = by_code(result_of(calibration.calibrated_scores)).probabilidade
     choices = result_of(calibration.out_of_fold_threshold).set_index("escolhido_em")
@@ -126,9 +136,10 @@ def test_a_region_is_scored_by_a_fit_without_it(table, result_of):
     for region, own in table.groupby("regiao"):
         scores = log_odds(table[table.regiao != region], own)
         expected = auc(own, scores), ((scores >= 0) == own.alfabetizado).mean()
-        assert (regions.roc_auc[region], regions.acuracia[region]) == pytest.approx(expected, abs=1e-6)
+        assert (regions.roc_auc[region], regions.acuracia[region]) == pytest.approx(expected, abs=1e-6, nan_ok=True)
 
 
+@needs_signal
 def test_the_learning_curve_ends_at_the_cross_validated_quality(table, training, result_of):
     curve = result_of(selection.learning_curve).sort_values("passo")
     full = result_of(selection.hyperparameter_search).query("c == 1 and pesos == 'none'").roc_auc_val.item()
@@ -138,6 +149,7 @@ def test_the_learning_curve_ends_at_the_cross_validated_quality(table, training,
     assert full > max(curve.roc_auc_validacao.iloc[0], auc(training, table.taxa_alf_2023))
 
 
+@needs_signal
 def test_permutation_ranks_every_predictor(result_of):
     ranking = result_of(explanation.permutation_importance).sort_values("posicao")
     assert sorted(ranking.variavel) == sorted(RISK_PROBLEM.predictors)
@@ -151,7 +163,7 @@ def test_features_are_ranked_by_their_mean_contribution(contributions, result_of
     assert sizes.to_dict() == pytest.approx(contributions.abs().mean().to_dict(), abs=1e-6)
     assert sizes.is_monotonic_decreasing
     assert (ranking.direcao == "aumenta a chance").equals(ranking.coeficiente >= 0)
-    assert ranking.descricao["porte_municipio_5-10 mil"] == f"{DESCRIPTIONS['porte_municipio']} = 5-10 mil"
+    assert ranking.descricao["nivel_alfabetizacao_2023_2"] == f"{DESCRIPTIONS['nivel_alfabetizacao_2023']} = 2"
 
 
 def test_each_municipality_gets_its_eight_strongest_features(contributions, result_of):

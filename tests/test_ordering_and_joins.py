@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from letterlake.errors import TooLargeError
 from letterlake.operators import joins, ordering, quantiles
 from letterlake.operators.bounded import collect_bounded, small_frame
-from tests.helpers import rows_of, to_pandas
+from tests.helpers import plan_of, rows_of, to_pandas
 
 
 @pytest.fixture
@@ -86,7 +86,7 @@ def test_balanced_join_equals_a_plain_join(spark, skewed, configure, how, limit,
     other = small_frame(spark, [("hot", [1]), ("hot", [2]), ("5", None), (None, [4])], "g string, y array<int>")
     joined = joins.balanced_join(skewed, other, ["g"], how)
     assert rows_of(joined) == rows_of(skewed.join(other, "g", how))
-    assert strategy in joined._jdf.queryExecution().executedPlan().toString()
+    assert strategy in plan_of(joined)
 
 
 def test_salting_spreads_the_hot_key(spark, skewed, configure, many_slices):
@@ -96,6 +96,16 @@ def test_salting_spreads_the_hot_key(spark, skewed, configure, many_slices):
     assert sizes.max() < 0.3 * sizes.sum()
 
 
+def test_a_recomputed_float_does_not_move_a_salted_row(spark, skewed, configure, many_slices):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    other = small_frame(spark, [("hot", 1)], "g string, y int")
+    first, again = (
+        rows_of(joins.salted_join(facts, other, ["g"]).select("id", "y", F.spark_partition_id()))
+        for facts in (skewed, skewed.withColumn("x", F.col("x") * (1 + 1e-15)))
+    )
+    assert first == again
+
+
 def test_a_key_that_is_hot_on_the_other_side_is_spread_too(spark, skewed, configure, many_slices):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     facts = small_frame(spark, [("hot", 1), ("hot", 2), ("5", 3), ("absent", 4), (None, 5)], "g string, y int")

@@ -52,13 +52,17 @@ def test_the_feature_matrix_and_its_names(spark, tables, result_of):
     assert json_report(Workspace.open(spark, tables), "feature_names")["features"] == list(expected)
 
 
-def test_the_split_keeps_class_shares_and_follows_no_order(result_of):
+def test_the_split_keeps_class_shares(result_of):
     split = by_code(result_of(jobs.stratified_split_and_folds))
     assert split.fold.isna().equals(split.conjunto == "teste")
     for _, own in split.groupby("alfabetizado"):
         assert abs((own.conjunto == "teste").sum() - 0.2 * len(own)) <= 1
         assert sorted(own.fold.dropna().unique()) == [0, 1, 2, 3, 4]
         assert np.ptp(own.fold.value_counts()) <= 1
+
+
+def test_the_split_does_not_follow_the_order_of_codes(results, shared_tables):
+    split = by_code(results(jobs.stratified_split_and_folds, tables=shared_tables))
     assert abs(split.fold.isna().reset_index(drop=True).corr(pd.Series(range(len(split))))) < 0.1
 
 

@@ -2,7 +2,10 @@ from datetime import datetime
 
 import pytest
 
+from letterlake.learning import categories
+from letterlake.operators.joins import BROADCAST_SETTING
 from letterlake.plans.modelling.candidates import logistic_risk_scores
+from letterlake.sources.workspace import WORKSPACE_SETTING
 from letterlake.streaming import decisions
 from letterlake.streaming.routing import stream_silver_routing
 from letterlake.streaming.scoring import stream_risk_scoring
@@ -70,3 +73,14 @@ def test_streamed_scores_equal_the_batch_scores_also_after_a_restart(spark, tabl
         assert streamed["probabilidade"].to_dict() == pytest.approx(expected.to_dict(), abs=1e-12)
         assert len(streamed) == len(expected)
     assert (streamed["faixa_de_risco"] == "Critico").equals((1 - streamed["probabilidade"]).round(4) > 0.75)
+
+
+def test_a_stream_is_scored_even_if_the_categories_are_too_many_to_broadcast(
+    spark, awkward_tables, results, configure, monkeypatch, tmp_path
+):
+    expected = by_code(results(logistic_risk_scores, tables=awkward_tables)).probabilidade
+    monkeypatch.setattr(categories, "INLINE_VALUES", 0)
+    configure(BROADCAST_SETTING, 0)
+    configure(WORKSPACE_SETTING, tmp_path)
+    streamed = by_code(to_pandas(stream_risk_scoring(spark, awkward_tables))).probabilidade
+    assert streamed.tolist() == pytest.approx(expected.tolist(), abs=1e-9)
