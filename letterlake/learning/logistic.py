@@ -34,6 +34,8 @@ class Logistic:
 
 @dataclass(frozen=True)
 class LinearScorer:
+    """A fitted logistic regression over prepared features."""
+
     coefficients: np.ndarray
     intercept: float
     log_odds: ClassVar[bool] = True

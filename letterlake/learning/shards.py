@@ -34,6 +34,7 @@ Shard = dict[str, np.ndarray]
 Sums = Sequence[np.ndarray]
 Batches = Iterable[pa.RecordBatch]
 
+# An item's sums over one shard or, after merging, over one bundle of shards; `source` numbers these.
 _PARTIALS = "item int, source int, payload binary"
 
 

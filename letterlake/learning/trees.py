@@ -24,6 +24,7 @@ MIN_GAIN = 1e-9
 
 
 def chunks(count: int, cells_each: int) -> list[slice]:
+    """Cut `count` things, each of which takes `cells_each` array cells, into runs of about CHUNK_CELLS cells."""
     size = max(1, CHUNK_CELLS // max(1, cells_each))
     return [slice(start, start + size) for start in range(0, max(count, 1), size)]
 

@@ -9,7 +9,7 @@ from letterlake.functions.aggregates import varies
 from letterlake.functions.scalars import as_flag, constant, nan_to_null
 from letterlake.operators.bounded import collect_bounded
 from letterlake.operators.joins import balanced_join
-from letterlake.operators.quantiles import QUARTILES, exact_quantiles
+from letterlake.operators.quantiles import QUARTILES, column_quantiles, exact_quantiles
 from letterlake.operators.reshaping import melt_numbers, rows_by_name, union_all
 from letterlake.sources.scratch import materialize
 
@@ -62,10 +62,9 @@ def describe(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.max("valor").alias("maximo"),
         )
     )
-    quartiles = [F.col("quantiles")[i].alias(name) for i, name in enumerate(["q25", "q50", "q75"])]
-    return moments.join(exact_quantiles(values, ["coluna"], "valor", QUARTILES), "coluna", "left").select(
-        "coluna", "n", "media", "desvio", "minimo", *quartiles, "maximo"
-    )
+    own = constant(column_quantiles(frame, columns, QUARTILES), "map<string, array<double>>")[F.col("coluna")]
+    quartiles = [own[i].alias(name) for i, name in enumerate(["q25", "q50", "q75"])]
+    return moments.select("coluna", "n", "media", "desvio", "minimo", *quartiles, "maximo")
 
 
 def histogram(frame: DataFrame, value: str, bins: int, counts: Mapping[str, Column]) -> DataFrame:

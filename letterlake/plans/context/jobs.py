@@ -64,6 +64,7 @@ def _responses(workspace: Workspace) -> DataFrame:
 
 
 def stored_context(workspace: Workspace, force: bool = False) -> StoredTable:
+    """The context snapshot. The responses are parsed only if it is absent or forced."""
     return workspace.snapshot(
         "context/municipal",
         lambda: build_context(workspace.source("localidades"), _responses(workspace)),

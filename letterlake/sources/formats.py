@@ -31,6 +31,7 @@ def replace_partitions(frame: DataFrame, path: str, by: str) -> None:
 
 
 def replace_table(frame: DataFrame, path: str, by: str | None = None) -> None:
+    """Replace the whole table, also its partitions that do not occur in the frame."""
     frame.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy=by)
 
 

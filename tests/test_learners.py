@@ -155,14 +155,15 @@ def test_a_fit_ignores_how_rows_are_sharded_and_survives_losing_the_cache(spark,
     configure(shards.SHARD_ROWS_SETTING, 200)
     monkeypatch.setattr(shards, "FAN_IN", 3)
     monkeypatch.setattr(shards, "MAX_COLLECTED_SUMS", 3)
-    forest = Forest(trees=12, max_depth=3)
+    rules = Forest(trees=12, max_depth=3), Boosting(max_trees=2, max_depth=2)
     with TrainingData(frame.repartition(5), PROBLEM, [F.expr(FITTED)], for_trees=True) as scattered:
         linear = scorer_of(scattered, Logistic())
         for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
             cached.unpersist(True)
-        trees = scorer_of(scattered, forest)
+        trees = {rule: scorer_of(scattered, rule) for rule in rules}
     np.testing.assert_allclose(linear.coefficients, scorer_of(data, Logistic()).coefficients, atol=1e-10)
-    np.testing.assert_array_equal(trees.value, scorer_of(data, forest).value)
+    for rule in rules:
+        np.testing.assert_array_equal(trees[rule].value, scorer_of(data, rule).value)
 
 
 @pytest.mark.parametrize("rule", [Forest(trees=3, max_depth=6), Boosting(max_trees=3)], ids=["forest", "boosting"])
