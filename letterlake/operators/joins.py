@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType, VariantType
 
 from letterlake.session import shuffle_partitions
 from letterlake.sources.scratch import materialize
@@ -22,15 +22,28 @@ SALTS_PER_PARTITION = 8
 MIN_ROWS_PER_SALT = 8
 
 
+def _value_bytes(value: Column, data_type: DataType) -> Column:
+    """A word for the value itself, plus whatever it contains."""
+    nothing = F.lit(0).cast("bigint")
+    match data_type:
+        case StringType() | BinaryType():
+            content = F.octet_length(value)
+        case VariantType():
+            content = F.octet_length(F.to_json(value))
+        case StructType(fields=fields):
+            content = sum((_value_bytes(value[field.name], field.dataType) for field in fields), nothing)
+        case ArrayType(elementType=element):
+            content = F.aggregate(value, nothing, lambda total, item: total + _value_bytes(item, element))
+        case MapType(keyType=key, valueType=item):
+            content = _value_bytes(F.map_entries(value), ArrayType(StructType().add("key", key).add("value", item)))
+        case _:
+            content = nothing
+    return 8 + F.coalesce(content, nothing)
+
+
 def measured_bytes(frame: DataFrame) -> int:
-    """The size of a frame's rows: a word per value, plus the content of texts, arrays and maps."""
-    size = F.lit(8 * (len(frame.columns) + 1)).cast("bigint")
-    for column in frame.schema:
-        if isinstance(column.dataType, StringType):
-            size += F.coalesce(F.octet_length(column.name), F.lit(0))
-        elif isinstance(column.dataType, ArrayType | MapType):
-            size += F.coalesce(8 * F.size(column.name) + F.octet_length(F.to_json(column.name)), F.lit(0))
-    return frame.agg(F.sum(size)).first()[0] or 0
+    """The size of a frame's rows: a word per value, plus the content of texts, bytes and nested values."""
+    return frame.agg(F.sum(_value_bytes(F.struct("*"), frame.schema))).first()[0] or 0
 
 
 def balanced_join(
@@ -67,14 +80,27 @@ def salted_join(facts: DataFrame, other: DataFrame, on: Sequence[str], how: str
     return _spread_left(part(facts, "anti"), part(other, "anti"), on, how).unionByName(swapped)
 
 
+def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], uses: str, how: str = "left") -> DataFrame:
+    """A shuffle join to a stored table with one row per key, whose column `uses` counts the key's facts.
+
+    That count tells which keys to salt without a pass over the facts. Only their bounded list is broadcast.
+    """
+    hot = _most_used(lookup, on, uses)
+    return facts.join(lookup, list(on), how) if hot.isEmpty() else _spread_left(facts, lookup, on, how, hot)
+
+
 def _salt_count(frame: DataFrame) -> int:
     return SALTS_PER_PARTITION * shuffle_partitions(frame.sparkSession)
 
 
+def _most_used(counts: DataFrame, on: Sequence[str], uses: str) -> DataFrame:
+    frequent = counts.where(F.col(uses) >= MIN_ROWS_PER_SALT * _salt_count(counts))
+    return materialize(frequent.orderBy(F.desc(uses)).limit(MAX_HOT_KEYS).select(*on))
+
+
 def hot_keys(frame: DataFrame, on: Sequence[str]) -> DataFrame:
     """The keys worth salting, at most `MAX_HOT_KEYS` of them."""
-    counts = frame.groupBy(*on).count().where(F.col("count") >= MIN_ROWS_PER_SALT * _salt_count(frame))
-    return materialize(counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).select(*on))
+    return _most_used(frame.groupBy(*on).count(), on, "count")
 
 
 def _spread_left(

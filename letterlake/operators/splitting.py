@@ -1,9 +1,11 @@
-"""Reproducible splits that keep the class shares."""
+"""Reproducible splits that keep the class shares, and samples of a bounded size."""
+
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from letterlake.functions.hashing import random_bits
+from letterlake.functions.hashing import random_bits, uniform_draw
 from letterlake.operators.ordering import running_totals
 from letterlake.settings import SEED
 
@@ -35,3 +37,14 @@ def training_rows(split: DataFrame) -> DataFrame:
 
 def holdout_rows(split: DataFrame) -> DataFrame:
     return split.where(F.col("conjunto") == TEST)
+
+
+def bounded_sample(frame: DataFrame, key: str, rows: int, limit: int, seed: int = SEED) -> DataFrame:
+    """All of a frame's `rows` rows, or the `limit` with the lowest draws if it has more. Keys must be unique.
+
+    Rows whose draw is far too high are dropped where they are read, so little more than the sample is sorted.
+    """
+    if rows <= limit:
+        return frame
+    draw = uniform_draw(seed, "sample", key)
+    return frame.where(draw < (limit + 10 * math.sqrt(limit) + 30) / rows).orderBy(draw, key).limit(limit)

@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def as_uri(spark: SparkSession, path: str) -> str:
+    """The full URI of a path, so that code outside the JVM finds the same place as Spark."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def has_partitions(spark: SparkSession, path: str, column: str) -> bool:
     file_system, pattern = _locate(spark, f"{path}/{column}=*")
     return bool(file_system.globStatus(pattern))
