@@ -5,6 +5,8 @@ least value below it. So the root names the leftmost pair of least rank. A merge
 merged token, of the token it swallowed and of its live left neighbour, and each costs one walk to the root.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 
@@ -14,6 +16,9 @@ from letterlake.llm.tokens.vocabulary import NO_RANK, NO_TOKEN, Vocabulary, pair
 # Array steps pay once this many pre-tokens have trees of one width.
 MIN_LOCKSTEP_TREES = 16
 
+# Trees are worked on in bundles of about this many leaves, which stay in the processor's cache.
+BUNDLE_LEAVES = 2**16
+
 
 def merge(pieces: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     """The token ids of all pre-tokens in a row, and the offsets that delimit each one's."""
@@ -21,17 +26,22 @@ def merge(pieces: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndar
     ids = vocabulary.byte_ids[data]
     lengths = np.diff(offsets)
     depths = np.ceil(np.log2(np.maximum(lengths, 1))).astype(int)
+    ranks_by_key = None
     for depth in np.unique(depths[depths > 0]).tolist():
-        chosen = np.flatnonzero(depths == depth)
+        alike = np.flatnonzero(depths == depth)
         # One more column than leaves, so that every position has a right neighbour.
         columns = np.arange(2**depth + 1)
-        inside = columns < lengths[chosen, None]
-        places = (offsets[chosen, None] + columns)[inside]
-        rows = np.full(inside.shape, NO_TOKEN)
-        rows[inside] = ids[places]
-        run = _merge_in_lockstep if len(rows) >= MIN_LOCKSTEP_TREES else _merge_one_by_one
-        run(rows, _build_trees(rows, vocabulary), vocabulary)
-        ids[places] = rows[inside]
+        for bundle in np.array_split(alike, min(len(alike), math.ceil(len(alike) * 2**depth / BUNDLE_LEAVES))):
+            inside = columns < lengths[bundle, None]
+            places = (offsets[bundle, None] + columns)[inside]
+            rows = np.full(inside.shape, NO_TOKEN)
+            rows[inside] = ids[places]
+            if len(rows) >= MIN_LOCKSTEP_TREES:
+                _merge_in_lockstep(rows, _build_trees(rows, vocabulary), vocabulary)
+            else:
+                ranks_by_key = ranks_by_key or vocabulary.ranks_by_key()
+                _merge_one_by_one(rows, _build_trees(rows, vocabulary), ranks_by_key, vocabulary.merged_ids)
+            ids[places] = rows[inside]
     live = ids != NO_TOKEN
     return ids[live], np.append(0, np.cumsum(live))[offsets]
 
@@ -47,17 +57,16 @@ def _build_trees(rows: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
     return trees
 
 
-def _merge_one_by_one(rows: np.ndarray, trees: np.ndarray, vocabulary: Vocabulary) -> None:
+def _merge_one_by_one(rows: np.ndarray, trees: np.ndarray, rank_of: dict[int, int], merged_ids: np.ndarray) -> None:
     """Merge each row in place, leaving `NO_TOKEN` where a token was swallowed."""
     width = rows.shape[1] - 1
-    rank_of = dict(zip(vocabulary.pair_keys.tolist(), vocabulary.pair_ranks.tolist(), strict=True))
     for row, nodes in zip(rows, trees, strict=True):
         ids, tree = memoryview(row), memoryview(nodes)
         following, preceding = memoryview(np.arange(1, width + 2)), memoryview(np.arange(-1, width).clip(0))
         while tree[1] < NO_RANK * width:
             rank, kept = divmod(tree[1], width)
             swallowed = following[kept]
-            ids[kept], ids[swallowed] = int(vocabulary.merged_ids[rank]), NO_TOKEN
+            ids[kept], ids[swallowed] = int(merged_ids[rank]), NO_TOKEN
             following[kept] = following[swallowed]
             preceding[following[kept]] = kept
             for position in (preceding[kept], kept, swallowed):
@@ -69,21 +78,23 @@ def _merge_one_by_one(rows: np.ndarray, trees: np.ndarray, vocabulary: Vocabular
 
 
 def _merge_in_lockstep(rows: np.ndarray, trees: np.ndarray, vocabulary: Vocabulary) -> None:
-    """The same for many rows: each step makes the next merge of every row that still has one."""
+    """The same for many rows, laid end to end: each step makes the next merge of every row that still has one."""
     width = rows.shape[1] - 1
-    nodes = trees.ravel()
-    following = np.tile(np.arange(1, width + 2, dtype=np.int32), (len(rows), 1))
-    preceding = (following - 2).clip(0)
+    ids, nodes = rows.ravel(), trees.ravel()
+    following, preceding = np.arange(len(ids)) + 1, np.arange(len(ids)) - 1
+    preceding[:: width + 1] += 1
     busy = np.arange(len(rows))
     while len(busy := busy[trees[busy, 1] < NO_RANK * width]):
-        rank, kept = np.divmod(trees[busy, 1], width)
-        swallowed = following[busy, kept]
-        after = following[busy, swallowed]
-        rows[busy, kept], rows[busy, swallowed] = vocabulary.merged_ids[rank], NO_TOKEN
-        following[busy, kept], preceding[busy, after] = after, kept
-        first_node = busy * 2 * width
-        for position in (preceding[busy, kept], kept, swallowed):
-            least = vocabulary.ranks(rows[busy, position], rows[busy, following[busy, position]]) * width + position
+        first_id, first_node = busy * (width + 1), busy * 2 * width
+        rank, position = np.divmod(trees[busy, 1], width)
+        kept = first_id + position
+        swallowed = following[kept]
+        ids[kept], ids[swallowed] = vocabulary.merged_ids[rank], NO_TOKEN
+        following[kept] = following[swallowed]
+        preceding[following[kept]] = kept
+        for changed in (preceding[kept], kept, swallowed):
+            position = changed - first_id
+            least = vocabulary.ranks(ids[changed], ids[following[changed]]) * width + position
             for height in range(width.bit_length()):
                 node = first_node + (width + position >> height)
                 nodes[node] = least

@@ -13,6 +13,10 @@ import pyarrow as pa
 NO_TOKEN = 2**24 - 1
 NO_RANK = 2**24
 
+# The hash table of pairs is kept this sparse, so that few lookups need a second probe.
+SLOTS_PER_PAIR = 4
+FREE_SLOT = -1
+
 
 def pair_key(left, right):
     """One number for a pair of token ids, or for each of many pairs."""
@@ -23,7 +27,7 @@ def pair_key(left, right):
 class Vocabulary:
     """The bytes of each token id and the ranked merges.
 
-    `pair_keys` is sorted and ends with the pair of two empty positions. `merged_ids` is indexed by rank.
+    `pair_keys` and `pair_ranks` are a hash table with linear probing, and `merged_ids` is indexed by rank.
     `unmerged_ids` are the tokens that stand for a pre-token equal to them whatever the merges say, and
     `special_strings` are those among them that are cut out of a text before it is split.
     """
@@ -38,9 +42,24 @@ class Vocabulary:
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair of ids."""
-        keys = pair_key(left, right)
-        places = np.searchsorted(self.pair_keys, keys)
-        return np.where(self.pair_keys[places] == keys, self.pair_ranks[places], NO_RANK)
+        keys = pair_key(left, right).ravel()
+        slots = _home_slots(keys, len(self.pair_keys))
+        probing = np.arange(len(keys))
+        while len(probing):
+            found = self.pair_keys.take(slots[probing], mode="wrap")
+            probing = probing[(found != keys[probing]) & (found != FREE_SLOT)]
+            slots[probing] += 1
+        return self.pair_ranks.take(slots, mode="wrap").reshape(left.shape)
+
+    def ranks_by_key(self) -> dict[int, int]:
+        """The same table for looking up one pair at a time."""
+        used = self.pair_keys != FREE_SLOT
+        return dict(zip(self.pair_keys[used].tolist(), self.pair_ranks[used].tolist(), strict=True))
+
+
+def _home_slots(keys: np.ndarray, size: int) -> np.ndarray:
+    """Fibonacci hashing into a table whose size is a power of two."""
+    return (keys.view(np.uint64) * 0x9E3779B97F4A7C15 >> 65 - size.bit_length()).view(np.int64)
 
 
 def load_vocabulary(name: str, folder: str | None = None) -> Vocabulary:
@@ -104,12 +123,17 @@ def _as_arrays(
     ids: dict[bytes, int], ranks: dict[int, int], merged: list[int], unmerged: list[int], specials: tuple[bytes, ...]
 ) -> Vocabulary:
     by_id = {number: token for token, number in ids.items()}
-    pairs = np.array([*sorted(ranks.items()), (pair_key(NO_TOKEN, NO_TOKEN), NO_RANK)])
+    size = 1 << (SLOTS_PER_PAIR * len(ranks) + 1).bit_length()
+    pair_keys, pair_ranks = [FREE_SLOT] * size, [NO_RANK] * size
+    for (key, rank), slot in zip(ranks.items(), _home_slots(np.fromiter(ranks, np.int64), size).tolist(), strict=True):
+        while pair_keys[slot] != FREE_SLOT:
+            slot = (slot + 1) % size
+        pair_keys[slot], pair_ranks[slot] = key, rank
     return Vocabulary(
         tokens=pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary()),
         byte_ids=np.array([ids[bytes([byte])] for byte in range(256)]),
-        pair_keys=pairs[:, 0].copy(),
-        pair_ranks=pairs[:, 1].copy(),
+        pair_keys=np.array(pair_keys),
+        pair_ranks=np.array(pair_ranks),
         merged_ids=np.array(merged, np.int64),
         unmerged_ids=np.array(unmerged, np.int64),
         special_strings=specials,
