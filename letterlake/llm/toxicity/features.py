@@ -13,6 +13,9 @@ from letterlake.llm.word_lists import ABUSIVE_WORDS, SECOND_PERSON
 # A word's first letters stand for all its inflections. As a lexicon term, such a stem ends in a hyphen.
 STEM_LETTERS = 5
 
+# Different words with one stem are separate evidence for it, up to this many in a text.
+MAX_FORMS = 3
+
 # Digits and signs that are typed for letters.
 LOOKALIKES = {"0": "o", "1": "i", "!": "i", "3": "e", "4": "a", "@": "a", "5": "s", "$": "s", "7": "t"}
 INTERRUPTED_WORD = r"\pL[0-9@$*!#_]+\pL|(\pL[.\-]){3}"
@@ -31,18 +34,20 @@ class Lexicon:
 
 
 def text_terms(text: Column) -> Column:
-    """The distinct words and stems of a text, as the features will look them up."""
+    """The words and stems of a text as the features will look them up: each `term` once, with its number of `forms`."""
 
     def list_terms(texts: pa.Array) -> pa.Array:
         words = Words.of(texts)
-        plain = _plain(words.distinct)
-        terms = pa.concat_arrays([plain, _stems(plain)]).dictionary_encode()
-        codes = terms.indices.fill_null(-1).to_numpy().reshape(2, -1)[:, words.codes]
-        held = _distinct((words.owners << 32 | codes)[codes >= 0])
-        edges = np.searchsorted(held >> 32, np.arange(len(texts) + 1))
-        return pa.ListArray.from_arrays(edges.astype(np.int32), terms.dictionary.take(held & 0xFFFFFFFF))
+        plain = _plain(words.distinct).dictionary_encode()
+        stems = _stems(plain.dictionary).dictionary_encode()
+        owners, word_codes, _ = _tally(words.owners, plain.indices.take(words.codes))
+        stem_codes = pc.add(stems.indices.take(word_codes), len(plain.dictionary))
+        owners, codes, forms = _tally(np.tile(owners, 2), pa.concat_arrays([pa.array(word_codes), stem_codes]))
+        terms = pa.concat_arrays([plain.dictionary, stems.dictionary]).take(codes)
+        entries = pa.StructArray.from_arrays([terms, pa.array(forms.clip(max=MAX_FORMS))], ["term", "forms"])
+        return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(texts) + 1)).astype(np.int32), entries)
 
-    return sliced_udf(list_terms, "array<string>")(text)
+    return sliced_udf(list_terms, "array<struct<term: string, forms: bigint>>")(text)
 
 
 def text_features(text: Column, lexicon: Lexicon, version: Column) -> Column:
@@ -118,9 +123,11 @@ def _stems(plain: pa.Array) -> pa.Array:
     return pc.if_else(pc.greater_equal(pc.utf8_length(plain), STEM_LETTERS), stems, None)
 
 
-def _distinct(values: np.ndarray) -> np.ndarray:
-    ordered = np.sort(values)
-    return ordered[np.diff(ordered, prepend=-1) > 0]
+def _tally(owners: np.ndarray, codes: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of owner and non-null code in ascending order, and how often each occurs."""
+    numbers = codes.fill_null(-1).to_numpy()
+    pairs, counts = np.unique((owners << 32 | numbers)[numbers >= 0], return_counts=True)
+    return pairs >> 32, pairs & 0xFFFFFFFF, counts
 
 
 def _distance_to(targets: np.ndarray, places: np.ndarray, owners: np.ndarray) -> np.ndarray:

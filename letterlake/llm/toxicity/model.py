@@ -24,6 +24,7 @@ from letterlake.sources.scratch import materialize
 MAX_EXAMPLES = 40_000
 MAX_TERMS = 20_000
 MIN_STRENGTH = 0.2
+MIN_TOXIC_TEXTS = 2
 THRESHOLD = 0.5
 
 # Examples fall into folds by a hash of their text. Version f of the lexicon is learned without fold f, so the trees
@@ -116,20 +117,25 @@ def _examples(documents: DataFrame, labels: DataFrame, key: str, text: str, labe
 
 def _learn_lexicon(examples: DataFrame, toxic_share: float) -> Lexicon:
     """The `MAX_TERMS` strongest words and stems, with their strength in each version."""
-    held = examples.select("fold", "label", F.explode(text_terms(F.col("text"))).alias("term"))
-    used = [F.when(F.col("fold") != version, F.col("label")) for version in range(FOLDS + 1)]
-    strengths = F.array(*[_strength(F.avg(labels), F.count(labels), toxic_share) for labels in used])
+    held = examples.select("fold", "label", F.inline(text_terms(F.col("text"))))
+    strengths = F.array(*[_strength(F.col("fold") != version, toxic_share) for version in range(FOLDS + 1)])
     terms = held.groupBy("term").agg(strengths.alias("weights")).where(F.array_max("weights") > 0)
     strongest = terms.orderBy(F.array_max("weights").desc(), "term").limit(MAX_TERMS).toArrow()
     weights = np.array(strongest["weights"].to_pylist()).reshape(-1, FOLDS + 1)
     return Lexicon(strongest["term"].combine_chunks(), weights.T)
 
 
-def _strength(share: Column, texts: Column, toxic_share: float) -> Column:
-    """How far the toxic share of a term's texts surely exceeds that of all: Wilson's lower bound at two deviations."""
-    lower_bound = (texts * share + 2 - 2 * F.sqrt(texts * share * (1 - share) + 1)) / (texts + 4)
+def _strength(used: Column, toxic_share: float) -> Column:
+    """An aggregate: how far the toxic share of a term's uses surely exceeds that of all texts.
+
+    Surely means by Wilson's lower bound at two deviations.
+    """
+    forms = F.col("forms") * used.cast("int")
+    uses, toxic = F.sum(forms), F.sum(forms * F.col("label"))
+    lower_bound = (toxic + 2 - 2 * F.sqrt(F.try_divide(toxic * (uses - toxic), uses) + 1)) / (uses + 4)
     strength = (lower_bound - toxic_share) / (1 - toxic_share)
-    return F.when(strength >= MIN_STRENGTH, strength).otherwise(0.0)
+    attested = F.count_if(used & (F.col("label") == 1)) >= MIN_TOXIC_TEXTS
+    return F.when(attested & (strength >= MIN_STRENGTH), strength).otherwise(0.0)
 
 
 def _calibrated_trees(described: DataFrame, examples: int) -> PipelineModel:
