@@ -1,6 +1,8 @@
 """A splittable reader: each task takes a byte range of an archive and owns the records that start in it."""
 
 from collections.abc import Iterator, Sequence
+from string import punctuation
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -72,7 +74,8 @@ def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",))
 
 
 def _read_range(uri: str, start: int, end: int) -> Iterator[pa.RecordBatch]:
-    file_system, path = FileSystem.from_uri(uri)
+    # Spark leaves letters beyond ASCII unescaped in a URI, which Arrow refuses.
+    file_system, path = FileSystem.from_uri(quote(uri, punctuation))
     rows, held = [], 0
     with file_system.open_input_file(path) as file:
         for member in Archive(file).members_starting_in(start, end):
