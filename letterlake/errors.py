@@ -5,6 +5,10 @@ class MissingDataError(FileNotFoundError):
     """A stored table or model that a job needs is absent or unfinished."""
 
 
+class WorkspaceMismatchError(ValueError):
+    """A workspace was opened for another source folder than the one that its tables were built from."""
+
+
 class TooLargeError(ValueError):
     """Something that has to be small, such as a catalogue or a model, exceeds its bound."""
 

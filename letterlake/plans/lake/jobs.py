@@ -20,10 +20,10 @@ MAX_PUBLICATIONS = 100_000
 def bronze_csv_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land the delivered CSV files and load them into bronze, replacing the delivered years."""
     workspace = Workspace.open(spark, source_dir)
-    landing, table = workspace.path("landing/remessas"), workspace.path("lake/bronze/remessas")
+    landing, table = workspace.new_path("landing/remessas"), workspace.path("lake/bronze/remessas")
     deliveries = across_cores(workspace.source("remessas"), "nome_arquivo")
     formats.land_files(deliveries, landing, name="nome_arquivo", content="conteudo")
-    lines = formats.read_delivered_csv(spark, landing, DELIVERY_COLUMNS)
+    lines = formats.read_delivered_csv(spark, landing, DELIVERY_COLUMNS, landed=True)
     rows = MUNICIPAL_RESULTS.to_bronze(lines, workspace.run_time, source=F.col("_source_file"))
     formats.replace_partitions(rows, table, "ano")
     return formats.read_partitioned(spark, table, "ano", rows.schema, allow_empty=True).select(
@@ -129,9 +129,9 @@ def lake_build(spark: SparkSession, source_dir: str, force: bool = False) -> Dat
 
 
 def year_partition_overwrite(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load the publications in order, each replacing the years it holds, and return the final table."""
+    """Load the publications in order into a new table, each replacing the years it holds, and return the final table."""
     workspace = Workspace.open(spark, source_dir)
-    results, table = workspace.source(MUNICIPAL_RESULTS.name), workspace.path("publications")
+    results, table = workspace.source(MUNICIPAL_RESULTS.name), workspace.new_path("publications")
     for batch in sorted(collect_bounded(results.select("lote").distinct(), MAX_PUBLICATIONS, "publications")):
         formats.replace_partitions(results.where(F.col("lote") == batch.lote), table, "ano")
     stored = formats.read_partitioned(spark, table, "ano", results.schema, allow_empty=True)

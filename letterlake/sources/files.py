@@ -8,30 +8,31 @@ from pyspark.sql import SparkSession
 from letterlake.errors import MissingDataError
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds a path, and the path as its object."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def as_uri(spark: SparkSession, path: str) -> str:
     """The full URI of a path, so that code outside the JVM finds the same place as Spark."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
 def has_partitions(spark: SparkSession, path: str, column: str) -> bool:
-    file_system, pattern = _locate(spark, f"{path}/{column}=*")
+    file_system, pattern = locate(spark, f"{path}/{column}=*")
     return bool(file_system.globStatus(pattern))
 
 
 def fingerprint(spark: SparkSession, pattern: str) -> str:
     """A short digest that changes when a file or folder matching the glob pattern is replaced."""
-    file_system, location = _locate(spark, pattern)
+    file_system, location = locate(spark, pattern)
     digest = hashlib.sha256(pattern.encode())
     for status in file_system.globStatus(location) or ():
         size = status.getLen() if status.isFile() else file_system.getContentSummary(status.getPath()).getLength()
@@ -40,7 +41,7 @@ def fingerprint(spark: SparkSession, pattern: str) -> str:
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:
         stream.write(content)
@@ -49,7 +50,7 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         raise MissingDataError(f"{path} does not exist")
     stream = file_system.open(location)

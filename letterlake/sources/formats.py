@@ -1,5 +1,10 @@
 """Partitioned Parquet tables and CSV files."""
 
+from collections.abc import Iterator
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -17,7 +22,8 @@ NUMBER_PATTERNS = {
     "double": r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *",
 }
 
-LANDED_NAME = "delivered_as"
+# Landed files are dealt to this many folders, however many there are.
+LANDING_FOLDERS = 32
 
 
 def replace_partitions(frame: DataFrame, path: str, by: str) -> None:
@@ -68,22 +74,41 @@ def _typed_field(name: str, data_type: str) -> Column:
 
 
 def land_files(deliveries: DataFrame, folder: str, name: str, content: str) -> None:
-    """Write each row's text as a file of its own, in a subfolder that carries the delivered name."""
-    # Written as a URL path, any name is safe on any file system and is never taken for a number or a date.
-    landed = deliveries.select(F.concat(F.lit("/"), F.url_encode(name)).alias(LANDED_NAME), content)
-    writer = landed.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(LANDED_NAME).text(folder)
+    """Have the tasks write each row's text as a file of its own, into a new folder that Arrow reaches from all of them.
+
+    The name is percent-encoded and framed, so that it is safe on any file system and never marks the file as hidden
+    or compressed. A repeated task writes the same files again, and `_SUCCESS` follows the last.
+    """
+    spark = deliveries.sparkSession
+    uri = files.as_uri(spark, folder)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, path = FileSystem.from_uri(uri)
+        for batch in batches:
+            for number, delivered_as, text in zip(*batch.columns, strict=True):
+                file_system.create_dir(f"{path}/{number}")
+                target = f"{path}/{number}/landed-{quote(delivered_as.as_py(), safe='')}.txt"
+                with file_system.open_output_stream(target) as stream:
+                    stream.write(text.as_buffer())
+            yield pa.record_batch({"files": [len(batch)]})
+
+    dealt = deliveries.select(F.pmod(F.hash(name), F.lit(LANDING_FOLDERS)).alias("folder"), name, content)
+    dealt.mapInArrow(write, "files bigint").agg(F.sum("files")).first()
+    files.write_bytes(spark, f"{folder}/_SUCCESS", b"")
 
 
-def read_delivered_csv(spark: SparkSession, folder: str, columns: dict[str, str]) -> DataFrame:
-    """Read a folder of plain or landed CSV files by position, with the file's name in `_source_file`.
+def read_delivered_csv(spark: SparkSession, folder: str, columns: dict[str, str], landed: bool = False) -> DataFrame:
+    """Read a folder of CSV files by position, with the file's name in `_source_file`.
 
-    An empty, absent or unreadable field becomes null and its row stays.
+    With `landed`, the folder is one of `land_files` and the names are the delivered ones. An empty, absent or
+    unreadable field becomes null and its row stays.
     """
-    text = spark.read.options(**CSV_DIALECT).csv(folder, as_ddl(dict.fromkeys(columns, "string")))
-    file_name = F.col("_metadata.file_name")
-    if LANDED_NAME in text.columns:
-        file_name = F.url_decode(F.substr(LANDED_NAME, F.lit(2)))
+    reader = spark.read.options(**CSV_DIALECT, recursiveFileLookup=landed)
+    text = reader.csv(folder, as_ddl(dict.fromkeys(columns, "string")))
+    # Spark gives the name as part of a URI.
+    file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    if landed:
+        file_name = F.url_decode(F.regexp_extract(file_name, r"^landed-(.*)\.txt$", 1))
     return text.select(*[_typed_field(*column) for column in columns.items()], file_name.alias("_source_file"))
 
 

@@ -1,10 +1,15 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
 
-import tempfile
 import threading
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
+from letterlake.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _setup = threading.Lock()
@@ -13,7 +18,8 @@ _setup = threading.Lock()
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder under `spark.checkpoint.dir`.
 
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    Only a single-machine session may leave the setting out. It then works in Spark's own folder for the application,
+    which Spark clears when the session stops.
     """
     context = spark.sparkContext
     with _setup:
@@ -21,10 +27,21 @@ def shared_folder(spark: SparkSession) -> str:
             configured = spark.conf.get(CHECKPOINT_SETTING, None)
             if not configured and context.master.split("[")[0] != "local":
                 raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="letterlake-"))
+            context.setCheckpointDir(configured or f"{SparkFiles.getRootDirectory()}/checkpoints")
         return context.getCheckpointDir()
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """A new shared folder for the length of a `with` block. Nothing that reads from it may outlive the block."""
+    folder = f"{shared_folder(spark)}/temporary-{uuid.uuid4().hex}"
+    try:
+        yield folder
+    finally:
+        file_system, location = files.locate(spark, folder)
+        file_system.delete(location, True)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute the frame once and keep its rows, in their partitions, on shared storage."""
     shared_folder(frame.sparkSession)

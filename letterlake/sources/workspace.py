@@ -10,6 +10,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from letterlake.errors import WorkspaceMismatchError
 from letterlake.sources import files, formats
 from letterlake.sources.schemas import SOURCE_COLUMNS, as_ddl
 from letterlake.sources.scratch import materialize, shared_folder
@@ -41,7 +42,7 @@ class Workspace:
 
     @classmethod
     def open(cls, spark: SparkSession, source_dir: str) -> Self:
-        """The workspace named by `spark.letterlake.workspace`.
+        """The workspace named by `spark.letterlake.workspace`, which belongs to the first source folder it is opened for.
 
         Without that setting, jobs of one application that read the same unchanged sources share a
         folder under `spark.checkpoint.dir`.
@@ -50,7 +51,15 @@ class Workspace:
         root = spark.conf.get(WORKSPACE_SETTING, None)
         if not root:
             sources = source_dir + "/{" + ",".join(SOURCE_COLUMNS) + "}.{parquet,csv}"
-            root = f"{shared_folder(spark)}/workspace-{files.fingerprint(spark, sources)}"
+            return cls(spark, source_dir, f"{shared_folder(spark)}/workspace-{files.fingerprint(spark, sources)}")
+
+        manifest_path, wanted = f"{root}/manifests/sources.json", files.as_uri(spark, source_dir)
+        with _table_locks.setdefault(manifest_path, threading.Lock()):
+            recorded = files.read_json(spark, manifest_path).get("folder")
+            if recorded is None:
+                files.write_json(spark, manifest_path, {"folder": wanted})
+            elif recorded != wanted:
+                raise WorkspaceMismatchError(f"{root} was built from {recorded}; name another workspace for {wanted}")
         return cls(spark, source_dir, root)
 
     @property
@@ -60,6 +69,10 @@ class Workspace:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def new_path(self, name: str) -> str:
+        """A place under `name` that no earlier run has written to."""
+        return self.path(f"{name}/{self.run_time:%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:8]}")
+
     def source_path(self, name: str) -> str:
         return f"{self.source_dir}/{name}.parquet"
 

@@ -15,7 +15,7 @@ from letterlake.operators.bandits import ARM, Catalogue
 from letterlake.sources import formats
 from letterlake.sources.scratch import materialize
 from letterlake.sources.workspace import Workspace
-from letterlake.streaming.runner import FILES_PER_BATCH, catch_up, state_on_disk, stream_source
+from letterlake.streaming.runner import FILES_PER_BATCH, catch_up, stream_source
 
 STATISTICS = "agente string, perfil bigint, id_intervencao bigint, n bigint, media double, desvio double"
 POLICY = "perfil bigint, decisoes bigint, id_intervencao bigint, ganho_esperado_pp double, proxima_intervencao bigint"
@@ -39,8 +39,8 @@ def _maintain(statistics: DataFrame, derive: Callable[[DataFrame], DataFrame], f
     def store(totals: DataFrame, _: int) -> None:
         upsert_profiles(derive(materialize(totals)).select(*columns.names), table)
 
-    with state_on_disk(statistics.sparkSession):
-        catch_up(statistics.writeStream.outputMode("complete").foreachBatch(store), f"{folder}/checkpoint")
+    writer = statistics.writeStream.outputMode("complete").foreachBatch(store)
+    catch_up(statistics.sparkSession, writer, f"{folder}/checkpoint")
     return formats.read_partitioned(statistics.sparkSession, table, "perfil", columns, allow_empty=True)
 
 

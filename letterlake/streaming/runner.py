@@ -1,5 +1,6 @@
 """Reading a Parquet table as a stream, and running a query until it has caught up."""
 
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -16,6 +17,8 @@ FILES_PER_BATCH = 10_000
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+_starting = threading.Lock()
+
 
 def stream_table(spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int) -> DataFrame:
     """The table's present and future files. It may be a folder or a single file."""
@@ -29,21 +32,26 @@ def stream_source(workspace: Workspace, name: str, files_per_batch: int) -> Data
 
 
 @contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Queries started in this block keep their state in RocksDB, unless the session names a store itself."""
-    if spark.conf.get(STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(STATE_STORE_SETTING, ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(STATE_STORE_SETTING)
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """A query started in this block keeps its state in RocksDB, unless the session names a store itself.
 
-
-def catch_up(writer: DataStreamWriter, checkpoint: str) -> None:
+    The setting is session-wide and a query copies it when it starts, so queries start one at a time.
+    """
+    with _starting:
+        if spark.conf.get(STATE_STORE_SETTING, None):
+            yield
+            return
+        spark.conf.set(STATE_STORE_SETTING, ROCKSDB)
+        try:
+            yield
+        finally:
+            spark.conf.unset(STATE_STORE_SETTING)
+
+
+def catch_up(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
     """Process all that has arrived since the checkpoint, then stop."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    with _state_on_disk(spark):
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
@@ -57,5 +65,5 @@ def append_table(rows: DataFrame, folder: str, partition: str | None = None) ->
     files of a failed one ever show up as copies.
     """
     writer = rows.writeStream.format("parquet").option("path", f"{folder}/table")
-    catch_up(writer.partitionBy(partition) if partition else writer, f"{folder}/checkpoint")
+    catch_up(rows.sparkSession, writer.partitionBy(partition) if partition else writer, f"{folder}/checkpoint")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/table")

@@ -9,6 +9,7 @@ from letterlake.plans.lake.entities import MUNICIPAL_RESULTS, STATE_RESULTS
 from letterlake.plans.lake.layers import MUNICIPAL_RANKING, Lake
 from letterlake.sources import formats
 from letterlake.sources.schemas import DELIVERY_COLUMNS, TARGET_COLUMNS
+from letterlake.sources.workspace import Workspace
 from tests.helpers import data_files, json_report, result, rows_of
 
 
@@ -50,6 +51,14 @@ def test_a_published_csv_file_is_read_by_its_header_and_keeps_its_order(sources,
     assert len({row[0] for row in rows}) == 200
 
 
+def test_many_deliveries_land_in_few_folders(sources):
+    names = [f"_{number}.csv.gz" for number in range(100)]
+    sources.write("remessas", [{"nome_arquivo": name, "conteudo": "header\n2025"} for name in names])
+    assert rows_of(sources.run(jobs.bronze_csv_ingest), "_source_file") == [(name,) for name in sorted(names)]
+    landed = list((sources.root / "landing").rglob("landed-*"))
+    assert len({path.parent for path in landed}) <= formats.LANDING_FOLDERS < len(landed)
+
+
 def test_no_deliveries_give_no_rows(sources):
     assert sources.run(jobs.bronze_csv_ingest).isEmpty()
 
@@ -113,7 +122,7 @@ def test_empty_sources_are_reported_but_cannot_be_read_as_tables(sources):
 def test_a_lake_is_reused_rebuilt_or_completed(spark, sources, small_tables, monkeypatch):
     def build(**options) -> tuple[list, str]:
         rows = rows_of(jobs.lake_build(spark, small_tables, **options))
-        return rows, json_report(sources.workspace(), "lake_build")["status"]
+        return rows, json_report(Workspace.open(spark, small_tables), "lake_build")["status"]
 
     inventory, status = build()
     written = data_files(sources.root / "lake")
@@ -151,3 +160,9 @@ def test_publications_can_be_loaded_again(sources):
     sources.write("indicador_municipio", [result(year=year, lote=batch) for batch, year in loads])
     for _ in range(2):
         assert rows_of(sources.run(jobs.year_partition_overwrite), "linha") == [(1,), (3,), (4,)]
+
+
+def test_publications_start_from_an_empty_table(sources):
+    for year in (2021, 2024):
+        sources.write("indicador_municipio", [result(year=year)])
+        assert rows_of(sources.run(jobs.year_partition_overwrite), "ano") == [(year,)]

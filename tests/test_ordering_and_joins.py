@@ -119,3 +119,19 @@ def test_too_many_rows_for_a_small_table_is_an_error(spark):
     assert len(collect_bounded(spark.range(5), 5, "rows")) == 5
     with pytest.raises(TooLargeError):
         collect_bounded(spark.range(6), 5, "rows")
+
+
+def test_nested_and_binary_values_count_towards_the_size_of_a_join_side(spark):
+    text = "repeat('x', 1000)"
+    for value in (f"binary({text})", f"struct({text})", f"array(struct({text}))", f"map(1, binary({text}))"):
+        assert 3_000 < joins.measured_bytes(spark.range(3).selectExpr(f"{value} AS value")) < 3_300
+
+
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_a_lookup_with_a_hot_key_equals_the_plain_join(spark, many_slices, how):
+    facts = spark.range(3_000).selectExpr("id", "if(id < 2000, 0, nullif(id % 50, 7)) AS k")
+    lookup = facts.where("k < 40").groupBy("k").count()
+    columns = "id", "k", "count"
+    assert rows_of(joins.lookup_join(facts, lookup, ["k"], "count", how), *columns) == rows_of(
+        facts.join(lookup, "k", how), *columns
+    )

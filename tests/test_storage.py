@@ -2,8 +2,9 @@ from types import SimpleNamespace
 
 import pytest
 
+from letterlake.errors import WorkspaceMismatchError
 from letterlake.sources import files, formats
-from letterlake.sources.scratch import shared_folder
+from letterlake.sources.scratch import shared_folder, temporary_folder
 from letterlake.sources.workspace import Workspace
 from tests.helpers import Sources, result, rows_of
 
@@ -26,6 +27,19 @@ def test_changed_sources_get_a_new_default_workspace(spark, tmp_path):
     assert sources.workspace().root != first
 
 
+def test_a_named_workspace_refuses_another_source_folder(spark, sources, small_tables):
+    assert sources.workspace().root == Workspace.open(spark, f"file://{sources.folder}/").root
+    with pytest.raises(WorkspaceMismatchError, match=str(sources.folder)):
+        Workspace.open(spark, small_tables)
+
+
+def test_a_temporary_folder_is_shared_and_goes_with_its_block(spark):
+    with temporary_folder(spark) as folder:
+        files.write_bytes(spark, f"{folder}/note", b"")
+    assert folder.startswith(shared_folder(spark))
+    assert not files.exists(spark, folder)
+
+
 def test_a_table_follows_its_inputs_and_distrusts_a_torn_manifest(spark, tmp_path):
     workspace = Workspace(spark, "unused", str(tmp_path))
 

@@ -1,4 +1,7 @@
+import subprocess
+import sys
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -33,6 +36,21 @@ def test_a_redelivery_after_a_restart_counts_once(log):
     assert rows_of(statistics) == [("UCB", 0, 1, 2, 3.0, 1.0), ("UCB", 1, 1, 1, 1.0, 0.0)]
 
 
+def test_a_stream_resumes_where_another_application_stopped(log):
+    settings = {WORKSPACE_SETTING: str(log.root), "spark.sql.shuffle.partitions": "2"}
+    earlier_application = (
+        "from letterlake.session import build_session\n"
+        "from letterlake.streaming.decisions import stream_arm_statistics\n"
+        f"stream_arm_statistics(build_session('local[2]', {settings!r}), {str(log.folder)!r})"
+    )
+    subprocess.run([sys.executable, "-c", earlier_application], cwd=Path(__file__).parents[1], check=True, timeout=600)
+    # With the first file emptied, its decisions can only come from the stored state.
+    log.write("decisoes", [])
+    log.write("decisoes", [decision(1, 0, 1, 2.0), decision(3, 0, 1, 4.0), decision(4, 1, 1, 3.0)], part=1)
+    statistics = log.run(decisions.stream_arm_statistics)
+    assert rows_of(statistics) == [("UCB", 0, 1, 2, 3.0, 1.0), ("UCB", 1, 1, 2, 2.0, 1.0)]
+
+
 def test_a_replayed_batch_changes_nothing_and_other_profiles_stay(log, monkeypatch):
     log.run(decisions.stream_policy_upsert)
     table = log.root / "streams/policy/table"
