@@ -23,13 +23,22 @@ from letterlake.sources.scratch import materialize
 MAX_INTERVENTIONS = 1_000
 ARM = "id_intervencao"
 
-# Exploration starts at 30%, fades with every decision, and never stops altogether.
-EPSILON_START, EPSILON_DECAY, EPSILON_FLOOR = 0.3, 0.999, 0.02
-
 # Standard deviation, in percentage points, of the belief about an untried intervention.
 PRIOR_DEVIATION = 3.0
 
 
+@dataclass(frozen=True)
+class Exploration:
+    """The chance of a random choice begins at `start`, fades by `decay` with every decision, and ends at `floor`."""
+
+    start: float = 0.3
+    decay: float = 0.999
+    floor: float = 0.02
+
+
+USUAL_EXPLORATION = Exploration()
+
+
 @dataclass(frozen=True)
 class Catalogue:
     """The interventions on offer, by ascending id. Being few, they enter plans as literals."""
@@ -136,14 +145,14 @@ def greedy_policy(statistics: DataFrame, catalogue: Catalogue) -> DataFrame:
     )
 
 
-def optimistic_choice(statistics: DataFrame, catalogue: Catalogue) -> DataFrame:
-    """Each profile's next intervention: an untried one, else the highest upper confidence bound."""
+def optimistic_choice(statistics: DataFrame, catalogue: Catalogue, optimism: float = 1.0) -> DataFrame:
+    """Each profile's next intervention: an untried one, else the highest mean plus `optimism` times its uncertainty."""
     profiles = statistics.groupBy("perfil").agg(
         F.sum("n").alias("total"), F.collect_list(F.struct(ARM, "n", "media", "desvio")).alias("tried")
     )
 
     def ranked(arm: Column) -> Column:
-        bound = arm["media"] + arm["desvio"] * F.sqrt(2 * F.log("total") / arm["n"])
+        bound = arm["media"] + optimism * arm["desvio"] * F.sqrt(2 * F.log("total") / arm["n"])
         return F.struct((-bound).alias("descending"), arm[ARM].alias(ARM))
 
     best = F.array_min(F.transform("tried", ranked))
@@ -158,12 +167,17 @@ def optimistic_choice(statistics: DataFrame, catalogue: Catalogue) -> DataFrame:
 
 
 def assign_epsilon_greedy(
-    members: DataFrame, key: str, statistics: DataFrame, catalogue: Catalogue, seed: int = SEED
+    members: DataFrame,
+    key: str,
+    statistics: DataFrame,
+    catalogue: Catalogue,
+    exploration: Exploration = USUAL_EXPLORATION,
+    seed: int = SEED,
 ) -> DataFrame:
     """Give each member its profile's best intervention or, with probability epsilon, a random one."""
     statistics = materialize(statistics)
     decided = statistics.agg(sum_or_zero("n")).first()[0]
-    epsilon = max(EPSILON_FLOOR, EPSILON_START * EPSILON_DECAY ** (decided + 1))
+    epsilon = max(exploration.floor, exploration.start * exploration.decay ** (decided + 1))
     best = with_untried(statistics, catalogue).groupBy("perfil").agg(_arm_with_highest(F.col("media")).alias("best"))
 
     favourite = F.coalesce("best", F.get(catalogue.id_array(), 0))

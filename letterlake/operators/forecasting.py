@@ -1,6 +1,7 @@
 """Trends and projections of yearly rates. A series is a short array in its own row, so each is handled alone."""
 
 from collections.abc import Iterable, Sequence
+from fractions import Fraction
 from itertools import product
 
 import numpy as np
@@ -11,7 +12,10 @@ from pyspark.sql import functions as F
 from letterlake.functions.scalars import as_flag, clip
 from letterlake.operators.joins import balanced_join
 
+# The share of a change that is left a year later, and the weight of its group's mean in a row's change.
 DAMPING = 0.85
+GROUP_WEIGHT = 0.5
+
 MIN_HOLT_POINTS = 4
 
 # The (alpha, beta) pairs to try. Errors within HOLT_TIE of the least tie, and the earliest pair wins.
@@ -54,21 +58,23 @@ def line_at(year: Column) -> Column:
     return as_rate(F.col("mean_rate") + F.col("slope") * (year - F.col("mean_year")))
 
 
-def damped_path(start: Column, change: Column, steps: int, floor: float | None = 0.0) -> list[Column]:
+def damped_path(
+    start: Column, change: Column, steps: int, floor: float | None = 0.0, damping: float = DAMPING
+) -> list[Column]:
     """The values after 1 to `steps` years when a change fades by the damping factor each year.
 
     The limits apply at every step and the value is carried unrounded.
     """
     path, value = [], start
     for step in range(1, steps + 1):
-        value = F.greatest(F.least(value + change * DAMPING**step, F.lit(100.0)), F.lit(floor))
+        value = F.greatest(F.least(value + change * damping**step, F.lit(100.0)), F.lit(floor))
         path.append(F.when(start.isNotNull() & change.isNotNull(), value))
     return path
 
 
-def project_trends(trends: DataFrame, years: range, floor: float | None = 0.0) -> DataFrame:
+def project_trends(trends: DataFrame, years: range, floor: float | None = 0.0, damping: float = DAMPING) -> DataFrame:
     """One row per series and year after its last, with `projecao_linear` and `projecao_amortecida`."""
-    path = F.array(*damped_path(F.element_at("rates", -1), F.col("slope"), len(years), floor))
+    path = F.array(*damped_path(F.element_at("rates", -1), F.col("slope"), len(years), floor, damping))
     return (
         trends.select("*", F.posexplode(path).alias("_step", "projecao_amortecida"))
         .withColumn("ano", F.greatest(F.col("last_year") + 1, F.lit(years[0])) + F.col("_step"))
@@ -114,21 +120,25 @@ def holt_at(year: Column) -> Column:
     return F.coalesce(as_rate(F.col("holt.level") + F.col("holt.trend") * (year - F.col("last_year"))), line_at(year))
 
 
-def with_shrunken_change(frame: DataFrame, group: str, before: str, after: str) -> DataFrame:
-    """Add a row's change `delta_observado`, its group's mean `delta_uf`, and their midpoint `delta_projetado`.
+def with_shrunken_change(
+    frame: DataFrame, group: str, before: str, after: str, group_weight: float = GROUP_WEIGHT
+) -> DataFrame:
+    """Add a row's change `delta_observado`, its group's mean `delta_uf`, and their blend `delta_projetado`.
 
-    Rates are whole hundredths, so the midpoint is rounded half to even in integers; in doubles the
-    order of summation would decide exact halves. Rows without a group get no mean and no midpoint.
+    Rates are whole hundredths and the weight is taken to thousandths, so the blend is rounded half to even in
+    integers; in doubles the order of summation would decide exact halves. Rows without a group get no mean and no blend.
     """
+    pull, whole = Fraction(round(group_weight * 1000), 1000).as_integer_ratio()
     rows = frame.withColumn("_change", (F.rint(F.col(after) * 100) - F.rint(F.col(before) * 100)).cast("bigint"))
     groups = rows.groupBy(group).agg(F.sum("_change").alias("_sum"), F.count("_change").alias("_members"))
-    numerator, denominator = F.col("_change") * F.col("_members") + F.col("_sum"), 2 * F.col("_members")
+    numerator = (whole - pull) * F.col("_change") * F.col("_members") + pull * F.col("_sum")
+    denominator = whole * F.col("_members")
     remainder = F.pmod(numerator, denominator)
     below = F.call_function("div", numerator - remainder, denominator)
-    midpoint = below + as_flag(2 * remainder + F.pmod(below, F.lit(2)) > denominator)
+    blend = below + as_flag(2 * remainder + F.pmod(below, F.lit(2)) > denominator)
     return balanced_join(rows, groups, [group]).select(
         *frame.columns,
         (F.col("_change") / 100).alias("delta_observado"),
         (F.col("_sum") / F.col("_members") / 100).alias("delta_uf"),
-        (midpoint / 100).alias("delta_projetado"),
+        (blend / 100).alias("delta_projetado"),
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from letterlake.operators import bandits
-from letterlake.operators.bandits import Catalogue
+from letterlake.operators.bandits import USUAL_EXPLORATION, Catalogue, Exploration
 from letterlake.sources.workspace import Workspace
 
 
@@ -28,16 +28,18 @@ def intervention_policy(spark: SparkSession, source_dir: str) -> DataFrame:
     return workspace.publish("intervention_policy", bandits.greedy_policy(*logged_statistics(workspace)))
 
 
-def ucb_next_arm(spark: SparkSession, source_dir: str) -> DataFrame:
+def ucb_next_arm(spark: SparkSession, source_dir: str, optimism: float = 1.0) -> DataFrame:
     """The intervention to try next in each profile, giving uncertain ones the benefit of the doubt."""
-    return bandits.optimistic_choice(*logged_statistics(Workspace.open(spark, source_dir)))
+    return bandits.optimistic_choice(*logged_statistics(Workspace.open(spark, source_dir)), optimism)
 
 
-def epsilon_greedy_assignment(spark: SparkSession, source_dir: str) -> DataFrame:
+def epsilon_greedy_assignment(
+    spark: SparkSession, source_dir: str, exploration: Exploration = USUAL_EXPLORATION
+) -> DataFrame:
     """Each municipality's next intervention: usually its profile's best, sometimes a random one."""
     workspace = Workspace.open(spark, source_dir)
     members = bandits.current_profiles(workspace.source("decisoes"))
-    return bandits.assign_epsilon_greedy(members, "id_municipio", *logged_statistics(workspace))
+    return bandits.assign_epsilon_greedy(members, "id_municipio", *logged_statistics(workspace), exploration)
 
 
 def thompson_assignment(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from letterlake.functions.aggregates import share
 from letterlake.functions.scalars import as_flag, first_match, gap, round_half_even
-from letterlake.operators.forecasting import damped_path, with_shrunken_change
+from letterlake.operators.forecasting import DAMPING, GROUP_WEIGHT, damped_path, with_shrunken_change
 from letterlake.operators.ordering import top_rows, with_position
 from letterlake.operators.profiling import class_shares
 from letterlake.plans.base_table.jobs import analytical_base_table, load_base_table
@@ -23,19 +23,21 @@ PACE = "classificacao_ritmo"
 PROJECTIONS = [f"projecao_{year}" for year in PROJECTED_YEARS]
 
 
-def project_municipalities(base_table: DataFrame) -> DataFrame:
+def project_municipalities(
+    base_table: DataFrame, damping: float = DAMPING, state_weight: float = GROUP_WEIGHT
+) -> DataFrame:
     """Each municipality's damped path to 2030, whether that meets its targets, and its pace class."""
     context = ["nome_municipio", "sigla_uf", "regiao", "populacao_2022"]
     rows = base_table.select(KEY, *context, "taxa_alf_2023", OUTCOME, "meta_2025", "meta_2030")
     change, required = F.col("delta_projetado"), F.col("ritmo_necessario")
-    path = damped_path(F.col(OUTCOME), change, len(PROJECTED_YEARS))
+    path = damped_path(F.col(OUTCOME), change, len(PROJECTED_YEARS), damping=damping)
     pace_rules = [
         (F.col("delta_observado") < 0, FALLING),
         (change >= required, ON_PACE),
         (change >= CRITICAL_PACE_SHARE * required, TOO_SLOW),
     ]
     return (
-        with_shrunken_change(rows, "sigla_uf", "taxa_alf_2023", OUTCOME)
+        with_shrunken_change(rows, "sigla_uf", "taxa_alf_2023", OUTCOME, state_weight)
         .withColumns({name: round_half_even(value, 2) for name, value in zip(PROJECTIONS, path, strict=True)})
         .withColumn("ritmo_necessario", round_half_even((F.col("meta_2030") - F.col(OUTCOME)) / len(path), 2))
         .withColumns(
@@ -49,17 +51,22 @@ def project_municipalities(base_table: DataFrame) -> DataFrame:
     )
 
 
-def shrunken_change(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each municipality's yearly change, steadied by pulling it halfway to its state's mean change."""
+def shrunken_change(spark: SparkSession, source_dir: str, state_weight: float = GROUP_WEIGHT) -> DataFrame:
+    """Each municipality's yearly change, steadied by pulling it, by default halfway, to its state's mean change."""
     rows = analytical_base_table(spark, source_dir).select(KEY, "sigla_uf", "taxa_alf_2023", OUTCOME)
-    return with_shrunken_change(rows, "sigla_uf", "taxa_alf_2023", OUTCOME).drop("taxa_alf_2023", OUTCOME)
+    return with_shrunken_change(rows, "sigla_uf", "taxa_alf_2023", OUTCOME, state_weight).drop("taxa_alf_2023", OUTCOME)
 
 
-def municipal_projection(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every municipality's projected rates up to 2030 and its pace against its target."""
+def municipal_projection(
+    spark: SparkSession, source_dir: str, damping: float = DAMPING, state_weight: float = GROUP_WEIGHT
+) -> DataFrame:
+    """Every municipality's projected rates up to 2030 and its pace against its target.
+
+    Its latest change is blended with its state's by `state_weight`, and then fades by `damping` each year.
+    """
     workspace = Workspace.open(spark, source_dir)
     verdicts = ["gap_2030", "ritmo_necessario", "atinge_meta_2025", "atinge_meta_2030", PACE]
-    projection = project_municipalities(load_base_table(workspace))
+    projection = project_municipalities(load_base_table(workspace), damping, state_weight)
     return workspace.publish(
         "municipal_projection", projection.select(KEY, "delta_observado", "delta_projetado", *PROJECTIONS, *verdicts)
     )

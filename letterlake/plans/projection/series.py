@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from letterlake.functions.scalars import finite, gap, holds, lookup
-from letterlake.operators.forecasting import fit_trends, holt_at, project_trends, with_holt
+from letterlake.operators.forecasting import DAMPING, fit_trends, holt_at, project_trends, with_holt
 from letterlake.operators.ordering import first_per_key
 from letterlake.plans.lake.entities import MUNICIPAL_RESULTS
 from letterlake.plans.lake.layers import Lake
@@ -40,11 +40,11 @@ def national_series(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def national_projection(spark: SparkSession, source_dir: str) -> DataFrame:
+def national_projection(spark: SparkSession, source_dir: str, damping: float = DAMPING) -> DataFrame:
     """The national rate up to 2030 under damped, smoothed and linear growth, with gaps to the targets."""
     trend = with_holt(_trends(_national_rates(Workspace.open(spark, source_dir))))
     target = lookup("ano", NATIONAL_TARGETS)
-    return project_trends(trend, PROJECTED_YEARS, floor=None).select(
+    return project_trends(trend, PROJECTED_YEARS, floor=None, damping=damping).select(
         "ano",
         "projecao_amortecida",
         holt_at(F.col("ano")).alias("projecao_holt"),
@@ -56,9 +56,10 @@ def national_projection(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def municipal_trend_scenarios(spark: SparkSession, source_dir: str) -> DataFrame:
+def municipal_trend_scenarios(spark: SparkSession, source_dir: str, damping: float = DAMPING) -> DataFrame:
     """Every municipality's linear trend up to 2030, plain and damped."""
-    return project_trends(_municipal_trends(Workspace.open(spark, source_dir)), PROJECTED_YEARS).select(
+    trends = _municipal_trends(Workspace.open(spark, source_dir))
+    return project_trends(trends, PROJECTED_YEARS, damping=damping).select(
         "id_municipio",
         "ano",
         F.size("rates").alias("pontos"),
