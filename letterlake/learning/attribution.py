@@ -1,7 +1,7 @@
 """Additive explanations: what each prepared feature adds to each row's score. No row is sampled away."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from typing import Self
 
 import numpy as np
@@ -10,14 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from letterlake.functions.scalars import constant
+from letterlake.learning.arrays import to_lists, to_numpy
 from letterlake.learning.classifier import Classifier
 from letterlake.learning.logistic import LinearScorer
 from letterlake.learning.preparation import Layout
 from letterlake.learning.shapley import TreeExplainer
-from letterlake.learning.shards import to_lists, to_numpy
 from letterlake.learning.training_data import Scorer
 from letterlake.operators.bounded import small_frame
-from letterlake.operators.reshaping import across_cores
+from letterlake.operators.reshaping import across_cores, union_all
 
 RANKING = (
     "variavel string, coeficiente double, contribuicao_media_absoluta double, direcao string, "
@@ -98,3 +98,21 @@ class Attribution:
             name, direction = names[feature], "aumenta a chance" if slope >= 0 else "reduz a chance"
             table.append((name, slope, size, direction, len(table) + 1, wording.get(name, name)))
         return small_frame(self.rows.sparkSession, table, RANKING)
+
+
+def predictor_contributions(model: Classifier, frame: DataFrame, key: str, predictors: Sequence[str]) -> DataFrame:
+    """Per key, the array `contributions`: what each raw predictor adds to the mean score of the model's members.
+
+    Shapley values are additive, so those of a predictor's indicators and flag are summed and those of the members
+    averaged. They explain the score before calibration, which changes its scale but not its direction.
+    """
+
+    def of_member(member_only: Classifier) -> DataFrame:
+        attribution = Attribution.of(member_only, frame, key)
+        terms = {name: ["0D"] for name in predictors}
+        for place, name in enumerate(attribution.layout.predictors):
+            terms[name].append(f"contributions[{place}]")
+        return attribution.rows.selectExpr(key, *[f"{' + '.join(terms[name])} AS `{name}`" for name in predictors])
+
+    members = union_all(of_member(replace(model, members=[member])) for member in model.members)
+    return members.groupBy(key).agg(F.array(*map(F.avg, predictors)).alias("contributions"))

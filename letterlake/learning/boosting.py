@@ -1,133 +1,45 @@
-"""Gradient-boosted trees for log loss, at one pass over the rows per tree.
+"""Gradient-boosted trees for log loss, fitted by Spark ML."""
 
-Growing the trees one after another would take a pass per level of each. Here they overlap: every pass starts
-a tree, deepens those under way and completes the oldest. A tree's upper splits are thus chosen a few trees
-early, while its leaf values are exact Newton steps from the ensemble that precedes it.
-"""
+from dataclasses import dataclass
 
-import math
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
-import numpy as np
-
-from letterlake.learning.shards import Sums
-from letterlake.learning.training_data import Sample, TrainingData, sigmoid
-from letterlake.learning.trees import Splits, SplitSearch, Trees, TreeScorer, gather
-from letterlake.settings import SEED
-
-# Residuals, curvatures and losses are summed as whole multiples of 1 / FIXED_POINT.
-FIXED_POINT = 2.0**20
-MIN_CURVATURE = 1e-3
+from letterlake.functions.hashing import uniform_draw
+from letterlake.functions.scalars import constant
+from letterlake.learning.training_data import TrainingData
+from letterlake.learning.trees import TreeRule, TreeScorer, spark_ml_nodes
 
 
 @dataclass(frozen=True)
-class Boosting:
-    """Boosting ends once `patience` trees in a row have not lowered the loss of the held-back rows."""
+class Boosting(TreeRule):
+    """At most `trees` rounds; boosting ends with the first that does not lower the loss of the held-back rows.
 
-    max_trees: int = 100
-    learning_rate: float = 0.1
-    max_depth: int = 4
+    A tree of `max_depth` levels has at most 2 ** max_depth leaves, split at the edges of `max_bins` quantile bins.
+    """
+
+    trees: int = 100
+    max_depth: int = 5
     min_leaf: int = 20
-    l2: float = 0.0
+    learning_rate: float = 0.1
+    max_bins: int = 256
     held_back_share: float = 0.15
-    patience: int = 10
-    seed: int = SEED
-
-    def size_bound(self, rows: int) -> int:
-        """The most nodes that a fit on this many rows can have."""
-        return self.max_trees * 2 * min(2**self.max_depth, rows // self.min_leaf + 1)
-
-
-def _seedling() -> tuple[Trees, np.ndarray]:
-    """A tree of one leaf, with room for each node's row count, residual and curvature."""
-    return Trees.unsplit(1), np.zeros((1, 3), np.int64)
-
-
-class _Booster:
-    """The state of one fit: the completed trees, those under way, and the best held-back loss so far."""
-
-    def __init__(self, subset: int, rule: Boosting, edges: np.ndarray, prior: float):
-        self.subset, self.rule = subset, rule
-        no_trees = vars(Trees.unsplit(0)) | {"value": np.zeros(0), "cover": np.zeros(0)}
-        self.model = TreeScorer(**no_trees, edges=edges, offset=prior, log_odds=True)
-        self.under_way = [_seedling()]
-        self.best, self.best_loss = self.model, math.inf
-
-    def _search(self, tree: Trees) -> SplitSearch:
-        return SplitSearch(np.tile(np.arange(len(self.model.edges)), (len(tree.leaves()), 1)), self.model.edges)
-
-    def sums(self, sample: Sample) -> Sums:
-        """The loss of the held-back rows, then a histogram of the others for each tree under way."""
-        multiplier = np.random.default_rng(self.rule.seed).integers(2**64, dtype=np.uint64) | 1
-        held_back = sample.key * multiplier / 2.0**64 < self.rule.held_back_share
-        log_odds = self.model.score_bins(sample.bins)
-        losses = (np.logaddexp(0.0, log_odds) - sample.label * log_odds)[held_back]
-
-        probability = sigmoid(log_odds)
-        residual, curvature = sample.label - probability, probability * (1 - probability)
-        per_row = np.rint([np.ones_like(residual), residual * FIXED_POINT, curvature * FIXED_POINT]) * ~held_back
-        per_entry = gather(per_row, sample.upper_entries[0], axis=1)
-        histograms = [self._histogram(tree, sample, per_row, per_entry) for tree, _ in self.under_way]
-        return [np.rint(losses * FIXED_POINT).astype(np.int64).sum(), *histograms]
-
-    def _histogram(self, tree: Trees, sample: Sample, per_row: np.ndarray, per_entry: np.ndarray) -> np.ndarray:
-        """Only values above the lowest bin are counted; that bin gets what is left of the leaf's totals."""
-        search, every_row = self._search(tree), np.arange(len(sample.key))
-        leaf_count, feature_count = search.candidates.shape
-        leaves = np.searchsorted(tree.leaves(), tree.descend(sample.bins, np.zeros_like(every_row), every_row))
-        rows, features, bins = sample.upper_entries
-        cells = gather(search.starts, gather(leaves * feature_count, rows) + features) + bins
-        histogram = np.array([np.bincount(cells, values, search.size) for values in per_entry], np.int64)
-        totals = np.array([np.bincount(leaves, values, leaf_count) for values in per_row], np.int64)
-        counted = np.add.reduceat(histogram, search.starts, axis=1)
-        histogram[:, search.starts] = totals.repeat(feature_count, axis=1) - counted
-        return histogram
-
-    def _newton_step(self, totals: np.ndarray) -> np.ndarray:
-        return totals[1] / FIXED_POINT / np.maximum(totals[2] / FIXED_POINT + self.rule.l2, MIN_CURVATURE)
-
-    def _purity(self, totals: np.ndarray) -> np.ndarray:
-        return self._newton_step(totals) * totals[1] / FIXED_POINT
-
-    def best_splits(self, totals: Sums) -> tuple[int, list[tuple]]:
-        """The held-back loss, and the splits that each histogram suggests for its tree."""
-        held_back_loss, *histograms = totals
-        return held_back_loss, [
-            tuple(self._search(tree).best_splits(histogram, self._purity, self.rule.min_leaf))
-            for (tree, _), histogram in zip(self.under_way, histograms, strict=True)
-        ]
-
-    def advance(self, held_back_loss: int, found: Sequence[tuple]) -> None:
-        completed = len(self.model.roots)
-        if completed and held_back_loss < self.best_loss:
-            self.best, self.best_loss = self.model, held_back_loss
-        if completed == self.rule.max_trees or completed - len(self.best.roots) >= self.rule.patience:
-            self.under_way = []
-            return
-
-        deeper = []
-        for (tree, totals), splits in zip(self.under_way, map(Splits._make, found), strict=True):
-            totals[tree.leaves()] = splits.totals
-            deeper.append((tree.split(tree.leaves(), splits), np.concatenate([totals, splits.child_totals()])))
-        if deeper[0][0].depth == self.rule.max_depth:
-            tree, totals = deeper.pop(0)
-            self.model = replace(
-                self.model,
-                **vars(Trees.join([self.model, tree])),
-                value=np.append(self.model.value, self.rule.learning_rate * self._newton_step(totals.T)),
-                cover=np.append(self.model.cover, totals[:, 0]),
-            )
-        self.under_way = [*deeper, _seedling()]
 
 
-def fit_boosting(data: TrainingData, requests: Sequence[tuple[int, Boosting]]) -> list[TreeScorer]:
-    """Boost each (subset, rule) and keep its trees up to the lowest held-back loss; all fits share their passes."""
-    boosters = []
-    for subset, rule in requests:
-        negatives, positives = data.class_counts[subset]
-        boosters.append(_Booster(subset, rule, data.layouts[subset].edges(), math.log(positives / negatives)))
-    while running := [booster for booster in boosters if booster.under_way]:
-        for booster, found in zip(running, data.sum(running, _Booster.best_splits), strict=True):
-            booster.advance(*found)
-    return [booster.best for booster in boosters]
+def fit_boosting(data: TrainingData, subset: int, rule: Boosting) -> TreeScorer:
+    held_back = uniform_draw(rule.seed, "held back", "key") < rule.held_back_share
+    rows = data.sample(subset, rule.max_fit_rows)
+    model = GBTClassifier(
+        maxIter=rule.trees,
+        stepSize=rule.learning_rate,
+        maxDepth=rule.max_depth,
+        maxBins=rule.max_bins,
+        minInstancesPerNode=rule.min_leaf,
+        validationIndicatorCol="held_back",
+        validationTol=0.0,
+        seed=rule.seed,
+    ).fit(rows.withColumns({"features": array_to_vector("features"), "held_back": held_back}))
+    # Spark's margin is half the log-odds.
+    log_odds = 2 * constant(model.treeWeights, "array<double>")[F.col("treeID")] * F.col("prediction")
+    return TreeScorer.of([spark_ml_nodes(data.spark, model, log_odds)], log_odds=True)

@@ -3,58 +3,78 @@
 import io
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
+from functools import cached_property
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from letterlake.errors import MissingDataError
-from letterlake.learning.families import Rule, fit_all, uses_trees
+from letterlake.functions.scalars import clip
+from letterlake.learning.arrays import Arrays, to_arrays, to_lists
+from letterlake.learning.families import Rule, fit_all
 from letterlake.learning.logistic import LinearScorer
 from letterlake.learning.preparation import Preparation
-from letterlake.learning.shards import Shard, to_shard
 from letterlake.learning.training_data import Problem, Scorer, TrainingData, sigmoid
 from letterlake.learning.trees import TreeScorer
-from letterlake.operators.bounded import collect_bounded
 from letterlake.operators.evaluation import DEFAULT_THRESHOLD
-from letterlake.operators.isotonic import fit_isotonic
+from letterlake.operators.isotonic import apply_isotonic, fit_isotonic
 from letterlake.operators.reshaping import union_all
-from letterlake.sources import files
+from letterlake.sources import files, formats
 
-MAX_CALIBRATION_STEPS = 1_000_000
+# Calibration maps with at most this many steps in all travel with the tasks; larger ones are joined.
+INLINE_STEPS = 100_000
+STEPS = "fit int, low double, high double, value double"
 
 _SCORERS = {scorer.__name__: scorer for scorer in (LinearScorer, TreeScorer)}
 
 
 @dataclass(frozen=True)
 class Member:
-    """A scorer, the subset whose layout it reads and, if calibrated, the (score, probability) knots of its map."""
+    """A scorer and the subset whose layout it reads."""
 
     subset: int
     scorer: Scorer
-    knots: Sequence[Sequence[float]] = ()
 
     def probability(self, matrix: np.ndarray) -> np.ndarray:
+        """The uncalibrated probability."""
         score = self.scorer.score(matrix)
-        if self.knots:
-            return np.interp(score, *np.array(self.knots).T)
         return sigmoid(score) if self.scorer.log_odds else score
 
 
 @dataclass(frozen=True)
 class Classifier:
-    """The probability of label 1 is the mean over the members. `notes` travel with the saved model."""
+    """The probability of label 1 is the mean over the members. `notes` travel with the saved model.
+
+    A calibrated model has the table `steps`: each member's isotonic map, with its subset in `fit`.
+    """
 
     preparation: Preparation
     members: list[Member]
+    steps: DataFrame | None = None
     threshold: float = DEFAULT_THRESHOLD
     notes: dict = field(default_factory=dict)
 
     def transform(self, frame: DataFrame, name: str = "probabilidade") -> DataFrame:
-        """Add the probability, which is never null, whatever predictors are missing."""
-        return self.preparation.with_slots(frame).select(*frame.columns, self._probability().alias(name))
+        """Add the probability, which is never null, whatever predictors are missing.
+
+        A plain linear model is column arithmetic. Trees and ensembles are scored in Arrow batches: several linear
+        models in one expression would generate a method too long for the JVM to compile.
+        """
+        rows, first = self.preparation.with_slots(frame), self.members[0]
+        if isinstance(first.scorer, LinearScorer) and self.steps is None and len(self.members) == 1:
+            log_odds = first.scorer.score_column(self.preparation.layouts[first.subset])
+            return rows.select(*frame.columns, (1 / (1 + F.exp(-log_odds))).alias(name))
+        vote = self.voter()
+
+        @F.arrow_udf("array<double>")
+        def votes(raw: pa.Array) -> pa.Array:
+            return to_lists(vote(to_arrays(raw)))
+
+        voted = rows.select(*frame.columns, votes(F.struct(*self.preparation.raw_columns())).alias(name))
+        return self.count_votes(voted, name)
 
     def transform_out_of_fold(self, training_rows: DataFrame) -> DataFrame:
         """Score each training row of a cross-fitted model by the one member that was not fitted on it."""
@@ -63,44 +83,57 @@ class Classifier:
             for member in self.members
         )
 
-    def shard_scorer(self) -> Callable[[Shard], np.ndarray]:
-        """The probabilities of a batch of `Preparation.raw_columns`, as a function that can be sent to tasks."""
-        members, layouts = self.members, self.preparation.layouts
+    def voter(self) -> Callable[[Arrays], np.ndarray]:
+        """A function for tasks, from a batch of `Preparation.raw_columns` to each member's vote on each row.
 
-        def probabilities(shard: Shard) -> np.ndarray:
-            total = sum(member.probability(layouts[member.subset].matrix(shard, slice(None))) for member in members)
-            return np.clip(total / len(members), 0.0, 1.0)
-
-        return probabilities
-
-    def _probability(self) -> Column:
-        """A plain linear model is column arithmetic; trees and ensembles are scored in Arrow batches.
-
-        Several linear models in one expression would generate a method too long for the JVM to compile.
+        A vote is a probability or, if the calibration maps are too large to send along, still a score.
         """
-        first, *others = self.members
-        if isinstance(first.scorer, LinearScorer) and not first.knots and not others:
-            return 1 / (1 + F.exp(-first.scorer.score_column(self.preparation.layouts[first.subset])))
-        score = self.shard_scorer()
+        members, layouts, knots, calibrated = self.members, self.preparation.layouts, self._knots, self.steps is not None
 
-        @F.arrow_udf("double")
-        def mean_probability(rows: pa.Array) -> pa.Array:
-            return pa.array(score(to_shard(rows)))
+        def vote(member: Member, matrix: np.ndarray) -> np.ndarray:
+            if not calibrated:
+                return member.probability(matrix)
+            score = member.scorer.score(matrix)
+            return np.interp(score, *knots[member.subset]) if knots else score
+
+        return lambda batch: np.column_stack(
+            [vote(member, layouts[member.subset].matrix(batch, slice(None))) for member in members]
+        )
 
-        return mean_probability(F.struct(*self.preparation.raw_columns()))
+    def count_votes(self, frame: DataFrame, name: str) -> DataFrame:
+        """Replace the array of votes in the named column by the probability."""
+        columns, votes = frame.columns, [F.col(name)[number] for number in range(len(self.members))]
+        if self.steps is not None and not self._knots:
+            for number, member in enumerate(self.members):
+                scores = frame.withColumns({"_fit": F.lit(member.subset), "_score": votes[number]})
+                steps = self.steps.withColumnRenamed("fit", "_fit").where(F.col("_fit") == member.subset)
+                frame = apply_isotonic(scores, steps, ["_fit"], "_score", f"_mapped{number}")
+                votes[number] = F.col(f"_mapped{number}")
+        return frame.withColumn(name, clip(sum(votes) / len(votes), 0.0, 1.0)).select(*columns)
+
+    @cached_property
+    def _knots(self) -> dict[int, np.ndarray]:
+        """Per subset, the scores and probabilities at which its map bends; nothing if there are too many."""
+        steps = [] if self.steps is None else self.steps.take(INLINE_STEPS + 1)
+        return {
+            subset: np.array(sorted({(x, row.value) for row in steps if row.fit == subset for x in (row.low, row.high)})).T
+            for subset in {row.fit for row in steps if len(steps) <= INLINE_STEPS}
+        }
 
     def save(self, spark: SparkSession, path: str) -> None:
         """The description is written last, so a save that was stopped midway cannot be loaded."""
         files.write_json(spark, f"{path}/model.json", {})
         self.preparation.save(path)
+        if self.steps is not None:
+            formats.replace_table(self.steps, f"{path}/steps")
         members = []
         for number, member in enumerate(self.members):
             arrays = io.BytesIO()
-            np.savez_compressed(arrays, **vars(member.scorer))
+            np.savez(arrays, **vars(member.scorer))
             files.write_bytes(spark, f"{path}/member{number}.npz", arrays.getvalue())
-            members.append({"subset": member.subset, "kind": type(member.scorer).__name__, "knots": member.knots})
+            members.append({"subset": member.subset, "kind": type(member.scorer).__name__})
         description = {"threshold": self.threshold, "notes": self.notes, "members": members}
-        files.write_json(spark, f"{path}/model.json", description)
+        files.write_json(spark, f"{path}/model.json", description | {"calibrated": self.steps is not None})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
@@ -111,8 +144,9 @@ class Classifier:
         for number, saved in enumerate(description["members"]):
             arrays = np.load(io.BytesIO(files.read_bytes(spark, f"{path}/member{number}.npz")))
             scorer = _SCORERS[saved["kind"]](**{name: array[()] for name, array in arrays.items()})
-            members.append(Member(saved["subset"], scorer, saved["knots"]))
-        return cls(Preparation.load(spark, path), members, description["threshold"], description["notes"])
+            members.append(Member(saved["subset"], scorer))
+        steps = spark.read.schema(STEPS).parquet(f"{path}/steps") if description["calibrated"] else None
+        return cls(Preparation.load(spark, path), members, steps, description["threshold"], description["notes"])
 
 
 def refit(data: TrainingData, rule: Rule) -> Classifier:
@@ -123,7 +157,7 @@ def refit(data: TrainingData, rule: Rule) -> Classifier:
 
 def fit_classifier(rows: DataFrame, problem: Problem, rule: Rule) -> Classifier:
     """Fit preparation and model on all the given rows."""
-    with TrainingData(rows, problem, [F.lit(True)], for_trees=uses_trees(rule)) as data:
+    with TrainingData(rows, problem, [F.lit(True)]) as data:
         return refit(data, rule)
 
 
@@ -134,9 +168,5 @@ def fit_calibrated(folds: TrainingData, rule: Rule) -> tuple[Classifier, Classif
     """
     *per_fold, whole = enumerate(fit_all(folds, [(layout.subset, rule) for layout in folds.layouts]))
     steps = fit_isotonic(folds.scores(per_fold, fitted_rows=False), ["fit"], "score", "label")
-    steps = collect_bounded(steps, MAX_CALIBRATION_STEPS, "steps of the calibration maps")
-    members = [
-        Member(fold, scorer, sorted({(x, row.value) for row in steps if row.fit == fold for x in (row.low, row.high)}))
-        for fold, scorer in per_fold
-    ]
-    return Classifier(folds.preparation, [Member(*whole)]), Classifier(folds.preparation, members)
+    members = [Member(*fit) for fit in per_fold]
+    return Classifier(folds.preparation, [Member(*whole)]), Classifier(folds.preparation, members, steps)

@@ -3,18 +3,22 @@
 import random
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import product
 
 from letterlake.errors import SingleClassError
 from letterlake.learning.boosting import Boosting, fit_boosting
-from letterlake.learning.forest import Forest, fit_forests
+from letterlake.learning.extra_trees import ExtraTrees, fit_extra_trees
+from letterlake.learning.forest import Forest, fit_forest
 from letterlake.learning.logistic import Logistic, fit_logistic
 from letterlake.learning.training_data import Scorer, TrainingData
+from letterlake.learning.trees import DEEPEST, TreeRule
+from letterlake.session import run_together
 from letterlake.settings import SEED
 
-Rule = Logistic | Forest | Boosting
+Rule = Logistic | TreeRule
 
-_FITTERS = {Logistic: fit_logistic, Forest: fit_forests, Boosting: fit_boosting}
+_TREE_FITTERS = {Forest: fit_forest, ExtraTrees: fit_extra_trees, Boosting: fit_boosting}
 
 
 @dataclass(frozen=True)
@@ -34,24 +38,24 @@ class Family:
 FAMILIES = {
     "logistic": Family(Logistic(), {"c": [0.01, 0.1, 0.5, 1.0, 5.0, 20.0], "balanced": [False, True]}),
     "decision_tree": Family(
-        Forest(trees=1, max_depth=6, min_leaf=30, features=1.0, bootstrap=False),
+        Forest(trees=1, max_depth=6, min_leaf=30, features=1.0, max_bins=256, bootstrap=False),
         {"max_depth": [3, 4, 6, 8, 12], "min_leaf": [10, 30, 60, 100], "criterion": ["gini", "entropy"]},
     ),
     "random_forest": Family(
         Forest(),
         {
             "trees": [300, 500, 800],
-            "max_depth": [8, 10, 12],
+            "max_depth": [8, 12, 20, DEEPEST],
             "min_leaf": [1, 3, 5, 10, 20],
             "features": ["sqrt", "log2", 0.3, 0.5],
             "balanced": [False, True],
         },
     ),
     "extra_trees": Family(
-        Forest(bootstrap=False, random_cuts=True),
+        ExtraTrees(),
         {
             "trees": [300, 500, 800],
-            "max_depth": [8, 10, 12],
+            "max_depth": [10, 16, DEEPEST],
             "min_leaf": [1, 3, 5, 10],
             "features": ["sqrt", "log2", 0.4],
         },
@@ -59,24 +63,22 @@ FAMILIES = {
     "gradient_boosting": Family(
         Boosting(),
         {
-            "max_trees": [200, 400, 800],
+            "trees": [200, 400, 800],
             "learning_rate": [0.02, 0.05, 0.1],
-            "max_depth": [3, 4, 5, 6],
+            # Spark limits a tree by its levels only; 4, 5 and 6 of them allow 16, 32 and 64 leaves.
+            "max_depth": [3, 4, 5, 6, 8],
             "min_leaf": [10, 20, 50],
-            "l2": [0.0, 0.5, 2.0],
         },
     ),
 }
 
 
-def uses_trees(rule: Rule) -> bool:
-    return not isinstance(rule, Logistic)
-
-
 def fit_all(data: TrainingData, requests: Sequence[tuple[int, Rule]]) -> list[Scorer]:
-    """Fit each (subset, rule) in shared passes. The rules must be of one kind."""
+    """Fit each (subset, rule) side by side. The rules must be of one kind."""
     for subset, _ in requests:
         if not data.has_both_classes(subset):
             negatives, positives = data.class_counts[subset]
             raise SingleClassError(f"both classes are needed to fit, found {negatives} rows of 0 and {positives} of 1")
-    return _FITTERS[type(requests[0][1])](data, requests)
+    if isinstance(requests[0][1], Logistic):
+        return fit_logistic(data, requests)
+    return run_together(data.spark, [partial(_TREE_FITTERS[type(rule)], data, subset, rule) for subset, rule in requests])

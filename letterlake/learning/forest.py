@@ -1,145 +1,63 @@
-"""Single trees, random forests and extremely randomised trees, which differ only in their randomness.
+"""Single trees and random forests, fitted by Spark ML."""
 
-Spark ML has no extremely randomised trees, and its trees merge sibling leaves that vote for the same class,
-which throws away the leaf shares that a risk score is made of.
-"""
+from dataclasses import dataclass
+from functools import partial
 
-import math
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from typing import Self
+import pyarrow as pa
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import functions as F
 
-import numpy as np
+from letterlake.learning.training_data import TrainingData
+from letterlake.learning.trees import TreeRule, TreeScorer, spark_ml_nodes
+from letterlake.session import run_together
 
-from letterlake.learning.shards import Sums
-from letterlake.learning.training_data import Sample, TrainingData
-from letterlake.learning.trees import Splits, SplitSearch, Trees, TreeScorer, chunks, gather
-from letterlake.settings import SEED
+# A forest is fitted as several smaller ones side by side, which keeps the cores busy and each fit's model small.
+TREES_PER_FIT = 50
 
-# Trees whose histograms are built, shuffled and judged as one unit.
-TREES_PER_GROVE = 10
-
-# A bootstrap sample holds each row a Poisson(1) number of times. This table maps 12 random bits to that number.
-_POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(8)])
-_BOOTSTRAP_COPIES = np.searchsorted(_POISSON_CDF, np.arange(0.5, 2**12) / 2**12).astype(float)
+# For 0/1 labels the variance is half the Gini impurity, so the regressor makes the same splits. It also keeps every
+# leaf's share, where the classifier merges sibling leaves that vote for the same class.
+CRITERIA = {
+    "gini": (RandomForestRegressor, "variance", "prediction"),
+    "entropy": (RandomForestClassifier, "entropy", "impurityStats[1] / (impurityStats[0] + impurityStats[1])"),
+}
 
 
 @dataclass(frozen=True)
-class Forest:
-    """The score is the mean of the trees' leaf shares. `max_depth` bounds the model's size on any data.
+class Forest(TreeRule):
+    """The score is the mean of the trees' leaf shares.
 
-    `features` is how many each split considers: 'sqrt' or 'log2' of their number, or a share of it.
+    `features` is how many each split considers: 'sqrt' or 'log2' of their number, or a share of it, rounded up.
+    A numeric feature is split at the edges of `max_bins` quantile bins.
     """
 
-    trees: int = 400
-    max_depth: int = 12
-    min_leaf: int = 5
     features: str | float = "sqrt"
+    max_bins: int = 32
     bootstrap: bool = True
-    random_cuts: bool = False
     criterion: str = "gini"
     balanced: bool = False
-    seed: int = SEED
-
-    def candidate_count(self, features: int) -> int:
-        named = {"sqrt": math.sqrt(features), "log2": math.log2(features)}
-        return max(1, int(named[self.features] if isinstance(self.features, str) else self.features * features))
-
-    def size_bound(self, rows: int) -> int:
-        """The most nodes that a fit on this many rows can have."""
-        return self.trees * 2 * min(2**self.max_depth, rows // self.min_leaf + 1)
-
-
-@dataclass(frozen=True)
-class _Grove:
-    """A few growing trees of one forest, and the leaves they may still split."""
-
-    subset: int
-    number: int
-    rule: Forest
-    class_weights: np.ndarray
-    edges: np.ndarray
-    trees: Trees
-    open_leaves: range
-
-    def _generator(self, purpose: str, level: int = 0) -> np.random.Generator:
-        return np.random.default_rng([self.rule.seed, self.number, level, *purpose.encode()])
-
-    def _search(self) -> SplitSearch:
-        """Every task draws the same candidates, so they need not be sent."""
-        features, leaves = len(self.edges), len(self.open_leaves)
-        drawn = self.rule.candidate_count(features)
-        per_shuffle = features // drawn
-        orders = np.tile(np.arange(features), (math.ceil(leaves / per_shuffle), 1))
-        orders = self._generator("features", self.trees.depth).permuted(orders, axis=1)
-        return SplitSearch(orders[:, : per_shuffle * drawn].reshape(-1, drawn)[:leaves], self.edges)
-
-    def _placements(self, keys: np.ndarray, bins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Wherever a tree's sample holds a row in an open leaf: the row, that leaf, and the number of copies."""
-        count = len(self.trees.roots)
-        copies = np.ones(len(keys) * count)
-        if self.rule.bootstrap:
-            multipliers = self._generator("bootstrap").integers(2**64, size=count, dtype=np.uint64) | 1
-            copies = gather(_BOOTSTRAP_COPIES, (keys[:, None] * multipliers >> 52).view(np.int64).ravel())
-        pairs = np.flatnonzero(copies > 0)
-        rows = pairs // count
-        leaves = self.trees.descend(bins, pairs - rows * count, rows) - self.open_leaves.start
-        reached = np.flatnonzero(leaves >= 0)
-        return gather(rows, reached), gather(leaves, reached), gather(copies, gather(pairs, reached))
-
-    def sums(self, sample: Sample) -> Sums:
-        search = self._search()
-        # With the label as the last bit of a cell's number, one count yields both classes.
-        features, starts = search.candidates.T.copy(), 2 * search.starts.reshape(search.candidates.shape).T.copy()
-        by_class = np.zeros(2 * search.size)
-        for part in chunks(len(sample.key), len(self.trees.roots)):
-            rows, leaves, copies = self._placements(sample.key[part], sample.bins[part])
-            row_starts = rows * len(self.edges)
-            for feature, start in zip(features, starts, strict=True):
-                cells = gather(start, leaves) + gather(sample.labelled_bins[part], row_starts + gather(feature, leaves))
-                np.add.at(by_class, cells, copies)
-        histogram = np.array([by_class[::2] + by_class[1::2], by_class[1::2]])
-        return [histogram.astype(np.min_scalar_type(int(histogram.max())))]
-
-    def _purity(self, totals: np.ndarray) -> np.ndarray:
-        """Minus the weighted impurity of nodes with the given rows and positives, up to a constant."""
-        classes = np.stack([totals[0] - totals[1], totals[1]]) * self.class_weights[:, None]
-        shares = classes / classes.sum(axis=0)
-        return (classes * (shares if self.rule.criterion == "gini" else np.log(shares + (shares == 0)))).sum(axis=0)
-
-    def best_splits(self, totals: Sums) -> tuple:
-        random_cuts = self._generator("cuts", self.trees.depth) if self.rule.random_cuts else None
-        return tuple(self._search().best_splits(totals[0], self._purity, self.rule.min_leaf, random_cuts))
-
-    def grown(self, splits: Splits) -> Self:
-        trees = self.trees.split(np.arange(self.open_leaves.start, self.open_leaves.stop), splits)
-        end = len(trees.left) if trees.depth < self.rule.max_depth else 0
-        return replace(self, trees=trees, open_leaves=range(len(self.trees.left), end))
-
-
-def _assemble(groves: Sequence[_Grove], node_totals: Sequence[np.ndarray]) -> TreeScorer:
-    first, trees = groves[0], Trees.join([grove.trees for grove in groves])
-    rows, positives = np.concatenate(node_totals).T
-    negative_weight, positive_weight = np.stack([rows - positives, positives]) * first.class_weights[:, None]
-    share = np.divide(positive_weight, negative_weight + positive_weight, out=np.full(len(rows), 0.5), where=rows > 0)
-    value = share / len(trees.roots)
-    return TreeScorer(**vars(trees), edges=first.edges, value=value, cover=rows, offset=0.0, log_odds=False)
-
 
-def fit_forests(data: TrainingData, requests: Sequence[tuple[int, Forest]]) -> list[TreeScorer]:
-    """Grow each (subset, rule); one pass adds a level to every tree of every fit."""
-    groves, members = [], []
-    for subset, rule in requests:
-        weights, edges = data.class_weights(subset, rule.balanced), data.layouts[subset].edges()
-        sizes = [min(TREES_PER_GROVE, rule.trees - first) for first in range(0, rule.trees, TREES_PER_GROVE)]
-        members.append(range(len(groves), len(groves) + len(sizes)))
-        for number, size in enumerate(sizes):
-            groves.append(_Grove(subset, number, rule, weights, edges, Trees.unsplit(size), range(size)))
 
-    node_totals = [[] for _ in groves]
-    while growing := [i for i, grove in enumerate(groves) if grove.open_leaves]:
-        found = data.sum([groves[i] for i in growing], _Grove.best_splits)
-        for i, splits in zip(growing, map(Splits._make, found), strict=True):
-            node_totals[i] = (node_totals[i] or [splits.totals]) + [splits.child_totals()]
-            groves[i] = groves[i].grown(splits)
-    return [_assemble([groves[i] for i in own], [part for i in own for part in node_totals[i]]) for own in members]
+def fit_forest(data: TrainingData, subset: int, rule: Forest) -> TreeScorer:
+    weight = F.lit(data.class_weights(subset, rule.balanced).tolist())[F.col("label")]
+    rows = data.sample(subset, rule.max_fit_rows).withColumns({"features": array_to_vector("features"), "weight": weight})
+    estimator, impurity, share = CRITERIA[rule.criterion]
+
+    def grow(first_tree: int) -> pa.Table:
+        model = estimator(
+            numTrees=min(TREES_PER_FIT, rule.trees - first_tree),
+            maxDepth=rule.max_depth,
+            maxBins=rule.max_bins,
+            minInstancesPerNode=rule.min_leaf,
+            featureSubsetStrategy=str(rule.features),
+            bootstrap=rule.bootstrap,
+            impurity=impurity,
+            weightCol="weight",
+            cacheNodeIds=True,
+            seed=rule.seed + first_tree,
+        ).fit(rows)
+        return spark_ml_nodes(data.spark, model, F.expr(share) / rule.trees, first_tree)
+
+    parts = run_together(data.spark, [partial(grow, first) for first in range(0, rule.trees, TREES_PER_FIT)])
+    return TreeScorer.of(parts, log_odds=False)

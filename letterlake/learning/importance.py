@@ -5,69 +5,90 @@ from statistics import fmean, pstdev
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from letterlake.errors import SingleClassError
 from letterlake.functions.hashing import random_bits
+from letterlake.learning.arrays import to_arrays, to_lists
 from letterlake.learning.classifier import Classifier
 from letterlake.learning.preparation import raw_name
-from letterlake.learning.shards import to_lists, to_shard
 from letterlake.learning.training_data import Problem
 from letterlake.operators.bounded import small_frame
 from letterlake.operators.evaluation import measure
 from letterlake.operators.ordering import with_position
-from letterlake.session import shuffle_partitions
+from letterlake.session import run_together, shuffle_partitions
 from letterlake.settings import SEED
+from letterlake.sources.scratch import materialize
 
 REPEATS = 15
 
+# Repeats share a job only while their scores stay below this number, so a large table takes one repeat at a time.
+MAX_SCORES_AT_ONCE = 10_000_000
 
-def with_donors(rows: DataFrame, key: str, column: str, repeats: int, seed: int) -> DataFrame:
-    """Each row once per `repeat` from 1 on, with another row's value of the column in `donor`.
 
-    Rows are numbered in one random order per repeat, and each receives from the row that has the number
-    it had in order 0. That is a true permutation of the whole table, made by a join on a unique key.
+def _numbered(keys: DataFrame, key: str, repeats: range, seed: int) -> DataFrame:
+    """The keys once per `repeat`, with their `_place` in that repeat's random order."""
+    copies = keys.withColumn("repeat", F.explode(F.lit(list(repeats))))
+    return with_position(copies, ["repeat"], [random_bits(seed, "permutation", "repeat", key), key], "_place")
+
+
+def with_donors(rows: DataFrame, key: str, column: str, repeats: range, seed: int) -> DataFrame:
+    """Each row once per `repeat`, which count from 1, with another row's value of the column in `donor`.
+
+    The bare keys are numbered in one random order per repeat, and each row receives from the row that has the number
+    it had in order 0. That is a true permutation of the whole table, made by joins on unique keys.
     """
-    repeat = F.col("repeat")
-    orders = rows.withColumn("repeat", F.explode(F.sequence(F.lit(0), F.lit(repeats))))
-    numbered = with_position(orders, ["repeat"], [random_bits(seed, "permutation", repeat, key), key], "_place")
-    receivers = numbered.where(repeat == 0).drop("repeat")
-    donors = numbered.where(repeat > 0).select("repeat", "_place", F.col(column).alias("donor"))
+    receivers = _numbered(rows.select(key), key, range(1), seed).drop("repeat")
+    values = rows.select(key, F.col(column).alias("donor"))
+    donors = _numbered(rows.select(key), key, repeats, seed).join(values, key).drop(key)
+    pairs = receivers.join(donors, "_place").drop("_place")
     # Scoring the pairs is costly, so they keep all shuffle partitions instead of being coalesced by size.
-    partitioning = shuffle_partitions(rows.sparkSession), "_place"
-    return receivers.repartition(*partitioning).join(donors.repartition(*partitioning), "_place").drop("_place")
+    partitioning = shuffle_partitions(rows.sparkSession), key
+    return pairs.repartition(*partitioning).join(rows.repartition(*partitioning), key)
 
 
-def _swapped_probabilities(model: Classifier, predictors: Sequence[str]) -> Column:
-    """An array: the probability of `own`, then that with each predictor in turn taken from `donor`."""
-    score, swaps = model.shard_scorer(), [None, *map(raw_name, predictors)]
+def _swapped_votes(model: Classifier, predictors: Sequence[str]) -> Column:
+    """For each predictor in turn, the members' votes on `own` with that predictor taken from `donor`."""
+    vote, swaps = model.voter(), list(map(raw_name, predictors))
 
-    @F.arrow_udf("array<double>")
-    def probabilities(own: pa.Array, donor: pa.Array) -> pa.Array:
-        own, donor = to_shard(own), to_shard(donor)
+    @F.arrow_udf("array<array<double>>")
+    def votes(own: pa.Array, donor: pa.Array) -> pa.Array:
+        own, donor = to_arrays(own), to_arrays(donor)
         variants = [{name: donor[name] if name == swap else own[name] for name in own} for swap in swaps]
-        return to_lists(np.column_stack([score(variant) for variant in variants]))
+        return to_lists(np.stack([vote(variant) for variant in variants], axis=1))
 
-    return probabilities("own", "donor")
+    return votes("own", "donor")
 
 
 def rank_by_permutation(
     model: Classifier, rows: DataFrame, problem: Problem, repeats: int = REPEATS, seed: int = SEED
 ) -> DataFrame:
-    """Each predictor's mean loss of ROC AUC and its spread, largest first. All shuffles are scored in one job."""
+    """Each predictor's mean loss of ROC AUC and its spread, largest first."""
+
+    def measured(pairs: DataFrame, predictors: Sequence[str]) -> list[Row]:
+        variants = F.posexplode(_swapped_votes(model, predictors)).alias("swap", "probability")
+        scored = model.count_votes(pairs.select("repeat", problem.label, variants), "probability")
+        return measure(scored, ["swap", "repeat"], "probability", problem.label).select("swap", "roc_auc").collect()
+
+    def shuffled() -> list[Row]:
+        at_once = max(1, MAX_SCORES_AT_ONCE // max(1, rows.count() * len(problem.predictors)))
+        waves = [range(1, repeats + 1)[first : first + at_once] for first in range(0, repeats, at_once)]
+        pairs = (with_donors(rows, problem.key, "own", wave, seed) for wave in waves)
+        return [row for wave in pairs for row in measured(wave, problem.predictors)]
+
     raw = F.struct(*model.preparation.raw_columns()).alias("own")
-    rows = model.preparation.with_slots(rows).select(problem.key, problem.label, raw)
-    variants = F.posexplode(_swapped_probabilities(model, problem.predictors)).alias("swap", "probability")
-    scored = with_donors(rows, problem.key, "own", repeats, seed).select("repeat", problem.label, variants)
-    areas = measure(scored, ["swap", "repeat"], "probability", problem.label).select("swap", "roc_auc").collect()
-    unshuffled = next((row.roc_auc for row in areas if row.swap == 0), None)
+    rows = materialize(model.preparation.with_slots(rows).select(problem.key, problem.label, raw))
+    # The baseline takes the same arithmetic as the shuffles, with every row as its own donor.
+    unchanged = rows.withColumns({"repeat": F.lit(0), "donor": F.col("own")})
+    baseline, areas = run_together(rows.sparkSession, [lambda: measured(unchanged, problem.predictors[:1]), shuffled])
+    unshuffled = baseline[0].roc_auc if baseline else None
     if unshuffled is None:
         raise SingleClassError("both classes are needed to measure a loss of ROC AUC")
 
     losses = {
         name: [unshuffled - row.roc_auc for row in areas if row.swap == swap]
-        for swap, name in enumerate(problem.predictors, start=1)
+        for swap, name in enumerate(problem.predictors)
     }
     ranked = sorted(losses, key=lambda name: (-fmean(losses[name]), name))
     table = [(name, fmean(losses[name]), pstdev(losses[name]), place) for place, name in enumerate(ranked, start=1)]

@@ -5,18 +5,20 @@ quasi-Newton solver takes about a hundred.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import islice
+from functools import partial
+from itertools import groupby, islice
+from operator import attrgetter
 from typing import ClassVar
 
 import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from letterlake.learning.arrays import Arrays, summed
 from letterlake.learning.preparation import Layout
-from letterlake.learning.shards import Sums
-from letterlake.learning.training_data import Sample, TrainingData, sigmoid
+from letterlake.learning.training_data import TrainingData, sigmoid
 
 MAX_PASSES = 100
 
@@ -68,17 +70,20 @@ class _NewtonSearch:
     def converged(self) -> bool:
         return np.abs(self.step).max() < STEP_TOLERANCE
 
-    def sums(self, sample: Sample) -> Sums:
-        design = np.vstack([sample.matrix.T, np.ones(len(sample.label))])
-        weight = self.loss_weights[sample.label]
+    def terms(self, matrix: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        """The loss of these rows, followed by its gradient and Hessian."""
+        design = np.vstack([matrix.T, np.ones(len(labels))])
+        weight = self.loss_weights[labels]
         log_odds = self.parameters @ design
         probability = sigmoid(log_odds)
-        loss = weight @ (np.logaddexp(0.0, log_odds) - sample.label * log_odds)
-        gradient = design @ (weight * (probability - sample.label))
+        loss = weight @ (np.logaddexp(0.0, log_odds) - labels * log_odds)
+        gradient = design @ (weight * (probability - labels))
         design *= np.sqrt(weight * probability * (1 - probability))
-        return loss, gradient, design @ design.T
+        return np.hstack([loss, gradient, (design @ design.T).ravel()])
 
-    def advance(self, loss: float, gradient: np.ndarray, hessian: np.ndarray) -> None:
+    def advance(self, totals: np.ndarray) -> None:
+        derivatives = totals[1:].reshape(-1, len(self.parameters))
+        loss, gradient, hessian = totals[0], derivatives[0], derivatives[1:]
         penalised = np.append(np.ones(len(gradient) - 1), 0.0)
         objective = loss + penalised @ self.parameters**2 / 2
         if objective > self.objective * (1 + 1e-12):
@@ -91,6 +96,14 @@ class _NewtonSearch:
         self.parameters = self.parameters + self.step
 
 
+def _terms(searches: Sequence[_NewtonSearch], layouts: Sequence[Layout], batch: Arrays) -> Iterator[np.ndarray]:
+    for subset, own in groupby(searches, attrgetter("subset")):
+        rows = np.flatnonzero(batch["fitted"][:, subset])
+        matrix, labels = layouts[subset].matrix(batch, rows), batch["label"][rows]
+        for search in own:
+            yield search.terms(matrix, labels)
+
+
 def fit_logistic(data: TrainingData, requests: Sequence[tuple[int, Logistic]]) -> list[LinearScorer]:
     """Fit each (subset, rule) to its optimum; all fits share their passes."""
     searches = [
@@ -101,6 +114,6 @@ def fit_logistic(data: TrainingData, requests: Sequence[tuple[int, Logistic]]) -
         running = [search for search in searches if not search.converged]
         if not running:
             return [LinearScorer(search.parameters[:-1], search.parameters[-1]) for search in searches]
-        for search, totals in zip(running, data.sum(running), strict=True):
-            search.advance(*totals)
+        for search, totals in zip(running, summed(data.rows, partial(_terms, running, data.layouts)), strict=True):
+            search.advance(totals)
     raise RuntimeError(f"logistic regression did not converge in {MAX_PASSES} passes")

@@ -10,15 +10,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from letterlake.errors import MissingDataError
+from letterlake.learning.arrays import Arrays
 from letterlake.learning.categories import Vocabulary
 from letterlake.learning.scaling import Scale, fit_scales
-from letterlake.learning.shards import Shard
 from letterlake.session import run_together
 from letterlake.sources import files, formats
 
 
 def raw_name(predictor: str) -> str:
-    """The predictor's name in a shard, where it must not clash with the key, the label or the like."""
+    """The predictor's name among the training rows, where it must not clash with the key, the label or the like."""
     return f"_raw_{predictor}"
 
 
@@ -34,6 +34,12 @@ class Layout:
     def names(self) -> list[str]:
         return [scale.name for scale in self.scales] + [name for names in self.indicators.values() for name in names]
 
+    @property
+    def predictors(self) -> list[str]:
+        """The raw predictor that each feature comes from."""
+        encoded = [column for column, names in self.indicators.items() for _ in names]
+        return [scale.column for scale in self.scales] + encoded
+
     def slot_sql(self, column: str) -> str:
         return f"`_slots_{column}`[{self.subset}]"
 
@@ -47,24 +53,15 @@ class Layout:
             parts.append(f"slice({strip}, {width + 1} - {self.slot_sql(column)}, {width})")
         return F.expr(f"concat({', '.join(parts)})").cast("array<double>")
 
-    def matrix(self, shard: Shard, rows: np.ndarray | slice) -> np.ndarray:
-        """The vectors of some rows of a shard. Shards hold raw values, so that all subsets can share them."""
-        numeric = [scale.apply(shard[raw_name(scale.column)][rows]) for scale in self.scales]
+    def matrix(self, batch: Arrays, rows: np.ndarray | slice) -> np.ndarray:
+        """The vectors of some rows of a batch. It holds raw values, so that all subsets can share them."""
+        numeric = [scale.apply(batch[raw_name(scale.column)][rows]) for scale in self.scales]
         one_hot = [
-            shard[raw_name(column)][rows, self.subset] == np.arange(len(names))[:, None]
+            batch[raw_name(column)][rows, self.subset] == np.arange(len(names))[:, None]
             for column, names in self.indicators.items()
         ]
         return np.vstack([*numeric, *one_hot], dtype=float).T
 
-    def edges(self) -> np.ndarray:
-        """Per feature, the ascending values at which a tree may split, padded with infinity."""
-        cuts = [scale.standardize(np.array(scale.cuts)) for scale in self.scales]
-        cuts += [[0.0]] * (len(self.names) - len(cuts))
-        edges = np.full((len(cuts), max(map(len, cuts))), np.inf)
-        for row, own in zip(edges, cuts, strict=True):
-            row[: len(own)] = own
-        return edges
-
 
 @dataclass(frozen=True)
 class Preparation:
@@ -84,11 +81,10 @@ class Preparation:
         categorical: Sequence[str],
         subsets: Sequence[Column] | None = None,
         flags: bool = True,
-        bins: int = 2,
     ) -> Self:
-        """Without `subsets`, all rows are fit rows. See `fit_scales` for `flags` and `bins`."""
+        """Without `subsets`, all rows are fit rows. See `fit_scales` for `flags`."""
         subsets = subsets or [F.lit(True)]
-        scale = partial(fit_scales, frame, numeric, subsets, flags, bins)
+        scale = partial(fit_scales, frame, numeric, subsets, flags)
         encode = partial(Vocabulary.fit, frame, categorical, subsets)
         scales, vocabulary = run_together(frame.sparkSession, [scale, encode])
         parts = zip(scales, vocabulary.indicator_names(), strict=True)

@@ -2,32 +2,28 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from letterlake.functions.aggregates import varies
-from letterlake.operators.quantiles import subset_quantiles
+from letterlake.functions.scalars import finite
+from letterlake.operators.quantiles import bracket_sketch, narrowed, subset_quantiles
 from letterlake.operators.reshaping import melt_numbers
-from letterlake.session import run_together
 
 FLAG_PREFIX = "missingindicator_"
 
 
 @dataclass(frozen=True)
 class Scale:
-    """One numeric feature: the column with `fill` for missing values or, without `fill`, its missing flag.
-
-    `cuts` are the distinct quantiles of the feature before scaling, at which trees may split.
-    """
+    """One numeric feature: the column with `fill` for missing values or, without `fill`, its missing flag."""
 
     column: str
     fill: float | None
     mean: float
     deviation: float
-    cuts: list[float] = field(default_factory=list)
 
     @property
     def name(self) -> str:
@@ -41,60 +37,51 @@ class Scale:
     def apply(self, values: np.ndarray) -> np.ndarray:
         """The same arithmetic as `sql`, for use inside a training pass."""
         present = np.isfinite(values)
-        return self.standardize(~present if self.fill is None else np.where(present, values, self.fill))
-
-    def standardize(self, raw: np.ndarray) -> np.ndarray:
+        raw = ~present if self.fill is None else np.where(present, values, self.fill)
         return (raw - self.mean) / self.deviation
 
 
-def _filled_scale(moments: Row, quantiles: list[float]) -> Scale:
-    """Mean and deviation after filling, derived from those of the present values."""
-    median = quantiles[len(quantiles) // 2]
-    if not moments.varies:
-        return Scale(moments.coluna, median, median, 1.0)
-    present = moments.present / moments.rows
-    mean = present * moments.mean + (1 - present) * median
-    variance = present * moments.variance + present * (1 - present) * (moments.mean - median) ** 2
-    return Scale(moments.coluna, median, mean, math.sqrt(variance), sorted(set(quantiles)))
+def _moments(name: str) -> Column:
+    measures = {"mean": F.avg(name), "variance": F.var_pop(name), "varies": varies(name)}
+    sketch = bracket_sketch(F.col(name), [0.5]).alias("sketch")
+    return F.struct(*[value.alias(measure) for measure, value in measures.items()], sketch).alias(name)
 
 
-def _flag_scale(moments: Row) -> Scale:
-    missing = (moments.rows - moments.present) / moments.rows
-    return Scale(moments.coluna, None, missing, math.sqrt(missing * (1 - missing)), [0.0])
+def _filled_scale(name: str, moments: Row, missing: float, median: float) -> Scale:
+    """Mean and deviation after filling a `missing` share of the rows, derived from those of the present values."""
+    if not moments.varies:
+        return Scale(name, median, median, 1.0)
+    mean = (1 - missing) * moments.mean + missing * median
+    variance = (1 - missing) * (moments.variance + missing * (moments.mean - median) ** 2)
+    return Scale(name, median, mean, math.sqrt(variance))
 
 
 def fit_scales(
-    frame: DataFrame, columns: Sequence[str], subsets: Sequence[Column], flags: bool = True, bins: int = 2
+    frame: DataFrame, columns: Sequence[str], subsets: Sequence[Column], flags: bool = True
 ) -> list[list[Scale]]:
     """For each subset of the rows: its features, first the filled columns and then the missing flags.
 
-    Medians are exact. A column without a value in the subset gives no feature, and one without a gap gives
-    no flag. `bins` is the even number of quantile bins to find cuts for. All subsets share the same scans.
+    A column without a value in the subset gives no feature, and one without a gap gives no flag. All subsets share
+    two scans. The first takes every moment and brackets the medians; the second sorts only the values inside the
+    brackets, which makes the medians exact.
     """
     if not columns:
         return [[] for _ in subsets]
-    values = melt_numbers(frame.withColumn("_member", F.array(*subsets)), columns, keep=["_member"])
-    moments = (
-        values.select("coluna", "valor", F.posexplode("_member").alias("subset", "member"))
-        .where("member")
-        .groupBy("subset", "coluna")
-        .agg(
-            F.count("*").alias("rows"),
-            F.count("valor").alias("present"),
-            F.avg("valor").alias("mean"),
-            F.var_pop("valor").alias("variance"),
-            varies("valor").alias("varies"),
-        )
-        .where("present > 0")
-    )
-    members = [F.col("_member")[i] for i in range(len(subsets))]
-    quantiles = subset_quantiles(values, ["coluna"], "valor", [i / bins for i in range(1, bins)], members)
-    moment_rows, quantile_rows = run_together(frame.sparkSession, [moments.collect, quantiles.collect])
-
-    quantiles_of = {(row.subset, row.coluna): row.quantiles for row in quantile_rows}
-    filled, flagged = [[] for _ in subsets], [[] for _ in subsets]
-    for row in sorted(moment_rows, key=lambda row: list(columns).index(row.coluna)):
-        filled[row.subset].append(_filled_scale(row, quantiles_of[row.subset, row.coluna]))
-        if flags and row.present < row.rows:
-            flagged[row.subset].append(_flag_scale(row))
-    return [first + second for first, second in zip(filled, flagged, strict=True)]
+    numbers = [finite(F.col(name).cast("double")).alias(name) for name in columns]
+    values = frame.select(*numbers, F.array(*subsets).alias("_member"))
+    members = values.select(*columns, F.posexplode("_member").alias("_subset", "_holds")).where("_holds")
+    summaries = members.groupBy("_subset").agg(F.count("*").alias("_rows"), *map(_moments, columns)).collect()
+
+    near_medians = {name: narrowed(F.col(name), [row[name].sketch for row in summaries]) for name in columns}
+    melted = melt_numbers(values.withColumns(near_medians), columns, keep=["_member"])
+    medians = subset_quantiles(melted, ["coluna"], "valor", [0.5], [F.col("_member")[i] for i in range(len(subsets))])
+    medians = {(row.subset, row.coluna): row.quantiles[0] for row in medians.collect()}
+
+    scales = [[] for _ in subsets]
+    for row in summaries:
+        subset = row["_subset"]
+        gaps = {name: 1 - row[name].sketch.present / row["_rows"] for name in columns if (subset, name) in medians}
+        scales[subset] = [_filled_scale(name, row[name], gap, medians[subset, name]) for name, gap in gaps.items()]
+        if flags:
+            scales[subset] += [Scale(name, None, gap, math.sqrt(gap * (1 - gap))) for name, gap in gaps.items() if gap]
+    return scales

@@ -7,8 +7,7 @@ changes. That is a polynomial of degree below the depth, so a few Gauss-Legendre
 
 import numpy as np
 
-from letterlake.learning.training_data import digitize
-from letterlake.learning.trees import NO_CUT, TreeScorer, chunks
+from letterlake.learning.trees import TreeScorer, chunks
 
 
 class TreeExplainer:
@@ -25,8 +24,8 @@ class TreeExplainer:
         self.levels = []
 
         nodes, reach = scorer.roots, np.ones(count)
-        while len(inner := nodes[scorer.cut[nodes] != NO_CUT]):
-            nodes, parents = np.append(scorer.left[inner], scorer.left[inner] + 1), np.tile(inner, 2)
+        while len(inner := nodes[scorer.feature[nodes] >= 0]):
+            nodes, parents = np.append(scorer.left[inner], scorer.right[inner]), np.tile(inner, 2)
             above = parents
             for _ in self.levels:
                 same = scorer.feature[self.parent[above]] == scorer.feature[parents]
@@ -36,25 +35,24 @@ class TreeExplainer:
             self.fit_share[nodes], reach[nodes] = self.fit_share[above] * branch_share, reach[parents] * branch_share
             self.levels.append(nodes)
 
-        leaves = scorer.leaves()
-        self.expected_score = float(scorer.offset + scorer.value[leaves] @ reach[leaves])
+        leaves = scorer.feature < 0
+        self.expected_score = float(scorer.value[leaves] @ reach[leaves])
         points, weights = np.polynomial.legendre.leggauss(max(1, (len(self.levels) + 1) // 2))
         self.quadrature = list(zip((points + 1) / 2, weights / 2, strict=True))
 
     def contributions(self, matrix: np.ndarray) -> np.ndarray:
         """Per row and feature; a row's contributions add up to its score minus `expected_score`."""
-        bins = digitize(matrix, self.scorer.edges)
-        return np.vstack([self._explain(bins[rows]) for rows in chunks(len(bins), len(self.parent))])
+        return np.vstack([self._explain(matrix[rows]) for rows in chunks(len(matrix), len(self.parent))])
 
-    def _explain(self, bins: np.ndarray) -> np.ndarray:
-        scorer, (rows, features) = self.scorer, bins.shape
+    def _explain(self, matrix: np.ndarray) -> np.ndarray:
+        scorer, (rows, features) = self.scorer, matrix.shape
         tested = scorer.feature[self.parent]
         # Per branch and row: whether the row passes all tests of the branch's feature so far.
         follows = np.ones((len(self.parent), rows), bool)
         for nodes in self.levels:
             parents = self.parent[nodes]
-            goes_right = bins.T[tested[nodes]] > scorer.cut[parents, None]
-            follows[nodes] = follows[self.earlier[nodes]] & (goes_right == (nodes > scorer.left[parents])[:, None])
+            goes_right = matrix.T[tested[nodes]] > scorer.threshold[parents, None]
+            follows[nodes] = follows[self.earlier[nodes]] & (goes_right == (nodes == scorer.right[parents])[:, None])
 
         surprise, per_branch = follows - self.fit_share[:, None], np.zeros(follows.shape)
         for t, weight in self.quadrature:

@@ -1,25 +1,28 @@
 """Labelled rows with the subsets that models are fitted and judged on."""
 
-from collections.abc import Callable, Iterator, Sequence
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
 from itertools import groupby
-from operator import attrgetter
-from typing import Any, Protocol, Self
+from typing import Protocol, Self
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from letterlake.functions.hashing import random_bits
 from letterlake.functions.scalars import holds
+from letterlake.learning.arrays import cached_for_passes, to_arrays
 from letterlake.learning.preparation import Layout, Preparation
-from letterlake.learning.shards import Shard, Shards, Sums
+from letterlake.operators.splitting import bounded_sample
 from letterlake.session import run_together
 from letterlake.settings import SEED
+from letterlake.sources.scratch import materialize
 
-# Trees split numeric features at the edges of this many quantile bins.
-TREE_BINS = 32
+# Every task of a tree fit sends counts for all open nodes, so a task should have many rows to count.
+SAMPLE_ROWS_PER_TASK = 25_000
 
 
 @dataclass(frozen=True)
@@ -48,56 +51,18 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0.0, -log_odds))
 
 
-def digitize(matrix: np.ndarray, edges: np.ndarray) -> np.ndarray:
-    """Each value's bin: the number of its feature's edges that lie below it."""
-    above = (values > own[np.isfinite(own), None] for values, own in zip(matrix.T, edges, strict=True))
-    return np.column_stack([each.view(np.uint8).sum(axis=0, dtype=np.uint8) for each in above])
-
-
-class Sample:
-    """One subset's fit rows within one shard, prepared by that subset's layout."""
-
-    def __init__(self, shard: Shard, layout: Layout):
-        rows = np.flatnonzero(shard["fitted"][:, layout.subset])
-        self.layout = layout
-        self.matrix = layout.matrix(shard, rows)
-        self.label = shard["label"][rows]
-        self.key = shard["key"][rows].view(np.uint64)
-
-    @cached_property
-    def bins(self) -> np.ndarray:
-        return digitize(self.matrix, self.layout.edges())
-
-    @cached_property
-    def labelled_bins(self) -> np.ndarray:
-        """Twice the bin, plus the row's label."""
-        return 2 * self.bins + self.label.astype(np.uint8)[:, None]
-
-    @cached_property
-    def upper_entries(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Row, feature and bin of every value above its feature's lowest bin. Few indicators are."""
-        places = np.flatnonzero(self.bins > 0)
-        rows = places // self.bins.shape[1]
-        return rows, places - rows * self.bins.shape[1], self.bins.take(places)
-
-
 class TrainingData:
-    """Prepared and cached rows for many fits at once. Use it in a `with` block.
+    """Persisted rows with a preparation per subset, for many fits. Use it in a `with` block.
 
-    Subset i is fitted on the rows where `fitted[i]` holds and judged on those where `held_out[i]` does.
+    Subset i is fitted on the rows where `fitted[i]` holds and judged on those where `held_out[i]` does. `rows` has
+    those two arrays, a `key` hash, the `label` and the raw predictors.
     """
 
     def __init__(
-        self,
-        rows: DataFrame,
-        problem: Problem,
-        fitted: Sequence[Column],
-        held_out: Sequence[Column] | None = None,
-        for_trees: bool = False,
+        self, rows: DataFrame, problem: Problem, fitted: Sequence[Column], held_out: Sequence[Column] | None = None
     ):
         self.spark = rows.sparkSession
-        bins = TREE_BINS if for_trees else 2
-        prepare = partial(Preparation.fit, rows, problem.numeric, problem.categorical, fitted, bins=bins)
+        prepare = partial(Preparation.fit, rows, problem.numeric, problem.categorical, fitted)
         label = F.when(F.col(problem.label).isin(0, 1), F.col(problem.label).cast("int"))
         per_class = rows.groupBy(label).agg(F.count("*"), F.array(*map(F.count_if, fitted)))
         self.preparation, counts = run_together(self.spark, [prepare, per_class.collect])
@@ -108,20 +73,20 @@ class TrainingData:
                 raise ValueError(f"{problem.label} must be 0 or 1 in every row")
             self.class_counts[:, value] = per_subset
 
-        columns = [
-            random_bits(SEED, "training", problem.key).alias("key"),
-            label.alias("label"),
+        self._source, self._fitted = self.preparation.with_slots(rows), fitted
+        self._identity = [random_bits(SEED, "training", problem.key).alias("key"), label.alias("label")]
+        roles = [
             F.array(*map(holds, fitted)).alias("fitted"),
             F.array(*map(holds, held_out or [F.lit(False)] * len(fitted))).alias("held_out"),
-            *self.preparation.raw_columns(),
         ]
-        self._shards = Shards(self.preparation.with_slots(rows).select(*columns), sum(row[1] for row in counts))
+        columns = self._source.select(*self._identity, *roles, *self.preparation.raw_columns())
+        self.rows = cached_for_passes(columns, sum(row[1] for row in counts))
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *failure) -> None:
-        self._shards.release()
+        self.rows.unpersist()
 
     @property
     def layouts(self) -> list[Layout]:
@@ -130,41 +95,43 @@ class TrainingData:
     def has_both_classes(self, subset: int) -> bool:
         return bool(self.class_counts[subset].all())
 
+    def row_count(self, subset: int) -> int:
+        return int(self.class_counts[subset].sum())
+
     def class_weights(self, subset: int, balanced: bool) -> np.ndarray:
         """The weight of a row of each class; balanced weights give both classes the same total."""
         counts = self.class_counts[subset]
         return counts.sum() / (2 * counts) if balanced else np.ones(2)
 
-    def sum(self, items: Sequence, finish: Callable[[Any, Sums], Any] | None = None) -> list:
-        """One pass: for each item, the total of `item.sums(sample)` over the fit rows of `item.subset`."""
-        layouts = self.layouts
-
-        def kernel(shard: Shard, own: Sequence) -> Iterator[Sums]:
-            for subset, group in groupby(own, attrgetter("subset")):
-                sample = Sample(shard, layouts[subset])
-                for item in group:
-                    yield item.sums(sample)
+    def sample(self, subset: int, max_rows: int) -> DataFrame:
+        """The `key`, `label` and `features` of the subset's fit rows, or of `max_rows` random ones if it has more.
 
-        return self._shards.sum(items, kernel, finish)
+        They are stored in a layout that follows from the keys alone, which makes Spark ML's random draws repeatable.
+        """
+        count, features = self.row_count(subset), self.layouts[subset].vector().alias("features")
+        rows = bounded_sample(self._source.where(self._fitted[subset]).select(*self._identity, features), "key", count, max_rows)
+        tasks = math.ceil(min(count, max_rows) / SAMPLE_ROWS_PER_TASK)
+        return materialize(rows.repartition(tasks, "key").sortWithinPartitions("key"))
 
     def scores(self, fits: Sequence[tuple[int, Scorer]], fitted_rows: bool = True) -> DataFrame:
         """Score the held-out and, if asked, the fitted rows of each (subset, scorer); `fit` numbers these."""
         layouts = self.layouts
 
-        def kernel(shard: Shard, own: Sequence) -> Iterator[dict]:
-            for subset, group in groupby(own, lambda entry: entry[1][0]):
-                held_out = shard["held_out"][:, subset]
-                rows = np.flatnonzero(held_out | (shard["fitted"][:, subset] & fitted_rows))
-                matrix = layouts[subset].matrix(shard, rows)
-                for number, (_, scorer) in group:
-                    score = scorer.score(matrix)
-                    yield {
-                        "fit": np.full(len(rows), number, np.int32),
-                        "held_out": held_out[rows],
-                        "label": shard["label"][rows],
-                        "score": score,
-                        "probability": sigmoid(score) if scorer.log_odds else score,
-                    }
-
-        schema = "fit int, held_out boolean, label int, score double, probability double"
-        return self._shards.rows(list(enumerate(fits)), kernel, schema)
+        def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in map(to_arrays, map(pa.RecordBatch.to_struct_array, batches)):
+                for subset, group in groupby(enumerate(fits), lambda entry: entry[1][0]):
+                    held_out = batch["held_out"][:, subset]
+                    rows = np.flatnonzero(held_out | (batch["fitted"][:, subset] & fitted_rows))
+                    matrix = layouts[subset].matrix(batch, rows)
+                    for number, (_, scorer) in group:
+                        score = scorer.score(matrix)
+                        columns = {
+                            "fit": np.full(len(rows), number, np.int32),
+                            "held_out": held_out[rows],
+                            "label": batch["label"][rows],
+                            "score": score,
+                            "probability": sigmoid(score) if scorer.log_odds else score,
+                        }
+                        yield pa.record_batch(columns)
+
+        return self.rows.mapInArrow(score_batches, "fit int, held_out boolean, label int, score double, probability double")

@@ -1,26 +1,46 @@
-"""Decision trees as flat arrays, grown one level per pass from histograms (Panda et al., 2009).
+"""What the tree families share: the bound on their fit rows, and a fitted ensemble as a table of nodes."""
 
-Tasks count their own rows into a histogram per open leaf and candidate feature. The histograms are summed
-across the cluster and give the next splits. They hold integers only, so a fit does not depend on how the
-rows are laid out.
-"""
-
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple, Self
+from typing import Self
 
 import numpy as np
+import pyarrow as pa
+from pyspark.ml import Model
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+from letterlake.settings import SEED
+from letterlake.sources.scratch import temporary_folder
 
-from letterlake.learning.training_data import digitize
+# Spark ML grows no deeper.
+DEEPEST = 30
 
-# The cut of a leaf. No bin exceeds it and a leaf is its own left child, so rows that reach one stay there.
-NO_CUT = 255
+# A node's id is its tree's number times this, plus its number within the tree, which is 1 for the root.
+IDS_PER_TREE = 2**32
+NODE_COLUMNS = ("node", "feature", "threshold", "left", "right", "value", "cover")
 
 # Work is cut into chunks of about this many array cells, which keeps temporaries in the CPU cache.
 CHUNK_CELLS = 2**16
 
-# A smaller gain in purity is rounding noise.
-MIN_GAIN = 1e-9
+
+@dataclass(frozen=True)
+class TreeRule:
+    """`trees` trees, which grow until a split would leave fewer than `min_leaf` rows on one side.
+
+    Such trees grow with their rows. The one bound on the model's size is therefore `max_fit_rows`: given more labelled
+    rows, the trees are fitted on a random sample of that many. Preparation, scores and measures use every row.
+    """
+
+    trees: int = 400
+    max_depth: int = DEEPEST
+    min_leaf: int = 5
+    max_fit_rows: int = 100_000
+    seed: int = SEED
+
+    def leaves_per_tree(self, rows: int) -> int:
+        """The most leaves that one tree can have, given this many labelled rows."""
+        return min(2**self.max_depth, min(rows, self.max_fit_rows) // self.min_leaf + 1)
 
 
 def chunks(count: int, cells_each: int) -> list[slice]:
@@ -29,151 +49,53 @@ def chunks(count: int, cells_each: int) -> list[slice]:
     return [slice(start, start + size) for start in range(0, max(count, 1), size)]
 
 
-def gather(values: np.ndarray, places: np.ndarray, axis: int | None = None) -> np.ndarray:
-    """The values at places that are known to exist. Not checking the bounds halves the time."""
-    return values.take(places, axis, mode="wrap")
-
-
-class Splits(NamedTuple):
-    """The best split of each open leaf; `feature` is negative where there is none.
+@dataclass(frozen=True)
+class TreeScorer:
+    """A row goes `left` if its `feature` is at most the `threshold`, and scores the sum of its leaves' `value`.
 
-    `totals` and `left_totals` hold the summed statistics of the leaf and of its left part, row count first.
+    Leaves have a negative feature. `cover` is the number of fit rows that reached a node.
     """
 
-    feature: np.ndarray
-    cut: np.ndarray
-    totals: np.ndarray
-    left_totals: np.ndarray
-
-    def child_totals(self) -> np.ndarray:
-        both = np.stack([self.left_totals, self.totals - self.left_totals], axis=1)
-        return both[self.feature >= 0].reshape(-1, self.totals.shape[1])
-
-
-@dataclass(frozen=True)
-class Trees:
-    """Node i sends a row to `left[i]` if its bin of `feature[i]` is at most `cut[i]`, else to the node after."""
-
     roots: np.ndarray
     feature: np.ndarray
-    cut: np.ndarray
+    threshold: np.ndarray
     left: np.ndarray
-    depth: int
-
-    @classmethod
-    def unsplit(cls, count: int) -> Self:
-        nodes = np.arange(count, dtype=np.int32)
-        return cls(nodes, np.zeros(count, np.int16), np.full(count, NO_CUT, np.uint8), nodes, 0)
-
-    @classmethod
-    def join(cls, parts: Sequence[Self]) -> Self:
-        shifts = np.cumsum([0, *[len(part.left) for part in parts[:-1]]], dtype=np.int32)
-        return cls(
-            np.concatenate([part.roots + shift for part, shift in zip(parts, shifts, strict=True)]),
-            np.concatenate([part.feature for part in parts]),
-            np.concatenate([part.cut for part in parts]),
-            np.concatenate([part.left + shift for part, shift in zip(parts, shifts, strict=True)]),
-            max(part.depth for part in parts),
-        )
-
-    def leaves(self) -> np.ndarray:
-        return np.flatnonzero(self.cut == NO_CUT)
-
-    def split(self, leaves: np.ndarray, splits: Splits) -> Self:
-        """The trees one level deeper. The children are appended in pairs, in the order of `leaves`."""
-        found = splits.feature >= 0
-        parents = leaves[found]
-        grown = self.join([self, self.unsplit(2 * len(parents))])
-        grown.feature[parents], grown.cut[parents] = splits.feature[found], splits.cut[found]
-        grown.left[parents] = len(self.left) + 2 * np.arange(len(parents))
-        return type(self)(self.roots, grown.feature, grown.cut, grown.left, self.depth + 1)
-
-    def descend(self, bins: np.ndarray, nodes: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """The leaf that each row reaches from the node paired with it."""
-        row_starts, nodes = rows * bins.shape[1], nodes.astype(np.intp)
-        for _ in range(self.depth):
-            goes_right = gather(bins, row_starts + gather(self.feature, nodes)) > gather(self.cut, nodes)
-            np.add(gather(self.left, nodes), goes_right, out=nodes)
-        return nodes
-
-
-class SplitSearch:
-    """The splits of open leaves that each have their own candidate features.
-
-    A histogram has one row per statistic, the row count first, and `size` cells: the bins of each leaf's
-    candidates, which begin at `starts`.
-    """
-
-    def __init__(self, candidates: np.ndarray, edges: np.ndarray):
-        self.candidates = candidates
-        widths = (np.isfinite(edges).sum(axis=1) + 1)[candidates].ravel()
-        self.starts = np.cumsum(widths) - widths
-        self.size = int(widths.sum())
-
-    def _cuts(self, histogram: np.ndarray, random_cuts: np.random.Generator | None) -> tuple[np.ndarray, ...]:
-        """The cuts to try: for each, its candidate, its bin and the totals left of it; then each leaf's totals.
-
-        Only occupied bins can be cuts. They are summed in one run, in which `bounds` marks off the candidates.
-        """
-        occupied = np.flatnonzero(histogram[0])
-        running = np.pad(gather(histogram, occupied, axis=1).cumsum(axis=1, dtype=np.int64), ((0, 0), (1, 0)))
-        bounds = np.searchsorted(occupied, np.append(self.starts, self.size))
-        if random_cuts:
-            candidate = np.flatnonzero(np.diff(bounds) > 1)
-            after = random_cuts.integers(bounds[candidate] + 1, bounds[candidate + 1])
-        else:
-            candidate, after = np.arange(len(self.starts)).repeat(np.diff(bounds)), np.arange(1, len(occupied) + 1)
-        left = gather(running, after, axis=1) - gather(running, bounds[candidate], axis=1)
-        totals = np.diff(gather(running, bounds, axis=1))[:, :: self.candidates.shape[1]]
-        return candidate, occupied[after - 1] - self.starts[candidate], left, totals
-
-    def best_splits(
-        self,
-        histogram: np.ndarray,
-        purity: Callable[[np.ndarray], np.ndarray],
-        min_leaf: int,
-        random_cuts: np.random.Generator | None = None,
-    ) -> Splits:
-        """For each leaf, the split that gains the most purity, of all cuts or of one random cut per candidate."""
-        leaf_count, per_leaf = self.candidates.shape
-        candidate, cut, left, totals = self._cuts(histogram, random_cuts)
-        allowed = (left[0] >= min_leaf) & (totals[0, candidate // per_leaf] - left[0] >= min_leaf)
-        candidate, cut, left = candidate[allowed], cut[allowed], left.compress(allowed, axis=1)
-        leaf = candidate // per_leaf
-        whole = gather(totals, leaf, axis=1)
-        gain = purity(left) + purity(whole - left) - purity(whole)
-
-        # Of the cuts that reach their leaf's best gain, the first wins.
-        best_gain = np.full(leaf_count, MIN_GAIN)
-        np.maximum.at(best_gain, leaf, gain)
-        tied = np.flatnonzero(gain == best_gain[leaf])
-        best = tied[np.diff(leaf[tied], prepend=-1) > 0]
-
-        splits = Splits(np.full(leaf_count, -1, np.int16), np.zeros(leaf_count, np.uint8), totals.T, totals.T.copy())
-        splits.feature[leaf[best]] = self.candidates.take(candidate[best])
-        splits.cut[leaf[best]] = cut[best]
-        splits.left_totals[leaf[best]] = left[:, best].T
-        return splits
-
-
-@dataclass(frozen=True)
-class TreeScorer(Trees):
-    """Fitted trees. The score is `offset` plus the `value` of each tree's leaf; `cover` counts fit rows."""
-
-    edges: np.ndarray
+    right: np.ndarray
     value: np.ndarray
     cover: np.ndarray
-    offset: float
     log_odds: bool
 
-    def score_bins(self, bins: np.ndarray) -> np.ndarray:
-        total = np.full(len(bins), float(self.offset))
-        for trees in chunks(len(self.roots), len(bins)):
-            nodes, rows = np.meshgrid(self.roots[trees], np.arange(len(bins)), indexing="ij")
-            # Tree by tree, so that a row's score does not depend on which rows are scored with it.
-            for values in gather(self.value, self.descend(bins, nodes, rows)):
-                total += values
-        return total if self.log_odds else total.clip(0.0, 1.0)
+    @classmethod
+    def of(cls, tables: Sequence[pa.Table], log_odds: bool) -> Self:
+        """From tables of `NODE_COLUMNS`, in which nodes name their children by id."""
+        table = pa.concat_tables(tables, promote_options="permissive").sort_by("node")
+        columns = {name: table[name].fill_null(-1).to_numpy() for name in NODE_COLUMNS}
+        ids = columns.pop("node")
+        children = {side: np.searchsorted(ids, columns[side]).astype(np.int32) for side in ("left", "right")}
+        return cls(np.flatnonzero(ids % IDS_PER_TREE == 1), **columns | children, log_odds=log_odds)
 
     def score(self, matrix: np.ndarray) -> np.ndarray:
-        return self.score_bins(digitize(matrix, self.edges))
+        total, by_feature = np.zeros(len(matrix)), matrix.T.ravel()
+        for roots in map(self.roots.__getitem__, chunks(len(self.roots), len(matrix))):
+            nodes, moving = roots.repeat(len(matrix)), np.arange(len(roots) * len(matrix))
+            while len(moving := moving[self.feature[nodes[moving]] >= 0]):
+                at = nodes[moving]
+                tested = by_feature[self.feature[at] * np.int64(len(matrix)) + moving % len(matrix)]
+                nodes[moving] = np.where(tested <= self.threshold[at], self.left[at], self.right[at])
+            # Tree by tree, so that a row's score does not depend on the size of its batch.
+            total = sum(self.value[nodes].reshape(len(roots), len(matrix)), start=total)
+        return total
+
+
+def spark_ml_nodes(spark: SparkSession, model: Model, value: Column, first_tree: int = 0) -> pa.Table:
+    """The nodes of a Spark ML ensemble, from its saved form. `value` may use `treeID` and the saved node fields."""
+
+    def node_id(number: str) -> Column:
+        return (F.col("treeID") + first_tree) * F.lit(IDS_PER_TREE) + F.col(number) + 1
+
+    threshold = F.get("split.leftCategoriesOrThreshold", 0)
+    columns = [node_id("id"), "split.featureIndex", threshold, node_id("leftChild"), node_id("rightChild"), value]
+    with temporary_folder(spark) as folder:
+        model.save(folder)
+        saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
+        return saved.select(*columns, "rawCount").toDF(*NODE_COLUMNS).toArrow()

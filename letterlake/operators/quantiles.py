@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from letterlake.functions.scalars import clip, finite
@@ -68,8 +68,19 @@ def exact_quantiles(frame: DataFrame, by: Sequence[str], value: str, levels: Seq
     return subset_quantiles(frame, by, value, levels, [F.lit(True)]).drop("subset")
 
 
-def _merge_outside(value: Column, brackets: Sequence[tuple[float, float]]) -> Column:
-    """Move each value outside the ascending brackets to an edge of one. Values inside keep their ranks."""
+def bracket_sketch(value: Column, levels: Sequence[float]) -> Column:
+    """An aggregate: how many values are `present`, and as `bounds` one surely below and above each quantile."""
+    edges = [min(max(level + side * BRACKET_MARGIN, 0.0), 1.0) for level in sorted(levels) for side in (-1, 1)]
+    bounds = F.percentile_approx(value, edges, round(4 / BRACKET_MARGIN))
+    return F.struct(F.count(value).alias("present"), bounds.alias("bounds"))
+
+
+def narrowed(value: Column, sketches: Sequence[Row]) -> Column:
+    """Move each value outside the brackets of all sketches to an edge of one. Values inside keep their ranks."""
+    if not sketches or min(sketch.present for sketch in sketches) < MIN_BRACKETED_ROWS:
+        return value
+    edges = list(zip(*[sketch.bounds for sketch in sketches], strict=True))
+    brackets = list(zip(map(min, edges[::2]), map(max, edges[1::2]), strict=True))
     moved = [F.when(value <= high, F.greatest(value, F.lit(low))) for low, high in brackets]
     return F.coalesce(*moved, F.when(value.isNotNull(), brackets[-1][1]))
 
@@ -80,14 +91,9 @@ def column_quantiles(frame: DataFrame, columns: Sequence[str], levels: Sequence[
     The first scan brackets each quantile with a sketch. The second merges the values outside the brackets
     before it shuffles, so that only those near a quantile are sorted.
     """
-    edges = [min(max(level + side * BRACKET_MARGIN, 0.0), 1.0) for level in sorted(levels) for side in (-1, 1)]
-    values = {name: finite(name) for name in columns}
-    sketches = [F.struct(F.count(x), F.percentile_approx(x, edges, round(4 / BRACKET_MARGIN))) for x in values.values()]
-    for name, (count, bounds) in zip(columns, frame.agg(*sketches).first(), strict=True):
-        if count >= MIN_BRACKETED_ROWS:
-            values[name] = _merge_outside(values[name], list(zip(bounds[::2], bounds[1::2], strict=True)))
-    narrowed = melt_numbers(frame.withColumns(values), columns)
-    return dict(exact_quantiles(narrowed, ["coluna"], "valor", levels).collect())
+    sketches = frame.agg(*[bracket_sketch(finite(name), levels).alias(name) for name in columns]).first()
+    near = frame.withColumns({name: narrowed(finite(name), [sketches[name]]) for name in columns})
+    return dict(exact_quantiles(melt_numbers(near, columns), ["coluna"], "valor", levels).collect())
 
 
 def winsorize(frame: DataFrame, columns: Sequence[str], lower: float = 0.01, upper: float = 0.99) -> DataFrame:

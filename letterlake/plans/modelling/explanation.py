@@ -1,16 +1,16 @@
 """Which predictors matter overall, and which move each municipality's prediction."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from letterlake.functions.scalars import lookup
-from letterlake.learning.attribution import Attribution
+from letterlake.learning.attribution import Attribution, predictor_contributions
 from letterlake.learning.classifier import Classifier
 from letterlake.learning.importance import rank_by_permutation
 from letterlake.operators.splitting import holdout_rows
 from letterlake.plans.base_table.jobs import load_base_table
 from letterlake.plans.base_table.predictors import DESCRIPTIONS, KEY, RISK_PROBLEM
-from letterlake.plans.modelling.calibration import calibrated_model
+from letterlake.plans.modelling.calibration import calibrated_model, risk_model
 from letterlake.plans.modelling.candidates import family_model, whole_table_model
 from letterlake.plans.preparation.jobs import load_split_table
 from letterlake.sources.workspace import Workspace
@@ -41,14 +41,54 @@ def linear_attribution_ranking(spark: SparkSession, source_dir: str) -> DataFram
     return workspace.publish("linear_attribution_ranking", _logistic_attribution(workspace).ranking(DESCRIPTIONS))
 
 
+def _wanted(workspace: Workspace, municipality: str | None) -> Column:
+    """Every municipality, or the one with this code, which must exist."""
+    if municipality is None:
+        return F.lit(True)
+    if load_base_table(workspace).where(F.col(KEY) == municipality).isEmpty():
+        raise LookupError(f"the base table has no municipality {municipality!r}")
+    return F.col(KEY) == municipality
+
+
+def _effect() -> Column:
+    return F.when(F.col("contribuicao") >= 0, "puxa para alfabetizado").otherwise("puxa para nao alfabetizado")
+
+
 def explain_municipalities(spark: SparkSession, source_dir: str, municipality: str | None = None) -> DataFrame:
     """The eight features that move the logistic prediction most, for every municipality or for one code."""
     workspace = Workspace.open(spark, source_dir)
-    wanted = F.lit(True) if municipality is None else F.col(KEY) == municipality
-    if municipality is not None and load_base_table(workspace).where(wanted).isEmpty():
-        raise LookupError(f"the base table has no municipality {municipality!r}")
-    effect = F.when(F.col("contribuicao") >= 0, "puxa para alfabetizado").otherwise("puxa para nao alfabetizado")
-    return _logistic_attribution(workspace).strongest(EXPLAINED_FEATURES).where(wanted).withColumn("efeito", effect)
+    wanted = _wanted(workspace, municipality)
+    return _logistic_attribution(workspace).strongest(EXPLAINED_FEATURES).where(wanted).withColumn("efeito", _effect())
+
+
+def explain_risk(
+    spark: SparkSession, source_dir: str, municipality: str | None = None, model_path: str | None = None
+) -> DataFrame:
+    """Why a municipality stands where it does on the risk list, for every municipality or for one code.
+
+    Gives the eight predictors that move the score of the list's own saved model most, each in words and with its value.
+    """
+    workspace = Workspace.open(spark, source_dir)
+    wanted, table, model = _wanted(workspace, municipality), load_base_table(workspace), risk_model(workspace, model_path)
+
+    def reason(place: int, name: str) -> Column:
+        size = F.col("contributions")[place]
+        return F.struct(
+            (-F.abs(size)).alias("descending"),
+            F.lit(name).alias("variavel"),
+            F.col(name).cast("string").alias("valor"),
+            size.alias("contribuicao"),
+        )
+
+    reasons = F.sort_array(F.array(*[reason(*entry) for entry in enumerate(RISK_PROBLEM.predictors)]))
+    contributions = predictor_contributions(model, table, KEY, RISK_PROBLEM.predictors)
+    explained = model.transform(table).join(contributions, KEY).where(wanted)
+    return (
+        explained.select(KEY, "probabilidade", F.posexplode(F.slice(reasons, 1, EXPLAINED_FEATURES)))
+        .select(KEY, "probabilidade", (F.col("pos") + 1).alias("posicao"), "col.*")
+        .withColumns({"descricao": lookup("variavel", DESCRIPTIONS), "efeito": _effect()})
+        .drop("descending")
+    )
 
 
 def tree_attributions(spark: SparkSession, source_dir: str, family: str = "gradient_boosting") -> DataFrame:

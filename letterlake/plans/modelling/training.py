@@ -87,7 +87,7 @@ def train(workspace: Workspace, draws: int = selection.SEARCH_DRAWS, threshold_o
     """
     spark = workspace.spark
     closest = guard_against_leakage(load_base_table(workspace), RISK_PROBLEM.predictors, OUTCOME, OUTCOME_COLUMNS)
-    with selection.training_folds(workspace, for_trees=True) as folds:
+    with selection.training_folds(workspace) as folds:
         trials = selection.compare_families(folds)
         family, reason = validation.choose_steadiest(trials)
         _, best = validation.search(folds, FAMILIES[family], draws, fitted_rows=False)

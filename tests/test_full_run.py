@@ -1,12 +1,18 @@
 import json
+from dataclasses import replace
 
 import pytest
 
 from letterlake.__main__ import main
 from letterlake.errors import LeakageError
 from letterlake.learning.classifier import Classifier
-from letterlake.operators.splitting import holdout_rows
+from letterlake.learning.families import FAMILIES, Family
+from letterlake.learning.logistic import Logistic
+from letterlake.operators.splitting import holdout_rows, training_rows
 from letterlake.plans import full_run
+from letterlake.plans.modelling import selection, training
+from letterlake.plans.modelling.calibration import choose_threshold
+from letterlake.plans.modelling.explanation import explain_risk
 from letterlake.plans.modelling.training import MODEL_FOLDER, train_risk_model
 from letterlake.plans.preparation.jobs import load_split_table
 from letterlake.sources.workspace import WORKSPACE_SETTING, Workspace
@@ -76,12 +82,13 @@ def test_chart_tables_are_ready_to_draw(summary, workspace):
 
 def test_allocation_alone_takes_its_risk_from_the_observed_rate(spark, small_tables, sources):
     (summary,) = full_run.full_run_summary(spark, small_tables, stage="allocation").collect()
-    allocation = report(sources.workspace(), "budget_allocation")
-    rates = to_pandas(load_split_table(Workspace.open(spark, small_tables))).merge(allocation)
+    own = Workspace.open(spark, small_tables)
+    allocation = report(own, "budget_allocation")
+    rates = to_pandas(load_split_table(own)).merge(allocation)
     assert (summary.algoritmo, summary.segmentos) == (None, None)
     assert rates.probabilidade_alfabetizar.tolist() == pytest.approx((rates.taxa_alvo / 100).tolist())
     assert summary.municipios_atendidos == allocation.atendido.sum() > 0
-    assert list(json_report(sources.workspace(), "executive_summary")) == ["gerado_em", "data", "allocation"]
+    assert list(json_report(own, "executive_summary")) == ["gerado_em", "data", "allocation"]
 
 
 def test_the_command_line_prints_the_summary_of_its_stage(small_tables, sources, capsys):
@@ -89,6 +96,37 @@ def test_the_command_line_prints_the_summary_of_its_stage(small_tables, sources,
     assert list(json.loads(capsys.readouterr().out)) == ["data", "projection"]
 
 
+def test_a_tree_family_wins_where_the_outcome_is_not_monotone(spark, sources, monkeypatch):
+    families = {
+        "logistic": Family(Logistic(), {}),
+        "decision_tree": Family(replace(FAMILIES["decision_tree"].default, max_depth=2), {"max_depth": [1, 2]}),
+    }
+    for module in (selection, training):
+        monkeypatch.setattr(module, "FAMILIES", families)
+    before = {f"01{number:05d}": float(number % 100) for number in range(600)}
+    rows = [result(code, 2023, rate) for code, rate in before.items()]
+    rows += [result(code, 2024, 90 - abs(rate - 49.5) * 1.2) for code, rate in before.items()]
+    sources.write("indicador_municipio", rows)
+
+    compared = to_pandas(sources.run(selection.model_comparison)).set_index("modelo")
+    assert compared.query("escolhido").index.tolist() == ["decision_tree"]
+    assert compared.roc_auc_val["decision_tree"] > 0.95 > 0.7 > compared.roc_auc_val["logistic"]
+    assert compared.overfitting.tolist() == pytest.approx((compared.roc_auc_treino - compared.roc_auc_val).tolist())
+
+    panels = to_pandas(sources.run(train_risk_model, threshold_on_test=False)).set_index("painel")
+    model_path, table = str(sources.root / MODEL_FOLDER), load_split_table(sources.workspace())
+    out_of_fold = choose_threshold(Classifier.load(spark, model_path).transform_out_of_fold(training_rows(table)))
+    thresholds = {"teste_sem_calibracao": 0.5, "teste_calibrado": 0.5, "teste_calibrado_limiar_otimo": out_of_fold}
+    assert panels.limiar.to_dict() == thresholds
+    assert set(zip(panels.modelo, panels.vp + panels.fn, panels.vn + panels.fp, strict=True)) == {("decision_tree", 60, 60)}
+    assert len(panels.drop("teste_sem_calibracao")[["roc_auc", "pr_auc", "brier"]].round(12).drop_duplicates()) == 1
+    assert panels.roc_auc.min() > 0.95
+
+    strongest = sources.run(explain_risk, municipality="0100002", model_path=model_path).where("posicao = 1").first()
+    assert strongest.efeito == "puxa para nao alfabetizado"
+    assert "2023" in strongest.variavel
+
+
 def test_a_leak_stops_the_training_before_any_fit(sources):
     rows = [result(f"01000{rate}", year, float(rate)) for rate in range(40, 80) for year in (2023, 2024)]
     sources.write("indicador_municipio", rows)

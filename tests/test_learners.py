@@ -12,16 +12,16 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from letterlake.errors import MissingDataError, SingleClassError
-from letterlake.learning import shards, validation
+from letterlake.learning import arrays, classifier, extra_trees, importance, validation
 from letterlake.learning.boosting import Boosting
-from letterlake.learning.classifier import Classifier, fit_classifier, refit
+from letterlake.learning.classifier import Classifier, fit_calibrated, fit_classifier, refit
+from letterlake.learning.extra_trees import ExtraTrees
 from letterlake.learning.families import FAMILIES, Family
 from letterlake.learning.forest import Forest
 from letterlake.learning.importance import rank_by_permutation, with_donors
 from letterlake.learning.logistic import Logistic
 from letterlake.learning.shapley import TreeExplainer
-from letterlake.learning.training_data import Problem, TrainingData, digitize
-from letterlake.learning.trees import NO_CUT
+from letterlake.learning.training_data import Problem, TrainingData
 from tests.helpers import logistic_in_numpy, pairwise_auc, prepared_in_pandas, rows_of, to_pandas
 
 PROBLEM = Problem("id", "label", ("a", "b", "gappy", "flat"), ("kind",))
@@ -53,7 +53,7 @@ def frame(spark, rows):
 
 @pytest.fixture(scope="module")
 def data(frame):
-    with TrainingData(frame, PROBLEM, [F.expr(FITTED)], for_trees=True) as cached:
+    with TrainingData(frame, PROBLEM, [F.expr(FITTED)]) as cached:
         yield cached
 
 
@@ -87,16 +87,16 @@ def tree_by_trying_every_cut(matrix: np.ndarray, labels: np.ndarray, depth: int,
     return shares
 
 
-def shapley_by_every_subset(trees, bins: np.ndarray) -> np.ndarray:
+def shapley_by_every_subset(trees, row: np.ndarray) -> np.ndarray:
     def expected(node: int, known: tuple) -> float:
-        if trees.cut[node] == NO_CUT:
+        feature, children = trees.feature[node], (trees.left[node], trees.right[node])
+        if feature < 0:
             return trees.value[node]
-        left, feature = trees.left[node], trees.feature[node]
         if feature in known:
-            return expected(left + (bins[feature] > trees.cut[node]), known)
-        return sum(trees.cover[child] * expected(child, known) for child in (left, left + 1)) / trees.cover[node]
+            return expected(children[int(row[feature] > trees.threshold[node])], known)
+        return sum(trees.cover[child] * expected(child, known) for child in children) / trees.cover[node]
 
-    count = len(bins)
+    count = len(row)
     subsets = [known for size in range(count + 1) for known in combinations(range(count), size)]
     worth = {known: sum(expected(root, known) for root in trees.roots) for known in subsets}
     values = np.zeros(count)
@@ -130,8 +130,8 @@ def test_a_tree_takes_the_best_cut_at_every_node(data, frame, rows, matrix):
 @pytest.mark.parametrize(
     ("rule", "rival"),
     [
-        (Forest(trees=45), lambda: RandomForestClassifier(numTrees=45, maxDepth=12, minInstancesPerNode=5, seed=1)),
-        (Boosting(max_trees=20), lambda: GBTClassifier(maxIter=20, maxDepth=4, minInstancesPerNode=20, seed=1)),
+        (Forest(trees=45), lambda: RandomForestClassifier(numTrees=45, maxDepth=30, minInstancesPerNode=5, seed=1)),
+        (Boosting(trees=20), lambda: GBTClassifier(maxIter=20, maxDepth=5, minInstancesPerNode=20, seed=1)),
     ],
     ids=["forest", "boosting"],
 )
@@ -151,12 +151,54 @@ def test_boosting_stops_early_on_noise(frame):
     assert len(fit_classifier(noise, PROBLEM, Boosting()).members[0].scorer.roots) < 30
 
 
-def test_a_fit_ignores_how_rows_are_sharded_and_survives_losing_the_cache(spark, data, frame, configure, monkeypatch):
-    configure(shards.SHARD_ROWS_SETTING, 200)
-    monkeypatch.setattr(shards, "FAN_IN", 3)
-    monkeypatch.setattr(shards, "MAX_COLLECTED_SUMS", 3)
-    rules = Forest(trees=12, max_depth=3), Boosting(max_trees=2, max_depth=2)
-    with TrainingData(frame.repartition(5), PROBLEM, [F.expr(FITTED)], for_trees=True) as scattered:
+def test_leaf_size_and_not_depth_stops_a_tree(spark):
+    stripes = spark.range(110).selectExpr("id", "double(id DIV 5) AS x", "int(id DIV 5 % 2) AS label")
+    model = fit_classifier(stripes, Problem("id", "label", ("x",), ()), Forest(trees=1, bootstrap=False))
+    assert probabilities(model, stripes).tolist() == [number // 5 % 2 for number in range(110)]
+    assert len(TreeExplainer(model.members[0].scorer).levels) > 12
+
+
+def test_trees_are_fitted_on_a_bounded_sample_and_score_every_row(data, frame):
+    model = refit(data, Forest(trees=1, max_depth=2, bootstrap=False, max_fit_rows=100))
+    assert model.members[0].scorer.cover.max() == 100
+    assert np.isfinite(probabilities(model, frame)).sum() == 1500
+
+
+def test_boosted_scores_are_those_of_the_spark_ml_model(data, frame, monkeypatch):
+    fitted, fit = [], GBTClassifier.fit
+    monkeypatch.setattr(GBTClassifier, "fit", lambda *arguments: fitted.append(fit(*arguments)) or fitted[0])
+    own = probabilities(refit(data, Boosting(trees=4, max_depth=3)), frame)
+    np.testing.assert_allclose(own, spark_ml_probabilities(GBTClassifier(maxIter=1), data, frame), atol=1e-12)
+
+
+def test_every_extra_tree_node_describes_the_rows_that_reach_it(data, rows, matrix, monkeypatch):
+    monkeypatch.setattr(extra_trees, "MAX_OPEN_NODES", 12)
+    trees = scorer_of(data, ExtraTrees(trees=6, max_depth=3, min_leaf=40))
+    waiting = [(root, np.arange(900)) for root in trees.roots]
+    for node, reached in waiting:
+        assert trees.cover[node] == len(reached) >= 40
+        assert 6 * trees.value[node] == pytest.approx(rows.label[reached].mean())
+        if trees.feature[node] >= 0:
+            goes_left = matrix[reached, trees.feature[node]] <= trees.threshold[node]
+            waiting += [(trees.left[node], reached[goes_left]), (trees.right[node], reached[~goes_left])]
+    thresholds = trees.threshold[trees.feature >= 0]
+    assert (len(trees.roots), len(waiting)) == (6, len(trees.cover))
+    assert len(set(thresholds)) == len(thresholds) > 12
+
+
+def test_large_calibration_maps_are_joined_with_the_same_result(spark, frame, tmp_path, monkeypatch):
+    with validation.fold_data(frame, PROBLEM) as folds:
+        _, calibrated = fit_calibrated(folds, Logistic())
+    inlined = probabilities(calibrated, frame)
+    calibrated.save(spark, str(tmp_path))
+    monkeypatch.setattr(classifier, "INLINE_STEPS", 3)
+    np.testing.assert_allclose(probabilities(Classifier.load(spark, str(tmp_path)), frame), inlined, atol=1e-12)
+
+
+def test_a_fit_ignores_how_rows_are_laid_out_and_survives_losing_the_cache(spark, data, frame, monkeypatch):
+    monkeypatch.setattr(arrays, "MAX_TASK_ROWS", 200)
+    rules = Forest(trees=12, max_depth=3), Boosting(trees=2, max_depth=2)
+    with TrainingData(frame.repartition(5), PROBLEM, [F.expr(FITTED)]) as scattered:
         linear = scorer_of(scattered, Logistic())
         for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
             cached.unpersist(True)
@@ -166,12 +208,12 @@ def test_a_fit_ignores_how_rows_are_sharded_and_survives_losing_the_cache(spark,
         np.testing.assert_array_equal(trees[rule].value, scorer_of(data, rule).value)
 
 
-@pytest.mark.parametrize("rule", [Forest(trees=3, max_depth=6), Boosting(max_trees=3)], ids=["forest", "boosting"])
+@pytest.mark.parametrize("rule", [Forest(trees=3, max_depth=6), Boosting(trees=3)], ids=["forest", "boosting"])
 def test_shapley_values_match_their_definition(data, matrix, rule):
     trees = scorer_of(data, rule)
     explainer = TreeExplainer(trees)
     values = explainer.contributions(matrix)
-    expected = [shapley_by_every_subset(trees, bins) for bins in digitize(matrix[:4], trees.edges)]
+    expected = [shapley_by_every_subset(trees, row) for row in matrix[:4]]
     np.testing.assert_allclose(values[:4], expected, atol=1e-12)
     np.testing.assert_allclose(values.sum(axis=1) + explainer.expected_score, trees.score(matrix), atol=1e-12)
 
@@ -199,7 +241,7 @@ def test_one_class_is_not_enough(frame):
 def test_any_family_can_be_searched_in_several_waves(frame, monkeypatch):
     monkeypatch.setattr(validation, "MAX_NODES_AT_ONCE", 100)
     family = Family(FAMILIES["decision_tree"].default, {"max_depth": [1, 3], "criterion": ["gini", "entropy"]})
-    with validation.fold_data(frame, PROBLEM, for_trees=True) as folds:
+    with validation.fold_data(frame, PROBLEM) as folds:
         trials, best = validation.search(folds, family, draws=3)
     assert len({trial.rule for trial in trials}) == 3
     assert best.rule.max_depth == 3
@@ -223,15 +265,16 @@ def test_the_steadiest_of_the_models_tied_with_the_best_is_chosen():
 def test_every_shuffle_is_a_permutation_of_all_rows(spark, many_slices):
     rows = spark.range(60).selectExpr("id", "if(id < 6, NULL, id) AS x")
     orders = set()
-    for _, copy in to_pandas(with_donors(rows, "id", "x", 3, seed=1)).fillna(-1).sort_values("id").groupby("repeat"):
+    for _, copy in to_pandas(with_donors(rows, "id", "x", range(1, 4), seed=1)).fillna(-1).sort_values("id").groupby("repeat"):
         assert sorted(copy.donor) == copy.x.tolist() == [-1] * 6 + list(range(6, 60))
         orders.add(tuple(copy.donor))
     assert len(orders) == 3
 
 
-def test_importance_is_the_loss_from_shuffling_one_predictor_at_a_time(data, frame, rows):
+def test_importance_is_the_loss_from_shuffling_one_predictor_at_a_time(data, frame, rows, monkeypatch):
+    monkeypatch.setattr(importance, "MAX_SCORES_AT_ONCE", 1)
     model = refit(data, Logistic())
-    donors = to_pandas(with_donors(frame.select("id"), "id", "id", 2, seed=1)).sort_values("id").groupby("repeat").donor
+    donors = to_pandas(with_donors(frame.select("id"), "id", "id", range(1, 3), seed=1)).sort_values("id").groupby("repeat").donor
 
     def area(table: pd.DataFrame) -> float:
         features = prepared_in_pandas(rows.query(FITTED), table, PROBLEM.numeric, PROBLEM.categorical)

@@ -183,6 +183,27 @@ def test_one_municipality_is_explained_with_the_saved_model_if_it_exists(spark,
         explanation.explain_municipalities(spark, tables, municipality="nowhere")
 
 
+@needs_signal
+def test_the_risk_list_is_explained_by_its_own_model_in_words(table, training, result_of):
+    def predictor_of(feature: str) -> str:
+        name = feature.removeprefix("missingindicator_")
+        return name if name in RISK_PROBLEM.numeric else next(filter(name.startswith, RISK_PROBLEM.categorical))
+
+    expected = 0
+    for fold in FOLDS:
+        fit = training[training.fold != fold]
+        features = prepared(fit, table)
+        own = (features - features.mean()) * logistic_in_numpy(prepared(fit, fit), fit.alfabetizado)[0]
+        expected += own.T.groupby(predictor_of).sum().T / len(FOLDS)
+
+    explained = result_of(explanation.explain_risk)
+    sizes = explained.pivot(index="id_municipio", columns="posicao", values="contribuicao").abs()
+    np.testing.assert_allclose(sizes, -np.sort(-expected.abs(), axis=1)[:, :8], atol=1e-5)
+    named = expected.stack()[pd.MultiIndex.from_frame(explained[["id_municipio", "variavel"]])]
+    np.testing.assert_allclose(explained.contribuicao, named, atol=1e-5)
+    assert explained.descricao.equals(explained.variavel.map(DESCRIPTIONS))
+
+
 def test_tree_contributions_add_up_to_the_score(result_of):
     per_municipality = result_of(explanation.tree_attributions).groupby("id_municipio")
     total = per_municipality.contribuicao.sum() + per_municipality.valor_base.first()

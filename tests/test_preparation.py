@@ -45,6 +45,14 @@ def test_each_subset_learns_from_its_own_rows_and_survives_saving(
         np.testing.assert_allclose(np.vstack(vectors), expected, atol=1e-9)
 
 
+def test_bracketed_medians_of_large_subsets_are_exact(spark):
+    rows = spark.range(40_001).selectExpr("id", "if(id % 10 = 0, NULL, sqrt(id)) AS x")
+    subsets = ["id < 25000", "id % 3 > 0"]
+    layouts = Preparation.fit(rows, ["x"], [], [F.expr(text) for text in subsets]).layouts
+    expected = [to_pandas(rows).query(text).x.median() for text in subsets]
+    assert [layout.scales[0].fill for layout in layouts] == pytest.approx(expected, abs=1e-12)
+
+
 def test_the_feature_matrix_and_its_names(spark, tables, result_of):
     table, vectors = by_code(result_of(analytical_base_table)), by_code(result_of(jobs.feature_matrix)).features
     expected = prepared_in_pandas(table, table, RISK_PROBLEM.numeric, RISK_PROBLEM.categorical)
