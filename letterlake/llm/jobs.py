@@ -1,6 +1,7 @@
 """The corpus operators with their production settings, applied to the tables in a source folder.
 
-`documents` has doc_id, text, lang, source and n_chars; `labels` has doc_id and toxic; `pages` has page_id, url and html.
+The tables are `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, toxic) and `pages` (page_id, url,
+html).
 """
 
 import uuid
@@ -97,7 +98,7 @@ def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each document's main counts, whether it is too short or repetitive (`base_failed`), and the verdict of all rules."""
+    """Each document's main counts, `base_failed` if it is too short or repetitive, and the verdict of all rules."""
     base_failed = F.arrays_overlap("failed_rules", F.lit([rule.measure for rule in BASE_RULES])).alias("base_failed")
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     reasons = F.array_join("failed_rules", ",").alias("failed_rules")

@@ -10,7 +10,21 @@ from dataclasses import dataclass
 
 import numpy as np
 
-MAX_COMPLEMENT_PIECES = 3
+
+@dataclass(frozen=True)
+class Strategy:
+    """How many pieces may close a gap, and whether even lengths are tried before uneven ones.
+
+    A gap without an exact complement gets its best-fitting pieces at once if `eager`, and otherwise at the very end.
+    """
+
+    max_pieces: int = 3
+    even_first: bool = True
+    eager: bool = False
+
+
+# Even triples save the shortest pieces for last and suit most corpora. The others do better where those are scarce.
+STRATEGIES = (Strategy(), Strategy(even_first=False, eager=True), Strategy(max_pieces=1, eager=True))
 
 
 @dataclass(frozen=True)
@@ -25,70 +39,90 @@ def plan_layouts(counts: Mapping[int, int], capacity: int) -> list[Layout]:
     """Layouts that use every piece once: exactly full ones first, then best fit for what is left over.
 
     The longest piece opens a sequence, and the gap is closed by one, two or three pieces of exactly that sum.
-    While no such complement exists, the longest piece that fits narrows the gap.
+    While no such complement exists, the longest piece that fits narrows the gap. The first of `STRATEGIES` with
+    the fewest sequences wins; later ones are tried only if a sequence could still be saved.
     """
-    stock = _Stock(counts, capacity)
-    layouts = []
-    for longest in sorted(counts, reverse=True):
-        while stock.available[longest] and (pieces := stock.full_sequence(longest)):
-            layouts.append(stock.consume(pieces))
-    residual = {length: int(stock.available[length]) for length in counts if stock.available[length]}
-    return layouts + _best_fit(residual, capacity)
+    fewest_possible = -(-sum(length * count for length, count in counts.items()) // capacity)
+    plans = {}
+    for strategy in STRATEGIES:
+        plan = _plan(_Stock(counts, capacity, strategy))
+        plans.setdefault(sum(layout.sequences for layout in plan), plan)
+        if fewest_possible in plans:
+            break
+    return plans[min(plans)]
 
 
 class _Stock:
     """The available pieces, with a hash index from (number of pieces, sum) to the combinations of their lengths.
 
-    An entry is filled when first asked for. Pieces only run out, so a combination that fails once is dropped.
+    An entry holds the longest length of each combination; the rest is an entry of the next smaller size. It is
+    filled when first asked for. Pieces only run out, so what is no longer `possible` is dropped for good.
     """
 
-    def __init__(self, counts: Mapping[int, int], capacity: int):
-        self.capacity = capacity
+    def __init__(self, counts: Mapping[int, int], capacity: int, strategy: Strategy):
+        self.capacity, self.strategy = capacity, strategy
         self.available = np.zeros(capacity + 1, np.int64)
         self.available[list(counts)] = list(counts.values())
         self.index: dict[tuple[int, int], np.ndarray] = {}
+        self.possible = np.ones((strategy.max_pieces + 1, capacity + 1), bool)
+        self.possible[0, 1:], self.possible[1] = False, self.available > 0
 
-    def full_sequence(self, longest: int) -> Counter | None:
-        """Available pieces that fill a sequence exactly, among them one of length `longest`."""
+    def next_sequence(self, longest: int) -> Counter | None:
+        """Available pieces to fill the sequence that a piece of length `longest` opens; None to leave it for later."""
         pieces, gap, spare = Counter(), self.capacity, self.available.copy()
+        added = self._opening_copies(longest)
         while longest:
-            pieces[longest] += 1
-            spare[longest] -= 1
-            gap -= longest
-            for size in range(MAX_COMPLEMENT_PIECES + 1):
+            pieces[longest] += added
+            spare[longest] -= added
+            gap -= added * longest
+            for size in range(self.strategy.max_pieces + 1):
                 for complement in map(Counter, self._combinations(size, gap)):
                     if all(spare[length] >= copies for length, copies in complement.items()):
                         return pieces + complement
-            longest = int(np.flatnonzero(spare[: min(gap, longest) + 1]).max(initial=0))
-        return None
+            longest, added = int(np.flatnonzero(spare[: min(gap, longest) + 1]).max(initial=0)), 1
+        return pieces if self.strategy.eager else None
 
     def consume(self, pieces: Counter) -> Layout:
         """Use a combination as often as the available pieces allow."""
         sequences = min(int(self.available[length]) // copies for length, copies in pieces.items())
         for length, copies in pieces.items():
             self.available[length] -= copies * sequences
+            self.possible[1, length] = self.available[length] > 0
         return Layout(pieces, sequences)
 
-    def _combinations(self, size: int, total: int, most: float = math.inf) -> Iterator[tuple[int, ...]]:
-        """Falling lengths in stock with this sum. Even ones come first, which saves short pieces for narrow gaps.
+    def _opening_copies(self, length: int) -> int:
+        """How many of this length must share a sequence, for the shorter pieces to suffice for all their gaps."""
+        count = int(self.available[length])
+        tokens = int(self.available[: length + 1] @ np.arange(length + 1))
+        return min(math.ceil(count * self.capacity / tokens), self.capacity // length, count)
 
-        The index holds the longest length of each combination; the rest is an entry of the next smaller size.
-        """
+    def _combinations(self, size: int, total: int, most: float = math.inf) -> Iterator[tuple[int, ...]]:
+        """Every `size` falling lengths in stock, none above `most`, that have this sum."""
+        if not self.possible[size, total]:
+            return
         if size == 0:
-            yield from [()] * (total == 0)
+            yield ()
             return
         firsts = self.index.get((size, total))
         if firsts is None:
             firsts = np.arange(math.ceil(total / size), total + 1, dtype=np.int32)
-        in_stock = self.available[firsts] > 0
-        if size == 2:
-            in_stock &= self.available[total - firsts] > 0
-        firsts = self.index[size, total] = firsts[in_stock]
-        for first in map(int, firsts[firsts <= most]):
+        firsts = self.index[size, total] = firsts[self.possible[1, firsts] & self.possible[size - 1, total - firsts]]
+        self.possible[size, total] = len(firsts) > 0
+        for first in map(int, firsts[firsts <= most][:: 1 if self.strategy.even_first else -1]):
             for rest in self._combinations(size - 1, total - first, first):
                 yield first, *rest
 
 
+def _plan(stock: _Stock) -> list[Layout]:
+    lengths = np.flatnonzero(stock.available).tolist()
+    layouts = []
+    for longest in reversed(lengths):
+        while stock.available[longest] and (pieces := stock.next_sequence(longest)):
+            layouts.append(stock.consume(pieces))
+    residual = {length: int(stock.available[length]) for length in lengths if stock.available[length]}
+    return layouts + _best_fit(residual, stock.capacity)
+
+
 def _best_fit(counts: Mapping[int, int], capacity: int) -> list[Layout]:
     """Longest first, each piece goes to the fullest sequence it fits. Equal sequences are filled together."""
     by_gap = defaultdict(list, {capacity: [Layout(Counter(), sum(counts.values()))]})

@@ -55,8 +55,8 @@ def _bounded_subtries(fingerprints: DataFrame, blocks: int, max_leaves: int) ->
         sizes = leaves.groupBy("subtrie").agg(
             F.count("*").alias("leaves"), F.expr("bit_or(fingerprint) ^ bit_and(fingerprint)").alias("varying")
         )
-        crowded = sizes.where(F.col("leaves") > max_leaves)
-        crowded = materialize(crowded.select("subtrie", "leaves", _finer_masks(F.col("varying"), blocks).alias("masks")))
+        masks = _finer_masks(F.col("varying"), blocks).alias("masks")
+        crowded = materialize(sizes.where(F.col("leaves") > max_leaves).select("subtrie", "leaves", masks))
         if crowded.isEmpty():
             return finished.unionByName(leaves)
         marked = materialize(lookup_join(leaves, crowded, ["subtrie"], "leaves"))

@@ -21,7 +21,7 @@ OTHER, LETTER, NUMBER, SPACE = range(4)
 
 @cache
 def character_kinds() -> np.ndarray:
-    """The kind of each code point, asked of the tokenizers library: other regex engines follow other Unicode versions."""
+    """Each code point's kind, asked of the tokenizers library: other regex engines follow other Unicode versions."""
     characters = "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
     kinds = np.full(sys.maxunicode + 1, OTHER, np.uint8)
     for kind, members in {LETTER: r"\p{L}", NUMBER: r"\p{N}", SPACE: r"\s"}.items():

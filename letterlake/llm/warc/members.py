@@ -84,7 +84,7 @@ class Archive:
         return 0
 
     def _is_outermost(self, first: Member) -> bool:
-        """True if members follow each other from here to the end of the file, or further than a stored block reaches."""
+        """True if members run on from here to the end of the file, or further than a stored block reaches."""
         member = first
         while member and member.end < min(first.start + STORED_BLOCK_BYTES, self.size):
             member = self._member_at(member.end)

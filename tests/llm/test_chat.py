@@ -119,7 +119,8 @@ def test_schema_keywords(spark):
         '{"q": null, "n": "1"}': ["$.q: type", "$.n: type"],
         '{"q": "", "n": 0.5}': ["$.q: minLength", "$.n: type", "$.n: minimum"],
         '{"q": "A", "n": 10}': ["$.q: pattern", "$.n: exclusiveMaximum"],
-        '{"q": "a", "tags": ["1", {}, 1], "flags": {"x": 1}}': ["$.tags: maxItems", "$.tags[*]: enum", "$.flags.*: type"],
+        '{"q": "a", "tags": ["1", {}, 1]}': ["$.tags: maxItems", "$.tags[*]: enum"],
+        '{"q": "a", "flags": {"x": 1}}': ["$.flags.*: type"],
     }
     checked = documents(spark, list(cases)).withColumn("found", violations(parse_json(F.col("text")), SEARCH))
     assert column(checked, "found") == list(cases.values())

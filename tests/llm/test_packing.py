@@ -73,10 +73,15 @@ def test_plans_are_nearly_perfect_and_small_for_any_number_of_pieces(scale):
     assert len(layouts) < 3 * 2048
 
 
+def test_short_pieces_are_saved_for_the_gaps_that_a_common_length_leaves():
+    # Closing each 70's gap with three of the short pieces would leave most 70s in pairs with nothing to fill them up.
+    assert len(planned({70: 200, 65: 1, 40: 100, 20: 100}, 200)) == 101
+
+
 def test_assembled_sequences_hold_every_document_with_its_separator(spark):
     ids = {1: list(range(1, 20)), 2: [5] * 7, 3: [6] * 8, 4: [], 5: None}
     rows = [(key, value if value is None else np.array(value, "<u4").tobytes()) for key, value in ids.items()]
-    encoded = with_clashing_columns(small_frame(spark, rows, "doc_id int, token_ids binary"), "length", "offset", "total")
+    encoded = with_clashing_columns(small_frame(spark, rows, "doc_id int, token_ids binary"), "length", "offset")
     packed = pack_pieces(cut_pieces(encoded, capacity=8, separator=99), capacity=8)
     assert_clashing_columns_survive(packed)
     assert rows_of(packed.where("doc_id < 4"), "doc_id", "piece", "start", "length") == [

@@ -90,5 +90,6 @@ def test_the_job_is_one_native_projection_that_agrees_with_the_labels(spark, sha
     verdicts = jobs.quality_verdicts(spark, shared_tables)
     assert not any(node in plan_of(verdicts) for node in ("Exchange", "Python", "Generate"))
     quality = {row["doc_id"]: row["quality"] for row in read_rows(shared_tables, "labels")}
-    agree = [row.kept == quality[row.doc_id] for row in verdicts.collect() if row.doc_id in quality and row.n_words >= 20]
+    judged = verdicts.where("n_words >= 20").collect()
+    agree = [row.kept == quality[row.doc_id] for row in judged if row.doc_id in quality]
     assert sum(agree) / len(agree) > 0.97

@@ -53,7 +53,8 @@ def test_pre_tokens_are_the_matches_of_the_pattern(texts):
 @given(words=st.lists(st.text("aabenthé", min_size=1, max_size=70), min_size=1, max_size=12))
 def test_single_trees_and_trees_in_lockstep_merge_as_the_library_does(name, copies, words):
     ids, offsets = merge(pa.array(words * copies), vocabulary(name))
-    assert [ids[start:end].tolist() for start, end in pairwise(offsets)] == [library_ids(name, w) for w in words] * copies
+    merged = [ids[start:end].tolist() for start, end in pairwise(offsets)]
+    assert merged == [library_ids(name, word) for word in words] * copies
 
 
 @both_formats

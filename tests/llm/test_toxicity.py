@@ -42,7 +42,8 @@ def features_of(*texts: str) -> dict[str, list[float]]:
 @pytest.fixture(scope="module")
 def model(spark) -> ToxicityModel:
     texts = [abusive(number) if number % 4 == 0 else prose(number) for number in range(300)]
-    labels = [*[(number, int(number % 4 == 0)) for number in range(300)], (4, 1), (5, None), (6, 7), (None, 1), (300, 0)]
+    labels = [(number, int(number % 4 == 0)) for number in range(300)]
+    labels += [(4, 1), (5, None), (6, 7), (None, 1), (300, 0)]
     frame = with_clashing_columns(documents(spark, [*texts, None]), "toxic", "fold", "content")
     return fit_toxicity(frame.union(frame), small_frame(spark, labels, LABELS))
 
@@ -52,7 +53,8 @@ def test_features_worked_by_hand():
     assert found["insult_density"] == [0.25, 1, 0, 0.5, 0, 0]
     assert found["second_person_proximity"] == pytest.approx([1 / 3 / 4, 0, 0, 0, 0, 0])
     assert found["obfuscation_rate"] == found["obfuscated_hostile_rate"] == [0, 0, 0, 0.5, 0, 0]
-    assert (found["capital_rate"][0], found["shouted_word_rate"][3], found["exclamation_rate"][3]) == (1 / 13, 0.25, 0.5)
+    assert found["capital_rate"][0] == 1 / 13
+    assert (found["shouted_word_rate"][3], found["exclamation_rate"][3]) == (0.25, 0.5)
     assert [found[f"strongest_{rank}"][4] for rank in (1, 2, 3)] == [0.9, 0.6, 0]
     assert {values[-1] for values in found.values()} == {values[0] for values in features_of("").values()} == {0}
 
@@ -65,8 +67,8 @@ def test_words_of_no_list_are_learned_from_the_labels(spark, model):
 
 def test_disguised_words_and_the_end_of_a_long_text_are_seen(spark, model):
     disguised = abusive(1).replace("zorblat", "z0rbl@t").replace("grimwick", "GR1MWICK!").replace("fenk", "f.e.n.k")
-    long = prose(2, 50_000)
-    assert column(model.score(documents(spark, [disguised, long, long + abusive(3, 150_000)])), "predicted") == [1, 0, 1]
+    texts = [disguised, prose(2, 50_000), prose(2, 50_000) + abusive(3, 150_000)]
+    assert column(model.score(documents(spark, texts)), "predicted") == [1, 0, 1]
 
 
 def test_odd_repeated_and_missing_rows_and_clashing_columns(spark, model):
