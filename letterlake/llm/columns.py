@@ -34,6 +34,9 @@ def boxed(frame: DataFrame, **working: Column) -> DataFrame:
 
 def unboxed(frame: DataFrame, **results: Column) -> DataFrame:
     """The caller's columns again, with the results added or put in the place of columns of their names."""
-    pending = {name.lower(): value.alias(name) for name, value in results.items()}
+    # Two steps, because a name inside a lambda would resolve to a caller's column that is unpacked in the same one.
+    if results:
+        frame = frame.select(ROW, F.struct(*[value.alias(name) for name, value in results.items()]).alias("results"))
+    pending = {name.lower(): F.col("results")[name].alias(name) for name in results}
     kept = [pending.pop(name.lower(), F.col(ROW)[name].alias(name)) for name in frame.schema[ROW].dataType.names]
     return frame.select(*kept, *pending.values())

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from letterlake.llm.batches import Words, binary_values, sliced_udf
-from letterlake.llm.columns import whole_text
+from letterlake.llm.columns import let, whole_text
 from letterlake.settings import SEED
 
 SAMPLES = 128
@@ -40,10 +40,14 @@ def likeness(left: Column, right: Column) -> Column:
     It estimates the generalised Jaccard similarity with a standard error of at most 0.5 / sqrt(samples).
     """
     width = F.lit(SAMPLE_TYPE.itemsize)
-    places = F.sequence(F.lit(1), F.length(left), width)
-    return F.size(F.filter(places, lambda at: left.substr(at, width) == right.substr(at, width))) / (
-        F.length(right) / width
-    )
+
+    def share_equal(pair: Column) -> Column:
+        first, second = pair["left"], pair["right"]
+        places = F.sequence(F.lit(1), F.length(first), width)
+        equal = F.filter(places, lambda at: first.substr(at, width) == second.substr(at, width))
+        return F.array_size(equal) * width / F.length(second)
+
+    return let(F.struct(left.alias("left"), right.alias("right")), share_equal)
 
 
 def _sample_texts(texts: pa.Array, samples: int, seed: int) -> pa.Array:

@@ -53,7 +53,7 @@ def documents(spark: SparkSession, texts: list[str | None]) -> DataFrame:
 
 
 def with_clashing_columns(frame: DataFrame, *names: str) -> DataFrame:
-    return frame.select("*", *[F.lit("mine").alias(name) for name in [*CLASHING_NAMES, *names]])
+    return frame.select(*[F.lit("mine").alias(name) for name in [*CLASHING_NAMES, *names]], "*")
 
 
 def assert_clashing_columns_survive(frame: DataFrame) -> None:

@@ -57,6 +57,11 @@ def test_the_likeness_to_a_missing_fingerprint_is_null(spark):
     assert tuple(spark.range(1).select(likeness(some, none), likeness(none, some)).first()) == (None, None)
 
 
+def test_likeness_reads_the_column_and_not_an_alias_of_its_name(spark):
+    pair = small_frame(spark, [(b"abcd", b"abce")], "a binary, b binary")
+    assert pair.select(F.hex("a").alias("a"), F.hex("b").alias("b"), likeness(F.col("a"), F.col("b"))).first()[2] == 0.5
+
+
 def test_a_fingerprint_does_not_depend_on_the_other_rows(spark):
     texts = [*ODD_TEXTS, *map(prose, range(5))]
     together = column(add_fingerprints(documents(spark, texts * 2).coalesce(1)), "fingerprint")
