@@ -88,7 +88,8 @@ class Classifier:
 
         A vote is a probability or, if the calibration maps are too large to send along, still a score.
         """
-        members, layouts, knots, calibrated = self.members, self.preparation.layouts, self._knots, self.steps is not None
+        members, layouts = self.members, self.preparation.layouts
+        knots, calibrated = self._knots, self.steps is not None
 
         def vote(member: Member, matrix: np.ndarray) -> np.ndarray:
             if not calibrated:
@@ -115,10 +116,10 @@ class Classifier:
     def _knots(self) -> dict[int, np.ndarray]:
         """Per subset, the scores and probabilities at which its map bends; nothing if there are too many."""
         steps = [] if self.steps is None else self.steps.take(INLINE_STEPS + 1)
-        return {
-            subset: np.array(sorted({(x, row.value) for row in steps if row.fit == subset for x in (row.low, row.high)})).T
-            for subset in {row.fit for row in steps if len(steps) <= INLINE_STEPS}
-        }
+        if len(steps) > INLINE_STEPS:
+            return {}
+        knots = np.array(sorted({(row.fit, score, row.value) for row in steps for score in (row.low, row.high)}))
+        return {subset: knots[knots[:, 0] == subset, 1:].T for subset in {row.fit for row in steps}}
 
     def save(self, spark: SparkSession, path: str) -> None:
         """The description is written last, so a save that was stopped midway cannot be loaded."""

@@ -121,12 +121,11 @@ def _split_search(width: int, rule: ExtraTrees) -> Callable[[DataFrame], DataFra
 def _nodes(splits: pa.Table, trees: int) -> list[pa.Table]:
     """The examined nodes, and their children that were never opened."""
 
-    def nodes(ids: pa.Array, rows: pa.Array, positives: pa.Array, **cut: pa.Array) -> pa.Table:
-        return pa.table({"node": ids, "cover": rows, "value": positives.to_numpy() / rows.to_numpy() / trees, **cut})
+    def nodes(ids: np.ndarray, rows: np.ndarray, positives: np.ndarray, **cut: pa.Array) -> pa.Table:
+        return pa.table({"node": ids, "cover": rows, "value": np.divide(positives, rows) / trees, **cut})
 
     cut = {name: splits[name] for name in ("feature", "threshold", "left")} | {"right": pc.add(splits["left"], 1)}
-    made = splits.drop_null()
-    left = nodes(made["left"], made["n"], made["p"])
-    right = nodes(pc.add(made["left"], 1), pc.subtract(made["rows"], made["n"]), pc.subtract(made["positives"], made["p"]))
+    made = splits.drop_null().to_pandas()
+    left, right = nodes(made.left, made.n, made.p), nodes(made.left + 1, made.rows - made.n, made.positives - made.p)
     unopened = [side.filter(pc.invert(pc.is_in(side["node"], splits["node"]))) for side in (left, right)]
     return [nodes(splits["node"], splits["rows"], splits["positives"], **cut), *unopened]

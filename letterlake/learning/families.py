@@ -81,4 +81,5 @@ def fit_all(data: TrainingData, requests: Sequence[tuple[int, Rule]]) -> list[Sc
             raise SingleClassError(f"both classes are needed to fit, found {negatives} rows of 0 and {positives} of 1")
     if isinstance(requests[0][1], Logistic):
         return fit_logistic(data, requests)
-    return run_together(data.spark, [partial(_TREE_FITTERS[type(rule)], data, subset, rule) for subset, rule in requests])
+    fits = [partial(_TREE_FITTERS[type(rule)], data, subset, rule) for subset, rule in requests]
+    return run_together(data.spark, fits)

@@ -1,5 +1,6 @@
 """Single trees and random forests, fitted by Spark ML."""
 
+import threading
 from dataclasses import dataclass
 from functools import partial
 
@@ -11,10 +12,12 @@ from pyspark.sql import functions as F
 
 from letterlake.learning.training_data import TrainingData
 from letterlake.learning.trees import TreeRule, TreeScorer, spark_ml_nodes
-from letterlake.session import run_together
+from letterlake.session import MAX_CONCURRENT_ACTIONS, run_together
 
-# A forest is fitted as several smaller ones side by side, which keeps the cores busy and each fit's model small.
+# A forest is fitted as several smaller ones side by side. Spark holds growing trees as objects many times the size of
+# their node table, so the number of such fits at one time is limited over all forests.
 TREES_PER_FIT = 50
+_growing = threading.Semaphore(MAX_CONCURRENT_ACTIONS)
 
 # For 0/1 labels the variance is half the Gini impurity, so the regressor makes the same splits. It also keeps every
 # leaf's share, where the classifier merges sibling leaves that vote for the same class.
@@ -41,11 +44,12 @@ class Forest(TreeRule):
 
 def fit_forest(data: TrainingData, subset: int, rule: Forest) -> TreeScorer:
     weight = F.lit(data.class_weights(subset, rule.balanced).tolist())[F.col("label")]
-    rows = data.sample(subset, rule.max_fit_rows).withColumns({"features": array_to_vector("features"), "weight": weight})
+    sample = data.sample(subset, rule.max_fit_rows)
+    rows = sample.withColumns({"features": array_to_vector("features"), "weight": weight})
     estimator, impurity, share = CRITERIA[rule.criterion]
 
     def grow(first_tree: int) -> pa.Table:
-        model = estimator(
+        part = estimator(
             numTrees=min(TREES_PER_FIT, rule.trees - first_tree),
             maxDepth=rule.max_depth,
             maxBins=rule.max_bins,
@@ -56,8 +60,9 @@ def fit_forest(data: TrainingData, subset: int, rule: Forest) -> TreeScorer:
             weightCol="weight",
             cacheNodeIds=True,
             seed=rule.seed + first_tree,
-        ).fit(rows)
-        return spark_ml_nodes(data.spark, model, F.expr(share) / rule.trees, first_tree)
+        )
+        with _growing:
+            return spark_ml_nodes(data.spark, part.fit(rows), F.expr(share) / rule.trees, first_tree)
 
     parts = run_together(data.spark, [partial(grow, first) for first in range(0, rule.trees, TREES_PER_FIT)])
     return TreeScorer.of(parts, log_odds=False)

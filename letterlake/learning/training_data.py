@@ -109,7 +109,8 @@ class TrainingData:
         They are stored in a layout that follows from the keys alone, which makes Spark ML's random draws repeatable.
         """
         count, features = self.row_count(subset), self.layouts[subset].vector().alias("features")
-        rows = bounded_sample(self._source.where(self._fitted[subset]).select(*self._identity, features), "key", count, max_rows)
+        fitted = self._source.where(self._fitted[subset]).select(*self._identity, features)
+        rows = bounded_sample(fitted, "key", count, max_rows)
         tasks = math.ceil(min(count, max_rows) / SAMPLE_ROWS_PER_TASK)
         return materialize(rows.repartition(tasks, "key").sortWithinPartitions("key"))
 
@@ -134,4 +135,5 @@ class TrainingData:
                         }
                         yield pa.record_batch(columns)
 
-        return self.rows.mapInArrow(score_batches, "fit int, held_out boolean, label int, score double, probability double")
+        schema = "fit int, held_out boolean, label int, score double, probability double"
+        return self.rows.mapInArrow(score_batches, schema)

@@ -126,7 +126,7 @@ def with_shrunken_change(
     """Add a row's change `delta_observado`, its group's mean `delta_uf`, and their blend `delta_projetado`.
 
     Rates are whole hundredths and the weight is taken to thousandths, so the blend is rounded half to even in
-    integers; in doubles the order of summation would decide exact halves. Rows without a group get no mean and no blend.
+    integers; in doubles the order of summation would decide exact halves. Rows without a group get neither.
     """
     pull, whole = Fraction(round(group_weight * 1000), 1000).as_integer_ratio()
     rows = frame.withColumn("_change", (F.rint(F.col(after) * 100) - F.rint(F.col(before) * 100)).cast("bigint"))

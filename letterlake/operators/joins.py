@@ -1,5 +1,6 @@
 """An equi-join that stays balanced when a single key holds a large share of the rows."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -116,8 +117,9 @@ def _spread_left(
     def with_salt(frame: DataFrame, salt: Column) -> DataFrame:
         return frame.select("*", key).join(salted, "_salted_key", "left").select(*frame.columns, salt.alias("_salt"))
 
-    # A recomputed sum of floats may differ in its last digit, so floats have no say in where a row goes.
-    stable = [name for name, data_type in left.dtypes if "double" not in data_type and "float" not in data_type]
+    # A recomputed sum of floats may differ in its last digit, and maps and variants have no hash, so these have no
+    # say in where a row goes.
+    stable = [name for name, data_type in left.dtypes if not re.search(r"\b(double|float|map|variant)\b", data_type)]
     spread = with_salt(left, F.pmod(F.hash(*on, *stable), salts))
     repeated = with_salt(right, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(repeated, [*on, "_salt"], how).drop("_salt")

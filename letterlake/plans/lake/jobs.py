@@ -129,7 +129,7 @@ def lake_build(spark: SparkSession, source_dir: str, force: bool = False) -> Dat
 
 
 def year_partition_overwrite(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load the publications in order into a new table, each replacing the years it holds, and return the final table."""
+    """Load the publications in order into a new table, each replacing the years it holds, and return that table."""
     workspace = Workspace.open(spark, source_dir)
     results, table = workspace.source(MUNICIPAL_RESULTS.name), workspace.new_path("publications")
     for batch in sorted(collect_bounded(results.select("lote").distinct(), MAX_PUBLICATIONS, "publications")):

@@ -69,7 +69,8 @@ def explain_risk(
     Gives the eight predictors that move the score of the list's own saved model most, each in words and with its value.
     """
     workspace = Workspace.open(spark, source_dir)
-    wanted, table, model = _wanted(workspace, municipality), load_base_table(workspace), risk_model(workspace, model_path)
+    wanted = _wanted(workspace, municipality)
+    table, model = load_base_table(workspace), risk_model(workspace, model_path)
 
     def reason(place: int, name: str) -> Column:
         size = F.col("contributions")[place]

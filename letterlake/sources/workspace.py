@@ -42,7 +42,7 @@ class Workspace:
 
     @classmethod
     def open(cls, spark: SparkSession, source_dir: str) -> Self:
-        """The workspace named by `spark.letterlake.workspace`, which belongs to the first source folder it is opened for.
+        """The workspace named by `spark.letterlake.workspace`. It belongs to the first source folder it is used for.
 
         Without that setting, jobs of one application that read the same unchanged sources share a
         folder under `spark.checkpoint.dir`.

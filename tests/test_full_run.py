@@ -118,7 +118,8 @@ def test_a_tree_family_wins_where_the_outcome_is_not_monotone(spark, sources, mo
     out_of_fold = choose_threshold(Classifier.load(spark, model_path).transform_out_of_fold(training_rows(table)))
     thresholds = {"teste_sem_calibracao": 0.5, "teste_calibrado": 0.5, "teste_calibrado_limiar_otimo": out_of_fold}
     assert panels.limiar.to_dict() == thresholds
-    assert set(zip(panels.modelo, panels.vp + panels.fn, panels.vn + panels.fp, strict=True)) == {("decision_tree", 60, 60)}
+    assert set(panels.modelo) == {"decision_tree"}
+    assert set(panels.vp + panels.fn) == set(panels.vn + panels.fp) == {60}
     assert len(panels.drop("teste_sem_calibracao")[["roc_auc", "pr_auc", "brier"]].round(12).drop_duplicates()) == 1
     assert panels.roc_auc.min() > 0.95
 

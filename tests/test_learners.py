@@ -265,7 +265,8 @@ def test_the_steadiest_of_the_models_tied_with_the_best_is_chosen():
 def test_every_shuffle_is_a_permutation_of_all_rows(spark, many_slices):
     rows = spark.range(60).selectExpr("id", "if(id < 6, NULL, id) AS x")
     orders = set()
-    for _, copy in to_pandas(with_donors(rows, "id", "x", range(1, 4), seed=1)).fillna(-1).sort_values("id").groupby("repeat"):
+    shuffled = to_pandas(with_donors(rows, "id", "x", range(1, 4), seed=1))
+    for _, copy in shuffled.fillna(-1).sort_values("id").groupby("repeat"):
         assert sorted(copy.donor) == copy.x.tolist() == [-1] * 6 + list(range(6, 60))
         orders.add(tuple(copy.donor))
     assert len(orders) == 3
@@ -274,7 +275,8 @@ def test_every_shuffle_is_a_permutation_of_all_rows(spark, many_slices):
 def test_importance_is_the_loss_from_shuffling_one_predictor_at_a_time(data, frame, rows, monkeypatch):
     monkeypatch.setattr(importance, "MAX_SCORES_AT_ONCE", 1)
     model = refit(data, Logistic())
-    donors = to_pandas(with_donors(frame.select("id"), "id", "id", range(1, 3), seed=1)).sort_values("id").groupby("repeat").donor
+    shuffled = to_pandas(with_donors(frame.select("id"), "id", "id", range(1, 3), seed=1))
+    donors = shuffled.sort_values("id").groupby("repeat").donor
 
     def area(table: pd.DataFrame) -> float:
         features = prepared_in_pandas(rows.query(FITTED), table, PROBLEM.numeric, PROBLEM.categorical)

@@ -56,7 +56,8 @@ def test_the_state_weight_sets_how_far_a_change_is_pulled_to_the_mean(sources):
     state = {"mesorregiao": {"uf": {"sigla": "AA"}}}
     sources.write("estados", [{"codigo_uf": "01", "sigla_uf": "AA"}])
     sources.write("localidades", [{"id": code, "microrregiao": state} for code in after])
-    sources.write("indicador_municipio", [*map(result, after), *[result(code, 2024, rate) for code, rate in after.items()]])
+    rows = [result(code, 2023, 50.0) for code in after] + [result(code, 2024, rate) for code, rate in after.items()]
+    sources.write("indicador_municipio", rows)
     assert_rows(sources.run(pace.shrunken_change, state_weight=0.25), [(2.0,), (14.0,)], "delta_projetado")
     projection = sources.run(pace.municipal_projection, damping=0.5, state_weight=0.25)
     assert_rows(projection, [(51.0, 51.5), (73.0, 76.5)], "projecao_2025", "projecao_2026")
@@ -121,7 +122,8 @@ def test_a_result_is_paired_with_each_of_its_targets(sources):
     sources.write("indicador_municipio", [result(rate=60.0), result("0100002"), result(rede="2")])
     sources.write("meta_municipio", [result(meta_alfabetizacao_2025=target) for target in (60.0, 62.5)])
     expected = [("0100001", -2.5, "NAO_ATINGIU"), ("0100001", 0.0, "ATINGIU"), ("0100002", None, "NAO_ATINGIU")]
-    assert_rows(sources.run(lake.gold_indicator_vs_target), expected, "id_municipio", "gap_meta_2025", "status_meta_2025")
+    view = sources.run(lake.gold_indicator_vs_target)
+    assert_rows(view, expected, "id_municipio", "gap_meta_2025", "status_meta_2025")
 
 
 def test_a_state_year_has_the_sample_deviation_of_its_municipal_rates(sources):
