@@ -17,11 +17,13 @@ class Boosting(TreeRule):
     """At most `trees` rounds; boosting ends with the first that does not lower the loss of the held-back rows.
 
     A tree of `max_depth` levels has at most 2 ** max_depth leaves, split at the edges of `max_bins` quantile bins.
+    That bounds the model on any data, so all rows are fitted.
     """
 
     trees: int = 100
     max_depth: int = 5
     min_leaf: int = 20
+    max_fit_rows: int | None = None
     learning_rate: float = 0.1
     max_bins: int = 256
     held_back_share: float = 0.15

@@ -1,7 +1,7 @@
 """A fitted classifier with its preparation: it scores raw rows, in batches or streams, and can be saved."""
 
 import io
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 from functools import cached_property
 from typing import Self
@@ -168,6 +168,6 @@ def fit_calibrated(folds: TrainingData, rule: Rule) -> tuple[Classifier, Classif
     Each fold's model gets an isotonic map learned on the rows it has not seen, and the folds are averaged.
     """
     *per_fold, whole = enumerate(fit_all(folds, [(layout.subset, rule) for layout in folds.layouts]))
-    steps = fit_isotonic(folds.scores(per_fold, fitted_rows=False), ["fit"], "score", "label")
+    steps = fit_isotonic(folds.scores(per_fold), ["fit"], "score", "label")
     members = [Member(*fit) for fit in per_fold]
     return Classifier(folds.preparation, [Member(*whole)]), Classifier(folds.preparation, members, steps)

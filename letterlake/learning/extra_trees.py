@@ -8,24 +8,31 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from letterlake.functions.hashing import random_bits, uniform_draw
 from letterlake.functions.scalars import constant
 from letterlake.learning.training_data import TrainingData
 from letterlake.learning.trees import IDS_PER_TREE, TreeRule, TreeScorer
+from letterlake.operators.joins import broadcast_limit, measured_bytes
 from letterlake.sources.scratch import temporary_folder
 
 # Trees grow together as long as a level cannot have more open nodes than this, which bounds what is broadcast.
 MAX_OPEN_NODES = 1_000_000
-PLACEMENTS_PER_TASK = 1_000_000
+PLACEMENTS_PER_TASK = 200_000
+
+# A row counts 1 and a positive one this much more, so that a single sum tallies both rows and positives.
+POSITIVE = 2**32
 
 # Within its tree, node n has the children 2n and 2n + 1.
 LEFT_CHILD = f"node + node % {IDS_PER_TREE}"
 
+SplitSearch = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class ExtraTrees(TreeRule):
@@ -39,13 +46,14 @@ class ExtraTrees(TreeRule):
 
 def fit_extra_trees(data: TrainingData, subset: int, rule: ExtraTrees) -> TreeScorer:
     sample = data.sample(subset, rule.max_fit_rows)
-    row_count, width = min(data.row_count(subset), rule.max_fit_rows), len(data.layouts[subset].names)
+    row_count, width = rule.fit_rows(data.row_count(subset)), len(data.layouts[subset].names)
+    # Placements carry no features. They fetch them from the sample, without a shuffle if that is small.
+    rows = F.broadcast(sample) if measured_bytes(sample) <= broadcast_limit(data.spark) else sample
     together = max(1, 2 * MAX_OPEN_NODES // rule.leaves_per_tree(row_count))
     best_splits, levels = _split_search(width, rule), []
     for first in range(0, rule.trees, together):
         trees = range(first, min(first + together, rule.trees))
-        # The sample has at most `max_fit_rows` rows. It is broadcast, so that the placements need not carry features.
-        levels += _grow(_at_roots(sample, trees, row_count), F.broadcast(sample), best_splits, rule.max_depth)
+        levels += _grow(_at_roots(sample, trees, row_count), rows, best_splits, rule.max_depth)
     return TreeScorer.of(_nodes(pa.concat_tables(levels, promote_options="default"), rule.trees), log_odds=False)
 
 
@@ -57,14 +65,12 @@ def _at_roots(sample: DataFrame, trees: range, row_count: int) -> DataFrame:
     return placed.selectExpr(f"tree * {IDS_PER_TREE} + 1 AS node", "key")
 
 
-def _grow(
-    placements: DataFrame, rows: DataFrame, best_splits: Callable[[DataFrame], DataFrame], max_depth: int
-) -> list[pa.Table]:
+def _grow(placements: DataFrame, rows: DataFrame, best_splits: SplitSearch, max_depth: int) -> list[pa.Table]:
     """The splits of the trees in which the rows are placed, one table per level."""
     spark, levels = rows.sparkSession, []
     with temporary_folder(spark) as folder:
         while True:
-            levels.append(best_splits(placements.join(rows, "key")).toArrow())
+            levels.append(best_splits(placements, rows).toArrow())
             growing = levels[-1].filter(pc.field("left_open") | pc.field("right_open"))
             if len(levels) == max_depth or not len(growing):
                 return levels
@@ -79,27 +85,27 @@ def _grow(
             placements = spark.read.schema(placements.schema).parquet(f"{folder}/{len(levels)}")
 
 
-def _drawn_features(width: int, rule: ExtraTrees) -> list[Column]:
-    """A node's candidates. From a random start, a random stride that is coprime to the width never repeats one."""
+def _split_search(width: int, rule: ExtraTrees) -> SplitSearch:
+    """From placements and rows to each open node's counts, its best cut if it has one, and the counts left of that."""
     named = {"sqrt": math.sqrt(width), "log2": math.log2(width)}
-    count = max(1, math.ceil(named[rule.features] if isinstance(rule.features, str) else rule.features * width))
+    draws = range(max(1, math.ceil(named[rule.features] if isinstance(rule.features, str) else rule.features * width)))
+
+    # From a random start, a random stride that is coprime to the width never draws a feature twice.
     strides = [stride for stride in range(1, width + 1) if math.gcd(stride, width) == 1]
-    start = F.pmod(random_bits(rule.seed, "first feature", "node"), F.lit(width))
+    start = F.pmod(random_bits(rule.seed, "start", "node"), F.lit(width)).cast("int").alias("start")
     stride = constant(strides, "array<int>")[F.pmod(random_bits(rule.seed, "stride", "node"), F.lit(len(strides)))]
-    return [((start + step * stride) % width).cast("int") for step in range(count)]
-
-
-def _split_search(width: int, rule: ExtraTrees) -> Callable[[DataFrame], DataFrame]:
-    """From the rows of open nodes to each node's counts, its best cut if it has one, and the counts on either side."""
-    features = _drawn_features(width, rule)
-    values, thresholds, cuts = [], [], []
-    for i, feature in enumerate(features):
-        low, high = F.min(f"x{i}"), F.max(f"x{i}")
-        left = [f"first(t{i}) AS threshold", f"sum(int(x{i} <= t{i})) AS n", f"sum(label * int(x{i} <= t{i})) AS p"]
-        values.append(F.col("features")[feature].alias(f"x{i}"))
-        thresholds.append((low + uniform_draw(rule.seed, f"threshold {i}", "node") * (high - low)).alias(f"t{i}"))
-        cuts.append(F.struct(feature.alias("feature"), *map(F.expr, left)))
-    counts = [F.count("*").alias("rows"), F.sum("label").alias("positives"), F.array(*cuts).alias("cuts")]
+    values = [F.expr(f"features[(start + {i} * stride) % {width}] AS x{i}") for i in draws]
+    values.append(F.expr(f"1 + label * {POSITIVE} AS tally"))
+
+    shares = [uniform_draw(rule.seed, f"threshold {i}", "node") for i in draws]
+    thresholds = [(F.min(f"x{i}") + shares[i] * (F.max(f"x{i}") - F.min(f"x{i}"))).alias(f"t{i}") for i in draws]
+    tallies = [F.expr("sum(tally) AS tally"), *[F.expr(f"sum(if(x{i} <= t{i}, tally, 0)) AS left{i}") for i in draws]]
+    counts = [f"tally % {POSITIVE} AS rows", f"tally DIV {POSITIVE} AS positives"]
+    cuts = ", ".join(
+        f"struct((start + {i} * stride) % {width} AS feature, t{i} AS threshold, "
+        f"left{i} % {POSITIVE} AS n, left{i} DIV {POSITIVE} AS p)"
+        for i in draws
+    )
 
     # The Gini impurity of the two sides is least where this is greatest.
     purity = "cut.p * cut.p / cut.n + pow(positives - cut.p, 2) / (rows - cut.n)"
@@ -110,10 +116,19 @@ def _split_search(width: int, rule: ExtraTrees) -> Callable[[DataFrame], DataFra
         f"rows - n >= {2 * rule.min_leaf} AND positives - p NOT IN (0, rows - n) AS right_open",
     ]
 
-    def best_splits(members: DataFrame) -> DataFrame:
-        drawn = members.select("node", "label", *values)
-        tried = drawn.join(F.broadcast(drawn.groupBy("node").agg(*thresholds)), "node").groupBy("node").agg(*counts)
-        return tried.selectExpr("node", "rows", "positives", best).selectExpr("*", f"{LEFT_CHILD} AS left", *sides)
+    def best_splits(placements: DataFrame, rows: DataFrame) -> DataFrame:
+        drawn = placements.select("*", start, stride.alias("stride")).join(rows, "key").select("node", *values)
+        cut_at = F.broadcast(drawn.groupBy("node").agg(*thresholds))
+        return (
+            drawn.join(cut_at, "node")
+            .groupBy("node")
+            .agg(*tallies)
+            .select("*", start, stride.alias("stride"))
+            .join(cut_at, "node")
+            .selectExpr("node", *counts, f"array({cuts}) AS cuts")
+            .selectExpr("node", "rows", "positives", best)
+            .selectExpr("*", f"{LEFT_CHILD} AS left", *sides)
+        )
 
     return best_splits
 

@@ -38,7 +38,7 @@ class Family:
 FAMILIES = {
     "logistic": Family(Logistic(), {"c": [0.01, 0.1, 0.5, 1.0, 5.0, 20.0], "balanced": [False, True]}),
     "decision_tree": Family(
-        Forest(trees=1, max_depth=6, min_leaf=30, features=1.0, max_bins=256, bootstrap=False),
+        Forest(trees=1, max_depth=6, min_leaf=30, max_fit_rows=None, features=1.0, max_bins=256, bootstrap=False),
         {"max_depth": [3, 4, 6, 8, 12], "min_leaf": [10, 30, 60, 100], "criterion": ["gini", "entropy"]},
     ),
     "random_forest": Family(

@@ -32,6 +32,7 @@ class Logistic:
 
     c: float = 1.0
     balanced: bool = False
+    max_fit_rows: ClassVar[None] = None
 
 
 @dataclass(frozen=True)

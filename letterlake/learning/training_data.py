@@ -16,7 +16,7 @@ from letterlake.functions.hashing import random_bits
 from letterlake.functions.scalars import holds
 from letterlake.learning.arrays import cached_for_passes, to_arrays
 from letterlake.learning.preparation import Layout, Preparation
-from letterlake.operators.splitting import bounded_sample
+from letterlake.operators.splitting import lowest_hashes
 from letterlake.session import run_together
 from letterlake.settings import SEED
 from letterlake.sources.scratch import materialize
@@ -73,7 +73,7 @@ class TrainingData:
                 raise ValueError(f"{problem.label} must be 0 or 1 in every row")
             self.class_counts[:, value] = per_subset
 
-        self._source, self._fitted = self.preparation.with_slots(rows), fitted
+        self._source, self._fitted, self._last_keys = self.preparation.with_slots(rows), fitted, {}
         self._identity = [random_bits(SEED, "training", problem.key).alias("key"), label.alias("label")]
         roles = [
             F.array(*map(holds, fitted)).alias("fitted"),
@@ -103,26 +103,40 @@ class TrainingData:
         counts = self.class_counts[subset]
         return counts.sum() / (2 * counts) if balanced else np.ones(2)
 
-    def sample(self, subset: int, max_rows: int) -> DataFrame:
-        """The `key`, `label` and `features` of the subset's fit rows, or of `max_rows` random ones if it has more.
+    def sample(self, subset: int, max_rows: int | None) -> DataFrame:
+        """The `key`, `label` and `features` of the subset's fit rows, or of the `max_rows` with the lowest key hashes.
 
         They are stored in a layout that follows from the keys alone, which makes Spark ML's random draws repeatable.
         """
         count, features = self.row_count(subset), self.layouts[subset].vector().alias("features")
-        fitted = self._source.where(self._fitted[subset]).select(*self._identity, features)
-        rows = bounded_sample(fitted, "key", count, max_rows)
-        tasks = math.ceil(min(count, max_rows) / SAMPLE_ROWS_PER_TASK)
-        return materialize(rows.repartition(tasks, "key").sortWithinPartitions("key"))
-
-    def scores(self, fits: Sequence[tuple[int, Scorer]], fitted_rows: bool = True) -> DataFrame:
-        """Score the held-out and, if asked, the fitted rows of each (subset, scorer); `fit` numbers these."""
+        rows = self._source.where(self._fitted[subset]).select(*self._identity, features)
+        tasks = math.ceil(min(count, max_rows or count) / SAMPLE_ROWS_PER_TASK)
+        sampled = rows.where(F.col("key") <= self._last_key(subset, max_rows))
+        return materialize(sampled.repartition(tasks, "key").sortWithinPartitions("key"))
+
+    def _last_key(self, subset: int, max_rows: int | None) -> int:
+        """The highest key in the subset's sample."""
+        count = self.row_count(subset)
+        if count <= (max_rows or count):
+            return np.iinfo(np.int64).max
+        if (subset, max_rows) not in self._last_keys:
+            keys = lowest_hashes(self.rows.where(F.col("fitted")[subset]).select("key"), "key", count, max_rows)
+            self._last_keys[subset, max_rows] = keys.agg(F.max("key")).first()[0]
+        return self._last_keys[subset, max_rows]
+
+    def scores(self, fits: Sequence[tuple[int, Scorer]], fitted_rows: Sequence[int | None] = ()) -> DataFrame:
+        """Score the held-out rows of each (subset, scorer); `fit` numbers these.
+
+        Given each fit's bound on its rows in `fitted_rows`, also score the very rows that it was fitted on.
+        """
         layouts = self.layouts
+        last_keys = [self._last_key(subset, bound) for (subset, _), bound in zip(fits, fitted_rows, strict=False)]
 
         def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in map(to_arrays, map(pa.RecordBatch.to_struct_array, batches)):
                 for subset, group in groupby(enumerate(fits), lambda entry: entry[1][0]):
                     held_out = batch["held_out"][:, subset]
-                    rows = np.flatnonzero(held_out | (batch["fitted"][:, subset] & fitted_rows))
+                    rows = np.flatnonzero(held_out | (batch["fitted"][:, subset] & bool(last_keys)))
                     matrix = layouts[subset].matrix(batch, rows)
                     for number, (_, scorer) in group:
                         score = scorer.score(matrix)
@@ -133,7 +147,8 @@ class TrainingData:
                             "score": score,
                             "probability": sigmoid(score) if scorer.log_odds else score,
                         }
-                        yield pa.record_batch(columns)
+                        sampled = batch["key"][rows] <= last_keys[number] if last_keys else False
+                        yield pa.record_batch(columns).filter(held_out[rows] | sampled)
 
         schema = "fit int, held_out boolean, label int, score double, probability double"
         return self.rows.mapInArrow(score_batches, schema)

@@ -28,19 +28,24 @@ CHUNK_CELLS = 2**16
 class TreeRule:
     """`trees` trees, which grow until a split would leave fewer than `min_leaf` rows on one side.
 
-    Such trees grow with their rows. The one bound on the model's size is therefore `max_fit_rows`: given more labelled
-    rows, the trees are fitted on a random sample of that many. Preparation, scores and measures use every row.
+    Such trees grow with their rows: 400 of them take about 2 kB per row, in every task that scores. The one bound on
+    the model's size is therefore `max_fit_rows`. Given more labelled rows, the trees are fitted on a random sample of
+    that many, and still score every row. None fits on all rows.
     """
 
     trees: int = 400
     max_depth: int = DEEPEST
     min_leaf: int = 5
-    max_fit_rows: int = 100_000
+    max_fit_rows: int | None = 10_000
     seed: int = SEED
 
+    def fit_rows(self, rows: int) -> int:
+        """How many of this many labelled rows the trees are fitted on."""
+        return min(rows, self.max_fit_rows or rows)
+
     def leaves_per_tree(self, rows: int) -> int:
         """The most leaves that one tree can have, given this many labelled rows."""
-        return min(2**self.max_depth, min(rows, self.max_fit_rows) // self.min_leaf + 1)
+        return min(2**self.max_depth, self.fit_rows(rows) // self.min_leaf + 1)
 
 
 def chunks(count: int, cells_each: int) -> list[slice]:

@@ -3,7 +3,7 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType, VariantType
 
@@ -47,6 +47,10 @@ def measured_bytes(frame: DataFrame) -> int:
     return frame.agg(F.sum(_value_bytes(F.struct("*"), frame.schema))).first()[0] or 0
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def balanced_join(
     facts: DataFrame, other: DataFrame, on: Sequence[str], how: str = "left", hot: DataFrame | None = None
 ) -> DataFrame:
@@ -57,8 +61,7 @@ def balanced_join(
     the few keys to salt.
     """
     other = materialize(other)
-    limit = int(facts.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    if measured_bytes(other) <= limit:
+    if measured_bytes(other) <= broadcast_limit(facts.sparkSession):
         return facts.join(F.broadcast(other), list(on), how)
     return salted_join(facts, other, on, how) if hot is None else _spread_left(facts, other, on, how, hot)
 

@@ -5,7 +5,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from letterlake.functions.hashing import random_bits, uniform_draw
+from letterlake.functions.hashing import random_bits
+from letterlake.functions.scalars import ColumnLike, as_column
 from letterlake.operators.ordering import running_totals
 from letterlake.settings import SEED
 
@@ -39,12 +40,15 @@ def holdout_rows(split: DataFrame) -> DataFrame:
     return split.where(F.col("conjunto") == TEST)
 
 
-def bounded_sample(frame: DataFrame, key: str, rows: int, limit: int, seed: int = SEED) -> DataFrame:
-    """All of a frame's `rows` rows, or the `limit` with the lowest draws if it has more. Keys must be unique.
+def lowest_hashes(frame: DataFrame, hashed: ColumnLike, rows: int, limit: int) -> DataFrame:
+    """Of a frame's `rows` rows, the `limit` with the lowest values of a uniform 64-bit hash.
 
-    Rows whose draw is far too high are dropped where they are read, so little more than the sample is sorted.
+    Rows whose hash is far too high are dropped where they are read, so little more than the result is sorted.
     """
-    if rows <= limit:
-        return frame
-    draw = uniform_draw(seed, "sample", key)
-    return frame.where(draw < (limit + 10 * math.sqrt(limit) + 30) / rows).orderBy(draw, key).limit(limit)
+    share = (limit + 10 * math.sqrt(limit) + 30) / rows
+    return frame.where(as_column(hashed) < (share - 0.5) * 2.0**64).orderBy(hashed).limit(limit)
+
+
+def bounded_sample(frame: DataFrame, key: str, rows: int, limit: int, seed: int = SEED) -> DataFrame:
+    """All of a frame's `rows` rows, or `limit` random ones if it has more. Keys must be unique."""
+    return frame if rows <= limit else lowest_hashes(frame, random_bits(seed, "sample", key), rows, limit)

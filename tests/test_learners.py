@@ -164,6 +164,13 @@ def test_trees_are_fitted_on_a_bounded_sample_and_score_every_row(data, frame):
     assert np.isfinite(probabilities(model, frame)).sum() == 1500
 
 
+def test_a_sampled_fit_is_measured_on_the_rows_it_was_fitted_on(data):
+    memorising = Forest(trees=1, min_leaf=1, features=1.0, bootstrap=False, max_fit_rows=40)
+    (trial,) = validation.run_trials(data, [memorising], [0])
+    assert sum(trial.fitted[0][cell] for cell in ("vp", "vn", "fp", "fn")) == 40
+    assert trial.mean(fitted=True) > 0.99
+
+
 def test_boosted_scores_are_those_of_the_spark_ml_model(data, frame, monkeypatch):
     fitted, fit = [], GBTClassifier.fit
     monkeypatch.setattr(GBTClassifier, "fit", lambda *arguments: fitted.append(fit(*arguments)) or fitted[0])
