@@ -2,5 +2,5 @@
 
 Operators that describe rows return their input with columns added. An added column replaces an input column of
 the same name, and every other input column passes through unchanged, whatever it is called. A null text counts
-as the empty text.
+as the empty text, and an empty table gives an empty result.
 """

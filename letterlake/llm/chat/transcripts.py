@@ -40,6 +40,7 @@ def format_conversations(
     Repeated rows count once. Null turns come last, and ties are ordered by a hash of the message. Null roles and
     texts are left out of the JSON, and rows with a null key form one conversation. A conversation of more than
     `max_part_messages` messages is returned in numbered parts, so that no task ever holds an unbounded one.
+    Empty and very long texts are kept as they are, and an empty table gives no rows.
     """
     log = _with_parts(_log(messages, key, text), max_part_messages)
     links = _links(log)

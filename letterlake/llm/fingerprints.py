@@ -25,10 +25,11 @@ SAMPLE_TYPE = np.dtype("<u2")
 def add_fingerprints(
     documents: DataFrame, text: str = "text", name: str = "fingerprint", samples: int = SAMPLES, seed: int = SEED
 ) -> DataFrame:
-    """Add the binary fingerprint `name` of each whole text. Nothing is shuffled.
+    """Add the binary fingerprint `name` of each whole text, however long. Nothing is shuffled.
 
     Texts with the same words in any order, and so repeated rows, have equal fingerprints. A text without words,
     or a null, has the fingerprint of all zeros. Words that tie for a sample are told apart by their hashes.
+    An empty table stays empty, and only an input column of that name is replaced.
     """
     sample = sliced_udf(lambda texts: _sample_texts(texts, samples, seed), "binary")
     return documents.withColumn(name, sample(whole_text(text)))

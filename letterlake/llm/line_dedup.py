@@ -35,7 +35,8 @@ def remove_boilerplate(
     Lines are compared without their outer blanks and count once per page. Blank lines stay, as does a line at
     exactly the share or on fewer than `min_pages` pages. Every row is a page, repeated or not, and every row is
     returned: a null text stays null, and a page of nothing but boilerplate becomes empty. Pages without a host
-    form one site. `key` only spreads copies of a page over the tasks, so it may be null or repeat.
+    form one site. `key` only spreads copies of a page over the tasks, so it may be null or repeat. An empty
+    table stays empty, and other columns pass through whatever they are called.
 
     Lines travel as 64-bit hashes and are counted before the shuffle; the texts, of any length, move once.
     """

@@ -25,7 +25,8 @@ def cut_pieces(
     """One row per piece of each document's ids and closing separator: `piece`, `start`, `length` and its own ids.
 
     Only a document beyond the capacity is cut, into full pieces after a first one that takes the remainder. Null
-    or empty ids give the separator alone.
+    or empty ids give the separator alone. Repeated rows are each cut, and input columns named like a result are
+    replaced.
     """
     closed = F.concat(F.coalesce(named(ids), F.lit(b"")), F.lit(np.array(separator, ID_TYPE).tobytes()))
     rows = boxed(encoded.withColumn(ids, closed), total=id_count(ids))
@@ -46,7 +47,8 @@ def pack_pieces(
     Only the number of pieces of each length leaves the cluster; `plan_layouts` turns it into slots. The n-th piece
     of a length along `order` takes that length's n-th slot, and this numbering is spread over all tasks however
     common a length is. Pieces that tie in the order, as repeated rows do, take neighbouring slots. A piece whose
-    length is null, below 1 or above the capacity fits no sequence, and gets nulls.
+    length is null, below 1 or above the capacity fits no sequence, and gets nulls. An empty table stays empty, and
+    input columns named like a result are replaced.
     """
     size = named(length).cast("bigint")
     fitting = F.when(size.between(1, capacity), size)

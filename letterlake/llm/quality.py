@@ -69,7 +69,8 @@ def judge_quality(
     A word is a run of anything but ASCII white space, and only lines with a word count. `n_repeat_words` are
     the words inside 8-word windows that occur more than once, `n_stutter_words` those equal to the word before.
     A null or empty text has all counts and ratios 0. A text of n words takes O(n log n) and is judged whole;
-    repeated rows each get their verdict. There is no shuffle and no Python.
+    repeated rows each get their verdict, and an empty table stays empty. Input columns named like a result are
+    replaced. There is no shuffle and no Python.
     """
 
     def with_verdict(counts: Column) -> Column:

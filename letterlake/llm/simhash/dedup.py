@@ -50,7 +50,8 @@ def near_duplicate_groups(
 
     Fingerprints link at `max_distance` or fewer differing bits, and a group is whatever links connect. Texts
     without words link like any other. Rows with null or repeated keys are documents of their own, and
-    `component_id` is null only if all keys of the group are. Other input columns are ignored.
+    `component_id` is null only if all keys of the group are. Other input columns are ignored, and an empty table
+    gives no rows.
 
     Texts are read once and never shuffled. Copies are counted away before the search, and no task holds more than
     `max_leaves` fingerprints of a group.
@@ -76,6 +77,7 @@ def drop_near_duplicates(
     """Exactly one row, with all its columns, of each group of `near_duplicate_groups`: that with the least key.
 
     Null keys come last. Among rows with equal keys a hash of their content decides, so the choice is repeatable.
+    Columns pass through whatever they are called, and an empty table stays empty.
     """
     label = F.struct(
         named(key).isNull().alias("unkeyed"), named(key).alias("key"), F.xxhash64(whole_text(text)).alias("content")

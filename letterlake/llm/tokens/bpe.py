@@ -25,7 +25,8 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, text: str = "text") ->
     """Add `token_ids`, the ids that the vocabulary's own library gives the text without added tokens.
 
     A null or empty text has no ids. Among pairs of equal rank the leftmost merges first. A pre-token of n bytes
-    takes O(n log n), so texts of any length are encoded whole. Repeated rows each get their result.
+    takes O(n log n), so texts of any length are encoded whole. Repeated rows each get their result, an empty table
+    stays empty, and only an input column named `token_ids` is replaced.
     """
     splitter = Splitter(character_kinds(), vocabulary.special_strings)
     unmerged_tokens = vocabulary.tokens.take(vocabulary.unmerged_ids)
@@ -45,7 +46,8 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, text: str = "text") ->
 def decode(encoded: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids") -> DataFrame:
     """Add `decoded`, the bytes that the ids stand for; a part of a text need not be valid UTF-8.
 
-    Null ids give no bytes, and an id outside the vocabulary gives the replacement character.
+    Null ids give no bytes, and an id outside the vocabulary gives the replacement character. Rows and other columns
+    are treated as by `encode`.
     """
     tokens = pa.concat_arrays([vocabulary.tokens, pa.nulls(1, pa.binary())]).fill_null(UNKNOWN_TOKEN)
 

@@ -27,7 +27,7 @@ def count_tokens(documents: DataFrame, vocabulary: Vocabulary, text: str = "text
     """Add `n_tokens`, the number of ids that `encode` gives the whole text, however long it is.
 
     A special string inside a text is one token. A null or empty text has none, and repeated rows each get their
-    count. Nothing is shuffled.
+    count. An empty table stays empty, and only an input column named `n_tokens` is replaced. Nothing is shuffled.
     """
     splitter = Splitter(character_kinds(), vocabulary.special_strings)
     proven = whole_tokens(vocabulary)

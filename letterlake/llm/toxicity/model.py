@@ -48,7 +48,8 @@ class ToxicityModel:
         """Add `score`, the probability that the whole text is toxic, and `predicted`, 1 from the threshold on.
 
         Only the text counts, so repeated texts score alike. A null or empty text is scored as one without hostile
-        words. A model without trees gives every row `toxic_share`. Nothing is shuffled.
+        words. A model without trees gives every row `toxic_share`. Texts of any length are read to the end, an empty
+        table stays empty, and input columns named like a result are replaced. Nothing is shuffled.
         """
         if self.trees is None:
             scored = boxed(documents, score=F.lit(self.toxic_share))

@@ -44,7 +44,8 @@ def write_warc(
     Of the rows with equal payloads of at least `min_revisit_bytes`, that with the least key is the response and
     the others revisit it. Null keys come last, and equal keys are ordered by URL. Rows equal in key, URL and
     payload give equal records. A null `html` is an empty payload, a missing URL is written as about:blank, and
-    characters that a header cannot hold are percent-encoded. Other columns are ignored.
+    characters that a header cannot hold are percent-encoded. Payloads of any length are written whole. Other
+    columns are ignored, and an empty table gives a folder without archives.
 
     Each task writes under a hidden name and renames its file when it is whole, so a lost task leaves no partial
     archive. `_SUCCESS` marks a finished folder.
