@@ -5,8 +5,10 @@ features, a second counts the classes left of a threshold drawn in each range, a
 """
 
 import math
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,9 @@ from letterlake.functions.scalars import constant
 from letterlake.learning.training_data import TrainingData
 from letterlake.learning.trees import IDS_PER_TREE, TreeRule, TreeScorer
 from letterlake.operators.joins import broadcast_limit, measured_bytes
-from letterlake.sources.scratch import temporary_folder
+from letterlake.operators.reshaping import union_all
+from letterlake.session import run_together
+from letterlake.sources.scratch import materialize, temporary_folder
 
 # Trees grow together as long as a level cannot have more open nodes than this, which bounds what is broadcast.
 MAX_OPEN_NODES = 1_000_000
@@ -43,26 +47,51 @@ class ExtraTrees(TreeRule):
 
     features: str | float = "sqrt"
 
+    def draws(self, width: int) -> int:
+        named = {"sqrt": math.sqrt(width), "log2": math.log2(width)}
+        return max(1, math.ceil(named[self.features] if isinstance(self.features, str) else self.features * width))
 
-def fit_extra_trees(data: TrainingData, subset: int, rule: ExtraTrees) -> TreeScorer:
-    sample = data.sample(subset, rule.max_fit_rows)
-    row_count, width = rule.fit_rows(data.row_count(subset)), len(data.layouts[subset].names)
+
+def fit_extra_trees(data: TrainingData, requests: Sequence[tuple[int, ExtraTrees]]) -> list[TreeScorer]:
+    """Fit each (subset, rule). Subsets with the same rule and number of draws share their jobs."""
+    groups = defaultdict(list)
+    for subset, rule in requests:
+        groups[rule, rule.draws(len(data.layouts[subset].names))].append(subset)
+    fitted = run_together(data.spark, [partial(_fit_together, data, own, *group) for group, own in groups.items()])
+    scorers = {request: scorer for group in fitted for request, scorer in group.items()}
+    return [scorers[request] for request in requests]
+
+
+def _fit_together(
+    data: TrainingData, subsets: Sequence[int], rule: ExtraTrees, draws: int
+) -> dict[tuple[int, ExtraTrees], TreeScorer]:
+    """The trees of subset s are numbered from s * rule.trees, so that a node's id tells its subset."""
+    samples = (data.sample(subset, rule.max_fit_rows).withColumn("subset", F.lit(subset)) for subset in subsets)
+    sample = materialize(union_all(samples).withColumn("key", F.xxhash64("subset", "key")))
     # Placements carry no features. They fetch them from the sample, without a shuffle if that is small.
-    rows = F.broadcast(sample) if measured_bytes(sample) <= broadcast_limit(data.spark) else sample
-    together = max(1, 2 * MAX_OPEN_NODES // rule.leaves_per_tree(row_count))
-    best_splits, levels = _split_search(width, rule), []
-    for first in range(0, rule.trees, together):
-        trees = range(first, min(first + together, rule.trees))
-        levels += _grow(_at_roots(sample, trees, row_count), rows, best_splits, rule.max_depth)
-    return TreeScorer.of(_nodes(pa.concat_tables(levels, promote_options="default"), rule.trees), log_odds=False)
+    rows = sample.select("key", "features")
+    rows = F.broadcast(rows) if measured_bytes(rows) <= broadcast_limit(data.spark) else rows
 
+    counts = list(map(data.row_count, subsets))
+    waves = min(rule.trees, math.ceil(rule.trees * sum(map(rule.leaves_per_tree, counts)) / 2 / MAX_OPEN_NODES))
+    best_splits = _split_search([len(layout.names) for layout in data.layouts], range(draws), rule)
+    row_count = sum(map(rule.fit_rows, counts))
+    roots = [_at_roots(sample, row_count, range(wave, rule.trees, waves)) for wave in range(waves)]
+    grown = run_together(data.spark, [partial(_grow, each, rows, best_splits, rule.max_depth) for each in roots])
 
-def _at_roots(sample: DataFrame, trees: range, row_count: int) -> DataFrame:
-    """Every row in the root of every tree. A task gets whole trees, so a node is summed up before any shuffle."""
+    splits = pa.concat_tables([level for levels in grown for level in levels], promote_options="default")
+    owners = splits["node"].to_numpy() // (rule.trees * IDS_PER_TREE)
+    nodes = {subset: _nodes(splits.filter(owners == subset), rule.trees) for subset in subsets}
+    return {(subset, rule): TreeScorer.of(own, log_odds=False) for subset, own in nodes.items()}
+
+
+def _at_roots(sample: DataFrame, row_count: int, trees: range) -> DataFrame:
+    """Every row in the root of these trees of its subset. A task gets whole trees, and sums up their nodes alone."""
     tasks = min(len(trees), len(trees) * row_count // PLACEMENTS_PER_TASK + 1)
-    keys = sample.select("key", F.expr(f"explode(sequence(0, {tasks - 1})) AS task")).repartitionById(tasks, "task")
-    placed = keys.select("key", F.expr(f"explode(sequence({trees.start} + task, {trees[-1]}, {tasks})) AS tree"))
-    return placed.selectExpr(f"tree * {IDS_PER_TREE} + 1 AS node", "key")
+    dealt = sample.selectExpr("subset", "key", "label", f"explode(sequence(0, {tasks - 1})) AS task")
+    own_trees = f"sequence({trees.start} + task * {trees.step}, {trees[-1]}, {tasks * trees.step})"
+    placed = dealt.repartitionById(tasks, "task").selectExpr("*", f"explode({own_trees}) AS tree")
+    return placed.selectExpr(f"(subset * {trees.stop} + tree) * {IDS_PER_TREE} + 1 AS node", "key", "label")
 
 
 def _grow(placements: DataFrame, rows: DataFrame, best_splits: SplitSearch, max_depth: int) -> list[pa.Table]:
@@ -79,22 +108,26 @@ def _grow(placements: DataFrame, rows: DataFrame, best_splits: SplitSearch, max_
                 placements.join(F.broadcast(steps), "node")
                 .join(rows, "key")
                 .where("if(features[feature] <= threshold, left_open, right_open)")
-                .selectExpr(f"{LEFT_CHILD} + int(features[feature] > threshold) AS node", "key")
+                .selectExpr(f"{LEFT_CHILD} + int(features[feature] > threshold) AS node", "key", "label")
                 .write.parquet(f"{folder}/{len(levels)}")
             )
             placements = spark.read.schema(placements.schema).parquet(f"{folder}/{len(levels)}")
 
 
-def _split_search(width: int, rule: ExtraTrees) -> SplitSearch:
+def _split_search(widths: Sequence[int], draws: range, rule: ExtraTrees) -> SplitSearch:
     """From placements and rows to each open node's counts, its best cut if it has one, and the counts left of that."""
-    named = {"sqrt": math.sqrt(width), "log2": math.log2(width)}
-    draws = range(max(1, math.ceil(named[rule.features] if isinstance(rule.features, str) else rule.features * width)))
-
-    # From a random start, a random stride that is coprime to the width never draws a feature twice.
-    strides = [stride for stride in range(1, width + 1) if math.gcd(stride, width) == 1]
-    start = F.pmod(random_bits(rule.seed, "start", "node"), F.lit(width)).cast("int").alias("start")
-    stride = constant(strides, "array<int>")[F.pmod(random_bits(rule.seed, "stride", "node"), F.lit(len(strides)))]
-    values = [F.expr(f"features[(start + {i} * stride) % {width}] AS x{i}") for i in draws]
+    subset = F.expr(f"node DIV {rule.trees * IDS_PER_TREE}")
+    width = constant(widths, "array<int>")[subset]
+
+    # From a random start, a random stride that is coprime to the number of features never draws one twice.
+    coprimes = [[stride for stride in range(1, each + 1) if math.gcd(stride, each) == 1] for each in widths]
+    strides = constant(coprimes, "array<array<int>>")[subset]
+    walk = [
+        width.alias("width"),
+        F.pmod(random_bits(rule.seed, "start", "node"), width).cast("int").alias("start"),
+        strides[F.pmod(random_bits(rule.seed, "stride", "node"), F.size(strides))].alias("stride"),
+    ]
+    values = [F.expr(f"features[(start + {i} * stride) % width] AS x{i}") for i in draws]
     values.append(F.expr(f"1 + label * {POSITIVE} AS tally"))
 
     shares = [uniform_draw(rule.seed, f"threshold {i}", "node") for i in draws]
@@ -102,7 +135,7 @@ def _split_search(width: int, rule: ExtraTrees) -> SplitSearch:
     tallies = [F.expr("sum(tally) AS tally"), *[F.expr(f"sum(if(x{i} <= t{i}, tally, 0)) AS left{i}") for i in draws]]
     counts = [f"tally % {POSITIVE} AS rows", f"tally DIV {POSITIVE} AS positives"]
     cuts = ", ".join(
-        f"struct((start + {i} * stride) % {width} AS feature, t{i} AS threshold, "
+        f"struct((start + {i} * stride) % width AS feature, t{i} AS threshold, "
         f"left{i} % {POSITIVE} AS n, left{i} DIV {POSITIVE} AS p)"
         for i in draws
     )
@@ -117,13 +150,13 @@ def _split_search(width: int, rule: ExtraTrees) -> SplitSearch:
     ]
 
     def best_splits(placements: DataFrame, rows: DataFrame) -> DataFrame:
-        drawn = placements.select("*", start, stride.alias("stride")).join(rows, "key").select("node", *values)
+        drawn = placements.select("*", *walk).join(rows, "key").select("node", *values)
         cut_at = F.broadcast(drawn.groupBy("node").agg(*thresholds))
         return (
             drawn.join(cut_at, "node")
             .groupBy("node")
             .agg(*tallies)
-            .select("*", start, stride.alias("stride"))
+            .select("*", *walk)
             .join(cut_at, "node")
             .selectExpr("node", *counts, f"array({cuts}) AS cuts")
             .selectExpr("node", "rows", "positives", best)

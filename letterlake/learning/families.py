@@ -18,7 +18,9 @@ from letterlake.settings import SEED
 
 Rule = Logistic | TreeRule
 
-_TREE_FITTERS = {Forest: fit_forest, ExtraTrees: fit_extra_trees, Boosting: fit_boosting}
+# The first kind fits many requests in shared scans; Spark ML takes one at a time.
+_SHARED_FITTERS = {Logistic: fit_logistic, ExtraTrees: fit_extra_trees}
+_SINGLE_FITTERS = {Forest: fit_forest, Boosting: fit_boosting}
 
 
 @dataclass(frozen=True)
@@ -79,7 +81,7 @@ def fit_all(data: TrainingData, requests: Sequence[tuple[int, Rule]]) -> list[Sc
         if not data.has_both_classes(subset):
             negatives, positives = data.class_counts[subset]
             raise SingleClassError(f"both classes are needed to fit, found {negatives} rows of 0 and {positives} of 1")
-    if isinstance(requests[0][1], Logistic):
-        return fit_logistic(data, requests)
-    fits = [partial(_TREE_FITTERS[type(rule)], data, subset, rule) for subset, rule in requests]
-    return run_together(data.spark, fits)
+    kind = type(requests[0][1])
+    if kind in _SHARED_FITTERS:
+        return _SHARED_FITTERS[kind](data, requests)
+    return run_together(data.spark, [partial(_SINGLE_FITTERS[kind], data, *request) for request in requests])

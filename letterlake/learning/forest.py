@@ -1,5 +1,6 @@
 """Single trees and random forests, fitted by Spark ML."""
 
+import math
 import threading
 from dataclasses import dataclass
 from functools import partial
@@ -14,9 +15,9 @@ from letterlake.learning.training_data import TrainingData
 from letterlake.learning.trees import TreeRule, TreeScorer, spark_ml_nodes
 from letterlake.session import MAX_CONCURRENT_ACTIONS, run_together
 
-# A forest is fitted as several smaller ones side by side. Spark holds growing trees as objects many times the size of
-# their node table, so the number of such fits at one time is limited over all forests.
-TREES_PER_FIT = 50
+# A large forest is fitted side by side in parts of at most this many leaves. Spark holds growing trees as objects many
+# times the size of their node table, so the number of such fits at one time is limited over all forests.
+LEAVES_PER_FIT = 125_000
 _growing = threading.Semaphore(MAX_CONCURRENT_ACTIONS)
 
 # For 0/1 labels the variance is half the Gini impurity, so the regressor makes the same splits. It also keeps every
@@ -47,10 +48,12 @@ def fit_forest(data: TrainingData, subset: int, rule: Forest) -> TreeScorer:
     sample = data.sample(subset, rule.max_fit_rows)
     rows = sample.withColumns({"features": array_to_vector("features"), "weight": weight})
     estimator, impurity, share = CRITERIA[rule.criterion]
+    fits = math.ceil(rule.trees * rule.leaves_per_tree(data.row_count(subset)) / LEAVES_PER_FIT)
+    together = math.ceil(rule.trees / fits)
 
     def grow(first_tree: int) -> pa.Table:
         part = estimator(
-            numTrees=min(TREES_PER_FIT, rule.trees - first_tree),
+            numTrees=min(together, rule.trees - first_tree),
             maxDepth=rule.max_depth,
             maxBins=rule.max_bins,
             minInstancesPerNode=rule.min_leaf,
@@ -64,5 +67,5 @@ def fit_forest(data: TrainingData, subset: int, rule: Forest) -> TreeScorer:
         with _growing:
             return spark_ml_nodes(data.spark, part.fit(rows), F.expr(share) / rule.trees, first_tree)
 
-    parts = run_together(data.spark, [partial(grow, first) for first in range(0, rule.trees, TREES_PER_FIT)])
+    parts = run_together(data.spark, [partial(grow, first) for first in range(0, rule.trees, together)])
     return TreeScorer.of(parts, log_odds=False)

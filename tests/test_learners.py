@@ -16,7 +16,7 @@ from letterlake.learning import arrays, classifier, extra_trees, importance, val
 from letterlake.learning.boosting import Boosting
 from letterlake.learning.classifier import Classifier, fit_calibrated, fit_classifier, refit
 from letterlake.learning.extra_trees import ExtraTrees
-from letterlake.learning.families import FAMILIES, Family
+from letterlake.learning.families import FAMILIES, Family, fit_all
 from letterlake.learning.forest import Forest
 from letterlake.learning.importance import rank_by_permutation, with_donors
 from letterlake.learning.logistic import Logistic
@@ -178,9 +178,11 @@ def test_boosted_scores_are_those_of_the_spark_ml_model(data, frame, monkeypatch
     np.testing.assert_allclose(own, spark_ml_probabilities(GBTClassifier(maxIter=1), data, frame), atol=1e-12)
 
 
-def test_every_extra_tree_node_describes_the_rows_that_reach_it(data, rows, matrix, monkeypatch):
-    monkeypatch.setattr(extra_trees, "MAX_OPEN_NODES", 12)
-    trees = scorer_of(data, ExtraTrees(trees=6, max_depth=3, min_leaf=40))
+def test_every_extra_tree_node_describes_the_rows_that_reach_it(frame, rows, matrix, monkeypatch):
+    monkeypatch.setattr(extra_trees, "MAX_OPEN_NODES", 24)
+    rule = ExtraTrees(trees=6, max_depth=3, min_leaf=40)
+    with TrainingData(frame, PROBLEM, [F.expr("gappy IS NOT NULL"), F.expr(FITTED)]) as two_subsets:
+        _, trees = fit_all(two_subsets, [(0, rule), (1, rule)])
     waiting = [(root, np.arange(900)) for root in trees.roots]
     for node, reached in waiting:
         assert trees.cover[node] == len(reached) >= 40
