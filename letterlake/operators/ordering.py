@@ -23,6 +23,11 @@ def ordered_slices(frame: DataFrame, order: Sequence[ColumnLike]) -> DataFrame:
     return materialize(frame.orderBy(*order).withColumn(SLICE, F.spark_partition_id()))
 
 
+def _slice_count(slices: DataFrame) -> int:
+    """The last row tells how many slices there are, so only the last slice is read."""
+    return max((row[SLICE] + 1 for row in slices.select(SLICE).tail(1)), default=0)
+
+
 def _carried_totals(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """For each slice of a group that spans several: the group's sums in earlier slices, and in all.
 
@@ -55,7 +60,7 @@ def running_totals(
     slices = ordered_slices(frame.withColumns(dict(amounts)), [*by, *order])
     rows = slices.withColumn("_group", F.struct(*by) if by else F.col(SLICE) >= 0)
     carried = _carried_totals(rows, names)
-    if (slice_count := slices.rdd.getNumPartitions()) > 1:
+    if (slice_count := _slice_count(slices)) > 1:
         # Each slice gets a task of its own. Left to the window's hash, several would pile up in some tasks.
         rows = rows.repartitionById(slice_count, SLICE)
     else:
