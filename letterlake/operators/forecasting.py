@@ -1,15 +1,14 @@
 """Trends and projections of yearly rates. A series is a short array in its own row, so each is handled alone."""
 
+import math
 from collections.abc import Iterable, Sequence
 from fractions import Fraction
 from itertools import product
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from letterlake.functions.scalars import as_flag, clip
+from letterlake.functions.scalars import as_flag, clip, constant
 from letterlake.operators.joins import balanced_join
 
 # The share of a change that is left a year later, and the weight of its group's mean in a row's change.
@@ -19,7 +18,7 @@ GROUP_WEIGHT = 0.5
 MIN_HOLT_POINTS = 4
 
 # The (alpha, beta) pairs to try. Errors within HOLT_TIE of the least tie, and the earliest pair wins.
-HOLT_GRID = [(alpha / 10, beta / 10) for alpha, beta in product(range(1, 10), repeat=2)]
+HOLT_GRID = [[alpha / 10, beta / 10] for alpha, beta in product(range(1, 10), repeat=2)]
 HOLT_TIE = 1e-6
 
 
@@ -85,34 +84,36 @@ def project_trends(trends: DataFrame, years: range, floor: float | None = 0.0, d
     )
 
 
-def _tune_holt(series: pa.Array) -> pa.Array:
-    """Run Holt's recurrence with every pair of weights, a row per series and a column per pair; keep the best."""
-    lengths, values = series.value_lengths().to_numpy()[:, None], series.flatten().to_numpy()
-    starts = lengths.cumsum(axis=0) - lengths
-    alpha, beta = np.array(HOLT_GRID).T
+def _smooth(rates: Column, alpha: Column, beta: Column) -> Column:
+    """Holt's recurrence with one pair of weights: the final level and trend, and the sum of squared misses."""
 
-    # The first two values fix the start, and the second is predicted without error whatever the weights.
-    error = np.zeros((len(series), len(HOLT_GRID)))
-    level = values[starts + 1] + error
-    trend = level - values[starts]
-    for place in range(2, lengths.max()):
-        continues = place < lengths
-        predicted = level + trend * continues
-        miss = (values.take(starts + place, mode="clip") - predicted) * continues
-        level, trend, error = predicted + alpha * miss, trend + alpha * beta * miss, error + miss * miss
+    def state(**fields: Column) -> Column:
+        return F.struct(*[value.alias(name) for name, value in dict(alpha=alpha, beta=beta, **fields).items()])
+
+    def step(before: Column, rate: Column) -> Column:
+        predicted = before["level"] + before["trend"]
+        miss = rate - predicted
+        trend = before["trend"] + alpha * beta * miss
+        return state(level=predicted + alpha * miss, trend=trend, error=before["error"] + miss * miss)
 
-    rows, best = np.arange(len(series)), (error <= error.min(axis=1, keepdims=True) + HOLT_TIE).argmax(axis=1)
-    fitted = {"alpha": alpha[best], "beta": beta[best], "level": level[rows, best], "trend": trend[rows, best]}
-    return pa.record_batch(fitted).to_struct_array()
+    # The first two values fix the start, and the second is predicted without error whatever the weights.
+    start = state(level=rates[1], trend=rates[1] - rates[0], error=F.lit(0.0))
+    return F.aggregate(F.slice(rates, 3, F.size(rates)), start, step)
 
 
 def with_holt(trends: DataFrame) -> DataFrame:
-    """Add the struct `holt`: each series' best alpha and beta, and its final level and trend.
+    """Add the struct `holt`: each series' best alpha and beta, its final level and trend, and their error.
 
     It is null below four points, where every pair of weights has the same error and there is nothing to tune.
     """
-    tune = F.arrow_udf(_tune_holt, "alpha double, beta double, level double, trend double")
-    return trends.withColumn("holt", F.when(F.size("rates") >= MIN_HOLT_POINTS, tune("rates")))
+    rates, fits = F.col("rates"), F.col("holt")
+    tried = F.transform(constant(HOLT_GRID, "array<array<double>>"), lambda pair: _smooth(rates, pair[0], pair[1]))
+
+    def earliest_near(least: Column) -> Column:
+        return F.get(F.filter(fits, lambda fit: fit["error"] <= least + HOLT_TIE), 0)
+
+    best = F.aggregate(fits, F.lit(math.inf), lambda least, fit: F.least(least, fit["error"]), earliest_near)
+    return trends.withColumn("holt", F.when(F.size(rates) >= MIN_HOLT_POINTS, tried)).withColumn("holt", best)
 
 
 def holt_at(year: Column) -> Column:

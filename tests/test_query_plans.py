@@ -3,7 +3,7 @@
 import re
 
 from letterlake.plans.base_table.jobs import target_labels
-from letterlake.plans.projection.series import municipal_trend_scenarios
+from letterlake.plans.projection.series import holt_forecast, municipal_trend_scenarios
 from letterlake.plans.scores.jobs import best_threshold, roc_and_precision_recall_curves
 from tests.helpers import plan_of
 
@@ -27,6 +27,12 @@ def test_trends_need_a_single_shuffle(spark, small_tables):
     assert plan_of(municipal_trend_scenarios(spark, small_tables)).count(") Exchange") == 1
 
 
+def test_smoothing_stays_in_the_jvm_and_tries_the_grid_once(spark, small_tables):
+    plan = plan_of(holt_forecast(spark, small_tables))
+    assert "Python" not in plan
+    assert plan.count("transform(") == 1
+
+
 def test_running_totals_keep_each_slice_in_its_own_task(spark, small_tables, many_slices):
     sizes = roc_and_precision_recall_curves(spark, small_tables).rdd.glom().map(len).collect()
     assert len(sizes) == 8
