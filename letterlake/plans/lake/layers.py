@@ -4,11 +4,11 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from letterlake.operators.quality import route
+from letterlake.operators.quality import PASSED, route
 from letterlake.plans.lake import views
 from letterlake.plans.lake.entities import (
     COUNTRY_TARGETS,
@@ -71,9 +71,11 @@ class Lake:
         bronze = self.bronze(entity)
 
         def write(path: str) -> StructType:
-            passed, rejected = route(entity.to_silver(self.workspace.read(bronze), self.workspace.run_time))
-            sides = [partial(formats.replace_table, passed, path, "ano"), partial(self._quarantine, entity, rejected)]
-            run_together(self.spark, sides)
+            checked, counts = entity.to_silver(self.workspace.read(bronze), self.workspace.run_time), Observation()
+            # Rejects are counted while the others are written, so a clean table is scanned only once.
+            passed, _ = route(checked.observe(counts, F.count_if(~F.col(PASSED)).alias("rejects")))
+            formats.replace_table(passed, path, "ano")
+            self._quarantine(entity, checked, counts.get["rejects"])
             return passed.schema
 
         return self.workspace.ensure(f"lake/silver/pass/{entity.name}", write, [bronze], force)
@@ -118,8 +120,9 @@ class Lake:
     def quarantine_path(self, entity: Entity) -> str:
         return self.workspace.path(f"lake/silver/quarantine/{entity.name}")
 
-    def _quarantine(self, entity: Entity, rejected: DataFrame) -> None:
+    def _quarantine(self, entity: Entity, checked: DataFrame, rejects: int) -> None:
         # A clean run writes nothing, unless it has to supersede the rejects of an earlier run of the day.
         today = f"{self.quarantine_path(entity)}/{QUARANTINE_DAY}={self.workspace.run_day}"
-        if files.exists(self.spark, today) or not rejected.isEmpty():
+        if rejects or files.exists(self.spark, today):
+            _, rejected = route(checked)
             formats.replace_table(rejected, today)
