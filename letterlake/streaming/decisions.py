@@ -20,16 +20,29 @@ from letterlake.streaming.runner import FILES_PER_BATCH, catch_up, stream_source
 STATISTICS = "agente string, perfil bigint, id_intervencao bigint, n bigint, media double, desvio double"
 POLICY = "perfil bigint, decisoes bigint, id_intervencao bigint, ganho_esperado_pp double, proxima_intervencao bigint"
 
+# Profiles are dealt to this many folders, however many there are. A batch rewrites only folders with a change.
+PROFILE_FOLDERS = 64
+FOLDER = "folder"
+
+
+def read_profiles(spark: SparkSession, path: str, columns: StructType) -> DataFrame:
+    """The table that `upsert_profiles` keeps; it is empty before the first upsert."""
+    schema = StructType(list(columns)).add(FOLDER, "long")
+    return formats.read_partitioned(spark, path, FOLDER, schema, allow_empty=True).drop(FOLDER)
+
 
 def upsert_profiles(current: DataFrame, path: str) -> None:
-    """Replace the stored rows of each profile for which `current` holds anything new.
+    """Replace the stored rows of each profile for which `current` holds anything new; other profiles keep theirs.
 
     What is new is judged against the table, not against the previous batch. A replayed batch therefore
     changes nothing, and one that was stopped halfway is completed.
     """
-    stored = formats.read_partitioned(current.sparkSession, path, "perfil", current.schema, allow_empty=True)
-    changed = current.subtract(stored).select("perfil")
-    formats.replace_partitions(materialize(current.join(changed, "perfil", "semi")), path, "perfil")
+    folder = F.pmod("perfil", F.lit(PROFILE_FOLDERS)).alias(FOLDER)
+    stored = read_profiles(current.sparkSession, path, current.schema)
+    changed = materialize(current.subtract(stored).select("perfil"))
+    merged = current.join(changed, "perfil", "semi").unionByName(stored.join(changed, "perfil", "anti"))
+    touched = merged.select("*", folder).join(changed.select(folder), FOLDER, "semi")
+    formats.replace_partitions(materialize(touched), path, FOLDER)
 
 
 def _maintain(statistics: DataFrame, derive: Callable[[DataFrame], DataFrame], folder: str, schema: str) -> DataFrame:
@@ -41,7 +54,7 @@ def _maintain(statistics: DataFrame, derive: Callable[[DataFrame], DataFrame], f
 
     writer = statistics.writeStream.outputMode("complete").foreachBatch(store)
     catch_up(statistics.sparkSession, writer, f"{folder}/checkpoint")
-    return formats.read_partitioned(statistics.sparkSession, table, "perfil", columns, allow_empty=True)
+    return read_profiles(statistics.sparkSession, table, columns)
 
 
 def _running_statistics(workspace: Workspace, catalogue: Catalogue, files_per_batch: int, *by: str) -> DataFrame:

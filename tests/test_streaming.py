@@ -54,7 +54,8 @@ def test_a_stream_resumes_where_another_application_stopped(log):
 def test_a_replayed_batch_changes_nothing_and_other_profiles_stay(log, monkeypatch):
     log.run(decisions.stream_policy_upsert)
     table = log.root / "streams/policy/table"
-    other_profile = data_files(table / "perfil=1")
+    other_profile = data_files(table / "folder=1")
+    assert other_profile
     log.write("decisoes", [decision(3, 0, 2, 5.0)], part=1)
     upsert = decisions.upsert_profiles
 
@@ -71,6 +72,19 @@ def test_a_replayed_batch_changes_nothing_and_other_profiles_stay(log, monkeypat
     assert data_files(table) == written >= other_profile
 
 
+def test_many_profiles_share_few_folders_and_an_upsert_keeps_their_neighbours(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(decisions, "PROFILE_FOLDERS", 4)
+    profiles = spark.range(-10, 10, numPartitions=1).selectExpr("id AS perfil", "1 AS n")
+    decisions.upsert_profiles(profiles, str(tmp_path))
+    untouched = data_files(tmp_path / "folder=0")
+
+    decisions.upsert_profiles(profiles.where("perfil = -3").selectExpr("perfil", "2 AS n"), str(tmp_path))
+    stored = decisions.read_profiles(spark, str(tmp_path), profiles.schema)
+    assert sorted(rows_of(stored)) == [(profile, 2 if profile == -3 else 1) for profile in range(-10, 10)]
+    assert len(list(tmp_path.glob("folder=*"))) == 4
+    assert data_files(tmp_path / "folder=0") == untouched
+
+
 def test_streams_without_usable_rows_give_empty_tables(sources):
     assert sources.run(decisions.stream_policy_upsert).isEmpty()
     assert sources.run(stream_silver_routing).isEmpty()
