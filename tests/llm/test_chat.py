@@ -134,7 +134,8 @@ def test_only_exactly_one_json_value_is_valid(spark):
     assert column(parsed, "parsed") == [*[None] * len(broken), "{}"]
 
 
-def test_a_huge_conversation_is_returned_in_bounded_parts(spark, many_slices):
+def test_a_huge_conversation_is_returned_in_bounded_parts(spark, many_slices, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "rdd", property(lambda _: pytest.fail("left the DataFrame API")))
     rows = [says(turn, f"m{turn}", call(f"c{turn}")) for turn in range(450)]
     rows += [answers(1_000 + turn, f"c{turn}") for turn in range(450)]
     tied = [says(None, f"m{number}", call("reused"), conversation=None) for number in range(700)]
