@@ -2,6 +2,8 @@ from dataclasses import replace
 from datetime import timedelta
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 
 from letterlake.errors import MissingDataError
 from letterlake.plans.lake import jobs
@@ -87,6 +89,15 @@ def test_rates_are_rounded_before_they_are_checked(sources):
     assert rows_of(lake.read_quarantine(MUNICIPAL_RESULTS), "linha", "_dq_taxa_valida") == [(2, False), (3, False)]
 
 
+def test_spark_ml_models_still_score_in_a_session_that_validated_rows(spark, sources):
+    # In Spark 4.1.2 an Observation makes the session, and so every model with a training summary, unserialisable.
+    sources.write("indicador_municipio", [result(), result(rate=101.0)])
+    Lake(Workspace.open(spark, sources.folder)).silver(MUNICIPAL_RESULTS)
+    rows = spark.range(10).selectExpr("int(id > 4) AS label", "array(double(id)) AS features")
+    rows = rows.withColumn("features", array_to_vector("features"))
+    assert len(LogisticRegression(maxIter=2).fit(rows).transform(rows).collect()) == 10
+
+
 def test_the_quarantine_keeps_one_run_per_day(spark, sources):
     workspace = sources.workspace()
     today, tomorrow = Lake(workspace), Lake(replace(workspace, run_time=workspace.run_time + timedelta(days=1)))
