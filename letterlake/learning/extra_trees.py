@@ -2,6 +2,9 @@
 
 A table places every fit row in one open node of each tree. One aggregate finds each node's range of its drawn
 features, a second counts the classes left of a threshold drawn in each range, and a join moves the rows down.
+
+The table is read three times per level, so it holds only a row's key and its node's `slot`, a small number that is
+unique within the level. Spark joins and groups on such numbers much faster than on the sparse node ids.
 """
 
 import math
@@ -27,7 +30,7 @@ from letterlake.sources.scratch import materialize, temporary_folder
 
 # Trees grow together as long as a level cannot have more open nodes than this, which bounds what is broadcast.
 MAX_OPEN_NODES = 1_000_000
-PLACEMENTS_PER_TASK = 200_000
+PLACEMENTS_PER_TASK = 2**19
 
 # A row counts 1 and a positive one this much more, so that a single sum tallies both rows and positives.
 POSITIVE = 2**32
@@ -35,6 +38,9 @@ POSITIVE = 2**32
 # Within its tree, node n has the children 2n and 2n + 1.
 LEFT_CHILD = f"node + node % {IDS_PER_TREE}"
 
+# Placements are short-lived, so encoding them would cost more than it saves.
+PLAIN_PARQUET = {"parquet.enable.dictionary": "false", "parquet.column.statistics.enabled": "false"}
+
 SplitSearch = Callable[[DataFrame, DataFrame], DataFrame]
 
 
@@ -69,15 +75,15 @@ def _fit_together(
     samples = (data.sample(subset, rule.max_fit_rows).withColumn("subset", F.lit(subset)) for subset in subsets)
     sample = materialize(union_all(samples).withColumn("key", F.xxhash64("subset", "key")))
     # Placements carry no features. They fetch them from the sample, without a shuffle if that is small.
-    rows = sample.select("key", "features")
+    rows = sample.selectExpr("key", "features", f"1 + label * {POSITIVE} AS tally")
     rows = F.broadcast(rows) if measured_bytes(rows) <= broadcast_limit(data.spark) else rows
 
     counts = list(map(data.row_count, subsets))
     waves = min(rule.trees, math.ceil(rule.trees * sum(map(rule.leaves_per_tree, counts)) / 2 / MAX_OPEN_NODES))
     best_splits = _split_search([len(layout.names) for layout in data.layouts], range(draws), rule)
     row_count = sum(map(rule.fit_rows, counts))
-    roots = [_at_roots(sample, row_count, range(wave, rule.trees, waves)) for wave in range(waves)]
-    grown = run_together(data.spark, [partial(_grow, each, rows, best_splits, rule.max_depth) for each in roots])
+    roots = [_at_roots(sample, subsets, row_count, range(wave, rule.trees, waves)) for wave in range(waves)]
+    grown = run_together(data.spark, [partial(_grow, *each, rows, best_splits, rule.max_depth) for each in roots])
 
     splits = pa.concat_tables([level for levels in grown for level in levels], promote_options="default")
     owners = splits["node"].to_numpy() // (rule.trees * IDS_PER_TREE)
@@ -85,37 +91,51 @@ def _fit_together(
     return {(subset, rule): TreeScorer.of(own, log_odds=False) for subset, own in nodes.items()}
 
 
-def _at_roots(sample: DataFrame, row_count: int, trees: range) -> DataFrame:
-    """Every row in the root of these trees of its subset. A task gets whole trees, and sums up their nodes alone."""
+def _at_roots(sample: DataFrame, subsets: Sequence[int], row_count: int, trees: range) -> tuple[DataFrame, DataFrame]:
+    """The roots of these trees of each subset, and every row placed in them.
+
+    A task gets whole trees, and sums up their nodes alone.
+    """
+    slots = pa.array([subset * trees.stop + tree for subset in subsets for tree in trees], pa.int32())
+    roots = sample.sparkSession.createDataFrame(pa.table({"slot": slots}))
     tasks = min(len(trees), len(trees) * row_count // PLACEMENTS_PER_TASK + 1)
-    dealt = sample.selectExpr("subset", "key", "label", f"explode(sequence(0, {tasks - 1})) AS task")
+    dealt = sample.selectExpr("subset", "key", f"explode(sequence(0, {tasks - 1})) AS task")
     own_trees = f"sequence({trees.start} + task * {trees.step}, {trees[-1]}, {tasks * trees.step})"
     placed = dealt.repartitionById(tasks, "task").selectExpr("*", f"explode({own_trees}) AS tree")
-    return placed.selectExpr(f"(subset * {trees.stop} + tree) * {IDS_PER_TREE} + 1 AS node", "key", "label")
+    return (
+        roots.selectExpr("slot", f"slot * {IDS_PER_TREE} + 1 AS node"),
+        placed.selectExpr(f"subset * {trees.stop} + tree AS slot", "key"),
+    )
 
 
-def _grow(placements: DataFrame, rows: DataFrame, best_splits: SplitSearch, max_depth: int) -> list[pa.Table]:
-    """The splits of the trees in which the rows are placed, one table per level."""
+def _grow(
+    nodes: DataFrame, placements: DataFrame, rows: DataFrame, best_splits: SplitSearch, max_depth: int
+) -> list[pa.Table]:
+    """The splits of the trees below the nodes in which the rows are placed, one table per level."""
     spark, levels = rows.sparkSession, []
     with temporary_folder(spark) as folder:
         while True:
-            levels.append(best_splits(placements, rows).toArrow())
+            placed_rows = placements.join(rows, "key")
+            levels.append(best_splits(nodes, placed_rows).toArrow())
             growing = levels[-1].filter(pc.field("left_open") | pc.field("right_open"))
             if len(levels) == max_depth or not len(growing):
                 return levels
-            steps = spark.createDataFrame(growing.select(["node", "feature", "threshold", "left_open", "right_open"]))
+            growing = growing.select(["slot", "left", "feature", "threshold", "left_open", "right_open"])
+            left_slots = pa.array(range(0, 2 * len(growing), 2), pa.int32())
+            steps = spark.createDataFrame(growing.append_column("left_slot", left_slots))
             (
-                placements.join(F.broadcast(steps), "node")
-                .join(rows, "key")
+                placed_rows.join(F.broadcast(steps), "slot")
                 .where("if(features[feature] <= threshold, left_open, right_open)")
-                .selectExpr(f"{LEFT_CHILD} + int(features[feature] > threshold) AS node", "key", "label")
-                .write.parquet(f"{folder}/{len(levels)}")
+                .selectExpr("left_slot + int(features[feature] > threshold) AS slot", "key")
+                .write.options(**PLAIN_PARQUET)
+                .parquet(f"{folder}/{len(levels)}")
             )
             placements = spark.read.schema(placements.schema).parquet(f"{folder}/{len(levels)}")
+            nodes = steps.selectExpr("stack(2, left_slot, left, left_slot + 1, left + 1) AS (slot, node)")
 
 
 def _split_search(widths: Sequence[int], draws: range, rule: ExtraTrees) -> SplitSearch:
-    """From placements and rows to each open node's counts, its best cut if it has one, and the counts left of that."""
+    """From nodes and the rows in them to each node's counts, its best cut if any, and the counts left of that."""
     subset = F.expr(f"node DIV {rule.trees * IDS_PER_TREE}")
     width = constant(widths, "array<int>")[subset]
 
@@ -127,16 +147,16 @@ def _split_search(widths: Sequence[int], draws: range, rule: ExtraTrees) -> Spli
         F.pmod(random_bits(rule.seed, "start", "node"), width).cast("int").alias("start"),
         strides[F.pmod(random_bits(rule.seed, "stride", "node"), F.size(strides))].alias("stride"),
     ]
-    values = [F.expr(f"features[(start + {i} * stride) % width] AS x{i}") for i in draws]
-    values.append(F.expr(f"1 + label * {POSITIVE} AS tally"))
+    drawn_features = [f"(start + {i} * stride) % width AS f{i}" for i in draws]
+    values = [f"features[f{i}] AS x{i}" for i in draws]
+    ranges = [F.expr(f"{end}(x{i}) AS {end}{i}") for i in draws for end in ("min", "max")]
 
     shares = [uniform_draw(rule.seed, f"threshold {i}", "node") for i in draws]
-    thresholds = [(F.min(f"x{i}") + shares[i] * (F.max(f"x{i}") - F.min(f"x{i}"))).alias(f"t{i}") for i in draws]
-    tallies = [F.expr("sum(tally) AS tally"), *[F.expr(f"sum(if(x{i} <= t{i}, tally, 0)) AS left{i}") for i in draws]]
+    thresholds = [(F.col(f"min{i}") + shares[i] * F.expr(f"max{i} - min{i}")).alias(f"t{i}") for i in draws]
+    tallies = [F.expr(f"sum(if(features[f{i}] <= t{i}, tally, 0)) AS left{i}") for i in draws]
     counts = [f"tally % {POSITIVE} AS rows", f"tally DIV {POSITIVE} AS positives"]
     cuts = ", ".join(
-        f"struct((start + {i} * stride) % width AS feature, t{i} AS threshold, "
-        f"left{i} % {POSITIVE} AS n, left{i} DIV {POSITIVE} AS p)"
+        f"struct(f{i} AS feature, t{i} AS threshold, left{i} % {POSITIVE} AS n, left{i} DIV {POSITIVE} AS p)"
         for i in draws
     )
 
@@ -149,17 +169,19 @@ def _split_search(widths: Sequence[int], draws: range, rule: ExtraTrees) -> Spli
         f"rows - n >= {2 * rule.min_leaf} AND positives - p NOT IN (0, rows - n) AS right_open",
     ]
 
-    def best_splits(placements: DataFrame, rows: DataFrame) -> DataFrame:
-        drawn = placements.select("*", *walk).join(rows, "key").select("node", *values)
-        cut_at = F.broadcast(drawn.groupBy("node").agg(*thresholds))
+    def best_splits(nodes: DataFrame, placed_rows: DataFrame) -> DataFrame:
+        drawn = F.broadcast(nodes.select("*", *walk).selectExpr("slot", "node", *drawn_features))
+        ranged = placed_rows.join(drawn, "slot").selectExpr("slot", *values).groupBy("slot").agg(*ranges)
+        # Both joins below read all of its columns, so Spark computes the ranges once for the two.
+        cut_at = F.broadcast(ranged.join(drawn, "slot").select("slot", *[f"f{i}" for i in draws], *thresholds))
         return (
-            drawn.join(cut_at, "node")
-            .groupBy("node")
-            .agg(*tallies)
-            .select("*", *walk)
-            .join(cut_at, "node")
-            .selectExpr("node", *counts, f"array({cuts}) AS cuts")
-            .selectExpr("node", "rows", "positives", best)
+            placed_rows.join(cut_at, "slot")
+            .groupBy("slot")
+            .agg(F.sum("tally").alias("tally"), *tallies)
+            .join(cut_at, "slot")
+            .join(F.broadcast(nodes), "slot")
+            .selectExpr("slot", "node", *counts, f"array({cuts}) AS cuts")
+            .selectExpr("slot", "node", "rows", "positives", best)
             .selectExpr("*", f"{LEFT_CHILD} AS left", *sides)
         )
 
