@@ -17,7 +17,16 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.kryoserializer.buffer.max": "1g",
+    # Iterative fits repeat their plans. With these three, generated code is compiled once and without remote lookups.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
+# One machine runs many short tasks in one JVM, where throughput matters more than pauses and large pages go to waste.
+SINGLE_MACHINE_SETTINGS = {
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.buffer.pageSize": "8m",
 }
 MAX_CONCURRENT_ACTIONS = 8
 
@@ -26,7 +35,8 @@ T = TypeVar("T")
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Without `master`, that of spark-submit applies."""
-    builder = SparkSession.builder.appName("letterlake").config(map=RECOMMENDED_SETTINGS | (settings or {}))
+    defaults = RECOMMENDED_SETTINGS | (SINGLE_MACHINE_SETTINGS if master and master.split("[")[0] == "local" else {})
+    builder = SparkSession.builder.appName("letterlake").config(map=defaults | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
