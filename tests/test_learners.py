@@ -237,6 +237,20 @@ def test_a_saved_model_gives_the_same_scores(spark, data, frame, tmp_path, rule)
     assert probabilities(loaded, strange).tolist() == probabilities(model, strange).tolist()
 
 
+@pytest.mark.parametrize("steps", [1, 4, 50])
+def test_tree_scores_are_the_sum_of_the_leaves_reached(data, matrix, monkeypatch, steps):
+    monkeypatch.setattr("letterlake.learning.trees.STEPS_AT_ONCE", steps)
+    trees = scorer_of(data, ExtraTrees(trees=4))
+
+    def leaf_value(node: int, row: np.ndarray) -> float:
+        while trees.feature[node] >= 0:
+            node = trees.left[node] if row[trees.feature[node]] <= trees.threshold[node] else trees.right[node]
+        return trees.value[node]
+
+    assert trees.score(matrix).tolist() == [sum(leaf_value(root, row) for root in trees.roots) for row in matrix]
+    assert trees.score(matrix[:0]).tolist() == []
+
+
 def test_a_missing_model_fails_clearly(spark, tmp_path):
     with pytest.raises(MissingDataError, match="train one first"):
         Classifier.load(spark, str(tmp_path))
