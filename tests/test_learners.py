@@ -315,3 +315,15 @@ def test_shuffling_a_constant_costs_nothing(data, frame):
     ranking = to_pandas(ranking).set_index("variavel")
     assert ranking.posicao["a"] == 1
     assert (ranking.queda_roc_auc["flat"], ranking.desvio["flat"]) == (0, 0)
+
+
+def test_importance_needs_no_row_per_score_unless_calibration_maps_are_joined(frame, monkeypatch):
+    with validation.fold_data(frame, PROBLEM) as folds:
+        _, calibrated = fit_calibrated(folds, Logistic())
+    with monkeypatch.context() as patch:
+        patch.setattr(importance, "measure", lambda *arguments: pytest.fail("scores travelled as rows"))
+        from_runs = rows_of(rank_by_permutation(calibrated, frame, PROBLEM, repeats=2))
+    monkeypatch.setattr(classifier, "INLINE_STEPS", 3)
+    from_rows = rows_of(rank_by_permutation(replace(calibrated), frame, PROBLEM, repeats=2))
+    assert [row[0] for row in from_runs] == [row[0] for row in from_rows]
+    np.testing.assert_allclose([row[1:3] for row in from_runs], [row[1:3] for row in from_rows], atol=1e-9)
