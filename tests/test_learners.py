@@ -327,3 +327,10 @@ def test_importance_needs_no_row_per_score_unless_calibration_maps_are_joined(fr
     from_rows = rows_of(rank_by_permutation(replace(calibrated), frame, PROBLEM, repeats=2))
     assert [row[0] for row in from_runs] == [row[0] for row in from_rows]
     np.testing.assert_allclose([row[1:3] for row in from_runs], [row[1:3] for row in from_rows], atol=1e-9)
+
+
+def test_a_fit_task_counts_many_rows_for_the_histograms_it_sends(spark):
+    many = spark.range(60_000).selectExpr("id", "double(id % 9) AS x", "int(id % 2) AS label")
+    with TrainingData(many, Problem("id", "label", ("x",), ()), [F.lit(True)]) as cached:
+        sample = cached.sample(0, None)
+    assert (sample.count(), sample.rdd.getNumPartitions()) == (60_000, 1)
