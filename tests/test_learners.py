@@ -334,3 +334,12 @@ def test_a_fit_task_counts_many_rows_for_the_histograms_it_sends(spark):
     with TrainingData(many, Problem("id", "label", ("x",), ()), [F.lit(True)]) as cached:
         sample = cached.sample(0, None)
     assert (sample.count(), sample.rdd.getNumPartitions()) == (60_000, 1)
+
+
+def test_shallow_trees_look_up_the_shapley_values_that_deep_ones_integrate(data, matrix, monkeypatch):
+    trees = scorer_of(data, ExtraTrees(trees=5, max_depth=6))
+    tabulated = TreeExplainer(trees)
+    monkeypatch.setattr("letterlake.learning.shapley.MAX_TABLE_CELLS", 0)
+    integrating = TreeExplainer(trees)
+    assert tabulated.tables and integrating.tables is None
+    np.testing.assert_allclose(tabulated.contributions(matrix), integrating.contributions(matrix), atol=1e-12)
