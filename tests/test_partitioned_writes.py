@@ -1,6 +1,7 @@
 """Partitioned tables are written without holding a task's rows in a sort."""
 
 from letterlake.sources import formats
+from letterlake.streaming import runner
 from tests.helpers import rows_of
 
 
@@ -40,3 +41,17 @@ def test_the_session_is_left_as_it_was_after_the_last_write(spark, configure):
     with formats.unsorted_writes(spark):
         assert spark.conf.get(formats.OPEN_FILES_SETTING) == "3"
     assert spark.conf.get(formats.OPEN_FILES_SETTING) == "3"
+
+
+def test_a_stream_keeps_a_file_open_per_year_while_it_runs(spark, tmp_path, monkeypatch):
+    settings, catch_up = [], runner.catch_up
+
+    def watched(*arguments) -> None:
+        catch_up(*arguments)
+        settings.append(spark.conf.get(formats.OPEN_FILES_SETTING))
+
+    monkeypatch.setattr(runner, "catch_up", watched)
+    years(spark).write.parquet(str(tmp_path / "source"))
+    arriving = runner.stream_table(spark, str(tmp_path / "source"), "id bigint, ano int", 1)
+    assert rows_of(runner.append_table(arriving, str(tmp_path / "stream"), "ano")) == rows_of(years(spark))
+    assert settings == [str(formats.OPEN_FILES)]
