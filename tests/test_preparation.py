@@ -3,7 +3,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from letterlake.learning import categories
+from letterlake.learning import categories, scaling
 from letterlake.learning.preparation import Preparation
 from letterlake.operators.splitting import with_stratified_split
 from letterlake.plans.base_table.jobs import analytical_base_table
@@ -79,3 +79,18 @@ def test_the_split_ignores_the_layout_of_its_input(spark, many_slices):
     layouts = [rows, rows.orderBy(F.desc("id")).repartition(17)]
     first, second = (rows_of(with_stratified_split(layout, "id", "label")) for layout in layouts)
     assert first == second
+
+
+def test_scales_pooled_from_many_sorted_runs_are_exact(spark, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 4_000 // scaling.RUN_BATCHES)
+    columns = {"rising": "sqrt(id)", "tied": "id % 2", "late": "if(id < 9000, NULL, sin(id))", "flat": "0.1D"}
+    rows = spark.range(0, 45_000, 1, 3).withColumns({name: F.expr(text) for name, text in columns.items()})
+    subsets, table = ["id < 25001", "id % 3 > 0", "id >= 20000", "id < 0"], to_pandas(rows)
+    *found, empty = scaling.fit_scales(rows, list(columns), [F.expr(text) for text in subsets], flags=False)
+    assert empty == []
+    for scales, text in zip(found, subsets[:-1], strict=True):
+        own = table.query(text)[list(columns)]
+        filled = own.fillna(own.median())
+        assert [scale.fill for scale in scales] == pytest.approx(own.median().tolist(), abs=1e-12)
+        assert [scale.mean for scale in scales] == pytest.approx(filled.mean().tolist(), abs=1e-10)
+        assert [scale.deviation for scale in scales] == pytest.approx([*filled.std(ddof=0)[:-1], 1.0], abs=1e-10)
