@@ -69,3 +69,12 @@ def test_reports_on_an_empty_base_table(sources):
     for job in jobs:
         assert_matches_sql(sources.run(job), job.__name__, sources.folder)
     assert rows_of(sources.run(exploration.correlation_matrix), "n", "correlacao") == [(0, None)] * 289
+
+
+def test_more_responses_get_more_tasks_instead_of_larger_ones(spark, sources, monkeypatch):
+    respond(sources, *[page((f"m{number}", {"2022": str(number)})) for number in range(40)])
+    stored = (sources.folder / "agregados.parquet" / "part0.parquet").stat().st_size
+    tasks = 3 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(context, "RESPONSE_BYTES_PER_TASK", (stored + 1) / tasks)
+    assert context._responses(sources.workspace()).rdd.getNumPartitions() == tasks
+    assert rows_of(sources.run(context.census_series_flatten), "valor") == [(float(number),) for number in range(40)]
