@@ -40,7 +40,8 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, text: str = "text") ->
         encoded = pc.replace_with_mask(known, known.is_null(), binary_values(ids.astype(ID_TYPE), offsets))
         return joined_runs(encoded.take(coded.indices), edges)
 
-    return documents.withColumn("token_ids", sliced_udf(encode_texts, "binary")(whole_text(text)))
+    encoder = sliced_udf(encode_texts, "binary", documents.sparkSession)
+    return documents.withColumn("token_ids", encoder(whole_text(text)))
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids") -> DataFrame:
@@ -55,7 +56,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids") -
         numbers, edges = _flat_ids(values)
         return joined_runs(tokens.take(np.minimum(numbers, len(tokens) - 1)), edges)
 
-    return encoded.withColumn("decoded", sliced_udf(decode_ids, "binary")(_ids_or_none(ids)))
+    return encoded.withColumn("decoded", sliced_udf(decode_ids, "binary", encoded.sparkSession)(_ids_or_none(ids)))
 
 
 def id_count(ids: str = "token_ids") -> Column:

@@ -42,4 +42,4 @@ def count_tokens(documents: DataFrame, vocabulary: Vocabulary, text: str = "text
         so_far = np.append(0, np.cumsum(counts[coded.indices.to_numpy()]))
         return pa.array(np.diff(so_far[edges]))
 
-    return documents.withColumn("n_tokens", sliced_udf(count, "bigint")(whole_text(text)))
+    return documents.withColumn("n_tokens", sliced_udf(count, "bigint", documents.sparkSession)(whole_text(text)))

@@ -8,7 +8,7 @@ from letterlake.llm.batches import BATCH_BYTES_SETTING, SLICE_BYTES, sliced_udf
 def test_a_worker_is_sent_one_slice_of_long_texts_at_a_time(spark):
     spark.conf.unset(BATCH_BYTES_SETTING)
     texts = spark.range(0, 2_000, 1, 1).select(F.rpad(F.col("id").cast("string"), 10_000, "x").alias("text"))
-    held = sliced_udf(lambda values: pa.array(np.full(len(values), values.get_total_buffer_size())), "bigint")
+    held = sliced_udf(lambda values: pa.array(np.full(len(values), values.get_total_buffer_size())), "bigint", spark)
     rows, most = texts.select(held("text").alias("held")).agg(F.count("held"), F.max("held")).first()
     assert rows == 2_000
     assert most < 1.1 * SLICE_BYTES
