@@ -12,7 +12,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from letterlake.errors import MissingDataError, SingleClassError
-from letterlake.learning import arrays, classifier, extra_trees, importance, validation
+from letterlake.learning import arrays, classifier, extra_trees, importance, logistic, validation
 from letterlake.learning.boosting import Boosting
 from letterlake.learning.classifier import Classifier, fit_calibrated, fit_classifier, refit
 from letterlake.learning.extra_trees import ExtraTrees
@@ -343,3 +343,23 @@ def test_shallow_trees_look_up_the_shapley_values_that_deep_ones_integrate(data,
     integrating = TreeExplainer(trees)
     assert tabulated.tables and integrating.tables is None
     np.testing.assert_allclose(tabulated.contributions(matrix), integrating.contributions(matrix), atol=1e-12)
+
+
+def test_fits_that_start_from_the_largest_reach_the_same_optimum_in_fewer_steps(frame, monkeypatch):
+    steps = []
+
+    def counted(blocks, terms):
+        totals = arrays.summed(blocks, terms)
+        steps[-1] += len(totals)
+        return totals
+
+    def parameters(folds, head_start_rows):
+        steps.append(0)
+        monkeypatch.setattr(logistic, "HEAD_START_ROWS", head_start_rows)
+        requests = [(fold, rule) for fold in range(5) for rule in (Logistic(0.1), Logistic(20.0, balanced=True))]
+        return [[*scorer.coefficients, scorer.intercept] for scorer in fit_all(folds, requests)]
+
+    monkeypatch.setattr(logistic, "summed", counted)
+    with validation.fold_data(frame.withColumn("a", F.expr("a * b")), PROBLEM) as folds:
+        np.testing.assert_allclose(parameters(folds, 0), parameters(folds, math.inf), atol=1e-7)
+    assert steps[0] < steps[1]
