@@ -1,6 +1,7 @@
 """Rows that are scanned many times travel as blocks."""
 
 import numpy as np
+import pytest
 
 from letterlake.learning import arrays
 from letterlake.learning.kmeans import _Start, lifted
@@ -31,3 +32,34 @@ def test_stacked_starts_each_get_their_own_terms_even_with_ties():
         members = squares.argmin(axis=1) == np.arange(3)[:, None]
         expected += [squares.min(axis=1).sum(), *members.sum(axis=1), *(members @ points).ravel()]
     assert _Start(3, 1, np.vstack(starts)).terms(lifted(points).T).tolist() == expected
+
+
+def test_a_scan_hands_over_a_few_blocks_at_a_time(spark, monkeypatch):
+    session = spark.newSession()
+    blocks = arrays.packed(session.range(0, 200_000, 1, 1).selectExpr("array_repeat(double(id), 15) AS features"))
+    monkeypatch.setattr(arrays, "unpacked", iter)
+    (totals,) = arrays.summed(blocks, lambda batch: [np.array([len(batch), len(batch) > 5], float)])
+    assert totals.tolist() == [20, 0]
+    assert session.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
+
+
+@pytest.mark.parametrize("rows_apart", [0, 3, 5_000])
+def test_seeding_picks_the_row_with_the_highest_of_all_bids(rows_apart):
+    dice = np.random.default_rng(6)
+    points, keys = np.ones((5_000, 3)), dice.integers(-(2**63), 2**63, 5_000)
+    points[:rows_apart] = dice.standard_t(3, (rows_apart, 3))
+    block, radius = lifted(points).T, np.linalg.norm(points, axis=1).max()
+    for number, salt in enumerate(dice.integers(2**63, size=60).tolist()):
+        start = _Start(4, 2 * salt + 1, points[len(points) - number % 4 :])
+        bids = start.bids(keys, block)
+        assert start.highest_bid(keys, block, radius) == (bids.argmax(), pytest.approx(bids.max()))
+
+
+def test_seeding_measures_only_rows_that_might_win(monkeypatch):
+    dice, measured = np.random.default_rng(7), []
+    points, keys = dice.uniform(-1, 1, (10_000, 4)), dice.integers(-(2**63), 2**63, 10_000)
+    start = _Start(3, 12_345, points[:2])
+    bids = start.bids
+    monkeypatch.setattr(start, "bids", lambda keys, block: measured.append(len(keys)) or bids(keys, block))
+    start.highest_bid(keys, lifted(points).T, radius=2.0)
+    assert sum(measured) < 500
